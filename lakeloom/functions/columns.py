@@ -32,6 +32,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions) if conditions else F.lit(False)
 
 
+def none_null(names: Iterable[str]) -> Column:
+    """True if all these columns have a value. Unlike in ``dropna``, NaN is one."""
+    return all_of(column(name).isNotNull() for name in names)
+
+
 class Field(NamedTuple):
     """A column or nested field that exists in a schema."""
 

@@ -48,10 +48,15 @@ def widen(old: T.DataType, new: T.DataType, reconcile: Combine | None = None) ->
 
 
 def apply_hints(inferred: T.DataType, hints: T.DataType) -> T.DataType:
-    """Let declared types outrank inferred ones. Hinted fields that the data lacks are added."""
-    if isinstance(inferred, T.StructType) and isinstance(hints, T.StructType):
-        return merge_fields(inferred, hints, apply_hints)
-    return hints
+    """Let declared types outrank inferred ones. Hinted fields that the data lacks are added.
+
+    A field that differs from a hinted one only by case moves to the end, so that it is the one to be renamed.
+    """
+    if not (isinstance(inferred, T.StructType) and isinstance(hints, T.StructType)):
+        return hints
+    spelling = {name.lower(): name for name in hints.names}
+    fields = merge_fields(inferred, hints, apply_hints)
+    return T.StructType(sorted(fields, key=lambda field: spelling.get(field.name.lower(), field.name) != field.name))
 
 
 def merge_fields(old: T.StructType, new: T.StructType, combine: Combine) -> T.StructType:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
-from lakeloom.functions.columns import any_of, column, quoted
+from lakeloom.functions.columns import any_of, column, none_null, quoted
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.lookup import fits_broadcast
 from lakeloom.operators.merge import matching, outranking, within_key_range
@@ -106,7 +106,7 @@ def _finish(latest: DataFrame, contract: Contract, stamps: Mapping[str, Any]) ->
     versions = [F.col("_versions").alias(options.versions_column)] if options.versions_column else []
     rows = drop_missing_required(latest.select(*map(quoted, contract.column_names), *versions), contract)
     if options.null_keys == "drop":
-        rows = rows.dropna(subset=[quoted(key) for key in contract.keys])
+        rows = rows.where(none_null(contract.keys))
     if not options.clean_first:
         rows = apply_procedures(rows, contract)
     return rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
@@ -132,8 +132,8 @@ def _require_distinct_keys(table: Table, staged: Staged, contract: Contract) ->
     cleaned = {name for _, names in contract.procedures for name in names}
     if contract.options.clean_first or cleaned.isdisjoint(contract.keys):
         return
-    keys = [quoted(key) for key in contract.keys]
-    per_key = table.scan([staged.part]).dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    keyed = table.scan([staged.part]).where(none_null(contract.keys))
+    per_key = keyed.groupBy(*map(quoted, contract.keys)).agg(F.count("*").alias("_rows"))
     if repeated := per_key.where("_rows > 1").drop("_rows").first():
         raise DuplicateKeys(contract.contract_id, repeated.asDict())
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import column, quoted
+from lakeloom.functions.columns import column, none_null, quoted
 from lakeloom.operators.lookup import look_up
 from lakeloom.session import collect_bounded, materialize, small_frame
 
@@ -30,7 +30,7 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str], ordering: str, compared:
 def keys_merged_by_cleaning(rows: DataFrame, other_keys: Sequence[str], text_key: str, cleaned: Column) -> DataFrame:
     """The cleaned keys that come from several spellings of ``text_key``. Keys with a null are ignored."""
     others, text = [quoted(name) for name in other_keys], quoted(text_key)
-    spellings = rows.dropna(subset=[*others, text]).groupBy(*others, text).agg(F.count("*").alias("_rows"))
+    spellings = rows.where(none_null([*other_keys, text_key])).groupBy(*others, text).agg(F.count("*").alias("_rows"))
     return (
         spellings.select(*others, cleaned.alias(text_key), F.col(text).alias("_spelling"), "_rows")
         .groupBy(*others, text)
@@ -78,7 +78,7 @@ def reconcile(
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         state = F.struct(column(ordering).alias("at"), F.struct(*map(quoted, compared)).alias("values"))
-        return rows.dropna(subset=key).select(*key, state.alias(name))
+        return rows.where(none_null(keys)).select(*key, state.alias(name))
 
     finding = F.expr(
         """CASE WHEN _silver IS NULL THEN 'missing_in_silver'

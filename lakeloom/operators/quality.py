@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import DeclarationError
-from lakeloom.functions.columns import column, quoted
+from lakeloom.functions.columns import all_of, any_of, column
 from lakeloom.plans.contract import Contract
 
 Procedure = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -62,6 +62,7 @@ def apply_procedures(rows: DataFrame, contract: Contract) -> DataFrame:
 
 def drop_missing_required(rows: DataFrame, contract: Contract) -> DataFrame:
     """Drop the rows in which all, or by ``null_rule`` any, required columns are null. Without any, all rows stay."""
-    if not contract.required_columns:
+    filled = [column(name).isNotNull() for name in contract.required_columns]
+    if not filled:
         return rows
-    return rows.dropna(how=contract.options.null_rule, subset=[quoted(name) for name in contract.required_columns])
+    return rows.where(any_of(filled) if contract.options.null_rule == "all" else all_of(filled))
