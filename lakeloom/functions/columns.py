@@ -19,7 +19,7 @@ def quoted(*names: str) -> str:
 
 def column(*names: str) -> Column:
     """Like ``F.col``, but every name is taken literally."""
-    return F.col(quoted(*names))
+    return F.expr(quoted(*names))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

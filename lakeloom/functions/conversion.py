@@ -40,6 +40,7 @@ _PLAIN_SPELLINGS = (
     (T.DateType, DATE_TEXT),
     (T.TimestampNTZType, TIMESTAMP_TEXT),
 )
+_NARROW_INTEGER_BITS = {T.ByteType(): 7, T.ShortType(): 15, T.IntegerType(): 31}
 _TIME_WITH_ZONE = r":\d+(?:\.\d*)?\s*[A-Za-z+-]"
 
 
@@ -86,11 +87,13 @@ def parse_plain(text: Column, target: T.DataType) -> Column:
 
 def parse_matching(text: Column, pattern: str, target: T.DataType) -> Column:
     """Cast the text that matches ``pattern`` from end to end."""
-    value = text.try_cast(target)
-    fits = text.rlike(rf"\A{pattern}\z")
-    if isinstance(target, (T.FloatType, T.DoubleType)):
-        fits &= F.abs(value) < float("inf")
-    return F.when(fits, value)
+    # A failing cast costs an exception, so misfits and small overflows are kept from reaching one.
+    matching = F.when(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), text)
+    if bits := _NARROW_INTEGER_BITS.get(target):
+        wide = matching.try_cast("bigint")
+        return F.when(wide.between(-(2**bits), 2**bits - 1), wide).cast(target)
+    value = matching.try_cast(target)
+    return F.when(F.abs(value) < float("inf"), value) if isinstance(target, (T.FloatType, T.DoubleType)) else value
 
 
 def _parse_freely(text: Column, target: T.DataType) -> Column:

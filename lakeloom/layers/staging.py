@@ -60,9 +60,9 @@ def stage_batch(
     failed = F.lit(False) if options.on_cast_error == "null" else projection.any_failure
     keyless = any_of(projection.columns[key].value.isNull() for key in contract.keys if options.null_keys == "quarantine")
     typed = rows.select(*projection.values, failed.alias("_failed"), (~(failed | keyless)).alias("_accepted"))
-    totals = {"_read": F.count("*"), "_failures": F.count_if("_failed"), "_versions": F.count_if("_accepted")}
+    totals = {"_read": "count(*)", "_failures": "count_if(_failed)", "_versions": "count_if(_accepted)"}
     if watermark:
-        totals["_newest"] = F.max(quoted(watermark.name))
+        totals["_newest"] = f"max({quoted(watermark.name)})"
     cleaned = apply_procedures(typed, contract) if options.clean_first else typed
     latest = latest_per_key(cleaned, contract.keys, ["_accepted", *contract.ranking], totals)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import quoted
+from lakeloom.functions.columns import column, quoted
 from lakeloom.plans.report import Measure, Report
 
 LEVEL = "level"
@@ -16,6 +18,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 _EXACT = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg, "count_distinct": F.count_distinct}
+# How the results of the finest groups combine into a subtotal.
+_COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max, "approx_distinct": F.hll_union_agg}
 
 
 def aggregate(rows: DataFrame, report: Report) -> DataFrame:
@@ -24,19 +28,28 @@ def aggregate(rows: DataFrame, report: Report) -> DataFrame:
     With subtotals, ``level`` comes first and tells a summed-over column from a real null. In a rollup it is the
     number of such columns; in a cube it has one bit for each, the first group being the highest.
     """
-    inputs = {sql: f"_input_{index}" for index, sql in enumerate(dict.fromkeys(m.input_sql for m in report.measures))}
-    narrow = select_groups(rows, report, *(F.expr(sql).alias(name) for sql, name in inputs.items()))
+    names = {sql: f"_input_{index}" for index, sql in enumerate(dict.fromkeys(m.input_sql for m in report.measures))}
+    narrow = select_groups(rows, report, *(F.expr(sql).alias(name) for sql, name in names.items()))
+    inputs = {measure: names[measure.input_sql] for measure in report.measures}
     groups = [quoted(name) for name in report.groups]
-    measures = [_compute(measure, F.col(inputs[measure.input_sql]), report) for measure in report.measures]
-    if report.subtotals == "none":
-        result = narrow.groupBy(*groups).agg(*measures)
+
+    uncombinable = [measure.function for measure in report.measures if measure.function not in _COMBINE]
+    if report.subtotals != "none" and uncombinable in ([], ["count_distinct"]) and not rows.isStreaming:
+        narrow, totals = _finest_groups(narrow, groups, inputs)
     else:
-        is_cube = report.subtotals == "cube"
-        level = F.grouping_id() if is_cube else F.bit_count(F.grouping_id())
-        grouped = narrow.cube(*groups) if is_cube else narrow.rollup(*groups)
-        result = grouped.agg(level.cast("int").alias(LEVEL), *measures)
-        result = result.select(LEVEL, *groups, *(quoted(measure.name) for measure in report.measures))
-    return result.withColumns({name: F.expr(sql) for name, sql in report.derived.items()})
+        totals = {measure: _total(measure, inputs) for measure in inputs}
+    measures = [
+        (F.hll_sketch_estimate(total) if measure.function == "approx_distinct" else total).alias(measure.name)
+        for measure, total in totals.items()
+    ]
+    if report.subtotals == "cube":
+        result = narrow.cube(*groups).agg(F.grouping_id().cast("int").alias(LEVEL), *measures)
+    elif report.subtotals == "rollup":
+        result = narrow.rollup(*groups).agg(F.bit_count(F.grouping_id()).alias(LEVEL), *measures)
+    else:
+        result = narrow.groupBy(*groups).agg(*measures)
+    in_order = map(quoted, [*key_columns(report), *(measure.name for measure in report.measures)])
+    return result.select(*in_order).withColumns({name: F.expr(sql) for name, sql in report.derived.items()})
 
 
 def key_columns(report: Report) -> list[str]:
@@ -50,14 +63,38 @@ def select_groups(rows: DataFrame, report: Report, *others: Column) -> DataFrame
     return covered.select(*(F.expr(sql).alias(name) for name, sql in report.groups.items()), *others)
 
 
-def _compute(measure: Measure, value: Column, report: Report) -> Column:
+def _total(measure: Measure, inputs: Mapping[Measure, str]) -> Column:
+    value = inputs[measure]
     if measure.function == "approx_distinct":
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        result = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-    elif measure.function == "approx_quantile":
+        return F.hll_sketch_agg(F.expr(f"CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END"), SKETCH_BITS)
+    if measure.function == "approx_quantile":
         # Asking for all quantiles of an input at once lets its measures share one summary.
-        wanted = [m.quantile for m in report.measures if m.quantile is not None and m.input_sql == measure.input_sql]
-        result = F.percentile_approx(value, wanted, QUANTILE_ACCURACY)[wanted.index(measure.quantile)]
-    else:
-        result = _EXACT[measure.function](value)
-    return result.alias(measure.name)
+        wanted = [other.quantile for other in inputs if other.quantile is not None and inputs[other] == value]
+        return F.percentile_approx(value, wanted, QUANTILE_ACCURACY)[wanted.index(measure.quantile)]
+    return _EXACT[measure.function](value)
+
+
+def _finest_groups(
+    rows: DataFrame, groups: list[str], inputs: Mapping[Measure, str]
+) -> tuple[DataFrame, dict[Measure, Column]]:
+    """Aggregate to the finest groups first, so that subtotals multiply those rather than the rows.
+
+    Returns them with the aggregates that finish each measure. A distinct count adds up too, for all values that
+    occur in one finest group only. Just the values that groups share are carried into the subtotals, to be counted
+    distinctly there. The window that finds them runs after the first aggregate, so it sees a value once per group.
+    """
+    parts = {measure: f"_part_{index}" for index, measure in enumerate(inputs) if measure.function in _COMBINE}
+    counted = [measure for measure in inputs if measure not in parts]
+    partial = [_total(measure, inputs).alias(name) for measure, name in parts.items()]
+    totals = {measure: _COMBINE[measure.function](name) for measure, name in parts.items()}
+    if not counted:
+        return rows.groupBy(*groups).agg(*partial), totals
+
+    value = column(inputs[counted[0]])
+    per_value = rows.groupBy(*groups, value).agg(F.count("*"), *partial)
+    per_value = per_value.withColumn("_is_shared", F.count("*").over(Window.partitionBy(value)) > 1)
+    finest = per_value.groupBy(*groups, F.when(F.col("_is_shared"), value).alias("_shared")).agg(
+        F.count(F.when(~F.col("_is_shared"), value)).alias("_unshared"),
+        *(total.alias(parts[measure]) for measure, total in totals.items()),
+    )
+    return finest, {**totals, counted[0]: F.sum("_unshared") + F.count_distinct("_shared")}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,24 +14,24 @@ _WINNER = "_latest_row"
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], totals: Mapping[str, Column] | None = None
+    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], totals: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Keep the row of each key with the greatest ``ranking`` columns. Nulls rank lowest, and null keys group together.
 
     Remaining ties are settled by the other columns in their order, so a retried task picks the same row. As an
     aggregate rather than a window, it leaves one row per key and task before the shuffle, however hot the key.
-    ``totals`` adds named aggregates over all the rows of the key.
+    ``totals`` adds named SQL aggregates over all the rows of the key.
     """
     schema = rows.schema
     totals = totals or {}
     values = [name for name in dict.fromkeys([*ranking, *schema.names]) if name not in keys]
     ranked = [name for name in values if is_orderable(schema[name].dataType)]
-    candidate = F.struct(*map(quoted, values))
-    winner = F.max(candidate) if ranked == values else F.max_by(candidate, F.struct(*map(quoted, ranked)))
+    candidate, rank = (f"struct({', '.join(map(quoted, names))})" for names in (values, ranked))
+    winner = f"max({candidate})" if candidate == rank else f"max_by({candidate}, {rank})"
     return (
         rows.groupBy(*map(quoted, keys))
-        .agg(winner.alias(_WINNER), *(total.alias(name) for name, total in totals.items()))
-        .select(*(quoted(name) if name in keys else quoted(_WINNER, name) for name in schema.names), *totals)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in {_WINNER: winner, **totals}.items()))
+        .selectExpr(*(quoted(name) if name in keys else quoted(_WINNER, name) for name in schema.names), *totals)
     )
 
 

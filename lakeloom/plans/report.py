@@ -32,7 +32,7 @@ class Measure:
             function=function,
             of=entry.get("of", "1") if function == "count" else required(entry, "of", owner),
             where=entry.get("where"),
-            quantile=required(entry, "quantile", owner) if function == "approx_quantile" else None,
+            quantile=float(required(entry, "quantile", owner)) if function == "approx_quantile" else None,
         )
 
     @property

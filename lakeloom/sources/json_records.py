@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeloom.functions.columns import column
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.evolution import distinct_names
 from lakeloom.plans.spec import IngestSpec
@@ -26,8 +27,9 @@ _NAME_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|(OBJECT|VARIANT|DECIMAL)(?:\(\d+
 
 def infer_json_schema(records: DataFrame) -> StructType:
     """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
-    raw = F.col("raw")
-    (described,) = records.agg(F.schema_of_variant_agg(F.when(_is_one_object(raw), F.try_parse_json(raw)))).first()
+    listed = records.select(F.try_parse_json(_listed_with_zero(F.col("raw"))).alias("list"))
+    whole = "try_variant_get(list, '$[1]', 'int') = 0 AND try_variant_get(list, '$[2]') IS NULL"
+    (described,) = listed.agg(F.expr(f"schema_of_variant_agg(IF({whole}, variant_get(list, '$[0]'), NULL))")).first()
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
     return StructType.fromDDL(ddl) if described.startswith("OBJECT") else StructType()
 
@@ -39,10 +41,9 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     only its own field. Fields match by exact name, and a null record is a ``tombstone``.
     """
     watched = StructType([*schema.toNullable(), StructField(_UNFIT, StringType())])
-    parsed = records.withColumn("text", text).withColumn(
-        "parsed",
-        F.when(_is_one_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON)).cast(distinct_names(watched)),
-    )
+    is_one_object = F.json_array_length(_listed_with_zero(F.col("text"))) == 2
+    record = F.when(is_one_object, F.from_json("text", watched, _STANDARD_JSON)).cast(distinct_names(watched))
+    parsed = records.withColumn("text", text).withColumn("parsed", record)
     problem = (
         F.when(F.col("raw").isNull(), "tombstone")
         .when(F.col("parsed").isNull(), "malformed")
@@ -50,14 +51,17 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
         .when(F.try_parse_json("text").isNull(), "malformed")
         .otherwise("wrong_type")
     )
-    fields = F.struct(*(F.col("parsed")[name].alias(name) for name in distinct_names(schema).names))
+    fields = F.struct(*(column("parsed", name).alias(name) for name in distinct_names(schema).names))
     payload = F.when(F.expr("problem IS NULL OR problem = 'wrong_type'"), fields)
     return parsed.withColumn("problem", problem).select("origin", "raw", payload.alias("payload"), "problem")
 
 
-def _is_one_object(text: Column) -> Column:
-    """Spark's parsers stop after the first value. Inside a list, anything that follows it is noticed."""
-    return text.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+def _listed_with_zero(text: Column) -> Column:
+    """``[text,0]`` for text that opens an object: a list of two if, and only if, the text is just that object.
+
+    On the bare text, Spark's parsers would stop after the first value and overlook whatever follows it.
+    """
+    return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(",0]")))
 
 
 class JsonFiles(Feed):
