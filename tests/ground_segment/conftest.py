@@ -1,23 +1,11 @@
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lakeloom import ground_segment
+from lakeloom.ground_segment.catalog import all_jobs
 from tests.ground_segment.odd_tables import write_empty_tables, write_odd_tables
 
-
-def _find_jobs():
-    modules = pkgutil.walk_packages(ground_segment.__path__, f"{ground_segment.__name__}.")
-    functions = [
-        member for module in modules for member in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    ]
-    return {name: job for name, job in functions if list(inspect.signature(job).parameters) == ["spark", "data_dir"]}
-
-
-JOBS = _find_jobs()
+JOBS = all_jobs()
 
 
 @pytest.fixture(scope="session")
