@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 
-from lakeloom.streaming.batches import BatchId
-
-AfterBatch = Callable[[BatchId], None] | None
+from lakeloom.streaming.batches import AfterBatch, BatchId
 
 
 class DrillStop(Exception):
@@ -29,10 +27,21 @@ def stop_before_progress(batch: BatchId) -> None:
     raise DrillStop(f"stopped on purpose after writing batch {batch.number}")
 
 
-def run_after_each_delivery(deliveries: Iterable[int], run: Callable[[AfterBatch], object]) -> None:
+def run_after_each_delivery(deliveries: Iterable[int], run: Callable[[AfterBatch | None], object]) -> None:
     """Start a stream anew after each delivery. Its second run is stopped before recording progress, and restarted."""
     for run_number, _ in enumerate(deliveries, start=1):
         if run_number == 2:
             with suppress(DrillStop):
                 run(stop_before_progress)
         run(None)
+
+
+def run_through_a_stop(deliveries: Iterable[int], run: Callable[[AfterBatch | None], object]) -> None:
+    """Run a stream on the first delivery, stop it in the second, and restart it when the others have piled up."""
+    landing = iter(deliveries)
+    for after_batch in (None, stop_before_progress):
+        next(landing, None)
+        with suppress(DrillStop):
+            run(after_batch)
+    list(landing)
+    run(None)

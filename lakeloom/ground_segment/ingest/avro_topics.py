@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MalformedRecords
+from lakeloom.frames import collect_bounded, small_frame
 from lakeloom.functions import avro_frame
 from lakeloom.ground_segment.site import DECLARED, Site
 from lakeloom.layers.bronze import IngestOutcome, run_ingests
 from lakeloom.operators.lookup import look_up
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded, small_frame
 from lakeloom.sources.avro_messages import WRITER_VERSION_COLUMN, reader_schema, route_by_header
 from lakeloom.sources.environment import Sources
 from lakeloom.sources.messages import METADATA_COLUMNS
@@ -47,7 +47,7 @@ def avro_schema_evolution_restart(spark: SparkSession, data_dir: str) -> DataFra
     """
     site = Site(spark, data_dir)
     spec = DECLARED.spec("fixes").with_settings(schema_registry_start_version=1)
-    deliveries = replay_by_offset(site.topic("avro_messages", spec), deliveries=4)
+    deliveries = replay_by_offset(site.topic("avro_messages", spec), deliveries=3)
     sources = Sources(topics=TopicArchive(str(deliveries.landing)), registry=site.registry)
     for _ in deliveries:
         site.ingest(spec, sources)
@@ -81,8 +81,11 @@ def avro_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         specs.append(IngestSpec(topic, "kafka_avro", "bronze", "bus", configuration=settings))
     outcomes = run_ingests(site.lake, specs, site.sources(avro=True))
-    columns = "topic string, status string, rows_written bigint, bad_messages bigint, bad_partition int, bad_offset bigint"
-    return small_frame(spark, map(_topic_report, outcomes), columns)
+    return small_frame(
+        spark,
+        map(_topic_report, outcomes),
+        "topic string, status string, rows_written bigint, bad_messages bigint, bad_partition int, bad_offset bigint",
+    )
 
 
 def avro_header_routing(spark: SparkSession, data_dir: str) -> DataFrame:

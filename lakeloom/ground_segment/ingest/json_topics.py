@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import ColumnClash
-from lakeloom.ground_segment.drills import run_after_each_delivery
+from lakeloom.ground_segment.drills import run_through_a_stop
 from lakeloom.ground_segment.site import DECLARED, Site
 from lakeloom.layers.bronze import BronzeIngest
 from lakeloom.sources.environment import Sources
@@ -42,7 +42,7 @@ def bronze_kafka_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         start = "latest" if table.exists() else "earliest"
         return BronzeIngest(site.lake, spec.with_settings(kafka_starting_offsets=start), sources)
 
-    run_after_each_delivery(deliveries, lambda after_batch: ingest().run(after_batch))
+    run_through_a_stop(deliveries, lambda after_batch: ingest().run(after_batch))
     partitions = table.read_as("partition int, offset bigint, id string").groupBy("partition")
     return partitions.agg(
         F.count("*").alias("row_count"),

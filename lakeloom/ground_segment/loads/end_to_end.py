@@ -58,7 +58,7 @@ def kafka_avro_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_origin_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the position files into silver so that each row names its file, contract and run, and counts its versions."""
+    """Carry the position files into silver, where each row names its file, contract and run and counts its versions."""
     site = Site(spark, data_dir)
     spec = DECLARED.spec("positions").with_settings(keep_origin=True)
     site.ingest(spec, site.sources("position_files"))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import UnconvertibleValues
+from lakeloom.frames import small_frame
 from lakeloom.ground_segment.drills import DrillStop, stop_at
 from lakeloom.ground_segment.site import DECLARED, POSITIONS, RUN_TIME, Site
 from lakeloom.layers.silver import SilverJob
 from lakeloom.layers.silver_jobs import run_jobs
 from lakeloom.plans.contract import ColumnMapping
 from lakeloom.plans.metadata import Metadata
-from lakeloom.session import side_by_side, small_frame
+from lakeloom.session import side_by_side
 
 POSITION_COLUMNS = "timestamp bigint, latitude double, longitude double, message string, ingested_at timestamp_ntz"
 SOURCE_TABLES = ("position_polls", "sensor_readings", "spacecraft")

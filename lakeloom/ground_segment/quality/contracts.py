@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import json
 from dataclasses import replace
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeloom.frames import small_frame
 from lakeloom.ground_segment.loads.runs import SOURCE_TABLES
 from lakeloom.ground_segment.site import DECLARED, POSITIONS, Site
 from lakeloom.operators.drafting import draft_contract
@@ -24,7 +24,7 @@ from lakeloom.operators.quality import (
 from lakeloom.plans.contract import ColumnMapping, Contract
 from lakeloom.plans.metadata import Metadata
 from lakeloom.plans.validation import check_contracts, require_valid
-from lakeloom.session import side_by_side, small_frame
+from lakeloom.session import side_by_side
 from lakeloom.sources.landing import BundleLanding
 from lakeloom.storage.journal import Journal
 
@@ -32,11 +32,10 @@ from lakeloom.storage.journal import Journal
 def contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fault of every contract in the metadata files, judged by the schemas of their source tables."""
     site = Site(spark, data_dir)
-    read = functools.cache(site.read)
 
     def source_schema(contract: Contract) -> StructType:
         name = (contract.source_table or "").rsplit(".", 1)[-1]
-        return read(name).schema if name in SOURCE_TABLES else StructType()
+        return site.read(name).schema if name in SOURCE_TABLES else StructType()
 
     contracts = Metadata.from_table(site.read("metadata_files")).contracts()
     findings = check_contracts(contracts, source_schema, BUILT_IN_PROCEDURES)
@@ -49,7 +48,7 @@ def contract_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_type_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the text of the station logs to each of the eleven contract types, with null for what does not convert."""
+    """Convert the station logs' text to each of the eleven contract types, with null for what does not convert."""
     site = Site(spark, data_dir)
     spec, sources = DECLARED.spec("contacts").with_settings(infer_types=False), site.sources("contact_files")
     feed = sources.feed(spec, site.lake.table(spec.target))
@@ -83,7 +82,7 @@ def required_null_drop_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_procedures_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the fleet register with a lenient contract's procedures, in their order, ignoring names it does not know."""
+    """Clean the fleet register with a lenient contract's procedures, in their order, ignoring unknown names."""
     contract = DECLARED.contract("register_labels")
     return apply_procedures(project(Site(spark, data_dir).read("spacecraft"), contract), contract)
 

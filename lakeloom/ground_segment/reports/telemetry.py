@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.frames import small_frame
 from lakeloom.functions.utc import milliseconds_between
 from lakeloom.ground_segment.site import DECLARED, Site
 from lakeloom.layers.gold import build_report, publish, publish_grants, refresh_report
@@ -14,7 +15,6 @@ from lakeloom.layers.silver import SilverJob
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.plans.metadata import Metadata
-from lakeloom.session import small_frame
 from lakeloom.storage.layout import compact
 from lakeloom.storage.table import ROW_IN_FILE_COLUMN
 
@@ -83,9 +83,10 @@ def gold_governed_access(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(site.lake, report.table, _craft_health(site), report.description)
     metadata = Metadata.from_table(site.read("metadata_files"))
     consumers = metadata.consumers_of("bronze.dbo.sensor_readings") & metadata.consumers_of("bronze.dbo.spacecraft")
+    grants = [grant for grant in DECLARED.grants() if grant.consumer in consumers]
     views = [
         table.read().select(F.lit(grant.consumer).alias("consumer"), F.lit(table.name).alias("published_table"), "*")
-        for grant, table in publish_grants(site.lake, DECLARED.grants(), consumers)
+        for grant, table in publish_grants(site.lake, grants)
     ]
     nothing = small_frame(spark, [], "consumer string, published_table string")
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), views, nothing)

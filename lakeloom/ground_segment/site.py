@@ -11,10 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.frames import collect_bounded
 from lakeloom.layers.bronze import BronzeIngest
 from lakeloom.plans.metadata import Metadata
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded, scratch_folder
+from lakeloom.session import scratch_folder
 from lakeloom.sources.environment import Sources
 from lakeloom.sources.landing import BundleLanding
 from lakeloom.sources.registry import FixedRegistry
@@ -45,6 +46,7 @@ class Site:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._inputs: dict[str, DataFrame] = {}
 
     @functools.cached_property
     def lake(self) -> Lakehouse:
@@ -58,7 +60,9 @@ class Site:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(literal_path(self.path(name)))
+        if name not in self._inputs:
+            self._inputs[name] = self.spark.read.parquet(literal_path(self.path(name)))
+        return self._inputs[name]
 
     def topic(self, name: str, spec: IngestSpec) -> DataFrame:
         """The messages of a spec's topic in an input table."""

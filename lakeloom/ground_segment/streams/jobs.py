@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.ground_segment.drills import AfterBatch, run_after_each_delivery
+from lakeloom.ground_segment.drills import run_through_a_stop
 from lakeloom.ground_segment.site import DECLARED, RUN_TIME, Site
 from lakeloom.layers.bronze import BronzeIngest
 from lakeloom.layers.silver import SilverJob
@@ -13,7 +13,7 @@ from lakeloom.sources.environment import Sources
 from lakeloom.sources.messages import JsonMessages
 from lakeloom.sources.replay import Replay, replay_by_offset
 from lakeloom.sources.topics import TopicArchive
-from lakeloom.streaming.batches import Trigger
+from lakeloom.streaming.batches import AfterBatch, Trigger
 from lakeloom.streaming.deduplication import append_distinct
 from lakeloom.streaming.reports import maintain_report
 from lakeloom.streaming.upserts import upsert_stream
@@ -46,10 +46,10 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = _replay_readings(site, "reading_id", "craft_id", "channel", "measure", "measured_at", "ingested_at")
     job = SilverJob(site.lake, DECLARED.contract("live_channel_state"))
 
-    def run(after_batch: AfterBatch) -> None:
+    def run(after_batch: AfterBatch | None) -> None:
         upsert_stream(deliveries.stream(), job, Trigger(after_batch=after_batch), RUN_TIME).wait()
 
-    run_after_each_delivery(deliveries, run)
+    run_through_a_stop(deliveries, run)
     return job.table.read_as(
         "craft_id bigint, channel string, reading_id bigint, value double, "
         "measured_at timestamp_ntz, ingested_at timestamp_ntz"
@@ -62,10 +62,11 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, rules = _replay_readings(site), DECLARED.rules("streamed_readings")
     table, quarantine = site.lake.table("bronze.dbo.valid_readings"), site.lake.table("bronze.dbo.invalid_readings")
 
-    def run(after_batch: AfterBatch) -> None:
-        validate_stream(deliveries.stream(), rules, table, quarantine, site.read, Trigger(after_batch=after_batch)).wait()
+    def run(after_batch: AfterBatch | None) -> None:
+        trigger = Trigger(after_batch=after_batch)
+        validate_stream(deliveries.stream(), rules, table, quarantine, site.read, trigger).wait()
 
-    run_after_each_delivery(deliveries, run)
+    run_through_a_stop(deliveries, run)
     invalid = quarantine.read_as(
         "reading_id bigint, craft_id bigint, measure struct<value: double, unit: string>, "
         "measured_at timestamp_ntz, ingested_at timestamp_ntz, reasons array<string>"
@@ -81,11 +82,11 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = replay_by_offset(site.topic("json_messages", spec), deliveries=3)
     feed = JsonMessages(spec, table, TopicArchive(str(deliveries.landing)))
 
-    def run(after_batch: AfterBatch) -> None:
+    def run(after_batch: AfterBatch | None) -> None:
         events = feed.payloads().where("id IS NOT NULL").select("id", "craft", "mode", "battery", "sent_at")
-        append_distinct(events, table, trigger=Trigger(after_batch=after_batch)).wait()
+        append_distinct(events, table, Trigger(after_batch=after_batch)).wait()
 
-    run_after_each_delivery(deliveries, run)
+    run_through_a_stop(deliveries, run)
     return table.read_as("id string, craft string, mode string, battery double, sent_at string")
 
 
@@ -95,10 +96,10 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, report = _replay_readings(site, "measured_at", "channel", "measure"), DECLARED.report("hourly_channels")
     table = site.lake.table(report.table)
 
-    def run(after_batch: AfterBatch) -> None:
+    def run(after_batch: AfterBatch | None) -> None:
         maintain_report(deliveries.stream(), report, table, Trigger(after_batch=after_batch)).wait()
 
-    run_after_each_delivery(deliveries, run)
+    run_through_a_stop(deliveries, run)
     return table.read_as(
         "hour_start timestamp_ntz, channel string, row_count bigint, "
         "min_value double, max_value double, mean_value double"

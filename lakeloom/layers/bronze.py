@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeloom.errors import DeclarationError, MalformedRecords
+from lakeloom.frames import cached, small_frame
 from lakeloom.functions.evolution import merge_fields
 from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import cached, side_by_side, small_frame
+from lakeloom.session import side_by_side
 from lakeloom.sources.environment import Sources
 from lakeloom.sources.feed import SchemaOutgrown
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.lakehouse import Lakehouse
 from lakeloom.storage.table import Table
-from lakeloom.streaming.batches import BatchId, RunningStream, Trigger, append_once
+from lakeloom.streaming.batches import AfterBatch, BatchId, RunningStream, Trigger, append_once
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +50,12 @@ class BronzeIngest:
         self._trigger = Trigger()
         self._stream: RunningStream | None = None
 
-    def run(self, after_batch: Callable[[BatchId], None] | None = None) -> Table:
+    def run(self, after_batch: AfterBatch | None = None) -> Table:
         """Ingest what has arrived and end or, if the spec is ``continuous``, go on until stopped."""
         self.start(after_batch).wait()
         return self.table
 
-    def start(self, after_batch: Callable[[BatchId], None] | None = None) -> BronzeIngest:
+    def start(self, after_batch: AfterBatch | None = None) -> BronzeIngest:
         every = self.spec.setting("trigger_interval", DEFAULT_INTERVAL) if self.spec.continuous else None
         self._trigger = Trigger(every, after_batch)
         self.lake.create_schema_of(self.spec.target)
@@ -119,7 +120,7 @@ class BronzeIngest:
         self.table.publish(base, [*base.parts, staged.part], schema, described | properties | batch.receipt)
 
     def _with_reason(self, decoded: DataFrame) -> DataFrame:
-        """Add why a record is refused: a problem that the spec does not ``tolerate``, or a ``reject_when`` condition."""
+        """Add why a record is refused: a problem that the spec does not ``tolerate``, or one of ``reject_when``."""
         tolerated = F.col("problem").isin(list(name_list(self.spec.setting("tolerate"))))
         judged = decoded.withColumn("reason", F.when(~tolerated, F.col("problem")))
         conditions: Mapping[str, str] = self.spec.setting("reject_when", {})

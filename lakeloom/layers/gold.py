@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import DeclarationError, MissingSetting
+from lakeloom.frames import materialize
 from lakeloom.functions.columns import column
 from lakeloom.operators.aggregate import aggregate, select_groups
 from lakeloom.operators.lookup import look_up
 from lakeloom.operators.merge import matching
 from lakeloom.plans.access import Grant
 from lakeloom.plans.report import Report
-from lakeloom.session import materialize
 from lakeloom.storage.lakehouse import Lakehouse
 from lakeloom.storage.table import Table
 from lakeloom.storage.upsert import Upserted, upsert_part
@@ -74,18 +74,18 @@ def refresh_report(lake: Lakehouse, report: Report, change: Upserted | None) ->
     return gold
 
 
-def publish_grants(lake: Lakehouse, grants: Sequence[Grant], consumers: Collection[str]) -> list[tuple[Grant, Table]]:
-    """Give each of ``consumers`` a schema of its own, holding just the rows and columns granted to it.
+def publish_grants(lake: Lakehouse, grants: Sequence[Grant]) -> list[tuple[Grant, Table]]:
+    """Give each consumer a schema of its own, holding just the rows and columns granted to it.
 
-    Nothing is shown without a grant, and storage permissions can be set per schema folder. A table whose grant or
-    consumer has gone is emptied.
+    Storage permissions can then be set per schema folder. A table whose grant is no longer given is emptied.
     """
     allowed = {}
-    for grant in (grant for grant in grants if grant.consumer in consumers):
+    for grant in grants:
         name = f"gold.{_consumer_schema(grant.consumer)}.{grant.table.rsplit('.', 1)[-1]}"
         if allowed.setdefault(name, grant) != grant:
             raise DeclarationError(f"two grants would both publish {name}")
-    if len({_consumer_schema(consumer) for consumer in consumers}) < len(set(consumers)):
+    consumers = {grant.consumer for grant in grants}
+    if len({_consumer_schema(consumer) for consumer in consumers}) < len(consumers):
         raise DeclarationError("two consumers have names so alike that they would share a schema")
 
     for table in map(lake.table, lake.table_names()):

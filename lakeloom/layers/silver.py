@@ -83,8 +83,8 @@ class SilverJob:
         self.source_table = source_table or contract.source_table
         destination = self._required(destination_table or contract.destination_table, "destination")
         self._required(contract.keys, "pk_columns")
-        if contract.destination_table not in (None, destination):
-            log.warning("contract '%s' names %s, but loads %s", contract.contract_id, contract.destination_table, destination)
+        if (named := contract.destination_table) not in (None, destination):
+            log.warning("contract '%s' names %s, but loads %s", contract.contract_id, named, destination)
         self.table = lake.table(destination)
         self.quarantine = lake.table(f"{destination}_quarantine")
         self._on_step = on_step
@@ -96,16 +96,10 @@ class SilverJob:
         """Load the rows beyond the stored mark, or all rows if there is none."""
         mark = self.stored_mark()
         rows, source_version = self._unseen_rows(mark) if source is None else (source, 0)
-        projection = self._projection(rows)
         if source_version and source_version == self._seen_version(mark):
+            self.check(rows)
             return LoadResult(mark.watermark_value, mark.watermark_value, self.table.snapshot().rows)
-        if self.contract.watermark_column and mark.watermark_value is not None:
-            watermark = self._watermark(rows)
-            pending = beyond_mark(watermark.value, mark.as_type(watermark.type), self.contract.options.lookback)
-            if watermark.failed is not None and self.contract.options.on_cast_error != "null":
-                pending |= watermark.failed
-            rows = rows.where(pending)
-        batch = self._stage(rows, projection, mark, run_time, stamps)
+        batch = self._stage(self._pending(rows, mark), mark, run_time, stamps)
         new_mark = self._moved(mark, batch, batch.newest_written)
         if source_version and batch.newest_read == batch.newest_written:
             new_mark = replace(new_mark, source_table=self.source_table, source_version=source_version)
@@ -120,7 +114,7 @@ class SilverJob:
     ) -> LoadResult:
         """Load these rows as one whole batch, whatever the mark, which moves forward only."""
         mark = self.stored_mark()
-        batch = self._stage(rows, self._projection(rows), mark, run_time, stamps)
+        batch = self._stage(rows, mark, run_time, stamps)
         return self._commit(batch, mark, self._moved(mark, batch, batch.newest_written), properties)
 
     def backfill(
@@ -132,7 +126,7 @@ class SilverJob:
         low, high = (F.lit(str(bound)).cast(watermark.type) for bound in (start, end))
         period = rows.where((watermark.value >= low) & (watermark.value < high))
         mark = self.stored_mark()
-        return self._commit(self._stage(period, self._projection(rows), mark, run_time), mark, mark)
+        return self._commit(self._stage(period, mark, run_time), mark, mark)
 
     def catch_up(
         self, span: Span, source: DataFrame | None = None, run_time: datetime | None = None
@@ -154,7 +148,7 @@ class SilverJob:
             if earliest is None:
                 return
             taken = pending.where(watermark.value < F.lit(earliest).cast(watermark.type) + F.lit(span))
-            batch = self._stage(taken, self._projection(rows), mark, run_time)
+            batch = self._stage(taken, mark, run_time)
             yield earliest, self._commit(batch, mark, self._moved(mark, batch, batch.newest_read))
 
     def check(self, source: DataFrame | None = None) -> None:
@@ -171,51 +165,63 @@ class SilverJob:
         """
         contract_id = self.contract.contract_id
         mark = self.lake.control.get(contract_id)
-        published = self.table.snapshot().properties.get(f"mark.{contract_id}")
+        published = self.table.snapshot().properties.get(_mark_property(contract_id))
         if published and published["version"] == (mark.version if mark else 0):
             self.lake.control.put(Mark(**published))
             mark = self.lake.control.get(contract_id)
         return mark or Mark(contract_id, self.table.name, self.contract.watermark_column, None, "string")
 
+    def _pending(self, rows: DataFrame, mark: Mark) -> DataFrame:
+        """The rows beyond the mark, and those whose watermark cannot be read unless the contract takes it for null."""
+        if not self.contract.watermark_column or mark.watermark_value is None:
+            return rows
+        watermark, options = self._watermark(rows), self.contract.options
+        pending = beyond_mark(watermark.value, mark.as_type(watermark.type), options.lookback)
+        if watermark.failed is not None and options.on_cast_error != "null":
+            pending |= watermark.failed
+        return rows.where(pending)
+
     def _stage(
-        self,
-        rows: DataFrame,
-        projection: Projection,
-        mark: Mark,
-        run_time: datetime | None,
-        stamps: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, mark: Mark, run_time: datetime | None, stamps: Mapping[str, Any] | None = None
     ) -> StagedBatch:
         write_date = (run_time or datetime.now(UTC)).strftime(WRITE_DATE_FORMAT)
         self.lake.create_schema_of(self.table.name)
         all_stamps = {**(stamps or {}), WRITE_DATE_COLUMN: write_date}
-        batch = stage_batch(rows, projection, self.table, self.quarantine, mark, all_stamps)
+        batch = stage_batch(rows, self._projection(rows), self.table, self.quarantine, mark, all_stamps)
         self._on_step("staged")
         return batch
 
     def _commit(
         self, batch: StagedBatch, mark: Mark, new_mark: Mark, properties: Mapping[str, Any] | None = None
     ) -> LoadResult:
+        """Publish the batch together with its mark, then store the mark. A batch without rows publishes nothing."""
         base = self.table.snapshot()
         staged = rows_to_write(batch.staged, self.table, base, self.contract)
-        moves = new_mark.watermark_value is not None and new_mark != mark
-        change = None
         if staged.part.rows:
-            intent = {f"mark.{mark.contract_id}": asdict(new_mark)} if moves else {}
-            change = upsert_part(self.table, base, staged.part, self.contract.keys, properties=intent | (properties or {}))
+            stores_mark = new_mark.watermark_value is not None and new_mark != mark
+            published = {_mark_property(mark.contract_id): asdict(new_mark)} if stores_mark else {}
+            published.update(properties or {})
+            change = upsert_part(self.table, base, staged.part, self.contract.keys, properties=published)
             self._on_step("merged")
         else:
             staged.discard()
-            moves = new_mark.watermark_value != mark.watermark_value
-        if moves:
+            stores_mark, change = new_mark.watermark_value != mark.watermark_value, None
+        if stores_mark:
             self.lake.control.put(new_mark)
             self._on_step("marked")
-        table_rows = change.after.rows if change else base.rows
-        marks = mark.watermark_value, new_mark.watermark_value
-        return LoadResult(*marks, table_rows, batch.rows_read, batch.rows_rejected, change)
+        return LoadResult(
+            mark_before=mark.watermark_value,
+            mark_after=new_mark.watermark_value,
+            table_rows=change.after.rows if change else base.rows,
+            rows_read=batch.rows_read,
+            rows_rejected=batch.rows_rejected,
+            change=change,
+        )
 
     def _moved(self, mark: Mark, batch: StagedBatch, value: str | None) -> Mark:
-        column, value_type = self.contract.watermark_column, batch.watermark_type
-        return Mark(mark.contract_id, self.table.name, column, value, value_type, version=mark.version) if column else mark
+        if not (column := self.contract.watermark_column):
+            return mark
+        return Mark(mark.contract_id, self.table.name, column, value, batch.watermark_type, version=mark.version)
 
     def _unseen_rows(self, mark: Mark) -> tuple[DataFrame, int]:
         """The source without the writes known to lie wholly behind the mark, and its version if it has one."""
@@ -245,3 +251,7 @@ class SilverJob:
         if not value:
             raise MissingSetting(f"contract '{self.contract.contract_id}'", setting)
         return value
+
+
+def _mark_property(contract_id: str) -> str:
+    return f"mark.{contract_id}"

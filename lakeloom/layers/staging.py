@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
+from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import any_of, column, none_null, quoted
 from lakeloom.operators.dedup import latest_per_key
-from lakeloom.operators.lookup import fits_broadcast
 from lakeloom.operators.merge import matching, outranking, within_key_range
 from lakeloom.operators.projection import Projection
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
@@ -58,7 +58,8 @@ def stage_batch(
         return mark_text(value, watermark_type).alias("newest")
 
     failed = F.lit(False) if options.on_cast_error == "null" else projection.any_failure
-    keyless = any_of(projection.columns[key].value.isNull() for key in contract.keys if options.null_keys == "quarantine")
+    needed_keys = contract.keys if options.null_keys == "quarantine" else ()
+    keyless = any_of(projection.columns[key].value.isNull() for key in needed_keys)
     typed = rows.select(*projection.values, failed.alias("_failed"), (~(failed | keyless)).alias("_accepted"))
     totals = {"_read": "count(*)", "_failures": "count_if(_failed)", "_versions": "count_if(_accepted)"}
     if watermark:

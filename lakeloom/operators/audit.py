@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import collect_bounded, materialize, small_frame
 from lakeloom.functions.columns import column, none_null, quoted
 from lakeloom.operators.lookup import look_up
-from lakeloom.session import collect_bounded, materialize, small_frame
 
 
 def key_conflicts(rows: DataFrame, keys: Sequence[str], ordering: str, compared: Sequence[str]) -> DataFrame:
@@ -58,7 +58,8 @@ def rows_missed_by_mark(rows: DataFrame, keys: Sequence[str], watermark: str, de
 
     value, met = column(watermark), F.col("mark")
     reason = F.when(value < met, "late").when(value == met, "at_mark").when(met.isNotNull() & value.isNull(), "no_time")
-    judged = look_up(rows, small_frame(rows.sparkSession, marks, newest.schema), [delivery]).withColumn("reason", reason)
+    with_mark = look_up(rows, small_frame(rows.sparkSession, marks, newest.schema), [delivery])
+    judged = with_mark.withColumn("reason", reason)
     per_key = judged.groupBy(*map(quoted, keys)).agg(
         F.expr("any(reason IS NULL) AS key_loaded"), F.expr("any(reason IS NOT NULL) AS _affected")
     )

@@ -59,16 +59,21 @@ def draft_contract(rows: DataFrame, contract_id: str, ignore: Collection[str] =
     texts = [column for column in evidence if column.type == "string"]
     procedures = {**_case_procedures(rows, texts), "strip_str_columns": [column for column in texts if column.padded]}
     untidy = any(column.unconvertible_share for column in evidence)
+
+    def mapping(column: Evidence) -> ColumnMapping:
+        nullable = column.null_share > 0 and column not in (*keys, watermark)
+        return ColumnMapping(column.field.path, names[column.field], column.type, nullable)
+
+    def named(columns: Sequence[Evidence]) -> tuple[str, ...]:
+        return tuple(names[column.field] for column in columns)
+
     contract = Contract(
         contract_id=contract_id,
-        columns=tuple(
-            ColumnMapping(c.field.path, names[c.field], c.type, nullable=c.null_share > 0 and c not in (*keys, watermark))
-            for c in evidence
-        ),
-        keys=tuple(names[column.field] for column in keys),
+        columns=tuple(map(mapping, evidence)),
+        keys=named(keys),
         ordering_column=watermark and names[watermark.field],
         watermark_column=watermark and names[watermark.field],
-        procedures=tuple((name, tuple(names[c.field] for c in columns)) for name, columns in procedures.items() if columns),
+        procedures=tuple((name, named(columns)) for name, columns in procedures.items() if columns),
         options=LoadOptions(on_cast_error="quarantine" if untidy else "fail", plain_text=True),
     )
     return Draft(contract, evidence)
@@ -134,12 +139,14 @@ def _case_procedures(rows: DataFrame, texts: Sequence[Evidence]) -> dict[str, li
     procedures = {"lower_case_columns": [], "upper_case_columns": []}
     if not texts:
         return procedures
-    values = rows.select(F.posexplode(F.array(*(F.trim(column.field.column) for column in texts))).alias("index", "text"))
+    trimmed = F.array(*(F.trim(column.field.column) for column in texts))
+    values = rows.select(F.posexplode(trimmed).alias("index", "text"))
     words = values.groupBy("index", F.xxhash64(F.lower("text"))).agg(
         F.expr("min(xxhash64(text)) != max(xxhash64(text)) AS varies"),
         F.expr("count_if(text = upper(text)) - count_if(text = lower(text)) AS upper_lead"),
     )
-    for index, varies, upper_lead in sorted(words.groupBy("index").agg(F.bool_or("varies"), F.sum("upper_lead")).collect()):
+    per_column = words.groupBy("index").agg(F.bool_or("varies"), F.sum("upper_lead"))
+    for index, varies, upper_lead in sorted(per_column.collect()):
         if varies:
             procedures["upper_case_columns" if upper_lead > 0 else "lower_case_columns"].append(texts[index])
     return procedures

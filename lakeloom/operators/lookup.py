@@ -7,18 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import all_of, column, quoted
 
 HOT_KEY_SHARE = 0.001
 SALTS = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:

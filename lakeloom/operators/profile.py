@@ -4,36 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeloom.errors import DeclarationError
+from lakeloom.frames import union_all
 from lakeloom.functions.columns import Field, find_field, quoted
 
 
 def profile(rows: DataFrame, paths: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and column, with exact counts of rows, nulls and distinct values, from a single scan.
+    """One row per group and column, with exact counts of rows, nulls and distinct values.
 
     Text columns also get ``padded_count``, the values with an outer space, and ``max_length`` in code points.
+    Each column is read and counted on its own, as several distinct counts in one aggregate would multiply the rows.
     """
     fields = [find_field(rows.schema, path) for path in paths]
     if None in fields:
         raise DeclarationError(f"there is no column '{paths[fields.index(None)]}' to profile")
-    groups = [quoted(name) for name in by]
-    profiles = rows.groupBy(*groups).agg(F.array(*map(_statistics, fields)).alias("_profiles"))
-    return profiles.select(*groups, F.inline("_profiles"))
+    return union_all([_column_profile(rows, field, by) for field in fields])
 
 
-def _statistics(field: Field) -> Column:
-    value, is_text = field.column, field.type == StringType()
-    padded = F.count_if(value.startswith(" ") | value.endswith(" ")) if is_text else F.lit(None)
-    longest = F.max(F.length(value)) if is_text else F.lit(None)
-    return F.struct(
+def _column_profile(rows: DataFrame, field: Field, by: Sequence[str]) -> DataFrame:
+    groups = [quoted(name) for name in by]
+    values = rows.groupBy(*groups, field.column.alias("_value")).agg(F.expr("count(*) AS _rows"))
+    if field.type == StringType():
+        padded = "sum(IF(startswith(_value, ' ') OR endswith(_value, ' '), _rows, 0))"
+        longest = "max(length(_value))"
+    else:
+        padded = longest = "NULL"
+    return values.groupBy(*groups).agg(
         F.lit(field.path).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
-        padded.cast("bigint").alias("padded_count"),
-        longest.cast("int").alias("max_length"),
+        F.expr("sum(_rows) AS row_count"),
+        F.expr("sum(IF(_value IS NULL, _rows, 0)) AS null_count"),
+        F.expr("count(_value) AS distinct_count"),
+        F.expr(f"bigint({padded}) AS padded_count"),
+        F.expr(f"int({longest}) AS max_length"),
     )

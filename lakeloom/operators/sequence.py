@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.frames import materialize
 from lakeloom.functions.columns import column, quoted
-from lakeloom.session import materialize
 
 BLOCK_BITS = (16, 24)
 

@@ -31,7 +31,8 @@ class LoadOptions:
         null_keys: A row with a null in its key matches nothing. It is inserted, dropped or quarantined.
         replace: When a row replaces the stored one. ``if_newer`` and ``unless_older`` compare the ordering column,
             and ``if_ranked_higher`` the tie breakers as well.
-        tie_breakers: Columns that decide among equal ordering values, ahead of all other columns in mapping order.
+        tie_breakers: Columns that decide among equal ordering values. After them the watermark column does, and
+            then all other columns in mapping order.
         lookback: How far before the mark each run reads again, to catch late rows.
         clean_first: Run the quality procedures before deduplicating, as procedures on key columns need.
         lenient: Ignore unknown procedures and columns in ``quality_procedures``, and turn other types into text.
@@ -183,8 +184,9 @@ class Contract:
 
     @property
     def ranking(self) -> list[str]:
-        """The columns that decide which row of a key is the latest."""
-        return [name for name in (self.ordering_column, *self.options.tie_breakers) if name]
+        """The columns that decide which row of a key is the latest. Among equals, the one that arrived last wins."""
+        names = self.ordering_column, *self.options.tie_breakers, self.watermark_column
+        return [name for name in dict.fromkeys(names) if name]
 
 
 def _table_name(table: str | Mapping[str, str] | None) -> str | None:

@@ -21,13 +21,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import ContractNotFound, DeclarationError
+from lakeloom.frames import collect_bounded
 from lakeloom.plans.access import Grant
 from lakeloom.plans.contract import Contract
 from lakeloom.plans.job import JobSpec
 from lakeloom.plans.report import Report
 from lakeloom.plans.rules import Rule, rule_from_json
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded
 from lakeloom.storage.location import Location
 
 log = logging.getLogger(__name__)
@@ -90,11 +90,15 @@ class Metadata:
                 return Contract.from_json(entry)
         raise ContractNotFound(contract_id)
 
-    def consumers_of(self, source_table: str) -> set[str]:
-        """The consumers named by the contracts that read a table. A contract whose id is taken does not count."""
+    def consumers_of(self, table: str) -> set[str]:
+        """The consumers named by the contracts that read or write a table, or the source of a report.
+
+        A contract whose id is taken by an earlier one does not count.
+        """
+        table = {report.table: report.source for report in self.reports()}.get(table) or table
         in_force = {contract.contract_id: contract for contract in reversed(self.contracts())}.values()
-        readers = [contract for contract in in_force if contract.source_table == source_table]
-        return {named.consumer for contract in readers for named in contract.consumers}
+        about = [contract for contract in in_force if table in (contract.source_table, contract.destination_table)]
+        return {named.consumer for contract in about for named in contract.consumers}
 
     def jobs(self) -> list[JobSpec]:
         """The jobs of every file in ``silver/`` whose name starts with ``job``."""
@@ -113,6 +117,10 @@ class Metadata:
     def grants(self) -> list[Grant]:
         return [Grant.from_json(entry) for entry in self._entries("gold/grant")]
 
+    def authorized_grants(self) -> list[Grant]:
+        """The grants to consumers whom a contract names for that table. A grant alone shows nothing."""
+        return [grant for grant in self.grants() if grant.consumer in self.consumers_of(grant.table)]
+
     def _entries(self, prefix: str) -> list[Mapping[str, Any]]:
         documents = [document for path, document in self._documents.items() if path.startswith(prefix)]
         return [entry for document in documents for entry in _objects(document)]

@@ -12,12 +12,23 @@ from lakeloom.errors import InvalidContract
 from lakeloom.functions.columns import find_field
 from lakeloom.plans.contract import Contract
 
+NO_PROBLEM = "none"
+
 
 class Finding(NamedTuple):
     problem: str
     subject: str
 
 
+class ListedFinding(NamedTuple):
+    """A finding about the contract at ``position``, from 1, in a list of contracts."""
+
+    position: int
+    contract_id: str
+    problem: str
+    subject: str
+
+
 def check_contract(contract: Contract, source: StructType, procedures: Collection[str]) -> list[Finding]:
     """Every distinct fault of a contract, given its source's schema and the names of the known procedures."""
     return list(dict.fromkeys([*_mapping_findings(contract, source), *_procedure_findings(contract, procedures)]))
@@ -35,16 +46,16 @@ def require_valid(contract: Contract, source: StructType, procedures: Collection
 
 def check_contracts(
     contracts: Sequence[Contract], schema_of: Callable[[Contract], StructType], procedures: Collection[str]
-) -> Iterator[tuple[int, str, str, str]]:
-    """Position, id, problem and subject of every fault in a list of contracts. A sound one has the problem ``none``."""
+) -> Iterator[ListedFinding]:
+    """Every fault in a list of contracts. A sound contract has one finding, with ``NO_PROBLEM``."""
     seen = set()
     for position, contract in enumerate(contracts, start=1):
         findings = check_contract(contract, schema_of(contract), procedures)
         if contract.contract_id in seen:
             findings.insert(0, Finding("repeated_id", contract.contract_id))
         seen.add(contract.contract_id)
-        for finding in findings or [Finding("none", "")]:
-            yield position, contract.contract_id, *finding
+        for finding in findings or [Finding(NO_PROBLEM, "")]:
+            yield ListedFinding(position, contract.contract_id, *finding)
 
 
 def _mapping_findings(contract: Contract, source: StructType) -> Iterator[Finding]:
@@ -55,8 +66,8 @@ def _mapping_findings(contract: Contract, source: StructType) -> Iterator[Findin
             yield Finding("unknown_source_column", mapping.source)
     destinations = Counter(contract.column_names)
     yield from (Finding("repeated_destination", name) for name, count in destinations.items() if count > 1)
-    for name in (*contract.keys, contract.watermark_column, *contract.ranking):
-        if name and name not in destinations:
+    for name in (*contract.keys, *contract.ranking):
+        if name not in destinations:
             yield Finding("unmapped_column", name)
 
 

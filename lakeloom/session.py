@@ -1,4 +1,4 @@
-"""Session set-up, the shared scratch folder, and the guarded ways between DataFrames and Python values."""
+"""Session set-up, the folder that all executors share, and running jobs side by side."""
 
 from __future__ import annotations
 
@@ -6,21 +6,17 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from lakeloom.errors import LakeloomError, TooManyRows
+from lakeloom.errors import LakeloomError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-METADATA_ROW_LIMIT = 100_000
 CONCURRENT_JOBS = 8
 
 DEFAULT_SETTINGS = {
@@ -66,8 +62,10 @@ def side_by_side(work: Callable[[Item], Result], items: Sequence[Item], never_en
 
     ``never_ending`` says how many of them run until stopped, and so must not hold up the others.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(CONCURRENT_JOBS + never_ending) as pool:
-        return [job.result() for job in [pool.submit(inheritable_thread_target(work), item) for item in items]]
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in started]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,39 +90,3 @@ def _single_machine_folder() -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "materialized")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. The lineage stays, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def collect_bounded(rows: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list[Row]:
-    """Collect metadata such as marks or partition numbers. More than ``limit`` rows is an error, never a cut."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise TooManyRows(f"expected at most {limit} {what}")
-    return collected
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few Python rows, such as a run report, into a DataFrame without starting Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lakeloom.errors import DeclarationError
+from lakeloom.frames import spread
 from lakeloom.functions import avro_frame
 from lakeloom.functions.avro_body import MICROS_PER_TICK, Node, from_avro, parse_schema, spark_type
 from lakeloom.functions.evolution import ALIASES_KEY, DEFAULT_KEY, conform, widen
@@ -41,7 +42,8 @@ class AvroMessages(TopicFeed):
     def __init__(self, spec: IngestSpec, table: Table, topics: Topics, registry: Registry):
         super().__init__(spec, table, topics)
         self.registry = registry
-        self.subjects = name_list(spec.setting("schema_registry_value_subject", f"{spec.required('kafka_topic')}-value"))
+        default_subject = f"{spec.required('kafka_topic')}-value"
+        self.subjects = name_list(spec.setting("schema_registry_value_subject", default_subject))
         self.evolves = spec.choice("avro_schema_evolution_mode", "restart", "none") == "restart"
         self._saved = Journal(table.location / "schema")
         self._readers: dict[str, RegisteredSchema] = {}
@@ -57,7 +59,7 @@ class AvroMessages(TopicFeed):
         if newer and self.evolves:
             self._read_as(newer)
             raise SchemaOutgrown(f"ingest '{self.spec.name}' met version {newer[-1].version} of {newer[-1].subject}")
-        return parse_avro(batch, writers, reader_schema(list(self._readers.values())))
+        return parse_avro(spread(batch), writers, reader_schema(list(self._readers.values())))
 
     def own_columns(self) -> dict[str, Column]:
         return {**super().own_columns(), WRITER_VERSION_COLUMN: F.col("writer_version")}
@@ -79,7 +81,8 @@ class AvroMessages(TopicFeed):
         """The registered schemas that the batch's headers name, so that only their decoders are run."""
         registered = {s.schema_id: s for subject in self.subjects for s in self.registry.versions(subject)}
         named = batch.select(avro_frame.schema_id(F.col("raw")).alias("id"))
-        return sorted(registered[row.id] for row in named.where(F.col("id").isin(list(registered))).distinct().collect())
+        in_use = named.where(F.col("id").isin(list(registered))).distinct()
+        return sorted(registered[row.id] for row in in_use.collect())
 
 
 def parse_avro(records: DataFrame, writers: Sequence[RegisteredSchema], reader: StructType) -> DataFrame:
@@ -93,7 +96,8 @@ def parse_avro(records: DataFrame, writers: Sequence[RegisteredSchema], reader:
     as_read = [conform(F.col(name), records.schema[name].dataType, reader) for name in decoded]
     versions = [F.when(named == writer.schema_id, writer.version) for writer in writers]
     unframed = avro_frame.frame_problem(raw, [writer.schema_id for writer in writers])
-    return records.withColumn("payload", F.coalesce(*as_read, F.lit(None).cast(reader))).select(
+    # The cast attaches the reader's defaults and aliases, by which the table presents the rows of older versions.
+    return records.withColumn("payload", F.coalesce(*as_read, F.lit(None)).cast(reader)).select(
         "origin",
         "raw",
         "payload",

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from lakeloom.frames import collect_bounded, spread
 from lakeloom.functions.evolution import distinct_names, numbered_repeats
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded
 from lakeloom.sources.feed import Feed
 from lakeloom.sources.landing import Landing
 from lakeloom.sources.saved_schema import SavedSchema
@@ -63,15 +63,16 @@ class DelimitedFiles(Feed):
         known = self.schema.inferred().names
         if not self.has_header:
             width = self.column_count or max(len(known), self._usual_width(lines))
-            return lines, {None: [f"_c{position}" for position in range(width)]}
+            return spread(lines), {None: [f"_c{position}" for position in range(width)]}
         records = self.landing.under_headers(lines)
-        if self.by_position and known:
-            return records, {None: known}
+        return spread(records), {None: known} if self.by_position and known else self._layouts(records)
+
+    def _layouts(self, records: DataFrame) -> Layouts:
         first_files = records.groupBy("header").agg(F.min("origin.file_path").alias("file")).select("file", "header")
         headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers", HEADERS_PER_BATCH))]
         if headers and (self.by_position or len(headers) == 1):
-            return records, {None: self._names_in(headers[0])}
-        return records, {header: self._names_in(header) for header in headers}
+            return {None: self._names_in(headers[0])}
+        return {header: self._names_in(header) for header in headers}
 
     def _usual_width(self, lines: DataFrame) -> int:
         unquoted = F.regexp_replace("raw", '"[^"]*"', "")

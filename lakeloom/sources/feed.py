@@ -52,11 +52,11 @@ class Feed(ABC):
     def table_rows(self, decoded: DataFrame) -> DataFrame:
         """The rows of the bronze table: the payload's fields, and the raw record wherever they do not hold it all."""
         own = self.own_columns()
-        fields = decoded.schema["payload"].dataType.names
-        names = numbered_repeats([*own, RESCUED_COLUMN, *fields])[len(own) + 1 :]
+        fields = decoded.schema["payload"].dataType
+        names = numbered_repeats([*own, RESCUED_COLUMN, *fields.names])[len(own) + 1 :]
         return decoded.select(
             *(value.alias(name) for name, value in own.items()),
-            *(column("payload", field).alias(name) for field, name in zip(fields, names)),
+            *(column("payload", field.name).alias(name, metadata=field.metadata) for field, name in zip(fields, names)),
             F.expr("CASE WHEN problem IS NOT NULL THEN raw END").alias(RESCUED_COLUMN),
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeloom.frames import spread
 from lakeloom.functions.columns import column
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.evolution import distinct_names
@@ -27,9 +28,8 @@ _NAME_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|(OBJECT|VARIANT|DECIMAL)(?:\(\d+
 
 def infer_json_schema(records: DataFrame) -> StructType:
     """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
-    listed = records.select(F.try_parse_json(_listed_with_zero(F.col("raw"))).alias("list"))
-    whole = "try_variant_get(list, '$[1]', 'int') = 0 AND try_variant_get(list, '$[2]') IS NULL"
-    (described,) = listed.agg(F.expr(f"schema_of_variant_agg(IF({whole}, variant_get(list, '$[0]'), NULL))")).first()
+    objects = records.where(_is_one_object(F.col("raw")))
+    (described,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("raw"))).first()
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
     return StructType.fromDDL(ddl) if described.startswith("OBJECT") else StructType()
 
@@ -41,9 +41,8 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     only its own field. Fields match by exact name, and a null record is a ``tombstone``.
     """
     watched = StructType([*schema.toNullable(), StructField(_UNFIT, StringType())])
-    is_one_object = F.json_array_length(_listed_with_zero(F.col("text"))) == 2
-    record = F.when(is_one_object, F.from_json("text", watched, _STANDARD_JSON)).cast(distinct_names(watched))
-    parsed = records.withColumn("text", text).withColumn("parsed", record)
+    record = F.when(_is_one_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON))
+    parsed = records.withColumn("text", text).withColumn("parsed", record.cast(distinct_names(watched)))
     problem = (
         F.when(F.col("raw").isNull(), "tombstone")
         .when(F.col("parsed").isNull(), "malformed")
@@ -56,12 +55,12 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     return parsed.withColumn("problem", problem).select("origin", "raw", payload.alias("payload"), "problem")
 
 
-def _listed_with_zero(text: Column) -> Column:
-    """``[text,0]`` for text that opens an object: a list of two if, and only if, the text is just that object.
+def _is_one_object(text: Column) -> Column:
+    """Spark's parsers stop after the first value and overlook whatever follows it.
 
-    On the bare text, Spark's parsers would stop after the first value and overlook whatever follows it.
+    Text that opens an object is just that object if, and only if, ``[text,0]`` is a list of two.
     """
-    return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(",0]")))
+    return text.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
 
 
 class JsonFiles(Feed):
@@ -82,5 +81,6 @@ class JsonFiles(Feed):
         return self.schema.learn(lambda known: infer_json_schema(records))
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        decoded = parse_json(batch, F.col("raw"), self.learn_schema(batch))
+        records = spread(batch)
+        decoded = parse_json(records, F.col("raw"), self.learn_schema(records))
         return decoded.withColumn("problem", F.when(is_blank(F.col("raw")), "empty").otherwise(F.col("problem")))

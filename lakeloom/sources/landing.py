@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lakeloom.frames import materialize
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.utc import instant_to_utc
 from lakeloom.operators.lookup import look_up
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import materialize
 
 BUNDLE_SCHEMA = "file_path string, folder string, load_no int, landed_at timestamp_ntz, content string"
 
@@ -56,7 +56,7 @@ class FolderLanding(Landing):
 
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         files = file_stream(spark, spec).text(self.folder(spec), wholetext=True)
-        return files.select(file_origin(), F.col("value").alias("raw"))
+        return files.select(file_origin(), _without_byte_order_mark("value").alias("raw"))
 
     def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         lines = file_stream(spark, spec).text(self.folder(spec))
@@ -134,7 +134,12 @@ def file_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
 def file_origin() -> Column:
     """The origin of a row that Spark reads straight from a landed file."""
     return F.struct(
-        F.col("_metadata.file_path"),
+        F.url_decode(F.expr("replace(_metadata.file_path, '+', '%2B')")).alias("file_path"),
         instant_to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("_metadata.file_size").alias("file_bytes"),
     ).alias("origin")
+
+
+def _without_byte_order_mark(text: str) -> Column:
+    """Spark removes the mark from a file that it reads by lines, but not from one that it reads whole."""
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import ColumnClash
+from lakeloom.frames import spread
 from lakeloom.functions.columns import column
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -74,7 +75,7 @@ class JsonMessages(TopicFeed):
         self.refuse_clashes(self.schema)
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        return parse_json(batch, F.try_validate_utf8(F.col("raw").cast("string")), self.schema)
+        return parse_json(spread(batch), F.try_validate_utf8(F.col("raw").cast("string")), self.schema)
 
     def payloads(self) -> DataFrame:
         """A stream of just the payload's fields, for jobs that read the topic without a bronze table."""

@@ -8,13 +8,12 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from lakeloom.errors import SchemaConflict
 from lakeloom.functions.columns import quoted
 from lakeloom.functions.evolution import same_type
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.sources.feed import RESCUED_COLUMN, Feed, SchemaOutgrown
+from lakeloom.sources.feed import Feed, SchemaOutgrown
 from lakeloom.sources.landing import Landing, file_origin, file_stream
 from lakeloom.sources.saved_schema import SavedSchema
 from lakeloom.storage.location import literal_path, path_of_uri
@@ -28,6 +27,7 @@ class ParquetFiles(Feed):
 
     A stream's columns are fixed when it starts, so the footers of each batch's files are compared with the saved
     schema. If they bring new columns the batch is not published, and the stream restarts with the wider schema.
+    A column that outgrows its type stops the ingest until ``schema_hints`` gives it one that holds both.
     """
 
     def __init__(self, spec: IngestSpec, table: Table, landing: Landing):
@@ -54,9 +54,6 @@ class ParquetFiles(Feed):
             _OPENED_FILE,
         )
 
-    def table_rows(self, decoded: DataFrame) -> DataFrame:
-        return super().table_rows(decoded).drop(RESCUED_COLUMN)
-
     def metrics(self) -> list[Column]:
         return [F.collect_set(_OPENED_FILE).alias("files")]
 
@@ -68,7 +65,7 @@ class ParquetFiles(Feed):
         return {}
 
     def _learn(self, paths: Sequence[str]) -> StructType:
-        return self.schema.learn(lambda known: self._footers(paths), self._refuse)
+        return self.schema.learn(lambda known: self._footers(paths))
 
     def _footers(self, paths: Sequence[str]) -> StructType:
         try:
@@ -77,6 +74,3 @@ class ParquetFiles(Feed):
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return StructType()
-
-    def _refuse(self, old: DataType, new: DataType) -> DataType:
-        raise SchemaConflict(f"ingest '{self.spec.name}': a {old.simpleString()} column became {new.simpleString()}")

@@ -12,8 +12,8 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from lakeloom.frames import collect_bounded
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded
 
 TIMEOUT_SECONDS = 30
 

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.session import collect_bounded, scratch_folder
+from lakeloom.frames import collect_bounded, spread
+from lakeloom.session import scratch_folder
 from lakeloom.sources.topics import of_partition
 from lakeloom.storage.location import Location
 
@@ -28,7 +29,7 @@ class Replay:
         self.landing.make_folder()
         self._rows = rows
         self._waiting = folder / "waiting"
-        rows.withColumn(_NUMBER, number).write.partitionBy(_NUMBER).parquet(str(self._waiting))
+        spread(rows).withColumn(_NUMBER, number).write.partitionBy(_NUMBER).parquet(str(self._waiting))
         self.numbers = sorted(int(delivery.name.partition("=")[2]) for delivery in self._waiting.folders())
 
     def __iter__(self) -> Iterator[int]:

@@ -10,9 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.frames import collect_bounded, small_frame
 from lakeloom.functions.utc import instant_to_utc
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import collect_bounded, small_frame
 from lakeloom.sources.landing import file_stream
 
 ARCHIVE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
@@ -106,4 +106,6 @@ def _declared_start(spec: IngestSpec) -> str:
     declared = spec.setting("kafka_starting_offsets", "latest")
     if isinstance(declared, Mapping):
         return json.dumps(declared)
-    return declared if declared.lstrip().startswith("{") else spec.choice("kafka_starting_offsets", "latest", "earliest")
+    if declared.lstrip().startswith("{"):
+        return declared
+    return spec.choice("kafka_starting_offsets", "latest", "earliest")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.frames import spread
 from lakeloom.functions.evolution import TEXT_FIELD, apply_hints, distinct_names, map_leaves, widen
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -31,16 +32,17 @@ class XmlFiles(Feed):
         self.row_tag = spec.required("row_tag")
 
     def stream(self) -> DataFrame:
-        records = split_elements(self.landing.files(self.spark, self.spec), self.row_tag)
-        return records.where("problem IS NULL") if self.spec.on_malformed == "null" else records
+        return self.landing.files(self.spark, self.spec)
 
     def decode(self, batch: DataFrame) -> DataFrame:
-        schema = self.schema.learn(lambda known: self._infer(batch, known), _reconcile)
-        return with_typed_payload(_with_texts(batch, schema), distinct_names(schema))
+        records = split_elements(spread(batch), self.row_tag)
+        sound = records.where("problem IS NULL")
+        schema = self.schema.learn(lambda known: self._infer(sound, known), _reconcile)
+        kept = sound if self.spec.on_malformed == "null" else records
+        return with_typed_payload(_with_texts(kept, schema), distinct_names(schema))
 
     def _infer(self, records: DataFrame, known: T.StructType) -> T.StructType:
         """Spark's XML reader finds the nesting; the leaves are then typed like the fields of delimited files."""
-        records = records.where("problem IS NULL")
         # From Python the reader takes only an RDD, which would carry every record through Python workers.
         texts = getattr(records.select("raw")._jdf, "as")(self.spark._jvm.org.apache.spark.sql.Encoders.STRING())
         reader = self.spark.read.options(rowTag=self.row_tag, inferSchema="false", mode="DROPMALFORMED")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from lakeloom.frames import collect_bounded
 from lakeloom.functions.conversion import convert
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.watermark import mark_text
-from lakeloom.session import collect_bounded
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.location import Location, literal_path
 
@@ -77,7 +77,8 @@ class ControlTable:
         """Take over the rows of another control table, which has one row per contract."""
         value_type = marks.schema["watermark_value"].dataType
         value = mark_text(F.col("watermark_value"), value_type)
-        for row in collect_bounded(marks.select("contract_id", "destination_table", "watermark_column", value), "marks"):
+        rows = marks.select("contract_id", "destination_table", "watermark_column", value)
+        for row in collect_bounded(rows, "marks"):
             self.put(Mark(*row, watermark_type=value_type.simpleString()))
 
     def history(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import DeclarationError, TableNotFound
+from lakeloom.functions.columns import quoted
 from lakeloom.storage.control import ControlTable
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Table
@@ -43,6 +44,11 @@ class Lakehouse:
         catalog, schema, table = split_table_name(name)
         return Table(self.spark, name, self.root / catalog / schema / table)
 
+    def existing_table(self, name: str) -> Table:
+        if not self.holds(name):
+            raise TableNotFound(name)
+        return self.table(name)
+
     def holds(self, name: str) -> bool:
         return _is_table_name(name) and self.table(name).exists()
 
@@ -67,6 +73,11 @@ class Lakehouse:
             raise TableNotFound(name)
         return self.spark.read.table(name)
 
+    def create_views(self) -> None:
+        """Let SQL read each table ``a.b.c``, as it is now, through the temporary view ``a_b_c``."""
+        for name in self.table_names():
+            self.table(name).read().createOrReplaceTempView(quoted(name.replace(".", "_")))
+
 
 def split_table_name(name: str) -> list[str]:
     if not _is_table_name(name):

@@ -7,7 +7,6 @@ was. A table has one writer at a time.
 
 from __future__ import annotations
 
-import functools
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SchemaConflict, TableNotFound
+from lakeloom.frames import small_frame, union_all
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import conform_fields, merge_fields, same_type
-from lakeloom.session import small_frame
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.location import Location, OwnFolder, literal_path
 
@@ -126,7 +125,7 @@ class Table:
         return self.scan(snapshot.parts, snapshot.schema)
 
     def read_as(self, ddl: str) -> DataFrame:
-        """The table in a declared shape: null in columns that it does not have yet, and empty before its first write."""
+        """The table in a declared shape: null in columns that it lacks so far, and empty before its first write."""
         return self.scan(self.snapshot().parts, StructType.fromDDL(ddl))
 
     def scan(self, parts: Sequence[Part], schema: StructType | None = None, with_file: bool = False) -> DataFrame:
@@ -147,7 +146,7 @@ class Table:
                 rows = rows.select(*conform_fields(column, written_as, schema), *map(F.expr, place))
             scans.append(rows)
         if scans:
-            return functools.reduce(lambda left, right: left.union(right), scans)
+            return union_all(scans)
         nothing = small_frame(self.spark, [], schema)
         return nothing.withColumns({FILE_COLUMN: F.lit(""), ROW_IN_FILE_COLUMN: F.lit(0)}) if with_file else nothing
 

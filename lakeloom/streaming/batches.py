@@ -41,6 +41,9 @@ class BatchId:
         return table.snapshot().properties.get(key, -1) >= self.number
 
 
+AfterBatch = Callable[[BatchId], None]
+
+
 @dataclass(frozen=True)
 class Trigger:
     """When a stream runs. Without ``every``, it works off what is there and ends.
@@ -49,14 +52,17 @@ class Trigger:
     """
 
     every: str | None = None
-    after_batch: Callable[[BatchId], None] | None = None
+    after_batch: AfterBatch | None = None
 
 
 ONCE = Trigger()
 
 
 class RunningStream:
-    """A started stream that hands its batches to ``write``. Waiting on it raises what ``write`` raised."""
+    """A started stream that hands its batches to ``write``. Waiting on it raises what ``write`` raised.
+
+    The batches of a ``stateful`` stream hold the groups that changed.
+    """
 
     def __init__(
         self,
@@ -64,7 +70,6 @@ class RunningStream:
         checkpoint: Location,
         write: Callable[[DataFrame, BatchId], None],
         trigger: Trigger = ONCE,
-        output_mode: str = "append",
         stateful: bool = False,
     ):
         self._write = write
@@ -72,6 +77,7 @@ class RunningStream:
         self._failure: Exception | None = None
         self._stream_id: Future[str] = Future()
         timing = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
+        output_mode = "update" if stateful else "append"
         writer = rows.writeStream.foreachBatch(self._handle).outputMode(output_mode).trigger(**timing)
         spark = rows.sparkSession
         unset = {key: value for key, value in STATE_SETTINGS.items() if stateful and not spark.conf.get(key, None)}

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakeloom.functions.columns import quoted
 from lakeloom.storage.table import Table
 from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, replay_state
 
 
-def append_distinct(
-    rows: DataFrame, table: Table, identity: Sequence[str] | None = None, trigger: Trigger = ONCE
-) -> RunningStream:
-    """Append the first row of each ``identity``, by default all columns. Nulls equal each other.
+def append_distinct(rows: DataFrame, table: Table, trigger: Trigger = ONCE) -> RunningStream:
+    """Append each row in the first batch that has it. Nulls equal each other.
+
+    What has been seen lives in Spark's state store, so a batch costs the same however large the table has grown.
+    Nothing expires from it, as a retry may come at any time.
 
-    What has been seen lives in Spark's state store, partitioned by identity, so a batch costs the same however
-    large the table has grown. Nothing expires from it, as a retry may come at any time.
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges them before the shuffle:
+    it keeps the times of the first and last batch that had the row, which are equal only while the row is new.
     """
 
     def write(new_rows: DataFrame, batch: BatchId) -> None:
@@ -25,5 +26,7 @@ def append_distinct(
         else:
             table.append(new_rows, batch.receipt)
 
-    distinct = rows.dropDuplicates(list(identity) if identity else None)
-    return RunningStream(distinct, table.checkpoint, write, trigger, stateful=True)
+    columns = [quoted(name) for name in rows.columns]
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return RunningStream(seen.where("_is_new").select(*columns), table.checkpoint, write, trigger, stateful=True)

@@ -25,4 +25,4 @@ def maintain_report(rows: DataFrame, report: Report, table: Table, trigger: Trig
             groups = table.stage(changed).part
             upsert_part(table, table.snapshot(), groups, key_columns(report), null_safe=True, properties=batch.receipt)
 
-    return RunningStream(aggregate(rows, report), table.checkpoint, write, trigger, "update", stateful=True)
+    return RunningStream(aggregate(rows, report), table.checkpoint, write, trigger, stateful=True)

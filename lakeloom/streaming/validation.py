@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lakeloom.frames import cached
 from lakeloom.operators.rules import ReadTable, accepted, rejected, with_reasons
 from lakeloom.plans.rules import Rule
-from lakeloom.session import cached
 from lakeloom.storage.table import Table
 from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, append_once
 
