@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from lakeloom import Lakehouse
-from lakeloom.session import SHARED_FOLDER_SETTING, build_session
+from lakeloom.frames import small_frame
+from lakeloom.session import SHARED_FOLDER_SETTING, build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -12,10 +14,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
@@ -27,6 +32,19 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from a schema in DDL and its rows."""
+    return lambda schema, *rows: small_frame(spark, rows, schema)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake")).set_up()

@@ -47,7 +47,8 @@ def kafka_avro_to_silver(read):
     records = _avro_records(read, "orbit.fixes", "orbit.fixes-value")
     for message, _, fix in sorted(records, key=lambda decoded: _metadata(decoded[0])):
         if fix:
-            cleaned = fix | {"source": fix["source"] and fix["source"].lower().strip(" "), "quality": fix["quality"].upper()}
+            source = fix["source"] and fix["source"].lower().strip(" ")
+            cleaned = fix | {"source": source, "quality": fix["quality"].upper()}
             latest[fix["craft"], fix["epoch"]] = (*(cleaned[name] for name in FIX_FIELDS), message["timestamp"])
     return list(latest.values())
 
@@ -57,7 +58,8 @@ def avro_fail_fast(read):
     for topic in {message["topic"] for message in read("avro_messages")}:
         records = _avro_records(read, topic)
         bad = [(m["partition"], m["offset"]) for m, _, record in records if not record and m["value"] is not None]
-        rows.append((topic, "failed", 0, len(bad), *min(bad)) if bad else (topic, "loaded", len(records), 0, None, None))
+        outcome = ("failed", 0, len(bad), *min(bad)) if bad else ("loaded", len(records), 0, None, None)
+        rows.append((topic, *outcome))
     return rows
 
 
@@ -120,7 +122,8 @@ def contract_validation(read):
         found["repeated_destination"] = [name for name in destinations if destinations.count(name) > 1]
         found["unknown_procedure"] = [name for name in procedures if name not in PROCEDURES]
         found["unmapped_column"] = [name for name in used + cleaned if name not in destinations]
-        found["not_string"] = [name for name, m in zip(destinations, mappings) if name in cleaned and m["type"] != "string"]
+        not_text = [name for name, mapping in zip(destinations, mappings) if mapping["type"] != "string"]
+        found["not_string"] = [name for name in not_text if name in cleaned]
         findings = {(problem, subject) for problem, subjects in found.items() for subject in subjects}
         rows += [(position, contract["contract_id"], *finding) for finding in findings or [("none", "")]]
         earlier.append(contract["contract_id"])

@@ -25,9 +25,15 @@ TIME_TEXTS = [
     *("2025-03-09T02:30:00", " 2025-04-01 00:00:00 ", "2025-06-30T23:59:59.999999", "2025-07-01T00:00:00"),
     *("2025-05-05T05:05:05.123456789", "2025-05-05T24:00:00"),
 ]
-NUMBER_TEXTS = [None, "", "1.5", "-1.5", " 7 ", "+8", "1e2", "12,5", "NaN", "Infinity", "12d", "0x10", "1_0", "999", "\t3"]
+NUMBER_TEXTS = [
+    *(None, "", "1.5", "-1.5", " 7 ", "+8", "1e2"),
+    *("12,5", "NaN", "Infinity", "12d", "0x10", "1_0", "999", "\t3"),
+]
 NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -2.7, 2.7, 10000.0, 10000.5, 3e9, 41.5]
-WORDS = [None, "", " ", "ok", " OK", "Fault ", "fault", "warning\t", "Größe", "связь", "\N{ROCKET}", "\N{NO-BREAK SPACE}x"]
+WORDS = [
+    *(None, "", " ", "ok", " OK", "Fault ", "fault", "warning\t"),
+    *("Größe", "связь", "\N{ROCKET}", "\N{NO-BREAK SPACE}x"),
+]
 
 NOT_ONE_OBJECT = [
     *("", " \n\t", "null", "17", '[{"timestamp": 1}]', '{"timestamp": 1} x', '{"timestamp": 1}{"timestamp": 2}'),
@@ -71,7 +77,7 @@ def write_odd_tables(template, folder, seed=7):
         "position_files": _files(rng, ["positions_a", "positions_b"], 150, _position_file),
         "contact_files": _files(rng, ["contacts", "contacts_export"], 30, _contact_file),
         "notice_files": _files(rng, ["notices"], 30, _notice_file),
-        "json_messages": _messages(rng, ["craft.status", "craft.status", "craft.commands", "Craft.Status"], _json_value),
+        "json_messages": _messages(rng, ["craft.status"] * 2 + ["craft.commands", "Craft.Status"], _json_value),
         "avro_messages": _messages(rng, ["orbit.fixes", "orbit.burns", "orbit.mixed"], _avro_values(schemas)),
     }
     _write(template, folder, tables)
@@ -132,7 +138,8 @@ def _polls(rng):
     for index, load in enumerate(LOADS):
         clean = index in (0, 2)
         numbers = [None, "1.5", " -2 "] if clean else NUMBER_TEXTS
-        times = [None] * 3 + [f"2025-0{5 + index}-0{day}T00:00:00" for day in (1, 2) if index] + TIME_TEXTS * (not clean)
+        days = [f"2025-0{5 + index}-0{day}T00:00:00" for day in (1, 2) if index]
+        times = [None] * 3 + days + ([] if clean else TIME_TEXTS)
         positions = [None, *(_row(rng, latitude=numbers, longitude=numbers) for _ in range(12))]
         keys = [None, 0, -7, *range(65_476, 65_600 + 150 * index, 30), 65_900 + 61 * index, 2**45 * (index == 3)]
         rows += [
@@ -161,7 +168,7 @@ def _stored_positions(rng):
 
 def _order_lines(rng):
     few = [None, 1, 2]
-    choices = {"l_linenumber": few, "l_partkey": few, "l_suppkey": few, "l_quantity": NUMBERS, "l_extendedprice": NUMBERS}
+    choices = dict(l_linenumber=few, l_partkey=few, l_suppkey=few, l_quantity=NUMBERS, l_extendedprice=NUMBERS)
     return [_row(rng, l_orderkey=range(9), l_shipdate=TIMES[:2], **choices) for _ in range(120)]
 
 
@@ -177,10 +184,11 @@ def _position_file(rng, file):
     if rng.random() < 0.25:
         return rng.choice(NOT_ONE_OBJECT)
     coordinates = [*NUMBER_TEXTS, 12.5, 3, True]
+    positions = [_some_fields(rng, latitude=coordinates, longitude=coordinates) for _ in range(6)]
     record = _some_fields(
         rng,
         message=[*WORDS, 5, False],
-        iss_position=[None, "north", *(_some_fields(rng, latitude=coordinates, longitude=coordinates) for _ in range(6))],
+        iss_position=[None, "north", *positions],
         timestamp=[None, "12", 12.5, 2**70, *range(12)],
         ingested_at=TIME_TEXTS,
         nothing=[None, {}],
@@ -190,7 +198,8 @@ def _position_file(rng, file):
         heights = [410, 411] if file["load_no"] < 3 else [410.5, None]
         pollers = [None, {"name": "a"}] if file["load_no"] < 10 else [{"attempt": 2, "Name": "b"}, {}]
         record |= _some_fields(rng, altitude_km=heights, poller=pollers, cached=[True, False], visibility=WORDS)
-        record |= _some_fields(rng, **{"Message": ["shouted"], "a.b c": [1, "1", [1]], "_rescued": [1], "OBJECT<`": [[]]})
+        odd_names = {"Message": ["shouted"], "a.b c": [1, "1", [1]], "_rescued": [1], "OBJECT<`": [[]]}
+        record |= _some_fields(rng, **odd_names)
     return json.dumps(record, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
 
 
@@ -238,7 +247,8 @@ def _avro_values(registered):
     def value(rng, topic):
         own = [entry for entry in registered if ("fixes" in entry["subject"]) == ("fixes" in topic)]
         entry = rng.choice(registered if topic == "orbit.mixed" or rng.random() < 0.1 else own)
-        record = _row(rng, craft=WORDS[1:4], epoch=[-(2**63), 2**63 - 1, 0], altitude_km=NUMBERS[1:], revolution=[-1, 70])
+        epochs = [-(2**63), 2**63 - 1, 0]
+        record = _row(rng, craft=WORDS[1:4], epoch=epochs, altitude_km=NUMBERS[1:], revolution=[-1, 70])
         record |= _row(rng, source=WORDS, quality=WORDS[1:], burn_at=[-1, 1741487400000001], kind=["RAISE", "AVOID"])
         record |= _row(rng, pulses=[[], [0.1, 0.2], [1.5] * 300])
         body = avro_codec.encode(json.loads(entry["schema_json"]), record)

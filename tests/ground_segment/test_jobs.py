@@ -46,7 +46,7 @@ def test_every_job_is_checked_in_one_way():
 @of_job(*STATEMENTS)
 def test_job_agrees_with_its_statement(result, sql, job):
     expected = sql(STATEMENTS[job]).to_arrow_table()
-    assert list(zip(result.schema.names, result.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(arrow_rows(result), arrow_rows(expected))
 
 
@@ -80,7 +80,8 @@ def test_distinct_estimates_are_within_five_percent(result, sql):
 @of_job("approx_ingest_delay_quantiles")
 def test_delay_quantiles_hold_nearly_the_right_rank(result, sql):
     delays = sql(
-        """SELECT CAST(ingested_at AS DATE), list_sort(list(floor(date_diff('microsecond', measured_at, ingested_at) / 1000)))
+        """SELECT CAST(ingested_at AS DATE),
+            list_sort(list(floor(date_diff('microsecond', measured_at, ingested_at) / 1000)))
         FROM sensor_readings WHERE measured_at IS NOT NULL AND ingested_at IS NOT NULL GROUP BY 1"""
     )
     by_day = dict(delays.fetchall())
@@ -98,7 +99,8 @@ def test_learned_ranges_fit_the_training_rows_and_flag_exactly(result, sql):
     values = sql(
         """SELECT trim(lower(channel), ' '), list(measure.value) FILTER (load_no <= 2) AS training,
             coalesce(list(measure.value) FILTER (load_no > 2), [])
-        FROM sensor_readings WHERE channel IS NOT NULL AND isfinite(measure.value) GROUP BY 1 HAVING len(training) > 0"""
+        FROM sensor_readings WHERE channel IS NOT NULL AND isfinite(measure.value)
+        GROUP BY 1 HAVING len(training) > 0"""
     )
     by_channel = {channel: lists for channel, *lists in values.fetchall()}
     assert result.num_rows == len(by_channel)
@@ -128,7 +130,9 @@ def test_only_the_named_consumer_gets_its_granted_rows_and_columns(result, sql):
             count(*), count(*) FILTER (trim(lower(status), ' ') = 'fault')
         FROM (
             SELECT * FROM sensor_readings
-            QUALIFY 1 = row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC, craft_id DESC, status DESC)
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY reading_id ORDER BY ingested_at DESC, craft_id DESC, status DESC
+            )
         ) JOIN spacecraft USING (craft_id)
         WHERE fleet IS NOT NULL GROUP BY ALL"""
     )

@@ -1,4 +1,4 @@
-"""Comparing rows and looking at plans."""
+"""Comparing rows, looking at plans, and stopping jobs."""
 
 import math
 from pathlib import Path
@@ -6,6 +6,14 @@ from pathlib import Path
 import duckdb
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job without warning."""
+
+
+def stop(batch):
+    raise Stop
+
+
 def rows_of(frame, *columns):
     """The rows of a DataFrame as tuples, in a fixed order."""
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
@@ -31,6 +39,22 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Run the frame, and return how many rows each of its shuffles moved."""
+    frame.collect()
+    counts, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return counts
+
+
 def duckdb_over(folder):
     """An in-process connection with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
