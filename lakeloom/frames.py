@@ -40,10 +40,15 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming or (size := estimated_bytes(rows)) > LARGEST_KNOWN_BYTES:
         return rows
-    tasks = min(size // SMALLEST_SHARE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = worthwhile_tasks(rows.sparkSession, size)
     return rows.repartition(tasks) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
 
 
+def worthwhile_tasks(spark: SparkSession, size: int) -> int:
+    """How many of the cluster's cores it pays to use for this many stored bytes."""
+    return max(1, min(size // SMALLEST_SHARE_BYTES, spark.sparkContext.defaultParallelism))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
     return functools.reduce(lambda left, right: left.union(right), frames)

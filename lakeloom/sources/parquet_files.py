@@ -34,23 +34,26 @@ class ParquetFiles(Feed):
         super().__init__(spec, table)
         self.folder = landing.folder(spec)
         self.schema = SavedSchema(spec, table)
+        self.may_reject = bool(spec.setting("reject_when"))
 
     def stream(self) -> DataFrame:
         schema = self.schema.current()
         if not self.schema.inferred().fields:
             schema = self._learn([self.folder])
         rows = file_stream(self.spark, self.spec).schema(schema).parquet(self.folder)
-        origin = file_origin() if self.spec.flag("keep_origin") or self.spec.setting("reject_when") else F.lit(None)
+        origin = file_origin() if self.spec.flag("keep_origin") or self.may_reject else F.lit(None)
         opened = F.expr("CASE WHEN _metadata.row_index = 0 THEN _metadata.file_path END")
         return rows.withColumns({_ORIGIN: origin, _OPENED_FILE: opened})
 
     def decode(self, batch: DataFrame) -> DataFrame:
         payload = F.struct(*(quoted(name) for name in batch.columns if name not in (_ORIGIN, _OPENED_FILE)))
+        no_text = F.lit(None).cast("string")
+        raw = F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}) if self.may_reject else no_text
         return batch.select(
             F.col(_ORIGIN).alias("origin"),
-            F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("raw"),
+            raw.alias("raw"),
             payload.alias("payload"),
-            F.lit(None).cast("string").alias("problem"),
+            no_text.alias("problem"),
             _OPENED_FILE,
         )
 

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from lakeloom.frames import worthwhile_tasks
 from lakeloom.functions.columns import column
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Snapshot, Table
 
+FILE_BYTES = 256 * 1024 * 1024
+
 
 def compact(table: Table, partition_by: Mapping[str, Column] | None = None, sort_by: Sequence[str] = ()) -> Snapshot:
     """Publish the same rows in a new layout. Readers see the old one until the new one is complete.
 
     ``partition_by`` adds columns and gives each of their values a folder, so a filter on them opens no other file.
-    Spark sizes the files: it splits a value that holds much of the table over many tasks, and packs small ones.
-    ``sort_by`` alone lays the table out in ranges, which suits keys and watermark columns.
+    Within a folder each file holds a range of the ``sort_by`` columns, which suits keys and watermark columns.
     """
     base = table.snapshot()
     partition_by = partition_by or {}
-    rows = table.read().withColumns(partition_by)
-    folders, order = [column(name) for name in partition_by], [column(name) for name in sort_by]
-    rows = rows.repartitionByRange(*order) if order and not folders else rows.hint("rebalance", *folders)
+    rows = table.scan(base.parts, base.schema).withColumns(partition_by)
+    order = [column(name) for name in (*partition_by, *sort_by)]
+    files = math.ceil(base.size / FILE_BYTES)
     if order:
-        rows = rows.sortWithinPartitions(*folders, *order)
+        # The row's place comes last, so that a value that holds much of the table is cut into even ranges too.
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        ranges = placed.repartitionByRange(max(files, worthwhile_tasks(table.spark, base.size)), *order, "_place")
+        rows = ranges.drop("_place").sortWithinPartitions(*order)
+    else:
+        rows = rows.coalesce(max(files, 1))
     part = table.stage(rows, partition_by=list(partition_by)).part
     return table.publish(base, [part], part.schema)
 

@@ -27,6 +27,9 @@ from lakeloom.storage.location import Location, OwnFolder, literal_path
 FILE_COLUMN = "_stored_file"
 ROW_IN_FILE_COLUMN = "_row_in_file"
 
+# The version that lists a folder says that it is complete, so it needs no _SUCCESS file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -158,7 +161,7 @@ class Table:
         folder = (self.location / "data").new_folder()
         observation = Observation()
         observed = rows.observe(observation, F.expr("count(*) AS rows"), *metrics)
-        observed.write.partitionBy(*partition_by).parquet(str(folder.location))
+        observed.write.options(**_WRITE_OPTIONS).parquet(str(folder.location), partitionBy=list(partition_by))
         measured = observation.get
         schema = rows.schema.toNullable()
         part = Part(str(folder.location), schema, measured["rows"], folder.location.size(), bool(partition_by))

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakeloom.frames import cached
 from lakeloom.operators.rules import ReadTable, accepted, rejected, with_reasons
 from lakeloom.plans.rules import Rule
+from lakeloom.session import side_by_side
 from lakeloom.storage.table import Table
 from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, append_once
 
@@ -21,13 +21,14 @@ def validate_stream(
     read_table: ReadTable | None = None,
     trigger: Trigger = ONCE,
 ) -> RunningStream:
-    """Append every row to one of the two tables. Lookup rules see their table as it is at each batch."""
+    """Append every row to one of the two tables. Lookup rules see their table as it is at each batch.
+
+    Each table's write reads the batch itself, which costs less than caching whole rows for the two of them.
+    """
 
     def write(batch_rows: DataFrame, batch: BatchId) -> None:
-        if batch.is_in(table):
-            return
-        with cached(with_reasons(batch_rows, rules, read_table)) as judged:
-            append_once(quarantine, rejected(judged), batch)
-            append_once(table, accepted(judged), batch)
+        judged = with_reasons(batch_rows, rules, read_table)
+        shares = [(table, accepted(judged)), (quarantine, rejected(judged))]
+        side_by_side(lambda share: append_once(*share, batch), shares)
 
     return RunningStream(rows, table.checkpoint, write, trigger)
