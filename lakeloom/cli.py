@@ -17,12 +17,15 @@ from typing import TypeVar
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import DeclarationError, LakeloomError, TableNotFound
+from lakeloom.frames import collect_bounded
 from lakeloom.layers.bronze import run_ingests
-from lakeloom.layers.gold import build_report, publish_grants
+from lakeloom.layers.gold import publish_grants, refresh_report
 from lakeloom.layers.silver import LoadResult, SilverJob
 from lakeloom.layers.silver_jobs import run_jobs
 from lakeloom.operators.drafting import draft_contract
+from lakeloom.operators.profile import profile
 from lakeloom.operators.quality import known_procedures
+from lakeloom.operators.rules import count_failures
 from lakeloom.plans.contract import Contract
 from lakeloom.plans.metadata import Metadata
 from lakeloom.plans.settings import name_list, span
@@ -33,7 +36,7 @@ from lakeloom.sources.landing import FolderLanding
 from lakeloom.sources.registry import FixedRegistry
 from lakeloom.sources.topics import KafkaBrokers, TopicArchive
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.layout import compact, superseded_files
+from lakeloom.storage.layout import compact, lay_out, superseded_files
 
 Declared = TypeVar("Declared")
 
@@ -60,8 +63,10 @@ class Commands:
 
     def bronze(self, once: bool = False) -> bool:
         """Run ingests. One whose spec is continuous runs until it is stopped."""
+        if self.arguments.full_refresh and not self.arguments.names:
+            raise DeclarationError("--full-refresh empties tables, so it needs the names of their ingests")
         specs = [spec.triggered() if once else spec for spec in self._chosen(self.metadata.specs())]
-        outcomes = run_ingests(self.lake, specs, self._sources())
+        outcomes = run_ingests(self.lake, specs, self._sources(), self.arguments.full_refresh)
         for outcome in outcomes:
             print(f"{outcome.name}: {outcome.status}, {outcome.error or f'{outcome.row_count} new rows'}")
         return not any(outcome.error for outcome in outcomes)
@@ -75,17 +80,22 @@ class Commands:
         return not any(outcome.error for outcome in outcomes)
 
     def gold(self) -> bool:
-        """Build the reports whose source has changed, and publish what each consumer is granted."""
+        """Refresh the groups of each report that loads have touched, and publish what each consumer is granted."""
+        failed = set()
         for report in self._chosen([report for report in self.metadata.reports() if report.source]):
-            print(f"{report.name}: {build_report(self.lake, report).snapshot().rows} rows")
+            try:
+                print(f"{report.name}: {refresh_report(self.lake, report).snapshot().rows} rows")
+            except (LakeloomError, PySparkException) as error:
+                print(f"{report.name}: failed, {error}")
+                failed.add(report.name)
         for grant, table in publish_grants(self.lake, self.metadata.authorized_grants()):
             print(f"{table.name}: published for {grant.consumer}")
-        return True
+        return not failed
 
     def load(self) -> None:
         """Load by one contract: from its mark, from the start, a past period, or a backlog in slices."""
         arguments = self.arguments
-        job = SilverJob(self.lake, self.metadata.contract(arguments.contract), arguments.source, arguments.destination)
+        job = self._job()
         if arguments.from_start:
             self.lake.control.reset(arguments.contract)
         if arguments.period:
@@ -96,6 +106,25 @@ class Commands:
         else:
             _print_load(job.run())
 
+    def preview(self) -> None:
+        """Count what a contract's next run would insert, update and skip, without changing table or mark."""
+        actions = self._job().preview().groupBy("action", "changed_columns").count()
+        actions.orderBy("count", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+    def validate(self) -> bool:
+        """Count the rows of a table that break each rule of a rule set. Any such row is a failure."""
+        rules = self.metadata.rules(self.arguments.rules)
+        counts = count_failures(self.lake.read(self.arguments.table), rules, read_table=self.lake.read)
+        results = collect_bounded(counts, "rules")
+        for result in results:
+            print(f"{result.rule}: broken by {result.failed_rows} of {result.checked_rows} rows")
+        return not any(result.failed_rows for result in results)
+
+    def profile(self) -> None:
+        """Count the nulls, distinct values and padded texts in some columns of a table."""
+        rows = self.lake.read(self.arguments.table)
+        profile(rows, name_list(self.arguments.columns)).show(SHOWN_ROWS, truncate=False)
+
     def check(self) -> bool:
         """Check every contract against the schema of its source, without reading a row."""
         findings = check_contracts(self.metadata.contracts(), self._source_schema, known_procedures())
@@ -130,16 +159,24 @@ class Commands:
         self.spark.sql(self.arguments.statement).show(SHOWN_ROWS, truncate=False)
 
     def compact(self) -> None:
-        """Rewrite a table into few, well-sized files."""
-        compact(self.lake.existing_table(self.arguments.table), sort_by=name_list(self.arguments.sort_by))
+        """Merge a table's small files or, given an order, rewrite all of it in that order."""
+        table = self.lake.existing_table(self.arguments.table)
+        if order := name_list(self.arguments.sort_by):
+            lay_out(table, {}, order)
+        else:
+            compact(table)
 
     def superseded(self) -> None:
         """List the files that a table no longer uses, for a retention job to remove."""
         for file in superseded_files(self.lake.existing_table(self.arguments.table)):
             print(file)
 
+    def _job(self) -> SilverJob:
+        arguments = self.arguments
+        return SilverJob(self.lake, self.metadata.contract(arguments.contract), arguments.source, arguments.destination)
+
     def _chosen(self, declared: Sequence[Declared]) -> list[Declared]:
-        names = getattr(self.arguments, "names", ())
+        names = self.arguments.names
         if unknown := sorted(set(names) - {entry.name for entry in declared}):
             raise DeclarationError(f"nothing is declared under the names {', '.join(unknown)}")
         return [entry for entry in declared if entry.name in names or not names]
@@ -178,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", help="the folder that relative source paths start from")
     parser.add_argument("--topic-archive", help="read topics from these Parquet files instead of brokers")
     parser.add_argument("--avro-schemas", help="read Avro schemas from this Parquet table instead of a registry")
+    parser.set_defaults(names=(), full_refresh=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, *positional: str) -> argparse.ArgumentParser:
@@ -187,15 +225,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("run")
-    for layer in ("bronze", "silver", "gold"):
-        command(layer).add_argument("names", nargs="*", help="only these, instead of all that are declared")
-    load = command("load", "contract")
-    load.add_argument("--source", help="read this table instead of the contract's")
-    load.add_argument("--destination", help="write this table instead of the contract's")
+    layers = {layer: command(layer) for layer in ("bronze", "silver", "gold")}
+    for layer in layers.values():
+        layer.add_argument("names", nargs="*", help="only these, instead of all that are declared")
+    layers["bronze"].add_argument("--full-refresh", action="store_true", help="empty the named tables and start anew")
+    load, preview = command("load", "contract"), command("preview", "contract")
+    for by_contract in (load, preview):
+        by_contract.add_argument("--source", help="read this table instead of the contract's")
+        by_contract.add_argument("--destination", help="use this table instead of the contract's")
     load.add_argument("--from-start", action="store_true", help="forget the mark first")
     extent = load.add_mutually_exclusive_group()
     extent.add_argument("--period", nargs=2, metavar=("START", "END"), help="load this period and keep the mark")
     extent.add_argument("--slices", metavar="SPAN", help="commit after each span of the watermark, such as '7 days'")
+    command("validate", "table", "rules")
+    command("profile", "table", "columns")
     command("check")
     command("draft", "table", "contract")
     command("tables")

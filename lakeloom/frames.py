@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,6 +21,8 @@ SMALLEST_SHARE_BYTES = 256 * 1024
 # Spark estimates the size of a source that cannot tell its own, such as Kafka, as far larger than this.
 LARGEST_KNOWN_BYTES = 2**55
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a scan is the size of its files. No row is read."""
@@ -66,13 +68,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. The lineage stays, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def keeping() -> Iterator[Keep]:
+    """Yields a function that caches rows until the block ends, for several passes to share.
+
+    The lineage stays, so what a lost executor held is computed again.
+    """
+    with ExitStack() as kept:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.callback(rows.unpersist)
+            return rows.persist()
+
+        yield keep
+
+
+def keep_nothing(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list[Row]:

@@ -1,4 +1,4 @@
-"""Decoding Avro binary bodies, for sessions without Spark's separately shipped Avro module.
+"""Decoding Avro binary bodies, so that a cluster need not have Spark's separately shipped Avro module.
 
 The decoder works a column at a time: each field is read for all messages of an Arrow batch with a few numpy
 operations, so Python loops over the schema and not over the rows.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column
@@ -40,7 +41,6 @@ _PLAIN_SPELLINGS = (
     (T.DateType, DATE_TEXT),
     (T.TimestampNTZType, TIMESTAMP_TEXT),
 )
-_NARROW_INTEGER_BITS = {T.ByteType(): 7, T.ShortType(): 15, T.IntegerType(): 31}
 _TIME_WITH_ZONE = r":\d+(?:\.\d*)?\s*[A-Za-z+-]"
 
 
@@ -87,13 +87,14 @@ def parse_plain(text: Column, target: T.DataType) -> Column:
 
 def parse_matching(text: Column, pattern: str, target: T.DataType) -> Column:
     """Cast the text that matches ``pattern`` from end to end."""
-    # A failing cast costs an exception, so misfits and small overflows are kept from reaching one.
-    matching = F.when(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), text)
-    if bits := _NARROW_INTEGER_BITS.get(target):
-        wide = matching.try_cast("bigint")
-        return F.when(wide.between(-(2**bits), 2**bits - 1), wide).cast(target)
-    value = matching.try_cast(target)
-    return F.when(F.abs(value) < float("inf"), value) if isinstance(target, (T.FloatType, T.DoubleType)) else value
+    # A failing cast costs an exception, so misfits are kept from reaching one.
+    value = F.when(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), text).try_cast(target)
+    return _finite(value, target) if isinstance(target, (T.FloatType, T.DoubleType)) else value
+
+
+def _finite(number: Column, kind: T.DataType) -> Column:
+    """Null for the infinity that an overflow reads as. A comparison would name the value twice, and parse it twice."""
+    return F.nanvl(number % F.lit(math.inf), F.lit(None)).cast(kind)
 
 
 def _parse_freely(text: Column, target: T.DataType) -> Column:

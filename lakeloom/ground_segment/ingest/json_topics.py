@@ -53,6 +53,18 @@ def bronze_kafka_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the fields that the status spec left out at first: update the spec, then ingest the topic anew.
+
+    A plain run would go on from the saved offsets, and leave the earlier messages without those fields for good.
+    """
+    site = Site(spark, data_dir)
+    spec = DECLARED.spec("status")
+    site.ingest(spec.with_settings(json_schema="id string, craft string"), site.sources())
+    bronze = BronzeIngest(site.lake, spec, site.sources()).reset().run().read()
+    return bronze.select("partition", "offset", "id", "craft", "battery", "power.volts")
+
+
 def kafka_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start ingesting the status topic in mid-December at the latest offsets: no history, but all that follows."""
     site = Site(spark, data_dir)

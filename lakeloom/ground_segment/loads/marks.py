@@ -22,7 +22,10 @@ REPORTING_CONTRACTS = (
 
 
 def watermark_control_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move four contracts' marks to the newest value in their sources, and return the whole control table."""
+    """Move four contracts' marks to the newest value in their sources, and return the whole control table.
+
+    The contracts report twice. The second time nothing lies beyond their marks, so nothing is written.
+    """
     site = Site(spark, data_dir)
     control = site.lake.control
     control.adopt(site.read("load_marks"))
@@ -33,7 +36,8 @@ def watermark_control_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         times = convert(F.col(column), rows.schema[column].dataType, TimestampNTZType(), plain_text=True)
         return advance_mark(control, contract_id, destination, rows.select(times.alias(column)))
 
-    side_by_side(report, REPORTING_CONTRACTS)
+    for _ in range(2):
+        side_by_side(report, REPORTING_CONTRACTS)
     mark = F.col("watermark_value").cast("timestamp_ntz")
     return control.read().select("destination_table", "contract_id", "watermark_column", mark)
 

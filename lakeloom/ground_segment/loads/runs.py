@@ -16,7 +16,6 @@ from lakeloom.layers.silver import SilverJob
 from lakeloom.layers.silver_jobs import run_jobs
 from lakeloom.plans.contract import ColumnMapping
 from lakeloom.plans.metadata import Metadata
-from lakeloom.session import side_by_side
 
 POSITION_COLUMNS = "timestamp bigint, latitude double, longitude double, message string, ingested_at timestamp_ntz"
 SOURCE_TABLES = ("position_polls", "sensor_readings", "spacecraft")
@@ -40,6 +39,13 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def silver_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the nightly run would do to each position, and in which columns, without touching table or mark."""
+    site = Site(spark, data_dir)
+    site.lake.control.adopt(site.read("load_marks"))
+    return stored_positions_job(site).preview().withColumn("changed_columns", F.array_join("changed_columns", ","))
+
+
 def silver_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run after a mark is lost: all polls are merged into the position table, and its other rows stay."""
     job = stored_positions_job(Site(spark, data_dir))
@@ -130,8 +136,8 @@ def silver_run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     metadata = Metadata.from_table(site.read("metadata_files"))
     site.lake.control.adopt(site.read("load_marks"))
-    sources = {(job.source_table.rsplit(".", 1)[-1], job.source_table) for job in metadata.jobs() if job.source_table}
-    side_by_side(lambda names: site.attach(*names), [names for names in sources if names[0] in SOURCE_TABLES])
+    inputs = {job.source_table: job.source_table.rsplit(".", 1)[-1] for job in metadata.jobs() if job.source_table}
+    site.attach_all({table_name: name for table_name, name in inputs.items() if name in SOURCE_TABLES})
     tolerant = {"on_cast_error": "null", "plain_text": True, "lenient": True}
     outcomes = run_jobs(site.lake, metadata, run_time=RUN_TIME, options=tolerant)
     rows = [(job.name, job.destination_table, job.status, job.row_count, job.mark) for job in outcomes]
@@ -142,8 +148,7 @@ def silver_run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_positions_job(site: Site, **options: str) -> SilverJob:
     """The position job, with the polls as its source and the table of the earlier feed as its destination."""
     contract = DECLARED.contract(POSITIONS).with_options(**options)
-    site.attach("position_polls", contract.source_table)
-    site.attach("stored_positions", contract.destination_table)
+    site.attach_all({contract.source_table: "position_polls", contract.destination_table: "stored_positions"})
     return SilverJob(site.lake, contract)
 
 

@@ -15,7 +15,7 @@ from lakeloom.layers.silver import SilverJob
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.plans.metadata import Metadata
-from lakeloom.storage.layout import compact
+from lakeloom.storage.layout import lay_out
 from lakeloom.storage.table import ROW_IN_FILE_COLUMN
 
 
@@ -51,7 +51,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SilverJob(site.lake, DECLARED.contract("readings").with_options(replace="if_ranked_higher"))
     report = DECLARED.report("craft_days")
     for load in site.loads("sensor_readings"):
-        refresh_report(site.lake, report, job.load(load.rows, load.run_time).change)
+        job.load(load.rows, load.run_time)
+        refresh_report(site.lake, report)
     gold = site.lake.table(report.table)
     return gold.read_as("craft_id bigint, day date, readings bigint, valued bigint, last_ingested_at timestamp_ntz")
 
@@ -60,7 +61,7 @@ def gold_layout_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the appended readings into a folder per day, sorted by craft, and summarize the days and their files."""
     site = Site(spark, data_dir)
     table = site.attach("sensor_readings", "gold.telemetry.readings")
-    laid_out = compact(table, partition_by={"day": F.col("measured_at").cast("date")}, sort_by=["craft_id"])
+    laid_out = lay_out(table, partition_by={"day": F.col("measured_at").cast("date")}, sort_by=["craft_id"])
     rows = table.scan(laid_out.parts, laid_out.schema, with_file=True)
     return rows.groupBy("day").agg(
         F.count("*").alias("row_count"),

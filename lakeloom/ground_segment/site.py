@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 from importlib import resources
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from lakeloom.frames import collect_bounded
 from lakeloom.layers.bronze import BronzeIngest
 from lakeloom.plans.metadata import Metadata
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.session import scratch_folder
+from lakeloom.session import scratch_folder, side_by_side
 from lakeloom.sources.environment import Sources
 from lakeloom.sources.landing import BundleLanding
 from lakeloom.sources.registry import FixedRegistry
@@ -74,6 +74,11 @@ class Site:
         table.attach(self.path(name))
         return table
 
+    def attach_all(self, inputs: Mapping[str, str]) -> None:
+        """Attach several input tables at once, each under the table name that maps to it."""
+        tables = [self.lake.table(table_name) for table_name in inputs]
+        side_by_side(lambda table: table.attach(self.path(inputs[table.name])), tables)
+
     def loads(self, name: str) -> Iterator[Load]:
         """The deliveries of an input table, in order."""
         rows = self.read(name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeloom.errors import DeclarationError, MalformedRecords
-from lakeloom.frames import cached, small_frame
+from lakeloom.frames import keeping, small_frame
 from lakeloom.functions.evolution import merge_fields
 from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import IngestSpec
@@ -45,7 +45,8 @@ class BronzeIngest:
         self.spec = spec
         self.table = lake.table(spec.target)
         self.quarantine = lake.table(spec.quarantine)
-        self.feed = (sources or Sources()).feed(spec, self.table)
+        self.sources = sources or Sources()
+        self.feed = self.sources.feed(spec, self.table)
         self._on_malformed = spec.on_malformed
         self._trigger = Trigger()
         self._stream: RunningStream | None = None
@@ -55,6 +56,17 @@ class BronzeIngest:
         self.start(after_batch).wait()
         return self.table
 
+    def reset(self) -> BronzeIngest:
+        """Empty the table and forget schema and progress, so that the next run ingests the source anew.
+
+        This is how a corrected spec reaches what was ingested before. Only what the source still holds comes back.
+        """
+        for table in (self.table, self.quarantine):
+            if table.exists() or table.checkpoint.exists():
+                table.reset()
+        self.feed = self.sources.feed(self.spec, self.table)
+        return self
+
     def start(self, after_batch: AfterBatch | None = None) -> BronzeIngest:
         every = self.spec.setting("trigger_interval", DEFAULT_INTERVAL) if self.spec.continuous else None
         self._trigger = Trigger(every, after_batch)
@@ -92,12 +104,13 @@ class BronzeIngest:
     def _write(self, records: DataFrame, batch: BatchId) -> None:
         if batch.is_in(self.table):
             return
-        decoded = self.feed.decode(records)
-        if self._on_malformed == "quarantine":
-            with cached(self._with_reason(decoded)) as judged:
-                self._append(judged, batch)
-        else:
-            self._append(self._with_reason(decoded) if self._on_malformed == "fail" else decoded, batch)
+        with keeping() as keep:
+            decoded = self.feed.decode(records, keep)
+            if self._on_malformed != "null":
+                decoded = self._with_reason(decoded)
+            if self._on_malformed == "quarantine":
+                decoded = keep(decoded.withColumn("raw", F.expr("IF(coalesce(reason, problem) IS NULL, NULL, raw)")))
+            self._append(decoded, batch)
 
     def _append(self, decoded: DataFrame, batch: BatchId) -> None:
         """Write the batch in one pass, and publish it only if what was seen on the way allows it."""
@@ -115,7 +128,9 @@ class BronzeIngest:
             properties = self.feed.review(all_rows, metrics)
         if quarantining:
             append_once(self.quarantine, decoded.where("reason IS NOT NULL").select("origin.*", "reason", "raw"), batch)
-        schema = merge_fields(staged.part.schema, base.schema, lambda written, stored: written)
+        schema = staged.part.schema
+        if base.parts:
+            schema = merge_fields(schema, base.schema, lambda written, stored: written)
         described = {"description": self.spec.setting("description"), "ingest": self.spec.name}
         self.table.publish(base, [*base.parts, staged.part], schema, described | properties | batch.receipt)
 
@@ -134,12 +149,16 @@ class BronzeIngest:
 
 @dataclass(frozen=True)
 class IngestOutcome:
-    """``status`` is loaded, invalid (the spec cannot run) or failed (its run raised ``error``)."""
+    """``status`` is loaded, invalid (the spec cannot run) or failed (its run raised ``error``).
+
+    ``row_count`` is what the run added, and ``table_rows`` what the table holds after it.
+    """
 
     name: str
     target: str
     status: str
     row_count: int | None = None
+    table_rows: int | None = None
     error: Exception | None = None
 
 
@@ -153,8 +172,13 @@ def registered(lake: Lakehouse) -> list[dict[str, Any]]:
     return [record for folder in (lake.system / "ingests").folders() if (record := Journal(folder).latest())]
 
 
-def run_ingests(lake: Lakehouse, specs: Sequence[IngestSpec], sources: Sources | None = None) -> list[IngestOutcome]:
-    """Register and run specs side by side, and report the rows that each added. One failure does not stop the rest."""
+def run_ingests(
+    lake: Lakehouse, specs: Sequence[IngestSpec], sources: Sources | None = None, full_refresh: bool = False
+) -> list[IngestOutcome]:
+    """Register and run specs side by side, and report the rows that each added. One failure does not stop the rest.
+
+    With ``full_refresh`` each table is reset first, and so ingests all of its source again.
+    """
     owners = {spec.target: spec.name for spec in reversed(specs)}
 
     def run(spec: IngestSpec) -> IngestOutcome:
@@ -163,8 +187,11 @@ def run_ingests(lake: Lakehouse, specs: Sequence[IngestSpec], sources: Sources |
             if owners[spec.target] != spec.name:
                 raise DeclarationError(f"{spec.target} is already fed by ingest '{owners[spec.target]}'")
             register(lake, spec)
+            if full_refresh:
+                ingest.reset()
             rows_before = ingest.table.snapshot().rows
-            return IngestOutcome(spec.name, spec.target, "loaded", ingest.run().snapshot().rows - rows_before)
+            table_rows = ingest.run().snapshot().rows
+            return IngestOutcome(spec.name, spec.target, "loaded", table_rows - rows_before, table_rows)
         except Exception as error:
             log.warning("ingest '%s' did not load: %s", spec.name, error)
             status = "invalid" if isinstance(error, DeclarationError) else "failed"

@@ -14,12 +14,12 @@ from lakeloom.frames import materialize
 from lakeloom.functions.columns import column
 from lakeloom.operators.aggregate import aggregate, select_groups
 from lakeloom.operators.lookup import look_up
-from lakeloom.operators.merge import matching
+from lakeloom.operators.merge import within_key_range
 from lakeloom.plans.access import Grant
 from lakeloom.plans.report import Report
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.table import Table
-from lakeloom.storage.upsert import Upserted, upsert_part
+from lakeloom.storage.table import Snapshot, Table
+from lakeloom.storage.upsert import changed_rows, is_worth_searching, upsert_part
 
 BUILT_FROM = "built_from"
 
@@ -47,33 +47,44 @@ def build_report(lake: Lakehouse, report: Report, source: DataFrame | None = Non
     return gold
 
 
-def refresh_report(lake: Lakehouse, report: Report, change: Upserted | None) -> Table:
-    """Bring a report up to date after an upsert into its source, recomputing only the groups that it touched.
+def refresh_report(lake: Lakehouse, report: Report) -> Table:
+    """Bring a report up to date with its source table, recomputing only the groups touched since it was built.
 
-    Those are the groups that its rows joined and the groups that the replaced rows left; one that is left empty
-    disappears. If the report does not stand exactly at the table before the upsert, or has subtotals, it is built
-    in full instead, so a missed refresh heals itself.
+    Those are the groups that new rows joined and the groups that replaced rows left; one that is left empty
+    disappears. Any number of loads may lie in between. A report that is new, was redeclared or has subtotals is built
+    in full, and so is one whose source was overwritten or changed its columns.
     """
     gold = lake.table(report.table)
     base = gold.snapshot()
-    follows = change and base.properties.get(BUILT_FROM) == _provenance(report, change.before.version)
-    if not follows or not report.groups or report.subtotals != "none":
+    built_from = base.properties.get(BUILT_FROM) or {"source_version": 0}
+    same_report = built_from == _provenance(report, built_from["source_version"])
+    if not same_report or not report.groups or report.subtotals != "none":
         return build_report(lake, report)
 
-    silver, schema, groups = lake.table(report.source), change.after.schema, list(report.groups)
-    written = silver.scan([change.written], schema)
-    replaced = matching(silver.scan(change.rewritten, schema), written, change.keys)
-    touched = materialize(select_groups(written.union(replaced), report).distinct())
-
-    marks = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
-    rows = silver.scan(change.after.parts, schema).withColumns(marks)
-    in_touched = look_up(rows, touched.toDF(*marks), list(marks), "left_semi", null_safe=True)
-    fresh = gold.stage(aggregate(in_touched, report)).part
-    properties = {BUILT_FROM: _provenance(report, change.after.version)}
-    upsert_part(gold, base, fresh, groups, null_safe=True, stale_keys=touched, properties=properties)
+    silver = lake.table(report.source)
+    current = silver.snapshot()
+    if current.version == built_from["source_version"]:
+        return gold
+    changed = changed_rows(silver, silver.snapshot(built_from["source_version"]), current)
+    if changed is None:
+        return build_report(lake, report)
+
+    touched = materialize(select_groups(changed, report).distinct())
+    fresh = gold.stage(aggregate(_rows_of_groups(silver, current, report, touched), report)).part
+    properties = {BUILT_FROM: _provenance(report, current.version)}
+    upsert_part(gold, base, fresh, list(report.groups), null_safe=True, stale_keys=touched, properties=properties)
     return gold
 
 
+def _rows_of_groups(source: Table, snapshot: Snapshot, report: Report, groups: DataFrame) -> DataFrame:
+    """The source rows in these groups. The groups' range is pushed into the scan of a large table."""
+    keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
+    rows, groups = source.scan(snapshot.parts, snapshot.schema).withColumns(keys), groups.toDF(*keys)
+    if is_worth_searching(source, snapshot):
+        rows = within_key_range(rows, groups, list(keys), null_safe=True)
+    return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
+
+
 def publish_grants(lake: Lakehouse, grants: Sequence[Grant]) -> list[tuple[Grant, Table]]:
     """Give each consumer a schema of its own, holding just the rows and columns granted to it.
 
@@ -89,9 +100,8 @@ def publish_grants(lake: Lakehouse, grants: Sequence[Grant]) -> list[tuple[Grant
         raise DeclarationError("two consumers have names so alike that they would share a schema")
 
     for table in map(lake.table, lake.table_names()):
-        snapshot = table.snapshot()
-        if snapshot.properties.get("consumer") and snapshot.parts and table.name not in allowed:
-            table.publish(snapshot, [], snapshot.schema)
+        if table.snapshot().properties.get("consumer") and table.name not in allowed:
+            table.reset()
     for name, grant in allowed.items():
         lake.table(name).overwrite(granted_view(lake.read(grant.table), grant), properties={"consumer": grant.consumer})
     return [(grant, lake.table(name)) for name, grant in allowed.items()]

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import MissingSetting
-from lakeloom.layers.staging import StagedBatch, rows_to_write, stage_batch
+from lakeloom.frames import materialize
+from lakeloom.layers.staging import StagedBatch, reduce_batch, rows_to_write, stage_batch
+from lakeloom.operators.merge import candidates, upsert_actions
 from lakeloom.operators.projection import MappedColumn, Projection
 from lakeloom.operators.quality import apply_procedures
 from lakeloom.operators.watermark import beyond_mark, mark_text
@@ -36,26 +38,19 @@ WRITE_DATE_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one run did. The marks are text, as in the control table, and ``change`` is None if nothing was written."""
+    """What one run did. The marks are text, as in the control table."""
 
     mark_before: str | None
     mark_after: str | None
     table_rows: int
     rows_read: int = 0
     rows_rejected: int = 0
-    change: Upserted | None = None
+    rows_written: int = 0
+    updated: int = 0
 
     @property
     def status(self) -> str:
-        return "loaded" if self.change else "no_new_data"
-
-    @property
-    def rows_written(self) -> int:
-        return self.change.written.rows if self.change else 0
-
-    @property
-    def updated(self) -> int:
-        return self.change.replaced_rows if self.change else 0
+        return "loaded" if self.rows_written else "no_new_data"
 
     @property
     def inserted(self) -> int:
@@ -151,6 +146,18 @@ class SilverJob:
             batch = self._stage(taken, mark, run_time)
             yield earliest, self._commit(batch, mark, self._moved(mark, batch, batch.newest_read))
 
+    def preview(self, source: DataFrame | None = None) -> DataFrame:
+        """What the next run would do to each key that it meets, and in which columns. Table and mark stay as they are.
+
+        Rows that the run would reject are left out.
+        """
+        mark = self.stored_mark()
+        rows = self._unseen_rows(mark)[0] if source is None else source
+        batch = materialize(reduce_batch(self._pending(rows, mark), self._projection(rows)))
+        base, keys = self.table.snapshot(), self.contract.keys
+        stored = self.table.scan(base.parts, self.table.schema_with(base, batch.schema))
+        return upsert_actions(batch, candidates(stored, batch, keys), keys, *self.contract.contest)
+
     def check(self, source: DataFrame | None = None) -> None:
         """Raise if the contract does not fit the source's schema or the stored table. No row is read."""
         rows = self._read_source() if source is None else source
@@ -205,17 +212,19 @@ class SilverJob:
             self._on_step("merged")
         else:
             staged.discard()
-            stores_mark, change = new_mark.watermark_value != mark.watermark_value, None
+            stores_mark = new_mark.watermark_value != mark.watermark_value
+            change = Upserted(base.rows, replaced_rows=0, rewritten=())
         if stores_mark:
             self.lake.control.put(new_mark)
             self._on_step("marked")
         return LoadResult(
             mark_before=mark.watermark_value,
             mark_after=new_mark.watermark_value,
-            table_rows=change.after.rows if change else base.rows,
+            table_rows=change.table_rows,
             rows_read=batch.rows_read,
             rows_rejected=batch.rows_rejected,
-            change=change,
+            rows_written=staged.part.rows,
+            updated=change.replaced_rows,
         )
 
     def _moved(self, mark: Mark, batch: StagedBatch, value: str | None) -> Mark:
@@ -230,7 +239,7 @@ class SilverJob:
         source = self.lake.table(self.source_table)
         snapshot = source.snapshot()
         seen = self._seen_version(mark) if self._seen_version(mark) <= snapshot.version else 0
-        return source.scan([part for part in snapshot.parts if part.added_in > seen], snapshot.schema), snapshot.version
+        return source.scan(snapshot.parts_after(seen), snapshot.schema), snapshot.version
 
     def _seen_version(self, mark: Mark) -> int:
         same_job = (mark.source_table, mark.watermark_column) == (self.source_table, self.contract.watermark_column)

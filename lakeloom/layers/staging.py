@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
-from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import any_of, column, none_null, quoted
 from lakeloom.operators.dedup import latest_per_key
-from lakeloom.operators.merge import matching, outranking, within_key_range
+from lakeloom.operators.merge import candidates, outranking
 from lakeloom.operators.projection import Projection
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
 from lakeloom.operators.watermark import mark_text
@@ -28,6 +27,10 @@ from lakeloom.storage.table import Snapshot, Staged, Table
 KEY_RANGE_SETTING = "spark.lakeloom.upsert.keyRangeBytes"
 KEY_RANGE_BYTES = 256 * 1024 * 1024
 
+REASON = "reject_reason"
+
+_COUNTS = {"_read": "count(*)", "_failures": "count_if(_reason = 'unconvertible')", "_versions": "count_if(_accepted)"}
+
 
 @dataclass(frozen=True)
 class StagedBatch:
@@ -57,34 +60,30 @@ def stage_batch(
         value = F.greatest(F.max(quoted(name)), mark.as_type(watermark_type)) if watermark else F.lit(None)
         return mark_text(value, watermark_type).alias("newest")
 
-    failed = F.lit(False) if options.on_cast_error == "null" else projection.any_failure
-    needed_keys = contract.keys if options.null_keys == "quarantine" else ()
-    keyless = any_of(projection.columns[key].value.isNull() for key in needed_keys)
-    typed = rows.select(*projection.values, failed.alias("_failed"), (~(failed | keyless)).alias("_accepted"))
-    totals = {"_read": "count(*)", "_failures": "count_if(_failed)", "_versions": "count_if(_accepted)"}
-    if watermark:
-        totals["_newest"] = f"max({quoted(watermark.name)})"
-    cleaned = apply_procedures(typed, contract) if options.clean_first else typed
-    latest = latest_per_key(cleaned, contract.keys, ["_accepted", *contract.ranking], totals)
-
     seen = Observation()
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("_read", "_failures", "_versions")]
-    batch = _finish(latest.observe(seen, *sums, newest("_newest")).where("_accepted"), contract, stamps)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
+    batch = _finish(_latest_with_totals(rows, projection).observe(seen, *sums, newest("_newest")), contract, stamps)
     table.schema_with(table.snapshot(), batch.schema)
     staged = table.stage(batch, [newest(contract.watermark_column)])
 
-    read, failures, accepted = (seen.get[name] for name in ("_read", "_failures", "_versions"))
+    totals = seen.get
+    read, failures, accepted = (totals[name] for name in _COUNTS)
     with staged.discarded_on_error():
         if failures and options.on_cast_error == "fail":
             raise UnconvertibleValues(contract.contract_id, read, failures, _failures_by_column(rows, projection))
         _require_distinct_keys(table, staged, contract)
     if accepted < read or ("quarantine" in (options.on_cast_error, options.null_keys) and not quarantine.exists()):
-        reason = F.when(failed, "unconvertible").otherwise("null_key").alias("reason")
-        _append_unseen(quarantine, rows.where(failed | keyless).select(*projection.raw_values(), reason))
-    newest_values = seen.get["newest"], staged.metrics["newest"]
+        rejects = rows.select(*projection.raw_values(), _reject_reason(projection).alias(REASON))
+        _append_unseen(quarantine, rejects.where(F.col(REASON).isNotNull()))
+    newest_values = totals["newest"], staged.metrics["newest"]
     return StagedBatch(staged, read, read - accepted, *newest_values, watermark_type.simpleString())
 
 
+def reduce_batch(rows: DataFrame, projection: Projection) -> DataFrame:
+    """The rows that ``stage_batch`` would write, without their stamps. Rejects are left out and fail nothing."""
+    return _finish(_latest_with_totals(rows, projection), projection.contract, stamps={})
+
+
 def rows_to_write(staged: Staged, table: Table, base: Snapshot, contract: Contract) -> Staged:
     """The staged rows that may replace stored ones, laid out by key range if they are many."""
     ranges = math.ceil(staged.part.size / int(table.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BYTES))))
@@ -93,7 +92,8 @@ def rows_to_write(staged: Staged, table: Table, base: Snapshot, contract: Contra
         return staged
     rows = table.scan([staged.part])
     if competes:
-        rows = _winners(rows, table.scan(base.parts, table.schema_with(base, staged.part.schema)), contract)
+        stored = table.scan(base.parts, table.schema_with(base, staged.part.schema))
+        rows = outranking(rows, candidates(stored, rows, contract.keys), contract.keys, *contract.contest)
     if ranges > 1:
         keys = [column(key) for key in contract.keys]
         rows = rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
@@ -102,10 +102,35 @@ def rows_to_write(staged: Staged, table: Table, base: Snapshot, contract: Contra
     return rewritten
 
 
+def _latest_with_totals(rows: DataFrame, projection: Projection) -> DataFrame:
+    """Each key's latest row that is not rejected, if it has one, beside totals over all the rows of the key."""
+    contract = projection.contract
+    typed = rows.select(*projection.values, _reject_reason(projection).alias("_reason"))
+    typed = typed.withColumn("_accepted", F.expr("_reason IS NULL"))
+    if contract.options.clean_first:
+        typed = apply_procedures(typed, contract)
+    totals = dict(_COUNTS)
+    if contract.watermark_column:
+        totals["_newest"] = f"max({quoted(contract.watermark_column)})"
+    return latest_per_key(typed, contract.keys, ["_accepted", *contract.ranking], totals)
+
+
+def _reject_reason(projection: Projection) -> Column:
+    """Why a source row may not be loaded, or null."""
+    contract = projection.contract
+    reasons = []
+    if contract.options.on_cast_error != "null":
+        reasons.append(F.when(projection.any_failure, "unconvertible"))
+    if contract.options.null_keys == "quarantine":
+        reasons.append(F.when(any_of(projection.columns[key].value.isNull() for key in contract.keys), "null_key"))
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
 def _finish(latest: DataFrame, contract: Contract, stamps: Mapping[str, Any]) -> DataFrame:
     options = contract.options
     versions = [F.col("_versions").alias(options.versions_column)] if options.versions_column else []
-    rows = drop_missing_required(latest.select(*map(quoted, contract.column_names), *versions), contract)
+    rows = latest.where("_accepted").select(*map(quoted, contract.column_names), *versions)
+    rows = drop_missing_required(rows, contract)
     if options.null_keys == "drop":
         rows = rows.where(none_null(contract.keys))
     if not options.clean_first:
@@ -113,16 +138,6 @@ def _finish(latest: DataFrame, contract: Contract, stamps: Mapping[str, Any]) ->
     return rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
 
 
-def _winners(batch: DataFrame, stored: DataFrame, contract: Contract) -> DataFrame:
-    if not fits_broadcast(stored):
-        stored = within_key_range(stored, batch, contract.keys)
-        if fits_broadcast(batch.select(*map(quoted, contract.keys))):
-            stored = matching(stored, batch, contract.keys)
-    replace = contract.options.replace
-    ranking = contract.ranking if replace == "if_ranked_higher" else contract.ranking[:1]
-    return outranking(batch, stored, contract.keys, ranking, ties_win=replace == "unless_older")
-
-
 def _failures_by_column(rows: DataFrame, projection: Projection) -> dict[str, int]:
     counts = rows.agg(*(F.count_if(failed) for failed in projection.failures.values())).first()
     return {name: count for name, count in zip(projection.failures, counts) if count}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import all_of, column, quoted
 
 _RANGE_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
@@ -39,10 +40,38 @@ def outranking(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], ranking: Sequence[str], ties_win: bool = False
 ) -> DataFrame:
     """The batch rows that are new, or rank above the stored row with their key. Nulls rank lowest."""
-    own_rank = F.struct(*(column(name).alias(_other(name)) for name in ranking))
-    stored_rank = F.struct(*(quoted(_other(name)) for name in ranking))
-    loses = own_rank < stored_rank if ties_win else own_rank <= stored_rank
-    return batch.join(_renamed(stored, [*keys, *ranking]), _same_key(keys, False) & loses, "left_anti")
+    beaten = _same_key(keys, False) & _loses(ranking, ties_win)
+    return batch.join(_renamed(stored, [*keys, *ranking]), beaten, "left_anti")
+
+
+def upsert_actions(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], ranking: Sequence[str] = (), ties_win: bool = True
+) -> DataFrame:
+    """What an upsert would do with each key of the batch, and the ``changed_columns`` of a key that is stored.
+
+    ``action`` is insert, update, unchanged, or skip for a row that does not outrank the stored one.
+    """
+    values = [name for name in batch.columns if name not in keys]
+    differing = [F.when(~column(name).eqNullSafe(column(_other(name))), name) for name in values]
+    changed = F.array_compact(F.array(*differing).cast("array<string>"))
+    is_stored = column(_other(keys[0])).isNotNull()
+    action = (
+        F.when(~is_stored, "insert")
+        .when(_loses(ranking, ties_win), "skip")
+        .when(F.size(changed) == 0, "unchanged")
+        .otherwise("update")
+    )
+    paired = batch.join(_renamed(stored, batch.columns), _same_key(keys, False), "left")
+    outcome = action.alias("action"), F.when(is_stored, changed).alias("changed_columns")
+    return paired.select(*map(quoted, keys), *outcome)
+
+
+def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may have a key of the batch, so that a join with it need not shuffle the whole table."""
+    if fits_broadcast(stored):
+        return stored
+    in_range = within_key_range(stored, batch, keys)
+    return matching(in_range, batch, keys) if fits_broadcast(_renamed(batch, keys)) else in_range
 
 
 def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -53,14 +82,20 @@ def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str], nul
     types = {key: rows.schema[key].dataType for key in keys if isinstance(rows.schema[key].dataType, _RANGE_TYPES)}
     if not types:
         return rows
-    ends = [F.array(F.min(quoted(key)), F.max(quoted(key))).cast("array<string>") for key in types]
+    extents = [F.expr(f"(string(min({key})), string(max({key})), any({key} IS NULL))") for key in map(quoted, types)]
     conditions = []
-    for (key, key_type), bounds in zip(types.items(), other.agg(*ends).first()):
-        inside = column(key).between(*(F.lit(bound).cast(key_type) for bound in bounds))
-        conditions.append(inside | column(key).isNull() if null_safe else inside)
+    for (key, key_type), (low, high, has_null) in zip(types.items(), other.agg(*extents).first()):
+        inside = column(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type))
+        conditions.append(inside | column(key).isNull() if null_safe and has_null else inside)
     return rows.where(all_of(conditions))
 
 
+def _loses(ranking: Sequence[str], ties_win: bool) -> Column:
+    own_rank = F.struct(*(column(name).alias(_other(name)) for name in ranking))
+    stored_rank = F.struct(*(quoted(_other(name)) for name in ranking))
+    return own_rank < stored_rank if ties_win else own_rank <= stored_rank
+
+
 def _other(name: str) -> str:
     return f"_other_{name}"
 

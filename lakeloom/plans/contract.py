@@ -188,6 +188,12 @@ class Contract:
         names = self.ordering_column, *self.options.tie_breakers, self.watermark_column
         return [name for name in dict.fromkeys(names) if name]
 
+    @property
+    def contest(self) -> tuple[list[str], bool]:
+        """The columns by which a new row competes with the stored one, and whether it wins a tie."""
+        compared = {"always": [], "if_ranked_higher": self.ranking}.get(self.options.replace, self.ranking[:1])
+        return compared, self.options.replace in ("always", "unless_older")
+
 
 def _table_name(table: str | Mapping[str, str] | None) -> str | None:
     """A table is given by its full name, or as an object with catalog, schema and table."""

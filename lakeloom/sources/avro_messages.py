@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lakeloom.errors import DeclarationError
-from lakeloom.frames import spread
+from lakeloom.frames import Keep, keep_nothing, spread
 from lakeloom.functions import avro_frame
 from lakeloom.functions.avro_body import MICROS_PER_TICK, Node, from_avro, parse_schema, spark_type
 from lakeloom.functions.evolution import ALIASES_KEY, DEFAULT_KEY, conform, widen
@@ -45,7 +45,7 @@ class AvroMessages(TopicFeed):
         default_subject = f"{spec.required('kafka_topic')}-value"
         self.subjects = name_list(spec.setting("schema_registry_value_subject", default_subject))
         self.evolves = spec.choice("avro_schema_evolution_mode", "restart", "none") == "restart"
-        self._saved = Journal(table.location / "schema")
+        self._saved = Journal(table.state / "schema")
         self._readers: dict[str, RegisteredSchema] = {}
 
     def stream(self) -> DataFrame:
@@ -53,7 +53,8 @@ class AvroMessages(TopicFeed):
         self._read_as([self._reader_at_start(subject, saved.get(subject)) for subject in self.subjects])
         return super().stream()
 
-    def decode(self, batch: DataFrame) -> DataFrame:
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+        batch = keep(batch) if self.topics.slow_to_reread else batch
         writers = self._writers_in(batch)
         newer = [writer for writer in writers if writer.version > self._readers[writer.subject].version]
         if newer and self.evolves:

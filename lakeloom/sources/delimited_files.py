@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from lakeloom.frames import collect_bounded, spread
+from lakeloom.frames import Keep, collect_bounded, keep_nothing, spread
 from lakeloom.functions.evolution import distinct_names, numbered_repeats
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -47,8 +47,8 @@ class DelimitedFiles(Feed):
     def learn_schema(self, lines: DataFrame) -> StructType:
         return self._learn(*self._records(lines))
 
-    def decode(self, batch: DataFrame) -> DataFrame:
-        records, layouts = self._records(batch)
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+        records, layouts = self._records(keep(batch) if self.landing.slow_to_reread else batch)
         schema = self._learn(records, layouts)
         return with_typed_payload(self._split(records, layouts, schema.names), distinct_names(schema))
 

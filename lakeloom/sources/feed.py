@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import LakeloomError
+from lakeloom.frames import Keep, keep_nothing
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import numbered_repeats
 from lakeloom.plans.spec import IngestSpec
@@ -46,8 +47,11 @@ class Feed(ABC):
         """The stream of raw records."""
 
     @abstractmethod
-    def decode(self, batch: DataFrame) -> DataFrame:
-        """A batch of the stream in the four columns above."""
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+        """A batch of the stream in the four columns above.
+
+        A feed that must survey the batch first, as for its schema, may ``keep`` what is costly to get a second time.
+        """
 
     def table_rows(self, decoded: DataFrame) -> DataFrame:
         """The rows of the bronze table: the payload's fields, and the raw record wherever they do not hold it all."""

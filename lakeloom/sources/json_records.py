@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeloom.frames import spread
+from lakeloom.frames import Keep, keep_nothing, spread
 from lakeloom.functions.columns import column
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.evolution import distinct_names
@@ -28,8 +28,10 @@ _NAME_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|(OBJECT|VARIANT|DECIMAL)(?:\(\d+
 
 def infer_json_schema(records: DataFrame) -> StructType:
     """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
-    objects = records.where(_is_one_object(F.col("raw")))
-    (described,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("raw"))).first()
+    listed = records.select(F.when(_opens_object(F.col("raw")), F.try_parse_json(_listed(F.col("raw")))).alias("list"))
+    is_one_object = "try_variant_get(list, '$[1]') IS NOT NULL AND try_variant_get(list, '$[2]') IS NULL"
+    record = F.expr(f"CASE WHEN {is_one_object} THEN try_variant_get(list, '$[0]') END")
+    (described,) = listed.agg(F.schema_of_variant_agg(record)).first()
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
     return StructType.fromDDL(ddl) if described.startswith("OBJECT") else StructType()
 
@@ -60,7 +62,15 @@ def _is_one_object(text: Column) -> Column:
 
     Text that opens an object is just that object if, and only if, ``[text,0]`` is a list of two.
     """
-    return text.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    return _opens_object(text) & (F.json_array_length(_listed(text)) == 2)
+
+
+def _opens_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*\{")
+
+
+def _listed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(",0]"))
 
 
 class JsonFiles(Feed):
@@ -80,7 +90,7 @@ class JsonFiles(Feed):
     def learn_schema(self, records: DataFrame) -> StructType:
         return self.schema.learn(lambda known: infer_json_schema(records))
 
-    def decode(self, batch: DataFrame) -> DataFrame:
-        records = spread(batch)
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+        records = spread(keep(batch) if self.landing.slow_to_reread and self.schema.evolves else batch)
         decoded = parse_json(records, F.col("raw"), self.learn_schema(records))
         return decoded.withColumn("problem", F.when(is_blank(F.col("raw")), "empty").otherwise(F.col("problem")))

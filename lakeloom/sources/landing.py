@@ -20,11 +20,17 @@ from lakeloom.plans.spec import IngestSpec
 
 BUNDLE_SCHEMA = "file_path string, folder string, load_no int, landed_at timestamp_ntz, content string"
 
+# Spark would silently skip a file whose time lies a week before the newest one's, as that of a moved file may.
+ANY_FILE_AGE = "36500d"
+# A batch of plain files is cached while it is surveyed, so by default it is bounded by what the cluster can hold.
+BATCH_BYTES_PER_CORE = 1024**3
+
 
 class Landing(ABC):
     """Streams have the columns ``origin``, a struct that starts with ``file_path``, and ``raw``."""
 
     one_record_per_file = False
+    slow_to_reread = False
 
     @abstractmethod
     def folder(self, spec: IngestSpec) -> str:
@@ -46,6 +52,8 @@ class Landing(ABC):
 class FolderLanding(Landing):
     """Plain files. A relative ``source_path`` lies below ``root``. Many tasks share the lines of a large file."""
 
+    slow_to_reread = True
+
     def __init__(self, root: str | None = None):
         self.root = root
 
@@ -55,11 +63,11 @@ class FolderLanding(Landing):
         return path if is_absolute or not self.root else f"{self.root.rstrip('/')}/{path}"
 
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        files = file_stream(spark, spec).text(self.folder(spec), wholetext=True)
+        files = self._bounded_stream(spark, spec).text(self.folder(spec), wholetext=True)
         return files.select(file_origin(), _without_byte_order_mark("value").alias("raw"))
 
     def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        lines = file_stream(spark, spec).text(self.folder(spec))
+        lines = self._bounded_stream(spark, spec).text(self.folder(spec))
         split_start = F.col("_metadata.file_block_start").alias("split_start")
         return lines.select(file_origin(), F.col("value").alias("raw"), split_start).where(~is_blank(F.col("raw")))
 
@@ -71,6 +79,13 @@ class FolderLanding(Landing):
         headed = look_up(placed, materialize(headers), ["file_path"])
         return headed.where("NOT place <=> top").select("origin", "raw", "header")
 
+    @staticmethod
+    def _bounded_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
+        reader = file_stream(spark, spec)
+        if spec.setting("max_files_per_trigger") or spec.setting("max_bytes_per_trigger"):
+            return reader
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
 
 class BundleLanding(Landing):
     """Files packed into the Parquet bundles at ``bundles``, a folder or glob pattern.
@@ -125,6 +140,7 @@ def file_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
     options = {
         "maxFilesPerTrigger": spec.setting("max_files_per_trigger"),
         "maxBytesPerTrigger": spec.setting("max_bytes_per_trigger"),
+        "maxFileAge": spec.setting("max_file_age", ANY_FILE_AGE),
         "pathGlobFilter": spec.setting("file_pattern"),
         "recursiveFileLookup": "true",
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import ColumnClash
-from lakeloom.frames import spread
+from lakeloom.frames import Keep, keep_nothing, spread
 from lakeloom.functions.columns import column
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -35,7 +35,7 @@ class TopicFeed(Feed):
         super().__init__(spec, table)
         self.topics = topics
         self.prefix = spec.setting("metadata_prefix", "")
-        self._starts = Journal(table.location / "starting-offsets")
+        self._starts = Journal(table.state / "starting-offsets")
 
     def stream(self) -> DataFrame:
         origin = F.struct("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"))
@@ -74,7 +74,7 @@ class JsonMessages(TopicFeed):
         self.schema = spec.struct("json_schema")
         self.refuse_clashes(self.schema)
 
-    def decode(self, batch: DataFrame) -> DataFrame:
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
         return parse_json(spread(batch), F.try_validate_utf8(F.col("raw").cast("string")), self.schema)
 
     def payloads(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeloom.frames import Keep, keep_nothing
 from lakeloom.functions.columns import quoted
 from lakeloom.functions.evolution import same_type
 from lakeloom.plans.spec import IngestSpec
@@ -45,7 +46,7 @@ class ParquetFiles(Feed):
         opened = F.expr("CASE WHEN _metadata.row_index = 0 THEN _metadata.file_path END")
         return rows.withColumns({_ORIGIN: origin, _OPENED_FILE: opened})
 
-    def decode(self, batch: DataFrame) -> DataFrame:
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
         payload = F.struct(*(quoted(name) for name in batch.columns if name not in (_ORIGIN, _OPENED_FILE)))
         no_text = F.lit(None).cast("string")
         raw = F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}) if self.may_reject else no_text

@@ -16,7 +16,7 @@ class SavedSchema:
     """The spec's ``schema_hints`` outrank what is inferred, and ``schema_evolution: none`` keeps the first schema."""
 
     def __init__(self, spec: IngestSpec, table: Table):
-        self.journal = Journal(table.location / "schema")
+        self.journal = Journal(table.state / "schema")
         self.hints = spec.struct("schema_hints")
         self.evolves = spec.choice("schema_evolution", "add_columns", "none") == "add_columns"
 

@@ -38,17 +38,17 @@ def infer_leaf_types(records: DataFrame, shape: T.StructType) -> T.StructType:
     leaves = [values(F.col("texts")) for values in _leaf_values(records.schema["texts"].dataType)]
     if not leaves:
         return shape
-    text = F.col("text")
-    fitting = [
-        F.when(parse_matching(text, pattern, data_type).isNotNull(), 1 << bit)
-        for bit, (data_type, pattern) in enumerate(INFERRED_TYPES)
-    ]
+    text, whole = F.col("text"), F.col("whole")
+    fits = [whole.between(-(2**31), 2**31 - 1), whole.isNotNull()]
+    fits += [parse_matching(text, pattern, data_type).isNotNull() for data_type, pattern in INFERRED_TYPES[2:]]
+    narrowest = F.coalesce(*(F.when(fit, 1 << bit) for bit, fit in enumerate(fits)), F.lit(1 << len(fits)))
     masks = dict(
         records.select(F.posexplode(F.array(*leaves)).alias("leaf", "values"))
         .select("leaf", F.explode("values").alias("text"))
         .where(text != "")
+        .withColumn("whole", parse_matching(text, INTEGER_TEXT, T.LongType()))
         .groupBy("leaf")
-        .agg(F.bit_or(F.coalesce(*fitting, F.lit(1 << len(fitting)))))
+        .agg(F.bit_or(narrowest))
         .collect()
     )
     types = (_widest(masks.get(leaf, 0)) for leaf in range(len(leaves)))

@@ -25,6 +25,8 @@ Offsets = Mapping[int, int]
 
 
 class Topics(Protocol):
+    slow_to_reread: bool
+
     def starting_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
         """Where a first run starts in each partition, as far as that must be fixed before the stream opens."""
 
@@ -35,6 +37,8 @@ class Topics(Protocol):
 class KafkaBrokers:
     """Spark's Kafka source, whose connector must be on the class path. Settings named ``kafka.*`` are passed on."""
 
+    slow_to_reread = True
+
     def starting_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
         return {}
 
@@ -63,6 +67,8 @@ class TopicArchive:
     Avro topics may be kept apart from the others, at ``avro_path``.
     """
 
+    slow_to_reread = False
+
     def __init__(self, path: str, avro_path: str | None = None):
         self._paths = {"kafka_json": path, "kafka_avro": avro_path or path}
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.frames import spread
+from lakeloom.frames import Keep, keep_nothing, spread
 from lakeloom.functions.evolution import TEXT_FIELD, apply_hints, distinct_names, map_leaves, widen
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -34,8 +34,9 @@ class XmlFiles(Feed):
     def stream(self) -> DataFrame:
         return self.landing.files(self.spark, self.spec)
 
-    def decode(self, batch: DataFrame) -> DataFrame:
-        records = split_elements(spread(batch), self.row_tag)
+    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+        elements = split_elements(spread(batch), self.row_tag)
+        records = keep(elements) if self.schema.evolves else elements
         sound = records.where("problem IS NULL")
         schema = self.schema.learn(lambda known: self._infer(sound, known), _reconcile)
         kept = sound if self.spec.on_malformed == "null" else records

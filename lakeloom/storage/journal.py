@@ -40,7 +40,9 @@ class Journal:
 
     def latest(self) -> dict[str, Any] | None:
         """The last document, with its number under ``version``."""
-        version = self.version()
+        return self.at(self.version())
+
+    def at(self, version: int) -> dict[str, Any] | None:
         return json.loads(self._file(version).read_text()) if version else None
 
     def append(self, document: dict[str, Any], after: int | None = None) -> int:

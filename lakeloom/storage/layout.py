@@ -1,4 +1,4 @@
-"""Rewriting a table that grew by many small writes into few, well-sized files."""
+"""Upkeep of a table that grew by many small writes: fewer files, in an order that suits its readers."""
 
 from __future__ import annotations
 
@@ -15,27 +15,39 @@ from lakeloom.storage.table import Snapshot, Table
 
 FILE_BYTES = 256 * 1024 * 1024
 
+# Files below this size are worth merging.
+SMALL_FILE_SETTING = "spark.lakeloom.compact.smallFileBytes"
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 
-def compact(table: Table, partition_by: Mapping[str, Column] | None = None, sort_by: Sequence[str] = ()) -> Snapshot:
-    """Publish the same rows in a new layout. Readers see the old one until the new one is complete.
+
+def compact(table: Table) -> Snapshot:
+    """Merge the parts that consist of small files. Well-sized files stay, so the cost follows the recent writes."""
+    base = table.snapshot()
+    small_file_bytes = int(table.spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+    small = [part for part in base.parts if part.size < part.file_count * small_file_bytes and not part.partitioned]
+    files = math.ceil(sum(part.size for part in small) / FILE_BYTES)
+    if sum(part.file_count for part in small) <= files:
+        return base
+    merged = table.stage(table.scan(small, base.schema).coalesce(files)).part.as_copy_of(small)
+    merged_folders = {part.folder for part in small}
+    kept = [part for part in base.parts if part.folder not in merged_folders]
+    return table.publish(base, [*kept, merged], base.schema)
+
+
+def lay_out(table: Table, partition_by: Mapping[str, Column], sort_by: Sequence[str]) -> Snapshot:
+    """Publish all of a table's rows in a new order. Readers see the old layout until the new one is complete.
 
     ``partition_by`` adds columns and gives each of their values a folder, so a filter on them opens no other file.
     Within a folder each file holds a range of the ``sort_by`` columns, which suits keys and watermark columns.
     """
     base = table.snapshot()
-    partition_by = partition_by or {}
     rows = table.scan(base.parts, base.schema).withColumns(partition_by)
     order = [column(name) for name in (*partition_by, *sort_by)]
-    files = math.ceil(base.size / FILE_BYTES)
-    if order:
-        # The row's place comes last, so that a value that holds much of the table is cut into even ranges too.
-        placed = rows.withColumn("_place", F.monotonically_increasing_id())
-        ranges = placed.repartitionByRange(max(files, worthwhile_tasks(table.spark, base.size)), *order, "_place")
-        rows = ranges.drop("_place").sortWithinPartitions(*order)
-    else:
-        rows = rows.coalesce(max(files, 1))
-    part = table.stage(rows, partition_by=list(partition_by)).part
-    return table.publish(base, [part], part.schema)
+    tasks = max(math.ceil(base.size / FILE_BYTES), worthwhile_tasks(table.spark, base.size))
+    # The row's place comes last, so that a value that holds much of the table is cut into even ranges too.
+    ranges = rows.withColumn("_place", F.monotonically_increasing_id()).repartitionByRange(tasks, *order, "_place")
+    part = table.stage(ranges.drop("_place").sortWithinPartitions(*order), partition_by=list(partition_by)).part
+    return table.publish(base, [part.as_copy_of(base.parts)] if base.parts else [], part.schema)
 
 
 def superseded_files(table: Table) -> list[Location]:

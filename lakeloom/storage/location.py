@@ -6,6 +6,7 @@ import copy
 import re
 import threading
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ from pyspark.sql import SparkSession
 _publish_lock = threading.Lock()
 
 
+class Usage(NamedTuple):
+    size: int
+    files: int
+
+
 class Location:
     """A path, reached through Hadoop's file system API so that the session's credentials apply.
 
@@ -49,9 +55,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def usage(self) -> Usage:
+        """The bytes in this file, or in all files below this folder, and the number of those files."""
+        summary = self._files.getContentSummary(self._path)
+        return Usage(summary.getLength(), summary.getFileCount())
 
     def folders(self) -> list[Location]:
         """The folders directly below this one, by name."""

@@ -8,7 +8,7 @@ was. A table has one writer at a time.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -22,23 +22,33 @@ from lakeloom.frames import small_frame, union_all
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import conform_fields, merge_fields, same_type
 from lakeloom.storage.journal import Journal
-from lakeloom.storage.location import Location, OwnFolder, literal_path
+from lakeloom.storage.location import Location, OwnFolder, literal_path, path_of_uri
 
 FILE_COLUMN = "_stored_file"
 ROW_IN_FILE_COLUMN = "_row_in_file"
 
+# Table properties: the last version that dropped rows other than by replacing their keys, and the last that started
+# the table afresh.
+CLEARED_IN = "cleared_in"
+RESET_IN = "reset_in"
+
 # The version that lists a folder says that it is complete, so it needs no _SUCCESS file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
 class Part:
-    """The rows that one write added. ``files`` is set once later writes have replaced some of the folder's files."""
+    """The rows of one write. ``files`` is set once later writes have replaced some of the folder's files.
+
+    ``added_in`` is the version that brought the newest of these rows. Rows that are merely copied to new files keep
+    it, so a job that follows the table does not take them for new ones.
+    """
 
     folder: str
     schema: StructType
     rows: int
     size: int
+    file_count: int
     partitioned: bool = False
     files: Sequence[str] | None = None
     added_in: int = 0
@@ -47,6 +57,14 @@ class Part:
     def paths(self) -> list[str]:
         return [self.folder] if self.files is None else [f"{self.folder}/{name}" for name in self.files]
 
+    def limited_to(self, paths: Collection[str]) -> Part:
+        """Some of the part's files. ``rows`` and ``size`` are still those of them all."""
+        names = sorted(path.removeprefix(self.folder + "/") for path in paths)
+        return replace(self, files=names, file_count=len(names))
+
+    def as_copy_of(self, originals: Sequence[Part]) -> Part:
+        return replace(self, added_in=max(part.added_in for part in originals))
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -65,6 +83,10 @@ class Snapshot:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
+    def parts_after(self, version: int) -> list[Part]:
+        """The parts that hold rows which the table did not have at that version."""
+        return [part for part in self.parts if part.added_in > version]
+
     def to_json(self) -> dict[str, Any]:
         layouts = defaultdict(list)
         for part in self.parts:
@@ -110,14 +132,23 @@ class Table:
         self.spark = spark
         self.name = name
         self.location = location
-        self.checkpoint = location / "checkpoint"
         self._versions = Journal(location / "versions")
 
+    @property
+    def state(self) -> Location:
+        """The folder in which the stream that feeds this table keeps its schema and progress."""
+        return self.location / f"state-{self.snapshot().properties.get(RESET_IN, 0)}"
+
+    @property
+    def checkpoint(self) -> Location:
+        return self.state / "checkpoint"
+
     def exists(self) -> bool:
         return self._versions.version() > 0
 
-    def snapshot(self) -> Snapshot:
-        document = self._versions.latest()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The current version, or an earlier one."""
+        document = self._versions.latest() if version is None else self._versions.at(version)
         return Snapshot.from_json(document) if document else Snapshot()
 
     def read(self) -> DataFrame:
@@ -153,6 +184,19 @@ class Table:
         nothing = small_frame(self.spark, [], schema)
         return nothing.withColumns({FILE_COLUMN: F.lit(""), ROW_IN_FILE_COLUMN: F.lit(0)}) if with_file else nothing
 
+    def files_of(self, part: Part) -> set[str]:
+        """The paths of a part's data files."""
+        if part.files is not None:
+            return set(part.paths)
+        return {path_of_uri(uri) for uri in self.scan([part]).inputFiles()}
+
+    def is_intact(self, part: Part) -> bool:
+        """Whether a part still has all its files. A retention job may have removed those of older versions."""
+        folder = Location(self.spark, part.folder)
+        if not folder.exists() or folder.usage().files < part.file_count:
+            return False
+        return part.files is None or self.files_of(replace(part, files=None)).issuperset(part.paths)
+
     def stage(self, rows: DataFrame, metrics: Sequence[Column] = (), partition_by: Sequence[str] = ()) -> Staged:
         """Write rows to a new folder of this table, without publishing them.
 
@@ -164,7 +208,7 @@ class Table:
         observed.write.options(**_WRITE_OPTIONS).parquet(str(folder.location), partitionBy=list(partition_by))
         measured = observation.get
         schema = rows.schema.toNullable()
-        part = Part(str(folder.location), schema, measured["rows"], folder.location.size(), bool(partition_by))
+        part = Part(str(folder.location), schema, measured["rows"], *folder.location.usage(), bool(partition_by))
         return Staged(part, measured, folder)
 
     def publish(
@@ -189,14 +233,19 @@ class Table:
         """Replace content and schema. ``rows`` may be derived from the table itself."""
         base = self.snapshot()
         part = self.stage(rows, partition_by=partition_by).part
-        return self.publish(base, [part], part.schema, properties)
+        return self.publish(base, [part], part.schema, {**(properties or {}), CLEARED_IN: base.version + 1})
+
+    def reset(self) -> Snapshot:
+        """Start afresh: no rows, no properties and a new ``state`` folder. The old files stay where they are."""
+        base = replace(self.snapshot(), properties={})
+        return self.publish(base, [], base.schema, dict.fromkeys((CLEARED_IN, RESET_IN), base.version + 1))
 
     def attach(self, path: str) -> Snapshot:
         """Add existing Parquet data where it lies. It is never changed: updates go to the table's own folder."""
         location = Location(self.spark, path)
         rows = self.spark.read.parquet(literal_path(location))
         base = self.snapshot()
-        part = Part(str(location), rows.schema, rows.count(), location.size(), bool(location.folders()))
+        part = Part(str(location), rows.schema, rows.count(), *location.usage(), bool(location.folders()))
         return self.publish(base, [*base.parts, part], self.schema_with(base, rows.schema))
 
     def schema_with(self, base: Snapshot, incoming: StructType) -> StructType:

@@ -11,27 +11,24 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.merge import matching, not_matching, within_key_range
 from lakeloom.storage.location import path_of_uri
-from lakeloom.storage.table import FILE_COLUMN, Part, Snapshot, Table
+from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Table
 
 # A table of up to this many bytes is rewritten whole, which is cheaper than searching it first.
 WHOLE_REWRITE_SETTING = "spark.lakeloom.upsert.wholeRewriteBytes"
 WHOLE_REWRITE_BYTES = 32 * 1024 * 1024
 
+# Table property: how the last upsert matched rows.
+MATCHED_BY = "matched_by"
+
 
 @dataclass(frozen=True)
 class Upserted:
     """An upsert that has been published. The rows it replaced are in ``rewritten``, files of the older version."""
 
-    before: Snapshot
-    after: Snapshot
-    keys: Sequence[str]
-    written: Part
+    table_rows: int
+    replaced_rows: int
     rewritten: Sequence[Part]
 
-    @property
-    def replaced_rows(self) -> int:
-        return self.before.rows + self.written.rows - self.after.rows
-
 
 def upsert_part(
     table: Table,
@@ -49,36 +46,68 @@ def upsert_part(
     are written again without the matched rows, so the cost follows the batch rather than the table.
     """
     schema = table.schema_with(base, batch.schema)
-    kept: list[Part] = []
-    touched: list[Part] = []
+    kept, touched = [], list(base.parts)
     if base.parts:
         stale = table.scan([batch]) if stale_keys is None else stale_keys
-        if base.size <= int(table.spark.conf.get(WHOLE_REWRITE_SETTING, str(WHOLE_REWRITE_BYTES))):
-            touched = list(base.parts)
-        else:
+        if is_worth_searching(table, base):
             kept, touched = _split_by_match(table, base, stale, keys, null_safe)
         if touched:
-            kept.append(table.stage(not_matching(table.scan(touched, schema), stale, keys, null_safe)).part)
-    return Upserted(base, table.publish(base, [*kept, batch], schema, properties), keys, batch, touched)
+            survivors = not_matching(table.scan(touched, schema), stale, keys, null_safe)
+            kept.append(table.stage(survivors).part.as_copy_of(touched))
+
+    matched_by = {"keys": list(keys), "null_safe": null_safe}
+    properties = {**(properties or {}), MATCHED_BY: matched_by}
+    if stale_keys is not None or base.properties.get(MATCHED_BY, matched_by) != matched_by:
+        properties[CLEARED_IN] = base.version + 1
+    after = table.publish(base, [*kept, batch], schema, properties)
+    return Upserted(after.rows, base.rows + batch.rows - after.rows, touched)
+
+
+def changed_rows(table: Table, before: Snapshot, after: Snapshot) -> DataFrame | None:
+    """The rows that appends and upserts wrote between two versions, and the rows that those replaced.
+
+    Only files that came or went in between are read. Where a new row has since been copied to one part with older
+    rows, those are included too. None if the change cannot be followed: after an overwrite, a change of columns, or
+    a retention job that removed the replaced files.
+    """
+    if after.properties.get(CLEARED_IN, 0) > before.version or after.schema != before.schema:
+        return None
+    written = table.scan(after.parts_after(before.version), after.schema)
+    if not (matched_by := after.properties.get(MATCHED_BY)):
+        return written
+    remaining = {part.folder: part.paths for part in after.parts}
+    reduced = [part for part in before.parts if remaining.get(part.folder) != part.paths]
+    if not all(map(table.is_intact, reduced)):
+        return None
+    gone = [
+        part.limited_to(table.files_of(part) - set(remaining[part.folder])) if part.folder in remaining else part
+        for part in reduced
+    ]
+    return written.union(matching(table.scan(gone, after.schema), written, **matched_by))
+
+
+def is_worth_searching(table: Table, snapshot: Snapshot) -> bool:
+    """Whether the table is so large that a pass to narrow down what must be read pays for itself."""
+    return snapshot.size > int(table.spark.conf.get(WHOLE_REWRITE_SETTING, str(WHOLE_REWRITE_BYTES)))
 
 
 def _split_by_match(
     table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool
 ) -> tuple[list[Part], list[Part]]:
     """Separate the files without a stale key from those with one, reading key columns only."""
-    candidates = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
-    hits = matching(candidates, stale, keys, null_safe).select(FILE_COLUMN).distinct()
+    in_range = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
+    hits = matching(in_range, stale, keys, null_safe).select(FILE_COLUMN).distinct()
     hit_files = {path_of_uri(uri) for (uri,) in hits.collect()}
     hit_folders = {path.rsplit("/", depth)[0] for path in hit_files for depth in range(path.count("/"))}
 
     kept = [part for part in base.parts if part.folder not in hit_folders]
     touched, divided = [], []
     for part in (part for part in base.parts if part.folder in hit_folders):
-        paths = {path_of_uri(uri) for uri in table.scan([part]).inputFiles()}
+        paths = table.files_of(part)
         if paths <= hit_files:
             touched.append(part)
         else:
-            divided.append((_limited_to(part, paths & hit_files), _limited_to(part, paths - hit_files)))
+            divided.append((part.limited_to(paths & hit_files), part.limited_to(paths - hit_files)))
     if divided:
         files = table.scan([hit for hit, _ in divided], base.schema, with_file=True).groupBy(FILE_COLUMN)
         file_rows = {path_of_uri(uri): rows for uri, rows in files.agg(F.count("*")).collect()}
@@ -89,9 +118,5 @@ def _split_by_match(
     return kept, touched
 
 
-def _limited_to(part: Part, paths: set[str]) -> Part:
-    return replace(part, files=sorted(path.removeprefix(part.folder + "/") for path in paths))
-
-
 def _share(part: Part, rows: int) -> Part:
     return replace(part, rows=rows, size=part.size * rows // part.rows)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -53,6 +54,24 @@ def test_each_run_adds_just_the_new_files(ingest, land):
     assert (version, table.snapshot().version) == (1, 2)
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_ingested(ingest, land, landing):
+    land("new.json", '{"n": 1}')
+    ingest("json").run()
+    land("moved.json", '{"n": 2}')
+    os.utime(landing / "moved.json", (0, datetime(2001, 1, 1).timestamp()))
+    assert rows_of(ingest("json").run().read(), "n") == [(1,), (2,)]
+
+
+def test_a_full_refresh_applies_a_corrected_spec_to_the_old_files(lake, ingest, land, landing):
+    land("a.csv", "n;s\n1;x\n2\n")
+    assert ingest("csv", on_malformed="quarantine").run().read().columns == ["_c0", "_rescued"]
+    corrected = spec("csv", source_path=str(landing), separator=";", header=True, on_malformed="quarantine")
+    added = [run_ingests(lake, [corrected], full_refresh=anew)[0].row_count for anew in (False, True, True, False)]
+    assert added == [0, 1, 1, 0]
+    assert [row.asDict() for row in lake.read(corrected.target).collect()] == [{"n": 1, "s": "x", "_rescued": None}]
+    assert rows_of(lake.read(corrected.quarantine), "raw") == [("2",)]
+
+
 def test_a_stop_between_write_and_progress_doubles_nothing(ingest, land):
     land("a.json", '{"n": 1}')
     land("b.json", "junk")

@@ -1,8 +1,14 @@
+import random
+from pathlib import Path
+
 import pytest
 
 from lakeloom import SilverJob, build_report, publish_grants, refresh_report
 from lakeloom.errors import DeclarationError
+from lakeloom.layers.staging import KEY_RANGE_SETTING
+from lakeloom.operators.aggregate import aggregate
 from lakeloom.plans.access import Grant
+from lakeloom.storage.layout import compact, superseded_files
 from lakeloom.storage.upsert import WHOLE_REWRITE_SETTING
 from tests.declarations import contract, report
 from tests.helpers import rows_of
@@ -13,7 +19,7 @@ TOTALS = report(["team"], source="silver.test.destination", rows="count", total=
 @pytest.fixture
 def load(lake, frame):
     job = SilverJob(lake, contract("key int", "team string", "value int", keys="key"))
-    return lambda *rows: job.load(frame("key int, team string, value int", *rows)).change
+    return lambda *rows: job.load(frame("key int, team string, value int", *rows))
 
 
 def test_a_report_is_built_again_only_when_its_source_or_declaration_changed(lake, load):
@@ -28,16 +34,56 @@ def test_a_report_is_built_again_only_when_its_source_or_declaration_changed(lak
 @pytest.mark.parametrize("whole_rewrite_bytes", ["0", "1000000"])
 def test_a_refresh_rewrites_the_touched_groups_and_removes_emptied_ones(lake, load, configure, whole_rewrite_bytes):
     configure({WHOLE_REWRITE_SETTING: whole_rewrite_bytes})
-    refresh_report(lake, TOTALS, load((1, "left", 1), (2, None, 2), (3, None, 3), (4, "quiet", 4), (5, "joined", 5)))
-    gold = refresh_report(lake, TOTALS, load((1, "joined", 10), (2, "new", 20)))
+    load((1, "left", 1), (2, None, 2), (3, None, 3), (4, "quiet", 4), (5, "joined", 5))
+    refresh_report(lake, TOTALS)
+    load((1, "joined", 10), (2, "new", 20))
+    gold = refresh_report(lake, TOTALS)
     assert rows_of(gold.read()) == [(None, 1, 3), ("joined", 2, 15), ("new", 1, 20), ("quiet", 1, 4)]
     assert rows_of(gold.scan(gold.snapshot().parts[-1:]), "team") == [(None,), ("joined",), ("new",)]
 
 
-def test_a_missed_refresh_heals_itself(lake, load):
-    refresh_report(lake, TOTALS, load((1, "a", 1)))
+def test_one_refresh_makes_up_for_several_loads(lake, load):
+    load((1, "a", 1))
+    refresh_report(lake, TOTALS)
     load((2, "missed", 2))
-    assert rows_of(refresh_report(lake, TOTALS, load((1, "a", 3))).read()) == [("a", 1, 3), ("missed", 1, 2)]
+    load((1, "a", 3))
+    assert rows_of(refresh_report(lake, TOTALS).read()) == [("a", 1, 3), ("missed", 1, 2)]
+
+
+def test_refreshes_between_any_loads_and_compactions_equal_a_full_build(lake, load, configure):
+    configure({WHOLE_REWRITE_SETTING: "0", KEY_RANGE_SETTING: "500"})
+    rng = random.Random(3)
+    for size, steps in ((30, "refresh"), (2, ""), (3, "refresh"), (2, "compact"), (4, "refresh")):
+        load(*((key, rng.choice([None, *"abcdefghijkl"]), rng.randrange(9)) for key in rng.sample(range(35), size)))
+        if steps == "compact":
+            compact(lake.table(TOTALS.source))
+        if steps == "refresh":
+            assert rows_of(refresh_report(lake, TOTALS).read()) == rows_of(aggregate(lake.read(TOTALS.source), TOTALS))
+
+
+def test_a_report_on_an_appended_table_is_refreshed_too(lake, frame):
+    for rows in ([("a", 1), ("quiet", 2)], [("a", 3)]):
+        lake.table(TOTALS.source).append(frame("team string, value int", *rows))
+        gold = refresh_report(lake, TOTALS)
+    assert rows_of(gold.read()) == [("a", 2, 4), ("quiet", 1, 2)]
+    assert rows_of(gold.scan(gold.snapshot().parts_after(1)), "team") == [("a",)]
+
+
+def test_a_report_is_built_in_full_after_its_source_was_overwritten(lake, load):
+    load((1, "a", 1), (2, "b", 2))
+    refresh_report(lake, TOTALS)
+    source = lake.table(TOTALS.source)
+    source.overwrite(source.read().where("key = 2"))
+    assert rows_of(refresh_report(lake, TOTALS).read()) == [("b", 1, 2)]
+
+
+def test_a_report_is_built_in_full_after_the_replaced_files_were_removed(lake, load):
+    load((1, "left", 1), (2, "b", 2))
+    refresh_report(lake, TOTALS)
+    load((1, "b", 3))
+    for file in superseded_files(lake.table(TOTALS.source)):
+        Path(str(file).removeprefix("file:")).unlink()
+    assert rows_of(refresh_report(lake, TOTALS).read()) == [("b", 2, 5)]
 
 
 def test_a_consumer_sees_its_rows_and_columns_until_its_grant_is_withdrawn(lake, load):

@@ -203,6 +203,22 @@ def test_catching_up_jumps_gaps_and_passes_slices_without_usable_rows(lake, deli
     assert slices == [("2025-03-08", 2, 2), ("2025-03-10", 1, 3), ("2025-04-27", 1, 3), ("2026-04-12", 1, 4)]
 
 
+@pytest.mark.parametrize(("replace", "older"), [("always", "update"), ("unless_older", "skip")])
+def test_a_preview_tells_what_the_run_then_does_and_changes_nothing(lake, frame, replace, older):
+    job = SilverJob(lake, keyed(watermark=None, replace=replace))
+    job.run(frame(SOURCE, *((key, 5, "m") for key in range(3))))
+    source = frame(SOURCE, (0, 4, "m"), (1, 5, "m"), (2, 1, "loses"), (2, 6, None), (3, 1, "new"))
+    assert rows_of(job.preview(source)) == [
+        (0, older, ["at"]),
+        (1, "unchanged", []),
+        (2, "update", ["at", "value"]),
+        (3, "insert", None),
+    ]
+    assert job.table.snapshot().version == 1
+    result = job.run(source)
+    assert (result.inserted, result.updated) == (1, 2 if older == "skip" else 3)
+
+
 def test_a_job_needs_a_key(lake):
     with pytest.raises(MissingSetting, match="pk_columns"):
         SilverJob(lake, contract("a int"))

@@ -54,6 +54,23 @@ def test_a_contract_can_be_loaded_in_slices_by_period_and_from_the_start(run):
     assert "5 read, 3 inserted" in run("load", "positions", "--from-start", "--destination", "silver.trial.positions")
 
 
+def test_tables_can_be_previewed_validated_and_profiled(run, lake):
+    run("bronze")
+    assert "|insert|NULL           |3    |" in run("preview", "positions")
+    assert not lake.holds("silver.tracking.positions")
+    run("silver")
+    findings = run("validate", "silver.tracking.positions", "positions", status=1)
+    assert findings == "on_earth: broken by 0 of 3 rows\nhealthy: broken by 1 of 3 rows\n"
+    assert "|position.lat|5 " in run("profile", "bronze.tracking.positions", "status, position.lat")
+
+
+def test_a_full_refresh_must_name_its_ingests(run):
+    run("bronze")
+    assert "needs the names" in run("bronze", "--full-refresh", status=1)
+    assert "5 new rows" in run("bronze", "positions", "--full-refresh")
+    assert "bronze.tracking.positions\t5 rows" in run("tables")
+
+
 def test_a_drafted_contract_can_be_read_back(run):
     run("bronze")
     draft = Contract.from_json(json.loads(run("draft", "bronze.tracking.positions", "new")))
