@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from lakeloom.errors import MissingSetting
 from lakeloom.frames import materialize
-from lakeloom.layers.staging import StagedBatch, reduce_batch, rows_to_write, stage_batch
+from lakeloom.layers.destinations import DESTINATIONS, Destination
+from lakeloom.layers.staging import StagedBatch, reduce_batch, stage_batch
 from lakeloom.operators.merge import candidates, upsert_actions
 from lakeloom.operators.projection import MappedColumn, Projection
 from lakeloom.operators.quality import apply_procedures
@@ -27,7 +28,6 @@ from lakeloom.plans.contract import Contract
 from lakeloom.plans.settings import Span
 from lakeloom.storage.control import Mark
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.upsert import Upserted, upsert_part
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,7 @@ class SilverJob:
         if (named := contract.destination_table) not in (None, destination):
             log.warning("contract '%s' names %s, but loads %s", contract.contract_id, named, destination)
         self.table = lake.table(destination)
+        self.destination: Destination = DESTINATIONS[contract.options.store](self.table, contract)
         self.quarantine = lake.table(f"{destination}_quarantine")
         self._on_step = on_step
         self._projections: dict[StructType, Projection] = {}
@@ -93,7 +94,7 @@ class SilverJob:
         rows, source_version = self._unseen_rows(mark) if source is None else (source, 0)
         if source_version and source_version == self._seen_version(mark):
             self.check(rows)
-            return LoadResult(mark.watermark_value, mark.watermark_value, self.table.snapshot().rows)
+            return LoadResult(mark.watermark_value, mark.watermark_value, self.destination.row_count())
         batch = self._stage(self._pending(rows, mark), mark, run_time, stamps)
         new_mark = self._moved(mark, batch, batch.newest_written)
         if source_version and batch.newest_read == batch.newest_written:
@@ -154,15 +155,14 @@ class SilverJob:
         mark = self.stored_mark()
         rows = self._unseen_rows(mark)[0] if source is None else source
         batch = materialize(reduce_batch(self._pending(rows, mark), self._projection(rows)))
-        base, keys = self.table.snapshot(), self.contract.keys
-        stored = self.table.scan(base.parts, self.table.schema_with(base, batch.schema))
-        return upsert_actions(batch, candidates(stored, batch, keys), keys, *self.contract.contest)
+        stored = candidates(self.destination.stored(batch.schema), batch, self.contract.keys)
+        return upsert_actions(batch, stored, self.contract.keys, *self.contract.contest)
 
     def check(self, source: DataFrame | None = None) -> None:
         """Raise if the contract does not fit the source's schema or the stored table. No row is read."""
         rows = self._read_source() if source is None else source
         cleaned = apply_procedures(rows.select(*self._projection(rows).values), self.contract)
-        self.table.schema_with(self.table.snapshot(), cleaned.schema)
+        self.destination.stored(cleaned.schema)
 
     def stored_mark(self) -> Mark:
         """The contract's mark, with no value if it has none.
@@ -202,29 +202,22 @@ class SilverJob:
         self, batch: StagedBatch, mark: Mark, new_mark: Mark, properties: Mapping[str, Any] | None = None
     ) -> LoadResult:
         """Publish the batch together with its mark, then store the mark. A batch without rows publishes nothing."""
-        base = self.table.snapshot()
-        staged = rows_to_write(batch.staged, self.table, base, self.contract)
-        if staged.part.rows:
-            stores_mark = new_mark.watermark_value is not None and new_mark != mark
-            published = {_mark_property(mark.contract_id): asdict(new_mark)} if stores_mark else {}
-            published.update(properties or {})
-            change = upsert_part(self.table, base, staged.part, self.contract.keys, properties=published)
+        changed = new_mark.watermark_value is not None and new_mark != mark
+        published = {_mark_property(mark.contract_id): asdict(new_mark)} if changed else {}
+        merged = self.destination.merge(batch.staged, {**published, **(properties or {})})
+        if merged.rows_written:
             self._on_step("merged")
-        else:
-            staged.discard()
-            stores_mark = new_mark.watermark_value != mark.watermark_value
-            change = Upserted(base.rows, replaced_rows=0, rewritten=())
-        if stores_mark:
+        if changed and (merged.rows_written or new_mark.watermark_value != mark.watermark_value):
             self.lake.control.put(new_mark)
             self._on_step("marked")
         return LoadResult(
             mark_before=mark.watermark_value,
             mark_after=new_mark.watermark_value,
-            table_rows=change.table_rows,
+            table_rows=merged.table_rows,
             rows_read=batch.rows_read,
             rows_rejected=batch.rows_rejected,
-            rows_written=staged.part.rows,
-            updated=change.replaced_rows,
+            rows_written=merged.rows_written,
+            updated=merged.updated,
         )
 
     def _moved(self, mark: Mark, batch: StagedBatch, value: str | None) -> Mark:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -12,20 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
-from lakeloom.functions.columns import any_of, column, none_null, quoted
+from lakeloom.functions.columns import any_of, none_null, quoted
 from lakeloom.operators.dedup import latest_per_key
-from lakeloom.operators.merge import candidates, outranking
 from lakeloom.operators.projection import Projection
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
 from lakeloom.operators.watermark import mark_text
 from lakeloom.plans.contract import Contract
 from lakeloom.storage.control import Mark
-from lakeloom.storage.table import Snapshot, Staged, Table
-
-# A batch of more bytes than this is laid out in key ranges of about this size. Later updates to neighbouring keys
-# then rewrite a few of its files; left as the shuffle hashed it, every update would touch all of them.
-KEY_RANGE_SETTING = "spark.lakeloom.upsert.keyRangeBytes"
-KEY_RANGE_BYTES = 256 * 1024 * 1024
+from lakeloom.storage.table import Staged, Table
 
 REASON = "reject_reason"
 
@@ -84,24 +77,6 @@ def reduce_batch(rows: DataFrame, projection: Projection) -> DataFrame:
     return _finish(_latest_with_totals(rows, projection), projection.contract, stamps={})
 
 
-def rows_to_write(staged: Staged, table: Table, base: Snapshot, contract: Contract) -> Staged:
-    """The staged rows that may replace stored ones, laid out by key range if they are many."""
-    ranges = math.ceil(staged.part.size / int(table.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BYTES))))
-    competes = contract.options.replace != "always" and base.rows and staged.part.rows
-    if ranges <= 1 and not competes:
-        return staged
-    rows = table.scan([staged.part])
-    if competes:
-        stored = table.scan(base.parts, table.schema_with(base, staged.part.schema))
-        rows = outranking(rows, candidates(stored, rows, contract.keys), contract.keys, *contract.contest)
-    if ranges > 1:
-        keys = [column(key) for key in contract.keys]
-        rows = rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
-    rewritten = table.stage(rows)
-    staged.discard()
-    return rewritten
-
-
 def _latest_with_totals(rows: DataFrame, projection: Projection) -> DataFrame:
     """Each key's latest row that is not rejected, if it has one, beside totals over all the rows of the key."""
     contract = projection.contract

@@ -17,6 +17,7 @@ OPTION_CHOICES = {
     "null_rule": ("all", "any"),
     "null_keys": ("insert", "drop", "quarantine"),
     "replace": ("always", "if_newer", "unless_older", "if_ranked_higher"),
+    "store": ("lakehouse", "catalog"),
 }
 
 
@@ -38,6 +39,7 @@ class LoadOptions:
         lenient: Ignore unknown procedures and columns in ``quality_procedures``, and turn other types into text.
         spark_types: Admit any Spark type, such as ``decimal(18,2)``, beside the contract type names.
         versions_column: Add a column that counts the rows of the batch that had the key.
+        store: The destination is a table of the lakehouse, or one of the session's catalogs that has ``MERGE INTO``.
     """
 
     on_cast_error: str = "fail"
@@ -51,6 +53,7 @@ class LoadOptions:
     lenient: bool = False
     spark_types: bool = False
     versions_column: str | None = None
+    store: str = "lakehouse"
 
     def updated(self, settings: Mapping[str, Any]) -> LoadOptions:
         only_known(settings, vars(self), "a contract's options")

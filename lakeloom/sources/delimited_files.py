@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from lakeloom.frames import Keep, collect_bounded, keep_nothing, spread
+from lakeloom.frames import Keep, collect_bounded, keep_nothing, small_frame, spread
+from lakeloom.functions.columns import quoted
 from lakeloom.functions.evolution import distinct_names, numbered_repeats
+from lakeloom.operators.lookup import look_up
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
 from lakeloom.sources.landing import Landing
@@ -18,7 +20,6 @@ from lakeloom.sources.text_types import as_text, infer_leaf_types, with_typed_pa
 from lakeloom.storage.table import Table
 
 DEFAULT_SEPARATOR = "\t"
-HEADERS_PER_BATCH = 1000
 
 # The column names of a batch's lines, by the header they stand under. Under None they apply to every line.
 Layouts = dict[str | None, list[str]]
@@ -69,17 +70,19 @@ class DelimitedFiles(Feed):
 
     def _layouts(self, records: DataFrame) -> Layouts:
         first_files = records.groupBy("header").agg(F.min("origin.file_path").alias("file")).select("file", "header")
-        headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers", HEADERS_PER_BATCH))]
-        if headers and (self.by_position or len(headers) == 1):
-            return {None: self._names_in(headers[0])}
-        return {header: self._names_in(header) for header in headers}
+        if self.by_position:
+            first_files = first_files.orderBy("file").limit(1)
+        headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers"))]
+        return {header if len(headers) > 1 else None: self._names_in(header) for header in headers}
 
     def _usual_width(self, lines: DataFrame) -> int:
-        unquoted = F.regexp_replace("raw", '"[^"]*"', "")
-        width = F.regexp_count(unquoted, F.lit(rf"\Q{self.separator}\E")) + 1
-        (usual,) = lines.agg(-F.mode(-width, deterministic=True)).first()
+        (usual,) = lines.agg(-F.mode(-self._width(), deterministic=True)).first()
         return usual or 0
 
+    def _width(self) -> Column:
+        unquoted = F.regexp_replace("raw", '"[^"]*"', "")
+        return F.regexp_count(unquoted, F.lit(rf"\Q{self.separator}\E")) + 1
+
     def _names_in(self, header: str) -> list[str]:
         outside_quotes = re.escape(self.separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
         names = [name.removeprefix('"').removesuffix('"') for name in re.split(outside_quotes, header)]
@@ -90,18 +93,25 @@ class DelimitedFiles(Feed):
     def _split(self, records: DataFrame, layouts: Layouts, names: list[str]) -> DataFrame:
         """Add ``texts``, the fields under their names, and the ``problem`` of a line with too few or too many."""
         options = {"sep": self.separator.replace("\\", "\\\\"), "escape": '"', "columnNameOfCorruptRecord": "uneven"}
-        parsed, sources = {}, {name: [] for name in names}
-        for number, (header, layout) in enumerate(layouts.items()):
-            ddl = "".join(f"f{position} string, " for position in range(len(layout))) + "uneven string"
-            fields = F.from_csv("raw", ddl, options)
-            parsed[f"line{number}"] = fields if header is None else F.when(F.col("header") == header, fields)
-            for position, name in enumerate(layout):
-                sources.get(name, []).append(f"line{number}.f{position}")
-        texts = [_first_of(sources[name]).alias(alias) for name, alias in zip(names, numbered_repeats(names))]
-        problem = F.when(_first_of([f"{line}.uneven" for line in parsed]).isNotNull(), "wrong_width")
-        split = records.withColumns(parsed)
-        return split.select("origin", "raw", F.struct(*texts).alias("texts"), problem.alias("problem"))
-
-
-def _first_of(columns: list[str]) -> Column:
-    return F.expr(f"coalesce({', '.join([*columns, 'CAST(NULL AS STRING)'])})")
+        width = max(map(len, layouts.values()), default=0)
+        ddl = "".join(f"f{position} string, " for position in range(width)) + "uneven string"
+        split = records.withColumn("line", F.from_csv("raw", ddl, options))
+        if None in layouts:
+            positions = _positions(names, layouts[None])
+            fields = ["string(NULL)" if position is None else f"line.f{position}" for position in positions]
+            uneven = F.col("line.uneven").isNotNull()
+        else:
+            per_header = [(header, len(layout), _positions(names, layout)) for header, layout in layouts.items()]
+            headers = small_frame(self.spark, per_header, "header string, width int, positions array<int>")
+            split = look_up(split, headers, ["header"]).withColumn("fields", F.expr("array(line.*)"))
+            fields = [f"get(fields, positions[{index}])" for index in range(len(names))]
+            uneven = self._width() != F.col("width")
+        named = [f"{field} AS {quoted(name)}" for field, name in zip(fields, numbered_repeats(names))]
+        texts = F.expr(f"struct({', '.join(named)}) AS texts")
+        return split.select("origin", "raw", texts, F.when(uneven, "wrong_width").alias("problem"))
+
+
+def _positions(names: list[str], layout: list[str]) -> list[int | None]:
+    """Where a line with this layout has each of the named fields."""
+    position_of = {name: position for position, name in enumerate(layout)}
+    return [position_of.get(name) for name in names]

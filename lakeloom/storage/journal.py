@@ -20,6 +20,7 @@ class Journal:
     def __init__(self, folder: Location):
         self.folder = folder
         self._known = 0
+        self._last_read = (0, "null")
 
     @classmethod
     def named(cls, parent: Location, name: str) -> Journal:
@@ -43,7 +44,12 @@ class Journal:
         return self.at(self.version())
 
     def at(self, version: int) -> dict[str, Any] | None:
-        return json.loads(self._file(version).read_text()) if version else None
+        """The document with this number; None for 0. As documents never change, the last one read is remembered."""
+        number, text = self._last_read
+        if number != version:
+            text = self._file(version).read_text() if version else "null"
+            self._last_read = version, text
+        return json.loads(text)
 
     def append(self, document: dict[str, Any], after: int | None = None) -> int:
         """Add a document and return its number. ``after`` names the version it was derived from."""

@@ -1,6 +1,7 @@
 """Ingesting real files from folders. All damaged content here is made up for the tests."""
 
 import gzip
+import itertools
 import json
 import os
 from datetime import date, datetime
@@ -9,9 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lakeloom import BronzeIngest, run_ingests
+from lakeloom import BronzeIngest, Sources, run_ingests
 from lakeloom.errors import MalformedRecords
 from lakeloom.layers.bronze import registered
+from lakeloom.sources.landing import BUNDLE_SCHEMA, BundleLanding
 from tests.declarations import spec
 from tests.helpers import Stop, rows_of, stop
 
@@ -142,6 +144,17 @@ def test_each_files_own_header_names_its_fields(ingest, land):
     assert rows_of(rows) == [(1, date(2025, 1, 2), True, None), (3000000000, None, None, datetime(2025, 3, 9, 2, 30))]
 
 
+def test_thousands_of_files_may_each_order_their_columns_differently(lake, frame, landing):
+    orders = list(itertools.permutations("abcdefg"))
+    contents = [",".join(order) + "\n" + ",".join(order).upper() for order in orders] + ["b,a\nB"]
+    files = [(f"raw/x/{number}", "x", 1, None, content) for number, content in enumerate(contents)]
+    frame(BUNDLE_SCHEMA, *files).write.parquet(str(landing), mode="append")
+    declared = spec("csv", source_path="raw/x/", separator=",", header=True)
+    rows = BronzeIngest(lake, declared, Sources(BundleLanding(str(landing)))).run().read()
+    short, whole = (None, "B", *[None] * 5, "B", 1), (*"ABCDEFG", None, len(orders))
+    assert rows_of(rows.groupBy(*rows.columns).count()) == [short, whole]
+
+
 def test_a_file_that_many_tasks_read_loses_only_its_header(ingest, land, configure):
     land("a.csv", "n\n" + "n\n1\n" * 2000)
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})

@@ -5,7 +5,7 @@ import pytest
 
 from lakeloom import SilverJob, build_report, publish_grants, refresh_report
 from lakeloom.errors import DeclarationError
-from lakeloom.layers.staging import KEY_RANGE_SETTING
+from lakeloom.layers.destinations import KEY_RANGE_SETTING
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.plans.access import Grant
 from lakeloom.storage.layout import compact, superseded_files
