@@ -31,8 +31,8 @@ CONTRACT_TYPES: dict[str, T.DataType] = {
 INTEGER_TEXT = r"[+-]?\d+"
 DECIMAL_TEXT = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 BOOLEAN_TEXT = r"(?i:true|t|yes|y|1|false|f|no|n|0)"
-DATE_TEXT = r"\d{4}-\d\d-\d\d"
-TIMESTAMP_TEXT = DATE_TEXT + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+DATE_TEXT = r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+TIMESTAMP_TEXT = DATE_TEXT + r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 
 _PLAIN_SPELLINGS = (
     (T.IntegralType, INTEGER_TEXT),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from typing import Any, NamedTuple, Protocol
 
@@ -18,12 +17,7 @@ from lakeloom.functions.utc import instant_to_utc
 from lakeloom.operators.merge import candidates, outranking
 from lakeloom.plans.contract import Contract
 from lakeloom.storage.table import Snapshot, Staged, Table
-from lakeloom.storage.upsert import upsert_part
-
-# A batch of more bytes than this is laid out in key ranges of about this size. Later updates to neighbouring keys
-# then rewrite a few of its files; left as the shuffle hashed it, every update would touch all of them.
-KEY_RANGE_SETTING = "spark.lakeloom.upsert.keyRangeBytes"
-KEY_RANGE_BYTES = 256 * 1024 * 1024
+from lakeloom.storage.upsert import in_key_ranges, key_ranges, upsert_part
 
 
 class Merged(NamedTuple):
@@ -68,18 +62,14 @@ class LakehouseDestination:
 
     def _ready_to_publish(self, staged: Staged, base: Snapshot) -> Staged:
         """The batch without the rows that lose to stored ones, and laid out by key range if it is large."""
-        range_bytes = int(self.table.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BYTES)))
-        ranges = math.ceil(staged.part.size / range_bytes)
+        ranges = key_ranges(self.table, [staged.part])
         competes = self.contract.options.replace != "always" and base.rows and staged.part.rows
         if ranges <= 1 and not competes:
             return staged
         rows = self.table.scan([staged.part])
         if competes:
             rows = _winners(rows, self.stored(rows.schema), self.contract)
-        if ranges > 1:
-            keys = [column(key) for key in self.contract.keys]
-            rows = rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
-        rewritten = self.table.stage(rows)
+        rewritten = self.table.stage(in_key_ranges(rows, self.contract.keys, ranges))
         staged.discard()
         return rewritten
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
 from lakeloom.functions.columns import any_of, none_null, quoted
-from lakeloom.operators.dedup import latest_per_key
+from lakeloom.operators.dedup import latest_per_key, surplus_rows
 from lakeloom.operators.projection import Projection
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
 from lakeloom.operators.watermark import mark_text
@@ -133,5 +133,5 @@ def _append_unseen(quarantine: Table, rejects: DataFrame) -> None:
     """Rejects do not move the mark, so later runs may meet them again. Those already in quarantine are skipped."""
     base = quarantine.snapshot()
     if base.rows:
-        rejects = rejects.exceptAll(quarantine.scan(base.parts, rejects.schema))
+        rejects = surplus_rows(rejects, quarantine.scan(base.parts, rejects.schema))
     quarantine.append(rejects)

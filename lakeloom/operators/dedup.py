@@ -1,4 +1,4 @@
-"""One row per key: the latest."""
+"""Dealing with repeats: the latest row of each key, and the copies of a row that are not known yet."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from lakeloom.functions.columns import quoted
 
+COPIES_PER_CHUNK = 10_000
+
 _WINNER = "_latest_row"
 
 
@@ -35,6 +37,20 @@ def latest_per_key(
     )
 
 
+def surplus_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each row as many times as it occurs more often than in ``known``.
+
+    ``exceptAll`` gives the same result, but has one task produce all the copies of a row. Here they are shared out.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    signed = rows.withColumn("_copies", F.lit(1)).union(known.withColumn("_copies", F.lit(-1)))
+    surplus = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
+    chunks = surplus.withColumn("_from", F.expr(f"explode_outer(sequence(1, _copies, {COPIES_PER_CHUNK}))"))
+    copy = F.expr(f"explode(sequence(_from, least(_from + {COPIES_PER_CHUNK - 1}, _copies)))")
+    shared_out = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return shared_out.withColumn("_copy", copy).select(*columns)
+
+
 def is_orderable(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return all(is_orderable(field.dataType) for field in data_type)

@@ -56,11 +56,10 @@ def _last_before(groups: Sequence[str]) -> Column:
 
 def gaps(rows: DataFrame, position: str, within: Sequence[str] = ()) -> DataFrame:
     """The runs of integers missing between a group's positions: ``first_missing``, ``last_missing`` and ``missing``."""
-    here, before = column(position), F.col("_previous")
-    positions = rows.select(*map(quoted, within), here)
+    here, before = F.col("_at"), F.col("_previous")
     return (
-        with_preceding(positions, position, "_previous", here, within)
-        .where(before + 1 < here)
+        with_preceding(_ends_of_runs(rows, position, within), "_at", "_previous", here, within)
+        .where(F.col("_opens_run") & (before + 1 < here))
         .select(
             *map(quoted, within),
             (before + 1).alias("first_missing"),
@@ -70,6 +69,23 @@ def gaps(rows: DataFrame, position: str, within: Sequence[str] = ()) -> DataFram
     )
 
 
+def _ends_of_runs(rows: DataFrame, position: str, within: Sequence[str]) -> DataFrame:
+    """The positions ``_at`` which a run of consecutive ones opens or closes. Runs are cut at multiples of 64.
+
+    Each task packs 64 neighbouring positions into the bits of one number, so dense ones are hardly shuffled at all.
+    """
+    groups, at = [quoted(name) for name in within], f"bigint({quoted(position)})"
+    words = rows.groupBy(*groups, F.expr(f"{at} & -64 AS _first")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({at} & 63))) AS _bits")
+    )
+    opening, closing = "_bits & ~shiftleft(_bits, 1)", "_bits & ~shiftrightunsigned(_bits, 1)"
+    return (
+        words.withColumn("_bit", F.expr("explode(sequence(0, 63))"))
+        .where(f"getbit(({opening}) | ({closing}), _bit) = 1")
+        .selectExpr(*groups, "_first + _bit AS _at", f"getbit({opening}, _bit) = 1 AS _opens_run")
+    )
+
+
 def stretches(rows: DataFrame, position: str, max_step: int) -> DataFrame:
     """Cut the positions, which may repeat, into stretches wherever the next one is more than ``max_step`` away.
 

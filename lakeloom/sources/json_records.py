@@ -88,9 +88,9 @@ class JsonFiles(Feed):
         return files if self.spec.on_malformed == "quarantine" else files.where(~is_blank(F.col("raw")))
 
     def learn_schema(self, records: DataFrame) -> StructType:
-        return self.schema.learn(lambda known: infer_json_schema(records))
+        return self.schema.learn(lambda known: infer_json_schema(spread(records)))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records = spread(keep(batch) if self.landing.slow_to_reread and self.schema.evolves else batch)
-        decoded = parse_json(records, F.col("raw"), self.learn_schema(records))
+        records = keep(batch) if self.landing.slow_to_reread and self.schema.evolves else batch
+        decoded = parse_json(spread(records), F.col("raw"), self.learn_schema(records))
         return decoded.withColumn("problem", F.when(is_blank(F.col("raw")), "empty").otherwise(F.col("problem")))

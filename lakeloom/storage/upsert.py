@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import fits_broadcast, materialize
+from lakeloom.functions.columns import column, quoted
 from lakeloom.operators.merge import matching, not_matching, within_key_range
 from lakeloom.storage.location import path_of_uri
 from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Table
@@ -17,6 +20,11 @@ from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Tabl
 WHOLE_REWRITE_SETTING = "spark.lakeloom.upsert.wholeRewriteBytes"
 WHOLE_REWRITE_BYTES = 32 * 1024 * 1024
 
+# Rows of more bytes than this are laid out in key ranges of about this size. Later updates to neighbouring keys then
+# rewrite a few of their files; left as a shuffle hashed them, every update would touch all of them.
+KEY_RANGE_SETTING = "spark.lakeloom.upsert.keyRangeBytes"
+KEY_RANGE_BYTES = 256 * 1024 * 1024
+
 # Table property: how the last upsert matched rows.
 MATCHED_BY = "matched_by"
 
@@ -50,9 +58,12 @@ def upsert_part(
     if base.parts:
         stale = table.scan([batch]) if stale_keys is None else stale_keys
         if is_worth_searching(table, base):
-            kept, touched = _split_by_match(table, base, stale, keys, null_safe)
+            stale = _stored_matches(table, base, stale, keys, null_safe)
+            kept, touched = _split_by_files(table, base, stale.select(FILE_COLUMN).distinct())
         if touched:
             survivors = not_matching(table.scan(touched, schema), stale, keys, null_safe)
+            if not fits_broadcast(stale.select(*map(quoted, keys))):
+                survivors = in_key_ranges(survivors, keys, key_ranges(table, touched))
             kept.append(table.stage(survivors).part.as_copy_of(touched))
 
     matched_by = {"keys": list(keys), "null_safe": null_safe}
@@ -91,12 +102,29 @@ def is_worth_searching(table: Table, snapshot: Snapshot) -> bool:
     return snapshot.size > int(table.spark.conf.get(WHOLE_REWRITE_SETTING, str(WHOLE_REWRITE_BYTES)))
 
 
-def _split_by_match(
-    table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool
-) -> tuple[list[Part], list[Part]]:
-    """Separate the files without a stale key from those with one, reading key columns only."""
+def key_ranges(table: Table, parts: Sequence[Part]) -> int:
+    """Into how many ranges of keys the rows of these parts should be cut."""
+    range_bytes = int(table.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BYTES)))
+    return math.ceil(sum(part.size for part in parts) / range_bytes)
+
+
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    order = [column(key) for key in keys]
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order) if ranges > 1 else rows
+
+
+def _stored_matches(table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """The stale keys that are in fact stored, each with its file. Only key columns are read and shuffled.
+
+    Most keys of a batch are new. So these few can often be broadcast where the batch's cannot, and the files that
+    hold them are then copied without a shuffle.
+    """
     in_range = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
-    hits = matching(in_range, stale, keys, null_safe).select(FILE_COLUMN).distinct()
+    return materialize(matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN))
+
+
+def _split_by_files(table: Table, base: Snapshot, hits: DataFrame) -> tuple[list[Part], list[Part]]:
+    """Separate the table's other files from those whose URIs are in ``hits``."""
     hit_files = {path_of_uri(uri) for (uri,) in hits.collect()}
     hit_folders = {path.rsplit("/", depth)[0] for path in hit_files for depth in range(path.count("/"))}
 

@@ -5,11 +5,10 @@ import pytest
 
 from lakeloom import SilverJob, build_report, publish_grants, refresh_report
 from lakeloom.errors import DeclarationError
-from lakeloom.layers.destinations import KEY_RANGE_SETTING
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.plans.access import Grant
 from lakeloom.storage.layout import compact, superseded_files
-from lakeloom.storage.upsert import WHOLE_REWRITE_SETTING
+from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING
 from tests.declarations import contract, report
 from tests.helpers import rows_of
 

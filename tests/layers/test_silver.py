@@ -6,8 +6,7 @@ import pytest
 
 from lakeloom import Metadata, SilverJob, run_jobs
 from lakeloom.errors import DuplicateKeys, MissingSetting, SchemaConflict, UnconvertibleValues
-from lakeloom.layers.destinations import KEY_RANGE_SETTING
-from lakeloom.storage.upsert import WHOLE_REWRITE_SETTING
+from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING
 from tests.declarations import contract
 from tests.helpers import Stop, in_order, rows_of
 

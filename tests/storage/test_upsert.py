@@ -1,9 +1,10 @@
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.storage.upsert import WHOLE_REWRITE_SETTING, upsert_part
+from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING, upsert_part
 from tests.helpers import in_order, rows_of
 
 
@@ -44,6 +45,17 @@ def test_files_without_a_matching_key_are_not_rewritten(spark, table, as_if_larg
     assert rows_of(table.read()) == [(n, 1 if n < 75 else 2) for n in range(85)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "100000"])
+def test_a_large_batch_leaves_rewritten_files_in_key_ranges(spark, table, as_if_large, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, KEY_RANGE_SETTING: "5000"})
+    table.append(spark.range(0, 4000, 1, 4))
+    upsert(table, spark.range(0, 10**8, 100), ["id"])
+    survivors = table.scan(table.snapshot().parts[:1]).groupBy("_metadata.file_path")
+    ranges = rows_of(survivors.agg(F.min("id"), F.max("id"), F.count("*")).drop("file_path"))
+    assert len(ranges) > 1 and all(lower[1] < upper[0] for lower, upper in itertools.pairwise(ranges))
+    assert sum(rows for _, _, rows in ranges) == 4000 - 40
+
+
 def test_attached_data_is_updated_without_being_changed(spark, table, frame, tmp_path, as_if_large):
     outside = str(tmp_path / "kept elsewhere")
     spark.range(6).withColumn("day", F.expr("int(id % 3)")).write.partitionBy("day").parquet(outside)

@@ -11,7 +11,7 @@ from lakeloom import SilverJob, register_procedure
 from lakeloom.frames import spread
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.audit import key_conflicts
-from lakeloom.operators.dedup import latest_per_key
+from lakeloom.operators.dedup import latest_per_key, surplus_rows
 from lakeloom.operators.lookup import look_up
 from lakeloom.operators.profile import profile
 from lakeloom.operators.projection import project
@@ -80,6 +80,20 @@ def test_one_long_sequence_is_ordered_block_by_block(spark):
     assert plan.count("SinglePartition") == 1
 
 
+def test_dense_positions_are_packed_before_they_are_shuffled(spark):
+    missing = gaps(spark.range(0, ROWS, 1, TASKS).where("id != 6400"), "id")
+    assert max(shuffled_rows(missing)) < ROWS / 30
+    assert [tuple(row) for row in missing.collect()] == [(6400, 6400, 1)]
+
+
+def test_the_surplus_copies_of_one_row_come_from_many_tasks(spark, frame):
+    rows = spark.range(200_003).selectExpr("int(nullif(least(id, 3), 3)) AS n")
+    surplus = surplus_rows(rows, frame("n int", [None], [1], [1], [9]))
+    assert dict(surplus.groupBy("n").count().collect()) == {0: 1, 2: 1, None: 199_999}
+    tasks = surplus.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 20)
+
+
 def test_only_rows_in_too_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     few_rows, one_partition, many_partitions = (spark.range(0, n, 1, p) for n, p in ((9, 1), (10**9, 1), (10**9, 999)))
