@@ -21,6 +21,7 @@ from lakeloom.sources.environment import Sources
 from lakeloom.sources.feed import SchemaOutgrown
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.lakehouse import Lakehouse
+from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.table import Table
 from lakeloom.streaming.batches import AfterBatch, BatchId, RunningStream, Trigger, append_once
 
@@ -111,6 +112,7 @@ class BronzeIngest:
             if self._on_malformed == "quarantine":
                 decoded = keep(decoded.withColumn("raw", F.expr("IF(coalesce(reason, problem) IS NULL, NULL, raw)")))
             self._append(decoded, batch)
+        compact_if_fragmented(self.table)
 
     def _append(self, decoded: DataFrame, batch: BatchId) -> None:
         """Write the batch in one pass, and publish it only if what was seen on the way allows it."""

@@ -23,7 +23,7 @@ from lakeloom.layers.staging import StagedBatch, reduce_batch, stage_batch
 from lakeloom.operators.merge import candidates, upsert_actions
 from lakeloom.operators.projection import MappedColumn, Projection
 from lakeloom.operators.quality import apply_procedures
-from lakeloom.operators.watermark import beyond_mark, mark_text
+from lakeloom.operators.watermark import beyond_mark, mark_text, within_period
 from lakeloom.plans.contract import Contract
 from lakeloom.plans.settings import Span
 from lakeloom.storage.control import Mark
@@ -120,7 +120,7 @@ class SilverJob:
         rows = self._read_source() if source is None else source
         watermark = self._watermark(rows)
         low, high = (F.lit(str(bound)).cast(watermark.type) for bound in (start, end))
-        period = rows.where((watermark.value >= low) & (watermark.value < high))
+        period = rows.where(within_period(watermark.value, low, high, watermark.iso_text))
         mark = self.stored_mark()
         return self._commit(self._stage(period, mark, run_time), mark, mark)
 
@@ -138,12 +138,11 @@ class SilverJob:
         watermark = self._watermark(rows)
         while True:
             mark = self.stored_mark()
-            has_mark = mark.watermark_value is not None
-            pending = rows.where(beyond_mark(watermark.value, mark.as_type(watermark.type))) if has_mark else rows
-            (earliest,) = pending.agg(mark_text(F.min(watermark.value), watermark.type)).first()
+            earliest = _earliest_pending(rows, watermark, mark, span)
             if earliest is None:
                 return
-            taken = pending.where(watermark.value < F.lit(earliest).cast(watermark.type) + F.lit(span))
+            start = F.lit(earliest).cast(watermark.type)
+            taken = rows.where(within_period(watermark.value, start, start + F.lit(span), watermark.iso_text))
             batch = self._stage(taken, mark, run_time)
             yield earliest, self._commit(batch, mark, self._moved(mark, batch, batch.newest_read))
 
@@ -183,7 +182,7 @@ class SilverJob:
         if not self.contract.watermark_column or mark.watermark_value is None:
             return rows
         watermark, options = self._watermark(rows), self.contract.options
-        pending = beyond_mark(watermark.value, mark.as_type(watermark.type), options.lookback)
+        pending = beyond_mark(watermark.value, mark.as_type(watermark.type), options.lookback, watermark.iso_text)
         if watermark.failed is not None and options.on_cast_error != "null":
             pending |= watermark.failed
         return rows.where(pending)
@@ -255,5 +254,17 @@ class SilverJob:
         return value
 
 
+def _earliest_pending(rows: DataFrame, watermark: MappedColumn, mark: Mark, span: Span) -> str | None:
+    """The least watermark beyond the mark. The span after the mark is tried first, which spares reading the backlog."""
+    searched = [rows]
+    if mark.watermark_value is not None:
+        bound = mark.as_type(watermark.type)
+        pending = rows.where(beyond_mark(watermark.value, bound, iso_text=watermark.iso_text))
+        nearby = within_period(watermark.value, bound, bound + F.lit(span), watermark.iso_text)
+        searched = [pending.where(nearby), pending]
+    found = (some.agg(mark_text(F.min(watermark.value), watermark.type)).first()[0] for some in searched)
+    return next((earliest for earliest in found if earliest is not None), None)
+
+
 def _mark_property(contract_id: str) -> str:
     return f"mark.{contract_id}"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType
 
 from lakeloom.functions.columns import any_of, find_field
 from lakeloom.functions.conversion import convert
@@ -17,10 +17,15 @@ from lakeloom.plans.validation import require_valid
 
 FAILED_COLUMNS = "failed_columns"
 
+_TIMES = (DateType(), TimestampNTZType())
+
 
 @dataclass(frozen=True, eq=False)
 class MappedColumn:
-    """A destination column as expressions over the source. ``failed`` is None where nothing can go wrong."""
+    """A destination column as expressions over the source. ``failed`` is None where nothing can go wrong.
+
+    ``iso_text`` is the raw column again, if the value is a time that only its plain spelling converts to.
+    """
 
     name: str
     type: DataType
@@ -28,6 +33,7 @@ class MappedColumn:
     raw_type: DataType
     value: Column
     failed: Column | None
+    iso_text: Column | None
 
 
 class Projection:
@@ -76,7 +82,8 @@ def _compile(contract: Contract, mapping: ColumnMapping, source: StructType) ->
     target = contract.declared_type(mapping) if mapping.cast else field.type
     value = convert(raw, field.type, target, contract.options.plain_text)
     failed = None if target == field.type else raw.isNotNull() & value.isNull()
-    return MappedColumn(mapping.destination, target, raw, field.type, value, failed)
+    is_plain_time = contract.options.plain_text and field.type == StringType() and target in _TIMES
+    return MappedColumn(mapping.destination, target, raw, field.type, value, failed, raw if is_plain_time else None)
 
 
 def _or_fail(mapped: MappedColumn, contract: Contract) -> Column:

@@ -9,12 +9,25 @@ from pyspark.sql.types import DataType, TimestampType
 from lakeloom.plans.settings import Span
 
 
-def beyond_mark(watermark: Column, mark: Column, lookback: Span | None = None) -> Column:
+def beyond_mark(
+    watermark: Column, mark: Column, lookback: Span | None = None, iso_text: Column | None = None
+) -> Column:
     """True for values strictly after the mark, less the lookback.
 
-    The bound is a constant, so the filter reaches the Parquet scan whenever the column needs no conversion.
+    The bound is a constant, so the filter reaches the Parquet scan whenever the column needs no conversion. Of a
+    column that is converted from plain ``iso_text``, at least the days before the bound's are skipped there.
     """
-    return watermark > (mark - F.lit(lookback) if lookback else mark)
+    bound = mark - F.lit(lookback) if lookback else mark
+    return watermark > bound if iso_text is None else _from_day_of(iso_text, bound) & (watermark > bound)
+
+
+def within_period(watermark: Column, start: Column, end: Column, iso_text: Column | None = None) -> Column:
+    """True for values from ``start`` up to but not including ``end``. It reaches the scan as ``beyond_mark`` does."""
+    inside = (watermark >= start) & (watermark < end)
+    if iso_text is None:
+        return inside
+    after_last_day = F.concat(_day_text(end), F.lit("~"))
+    return _from_day_of(iso_text, start) & ((iso_text < after_last_day) | (F.year(end) > 9999)) & inside
 
 
 def mark_text(value: Column, value_type: DataType) -> Column:
@@ -22,3 +35,12 @@ def mark_text(value: Column, value_type: DataType) -> Column:
     if isinstance(value_type, TimestampType):
         return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
     return value.cast("string")
+
+
+def _from_day_of(iso_text: Column, time: Column) -> Column:
+    """ISO text sorts by its day, unless spaces come before it."""
+    return (iso_text >= _day_text(time)) | iso_text.startswith(" ")
+
+
+def _day_text(time: Column) -> Column:
+    return time.cast("date").cast("string")

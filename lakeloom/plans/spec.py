@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -29,7 +30,7 @@ _SECRET_SETTING = re.compile(r"secret|password|token|credential|user_info|jaas|[
 
 @dataclass(frozen=True)
 class IngestSpec:
-    """A spec as written. ``check`` tells whether it can run; the README lists the settings of ``configuration``."""
+    """A spec as written. ``check`` tells whether it can run, and docs/declarations.md lists its settings."""
 
     name: str
     format: str | None
@@ -68,11 +69,14 @@ class IngestSpec:
         return replace(self, continuous=False)
 
     def setting(self, name: str, default: Any = None) -> Any:
+        """A setting's value. One that is written as ``{"env": "NAME"}``, as secrets should be, is that variable's."""
         value = self.configuration.get(name)
+        if isinstance(value, Mapping) and list(value) == ["env"]:
+            value = required(os.environ, value["env"], f"the environment of {self._owner}")
         return default if value is None or value == "" else value
 
     def required(self, name: str) -> Any:
-        return required(self.configuration, name, self._owner)
+        return required({name: self.setting(name)}, name, self._owner)
 
     def flag(self, name: str, default: bool = False) -> bool:
         return flag(self.setting(name, default), name)

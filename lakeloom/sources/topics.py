@@ -56,7 +56,7 @@ class KafkaBrokers:
             "maxOffsetsPerTrigger": spec.setting("max_offsets_per_trigger"),
             # A busy partition is read by several tasks.
             "maxRecordsPerPartition": spec.setting("max_records_per_task", RECORDS_PER_TASK),
-            **{name: value for name, value in spec.configuration.items() if name.startswith("kafka.")},
+            **{name: spec.setting(name) for name in spec.configuration if name.startswith("kafka.")},
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 

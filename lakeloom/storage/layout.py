@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 from lakeloom.frames import worthwhile_tasks
 from lakeloom.functions.columns import column
 from lakeloom.storage.location import Location
-from lakeloom.storage.table import Snapshot, Table
+from lakeloom.storage.table import Part, Snapshot, Table
 
 FILE_BYTES = 256 * 1024 * 1024
 
 # Files below this size are worth merging.
 SMALL_FILE_SETTING = "spark.lakeloom.compact.smallFileBytes"
 SMALL_FILE_BYTES = 32 * 1024 * 1024
+# Writers merge them once this many writes have left some.
+SMALL_WRITES_SETTING = "spark.lakeloom.compact.afterSmallWrites"
+SMALL_WRITES = 200
 
 
 def compact(table: Table) -> Snapshot:
     """Merge the parts that consist of small files. Well-sized files stay, so the cost follows the recent writes."""
     base = table.snapshot()
-    small_file_bytes = int(table.spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
-    small = [part for part in base.parts if part.size < part.file_count * small_file_bytes and not part.partitioned]
+    small = _small_parts(table, base)
     files = math.ceil(sum(part.size for part in small) / FILE_BYTES)
     if sum(part.file_count for part in small) <= files:
         return base
@@ -34,6 +36,13 @@ def compact(table: Table) -> Snapshot:
     return table.publish(base, [*kept, merged], base.schema)
 
 
+def compact_if_fragmented(table: Table) -> None:
+    """For a writer to call after each write. A stream is never idle, so no other job could compact its table."""
+    limit = int(table.spark.conf.get(SMALL_WRITES_SETTING, str(SMALL_WRITES)))
+    if len(_small_parts(table, table.snapshot())) >= limit:
+        compact(table)
+
+
 def lay_out(table: Table, partition_by: Mapping[str, Column], sort_by: Sequence[str]) -> Snapshot:
     """Publish all of a table's rows in a new order. Readers see the old layout until the new one is complete.
 
@@ -61,3 +70,8 @@ def superseded_files(table: Table) -> list[Location]:
     used = {path for part in parts if part.files is not None for path in part.paths}
     folders = [folder for folder in (table.location / "data").folders() if str(folder) not in whole]
     return [file for folder in folders for file in folder.files() if str(file) not in used]
+
+
+def _small_parts(table: Table, snapshot: Snapshot) -> list[Part]:
+    limit = int(table.spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+    return [part for part in snapshot.parts if part.size < part.file_count * limit and not part.partitioned]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeloom.frames import fits_broadcast, materialize
 from lakeloom.functions.columns import column, quoted
 from lakeloom.operators.merge import matching, not_matching, within_key_range
+from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.location import path_of_uri
 from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Table
 
@@ -71,6 +72,7 @@ def upsert_part(
     if stale_keys is not None or base.properties.get(MATCHED_BY, matched_by) != matched_by:
         properties[CLEARED_IN] = base.version + 1
     after = table.publish(base, [*kept, batch], schema, properties)
+    compact_if_fragmented(table)
     return Upserted(after.rows, base.rows + batch.rows - after.rows, touched)
 
 
@@ -120,7 +122,8 @@ def _stored_matches(table: Table, base: Snapshot, stale: DataFrame, keys: Sequen
     hold them are then copied without a shuffle.
     """
     in_range = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
-    return materialize(matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN))
+    matches = matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN)
+    return materialize(matches.hint("rebalance"))
 
 
 def _split_by_files(table: Table, base: Snapshot, hits: DataFrame) -> tuple[list[Part], list[Part]]:

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from lakeloom.session import session_settings
+from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Table
 
@@ -119,6 +120,7 @@ class RunningStream:
 def append_once(table: Table, rows: DataFrame, batch: BatchId) -> None:
     if not batch.is_in(table):
         table.append(rows, batch.receipt)
+        compact_if_fragmented(table)
 
 
 def replay_state(rows: DataFrame) -> None:

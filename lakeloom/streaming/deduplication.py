@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import quoted
 from lakeloom.storage.table import Table
-from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, replay_state
+from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, append_once, replay_state
 
 
 def append_distinct(rows: DataFrame, table: Table, trigger: Trigger = ONCE) -> RunningStream:
@@ -24,7 +24,7 @@ def append_distinct(rows: DataFrame, table: Table, trigger: Trigger = ONCE) -> R
         if batch.is_in(table):
             replay_state(new_rows)
         else:
-            table.append(new_rows, batch.receipt)
+            append_once(table, new_rows, batch)
 
     columns = [quoted(name) for name in rows.columns]
     timed = rows.withColumn("_batch_time", F.current_timestamp())

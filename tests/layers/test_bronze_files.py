@@ -14,6 +14,7 @@ from lakeloom import BronzeIngest, Sources, run_ingests
 from lakeloom.errors import MalformedRecords
 from lakeloom.layers.bronze import registered
 from lakeloom.sources.landing import BUNDLE_SCHEMA, BundleLanding
+from lakeloom.storage.layout import SMALL_WRITES_SETTING
 from tests.declarations import spec
 from tests.helpers import Stop, rows_of, stop
 
@@ -207,6 +208,15 @@ def test_batches_can_be_bounded(ingest, land):
     assert [part.rows for part in snapshot.parts] == [2, 1]
 
 
+def test_an_ingest_merges_its_small_batches_as_it_goes(ingest, land, configure):
+    configure({SMALL_WRITES_SETTING: "3"})
+    for number in range(4):
+        land(f"{number}.json", json.dumps({"n": number, f"only_in_{number}": True}))
+    table = ingest("json", max_files_per_trigger=1).run()
+    assert [part.rows for part in table.snapshot().parts] == [3, 1]
+    assert rows_of(ingest("json").run().read(), "n", "only_in_1") == [(0, None), (1, True), (2, None), (3, None)]
+
+
 def test_a_continuous_ingest_picks_up_files_and_new_columns_while_it_runs(ingest, land):
     running = ingest("parquet", continuous=True, trigger_interval="0 seconds").start()
     try:

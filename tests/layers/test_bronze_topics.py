@@ -142,6 +142,15 @@ def test_brokers_get_the_specs_settings():
     assert KafkaBrokers.options(spec("kafka_json", **settings), {0: 7})["startingOffsets"] == '{"t": {"0": 7}}'
 
 
+def test_a_setting_may_come_from_the_environment(monkeypatch):
+    secret = {"kafka.ssl.key.password": {"env": "MADE_UP_PASSWORD"}}
+    declared = spec("kafka_json", kafka_topic="t", kafka_bootstrap_servers="broker.invalid:9092", **secret)
+    with pytest.raises(DeclarationError, match="MADE_UP_PASSWORD"):
+        KafkaBrokers.options(declared, {})
+    monkeypatch.setenv("MADE_UP_PASSWORD", "word")
+    assert KafkaBrokers.options(declared, {})["kafka.ssl.key.password"] == "word"
+
+
 @pytest.mark.parametrize(
     ("credentials", "user_info"),
     [

@@ -14,13 +14,13 @@ from lakeloom.operators.audit import key_conflicts
 from lakeloom.operators.dedup import latest_per_key, surplus_rows
 from lakeloom.operators.lookup import look_up
 from lakeloom.operators.profile import profile
-from lakeloom.operators.projection import project
+from lakeloom.operators.projection import Projection, project
 from lakeloom.operators.sequence import gaps
-from lakeloom.operators.watermark import beyond_mark
+from lakeloom.operators.watermark import beyond_mark, within_period
 from lakeloom.storage.control import Mark
 from lakeloom.streaming.deduplication import append_distinct
 from tests.declarations import contract, report
-from tests.helpers import physical_plan, shuffled_rows
+from tests.helpers import physical_plan, rows_of, shuffled_rows
 
 ROWS, TASKS, KEYS = 60_000, 12, 50
 
@@ -41,6 +41,22 @@ def test_the_mark_and_the_mapped_fields_reach_the_parquet_scan(lake, frame):
     assert "ReadSchema: struct<at:bigint,place:struct<north:double>>" in plan
 
 
+def test_bounds_on_a_time_that_is_stored_as_text_reach_the_scan_and_lose_no_row(lake, frame):
+    inside = ["  2025-03-09T12:00:01", "2025-03-09 12:00:01", "2025-03-10T05:59:59.9"]
+    later, others = ["2025-03-10 06:00:00"], [" 2025-03-08T23:00:00", "2025-03-09T11:00:00", "n/a", "", None]
+    table = lake.table("bronze.test.source")
+    table.append(frame("at string", *zip(inside + later + others)))
+    at = Projection(contract("at timestamp", plain_text=True), table.read().schema).columns["at"]
+    start, end = (F.lit(time).cast(at.type) for time in ("2025-03-09 12:00:00", "2025-03-10 06:00:00"))
+
+    pending = table.read().where(beyond_mark(at.value, start, iso_text=at.iso_text))
+    assert "Or(GreaterThanOrEqual(at,2025-03-09),StringStartsWith(at, ))" in physical_plan(pending)
+    assert rows_of(pending) == sorted(zip(inside + later))
+    period = table.read().where(within_period(at.value, start, end, at.iso_text))
+    assert "LessThan(at,2025-03-10~)" in physical_plan(period)
+    assert rows_of(period) == list(zip(inside))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
