@@ -24,11 +24,16 @@ def text_procedure(change: Callable[[Column], Column]) -> Procedure:
     return procedure
 
 
+def _case_procedure(change: Callable[[Column], Column]) -> Procedure:
+    """Spark would shorten ``lower(upper(x))`` to ``lower(x)``, which differs for ß. The ``concat`` keeps both steps."""
+    return text_procedure(lambda text: change(F.concat(text)))
+
+
 # The procedure names that every contract may use. Stripping removes the space character only.
 BUILT_IN_PROCEDURES: Mapping[str, Procedure] = MappingProxyType(
     {
-        "lower_case_columns": text_procedure(F.lower),
-        "upper_case_columns": text_procedure(F.upper),
+        "lower_case_columns": _case_procedure(F.lower),
+        "upper_case_columns": _case_procedure(F.upper),
         "strip_str_columns": text_procedure(F.trim),
     }
 )

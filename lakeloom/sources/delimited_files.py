@@ -65,11 +65,11 @@ class DelimitedFiles(Feed):
         if not self.has_header:
             width = self.column_count or max(len(known), self._usual_width(lines))
             return spread(lines), {None: [f"_c{position}" for position in range(width)]}
-        records = self.landing.under_headers(lines)
-        return spread(records), {None: known} if self.by_position and known else self._layouts(records)
+        headers, records = self.landing.split_off_headers(lines)
+        return spread(records), {None: known} if self.by_position and known else self._layouts(headers)
 
-    def _layouts(self, records: DataFrame) -> Layouts:
-        first_files = records.groupBy("header").agg(F.min("origin.file_path").alias("file")).select("file", "header")
+    def _layouts(self, files: DataFrame) -> Layouts:
+        first_files = files.groupBy("header").agg(F.min("file_path").alias("file")).select("file", "header")
         if self.by_position:
             first_files = first_files.orderBy("file").limit(1)
         headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers"))]

@@ -45,8 +45,8 @@ class Landing(ABC):
         """A stream with one row per non-blank line."""
 
     @abstractmethod
-    def under_headers(self, lines: DataFrame) -> DataFrame:
-        """Take each file's first line out of a batch of ``lines``, and put it beside the others as ``header``."""
+    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each ``file_path`` with its first line as ``header``, and the other lines, each beside its ``header``."""
 
 
 class FolderLanding(Landing):
@@ -71,13 +71,14 @@ class FolderLanding(Landing):
         split_start = F.col("_metadata.file_block_start").alias("split_start")
         return lines.select(file_origin(), F.col("value").alias("raw"), split_start).where(~is_blank(F.col("raw")))
 
-    def under_headers(self, lines: DataFrame) -> DataFrame:
+    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Every pass over a batch reads the same splits in the same order, so a line gets the same place each time.
         place = F.struct("split_start", F.monotonically_increasing_id().alias("line"))
         placed = lines.select("origin", "raw", F.col("origin.file_path"), place.alias("place"))
-        headers = placed.groupBy("file_path").agg(F.min("place").alias("top"), F.min_by("raw", "place").alias("header"))
-        headed = look_up(placed, materialize(headers), ["file_path"])
-        return headed.where("NOT place <=> top").select("origin", "raw", "header")
+        first_line = F.min("place").alias("top"), F.min_by("raw", "place").alias("header")
+        headers = materialize(placed.groupBy("file_path").agg(*first_line))
+        below = look_up(placed, headers, ["file_path"]).where("NOT place <=> top")
+        return headers.drop("top"), below.select("origin", "raw", "header")
 
     @staticmethod
     def _bounded_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
@@ -109,8 +110,9 @@ class BundleLanding(Landing):
     def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         return self.split_lines(self.files(spark, spec))
 
-    def under_headers(self, lines: DataFrame) -> DataFrame:
-        return lines.where("line > 0").select("origin", "raw", "header")
+    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        headers = lines.where("line = 0").select("origin.file_path", "header")
+        return headers, lines.where("line > 0").select("origin", "raw", "header")
 
     def unpack(self, bundled: DataFrame, spec: IngestSpec) -> DataFrame:
         """The spec's files among the rows of bundles."""

@@ -145,6 +145,14 @@ def test_each_files_own_header_names_its_fields(ingest, land):
     assert rows_of(rows) == [(1, date(2025, 1, 2), True, None), (3000000000, None, None, datetime(2025, 3, 9, 2, 30))]
 
 
+@pytest.mark.parametrize(("match_columns", "row"), [("name", {"first": None, "n": 1}), ("position", {"first": 1})])
+def test_a_file_with_just_a_header_names_columns_too(ingest, land, match_columns, row):
+    land("a.csv", "first\n")
+    land("b.csv", "n\n1\n")
+    (stored,) = ingest("csv", header=True, match_columns=match_columns).run().read().drop("_rescued").collect()
+    assert stored.asDict() == row
+
+
 def test_thousands_of_files_may_each_order_their_columns_differently(lake, frame, landing):
     orders = list(itertools.permutations("abcdefg"))
     contents = [",".join(order) + "\n" + ",".join(order).upper() for order in orders] + ["b,a\nB"]

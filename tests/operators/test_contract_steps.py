@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom import register_procedure, text_procedure
 from lakeloom.errors import DeclarationError, InvalidContract
+from lakeloom.frames import materialize
 from lakeloom.operators.drafting import draft_contract
 from lakeloom.operators.projection import project, unconvertible_rows
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
@@ -67,6 +68,11 @@ def test_procedures_run_in_order_and_strip_spaces_only(frame):
     assert rows_of(cleaned) == [(None, None, None), ("STRASSE\t", " X ", "y")]
 
 
+def test_a_change_of_case_is_not_skipped_when_another_follows(frame):
+    both = contract(procedures={"upper_case_columns": "a", "lower_case_columns": "a"})
+    assert rows_of(apply_procedures(materialize(frame("a string", ["Straße"])), both)) == [("strasse",)]
+
+
 @pytest.mark.parametrize("procedures", [{"shout": "n"}, {"lower_case_columns": "missing"}])
 def test_only_a_lenient_contract_may_name_what_is_unknown(frame, procedures):
     rows = frame("n int", [7])
