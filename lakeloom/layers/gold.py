@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import DeclarationError, MissingSetting
-from lakeloom.frames import materialize
 from lakeloom.functions.columns import column
 from lakeloom.operators.aggregate import aggregate, select_groups
 from lakeloom.operators.lookup import look_up
@@ -18,6 +17,7 @@ from lakeloom.operators.merge import within_key_range
 from lakeloom.plans.access import Grant
 from lakeloom.plans.report import Report
 from lakeloom.storage.lakehouse import Lakehouse
+from lakeloom.storage.scratch import scratch_tables
 from lakeloom.storage.table import Snapshot, Table
 from lakeloom.storage.upsert import changed_rows, is_worth_searching, upsert_part
 
@@ -69,22 +69,14 @@ def refresh_report(lake: Lakehouse, report: Report) -> Table:
     if changed is None:
         return build_report(lake, report)
 
-    touched = materialize(select_groups(changed, report).distinct())
-    fresh = gold.stage(aggregate(_rows_of_groups(silver, current, report, touched), report)).part
     properties = {BUILT_FROM: _provenance(report, current.version)}
-    upsert_part(gold, base, fresh, list(report.groups), null_safe=True, stale_keys=touched, properties=properties)
+    with scratch_tables() as write:
+        touched = write(select_groups(changed, report).distinct())
+        fresh = gold.stage(aggregate(_rows_of_groups(silver, current, report, touched), report)).part
+        upsert_part(gold, base, fresh, list(report.groups), null_safe=True, stale_keys=touched, properties=properties)
     return gold
 
 
-def _rows_of_groups(source: Table, snapshot: Snapshot, report: Report, groups: DataFrame) -> DataFrame:
-    """The source rows in these groups. The groups' range is pushed into the scan of a large table."""
-    keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
-    rows, groups = source.scan(snapshot.parts, snapshot.schema).withColumns(keys), groups.toDF(*keys)
-    if is_worth_searching(source, snapshot):
-        rows = within_key_range(rows, groups, list(keys), null_safe=True)
-    return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
-
-
 def publish_grants(lake: Lakehouse, grants: Sequence[Grant]) -> list[tuple[Grant, Table]]:
     """Give each consumer a schema of its own, holding just the rows and columns granted to it.
 
@@ -113,6 +105,15 @@ def granted_view(rows: DataFrame, grant: Grant) -> DataFrame:
     return rows.where(grant.rows).select(*shown)
 
 
+def _rows_of_groups(source: Table, snapshot: Snapshot, report: Report, groups: DataFrame) -> DataFrame:
+    """The source rows in these groups. The groups' range is pushed into the scan of a large table."""
+    keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
+    rows, groups = source.scan(snapshot.parts, snapshot.schema).withColumns(keys), groups.toDF(*keys)
+    if is_worth_searching(source, snapshot):
+        rows = within_key_range(rows, groups, list(keys), null_safe=True)
+    return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
+
+
 def _consumer_schema(consumer: str) -> str:
     return "for_" + re.sub(r"\W+", "_", consumer.lower()).strip("_")
 

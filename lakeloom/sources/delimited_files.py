@@ -10,7 +10,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from lakeloom.frames import Keep, collect_bounded, keep_nothing, small_frame, spread
 from lakeloom.functions.columns import quoted
-from lakeloom.functions.evolution import distinct_names, numbered_repeats
+from lakeloom.functions.evolution import apply_hints, distinct_names, numbered_repeats
 from lakeloom.operators.lookup import look_up
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
@@ -49,13 +49,14 @@ class DelimitedFiles(Feed):
         return self._learn(*self._records(lines))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records, layouts = self._records(keep(batch) if self.landing.slow_to_reread else batch)
+        records, layouts = self._records(keep(batch) if self.landing.is_slow_to_reread(batch) else batch)
         schema = self._learn(records, layouts)
         return with_typed_payload(self._split(records, layouts, schema.names), distinct_names(schema))
 
     def _learn(self, records: DataFrame, layouts: Layouts) -> StructType:
         names = list(dict.fromkeys(name for layout in layouts.values() for name in layout))
-        shape = StructType([StructField(name, NullType()) for name in names])
+        so_far = {field.name: field.dataType for field in apply_hints(self.schema.inferred(), self.schema.hints)}
+        shape = StructType([StructField(name, so_far.get(name, NullType())) for name in names])
         if not self.spec.flag("infer_types", True):
             return self.schema.learn(lambda known: as_text(shape))
         return self.schema.learn(lambda known: infer_leaf_types(self._split(records, layouts, names), shape))
@@ -69,10 +70,11 @@ class DelimitedFiles(Feed):
         return spread(records), {None: known} if self.by_position and known else self._layouts(headers)
 
     def _layouts(self, files: DataFrame) -> Layouts:
-        first_files = files.groupBy("header").agg(F.min("file_path").alias("file")).select("file", "header")
         if self.by_position:
-            first_files = first_files.orderBy("file").limit(1)
-        headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers"))]
+            headers = [header for header in files.agg(F.min_by("header", "file_path")).first() if header]
+        else:
+            first_files = files.groupBy("header").agg(F.min("file_path").alias("file")).select("file", "header")
+            headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers"))]
         return {header if len(headers) > 1 else None: self._names_in(header) for header in headers}
 
     def _usual_width(self, lines: DataFrame) -> int:
@@ -80,8 +82,10 @@ class DelimitedFiles(Feed):
         return usual or 0
 
     def _width(self) -> Column:
-        unquoted = F.regexp_replace("raw", '"[^"]*"', "")
-        return F.regexp_count(unquoted, F.lit(rf"\Q{self.separator}\E")) + 1
+        raw = F.col("raw")
+        unquoted = F.when(raw.contains('"'), F.regexp_replace(raw, '"[^"]*"', "")).otherwise(raw)
+        separator_bytes = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(self.separator)))
+        return (separator_bytes / len(self.separator.encode())).cast("int") + 1
 
     def _names_in(self, header: str) -> list[str]:
         outside_quotes = re.escape(self.separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from lakeloom.frames import Keep, keep_nothing, spread
-from lakeloom.functions.columns import column
+from lakeloom.functions.columns import column, quoted
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.evolution import distinct_names
 from lakeloom.plans.spec import IngestSpec
@@ -43,12 +44,15 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     only its own field. Fields match by exact name, and a null record is a ``tombstone``.
     """
     watched = StructType([*schema.toNullable(), StructField(_UNFIT, StringType())])
-    record = F.when(_is_one_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON))
+    record = F.when(_opens_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON))
     parsed = records.withColumn("text", text).withColumn("parsed", record.cast(distinct_names(watched)))
+    fits = F.col("parsed")[_UNFIT].isNull()
     problem = (
         F.when(F.col("raw").isNull(), "tombstone")
         .when(F.col("parsed").isNull(), "malformed")
-        .when(F.col("parsed")[_UNFIT].isNull(), None)
+        .when(fits & _ends_with_parsed_object(distinct_names(schema)), None)
+        .when(~F.json_array_length(_listed(F.col("text"))).eqNullSafe(2), "malformed")
+        .when(fits, None)
         .when(F.try_parse_json("text").isNull(), "malformed")
         .otherwise("wrong_type")
     )
@@ -57,12 +61,18 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     return parsed.withColumn("problem", problem).select("origin", "raw", payload.alias("payload"), "problem")
 
 
-def _is_one_object(text: Column) -> Column:
-    """Spark's parsers stop after the first value and overlook whatever follows it.
+def _ends_with_parsed_object(schema: StructType) -> Column:
+    """Spares most records a second parse: if n objects were read, and nothing follows the n-th closing brace."""
+    objects = " + ".join(f"int({quoted(*path)} IS NOT NULL)" for path in _object_paths(schema, ("parsed",)))
+    return F.expr(rf"get(split(text, '\\}}', {objects} + 1), {objects}) IN ('', '\n', '\r\n')")
 
-    Text that opens an object is just that object if, and only if, ``[text,0]`` is a list of two.
-    """
-    return _opens_object(text) & (F.json_array_length(_listed(text)) == 2)
+
+def _object_paths(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
+    if isinstance(data_type, (StructType, MapType)):
+        yield path
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _object_paths(field.dataType, (*path, field.name))
 
 
 def _opens_object(text: Column) -> Column:
@@ -70,6 +80,7 @@ def _opens_object(text: Column) -> Column:
 
 
 def _listed(text: Column) -> Column:
+    """``[text,0]``, a list of two if the text is just one value. Spark's parsers overlook what follows the first."""
     return F.concat(F.lit("["), text, F.lit(",0]"))
 
 
@@ -91,6 +102,6 @@ class JsonFiles(Feed):
         return self.schema.learn(lambda known: infer_json_schema(spread(records)))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records = keep(batch) if self.landing.slow_to_reread and self.schema.evolves else batch
+        records = keep(batch) if self.schema.evolves and self.landing.is_slow_to_reread(batch) else batch
         decoded = parse_json(spread(records), F.col("raw"), self.learn_schema(records))
         return decoded.withColumn("problem", F.when(is_blank(F.col("raw")), "empty").otherwise(F.col("problem")))

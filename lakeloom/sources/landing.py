@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakeloom.frames import materialize
+from lakeloom.frames import estimated_bytes, materialize
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.utc import instant_to_utc
 from lakeloom.operators.lookup import look_up
@@ -22,15 +22,16 @@ BUNDLE_SCHEMA = "file_path string, folder string, load_no int, landed_at timesta
 
 # Spark would silently skip a file whose time lies a week before the newest one's, as that of a moved file may.
 ANY_FILE_AGE = "36500d"
-# A batch of plain files is cached while it is surveyed, so by default it is bounded by what the cluster can hold.
+# By default a backlog of plain files is committed in batches of this size, so that a stop loses little work.
 BATCH_BYTES_PER_CORE = 1024**3
+# A task that gets fewer bytes than this spends its time opening files rather than reading them.
+TINY_FILES_TASK_BYTES = 4 * 1024**2
 
 
 class Landing(ABC):
     """Streams have the columns ``origin``, a struct that starts with ``file_path``, and ``raw``."""
 
     one_record_per_file = False
-    slow_to_reread = False
 
     @abstractmethod
     def folder(self, spec: IngestSpec) -> str:
@@ -48,12 +49,14 @@ class Landing(ABC):
     def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each ``file_path`` with its first line as ``header``, and the other lines, each beside its ``header``."""
 
+    def is_slow_to_reread(self, batch: DataFrame) -> bool:
+        """Whether a batch that is passed over more than once had better be cached."""
+        return False
+
 
 class FolderLanding(Landing):
     """Plain files. A relative ``source_path`` lies below ``root``. Many tasks share the lines of a large file."""
 
-    slow_to_reread = True
-
     def __init__(self, root: str | None = None):
         self.root = root
 
@@ -80,6 +83,9 @@ class FolderLanding(Landing):
         below = look_up(placed, headers, ["file_path"]).where("NOT place <=> top")
         return headers.drop("top"), below.select("origin", "raw", "header")
 
+    def is_slow_to_reread(self, batch: DataFrame) -> bool:
+        return estimated_bytes(batch) < batch.rdd.getNumPartitions() * TINY_FILES_TASK_BYTES
+
     @staticmethod
     def _bounded_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
         reader = file_stream(spark, spec)

@@ -17,7 +17,7 @@ from lakeloom.functions.conversion import (
     parse_matching,
     parse_plain,
 )
-from lakeloom.functions.evolution import map_leaves, widen
+from lakeloom.functions.evolution import distinct_names, map_leaves, widen
 
 # The types that can be inferred, narrowest first, each with the text that it admits.
 INFERRED_TYPES = (
@@ -34,25 +34,19 @@ def infer_leaf_types(records: DataFrame, shape: T.StructType) -> T.StructType:
     """Type each leaf of ``shape`` by all its non-empty values in column ``texts``. A single misfit decides.
 
     Every value sets the bit of the narrowest type that admits it, so only one mask per leaf and task is shuffled.
+    Leaves that are text already cannot widen, and are not looked at.
     """
-    leaves = [values(F.col("texts")) for values in _leaf_values(records.schema["texts"].dataType)]
+    leaves = [values(F.col("texts")) for values in _leaf_values(distinct_names(shape))]
     if not leaves:
         return shape
-    text, whole = F.col("text"), F.col("whole")
-    fits = [whole.between(-(2**31), 2**31 - 1), whole.isNotNull()]
-    fits += [parse_matching(text, pattern, data_type).isNotNull() for data_type, pattern in INFERRED_TYPES[2:]]
-    narrowest = F.coalesce(*(F.when(fit, 1 << bit) for bit, fit in enumerate(fits)), F.lit(1 << len(fits)))
-    masks = dict(
+    values = (
         records.select(F.posexplode(F.array(*leaves)).alias("leaf", "values"))
         .select("leaf", F.explode("values").alias("text"))
-        .where(text != "")
-        .withColumn("whole", parse_matching(text, INTEGER_TEXT, T.LongType()))
-        .groupBy("leaf")
-        .agg(F.bit_or(narrowest))
-        .collect()
+        .where("text != ''")
     )
+    masks = dict(_with_type_bit(values).groupBy("leaf").agg(F.bit_or("bit")).collect())
     types = (_widest(masks.get(leaf, 0)) for leaf in range(len(leaves)))
-    return map_leaves(shape, lambda leaf: next(types))
+    return map_leaves(shape, lambda leaf: leaf if leaf == T.StringType() else next(types))
 
 
 def with_typed_payload(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -72,6 +66,31 @@ def as_text(shape: T.StructType) -> T.StructType:
     return map_leaves(shape, lambda leaf: T.StringType())
 
 
+def _with_type_bit(values: DataFrame) -> DataFrame:
+    """Add the ``bit`` of the narrowest type that admits ``text``. A glance at it decides which patterns are tried."""
+    glance = F.expr(
+        """CASE WHEN text < '+' OR text >= ':' THEN IF(octet_length(text) <= 5, 'word', 'other')
+                WHEN substr(text, 5, 1) = '-' AND substr(text, 8, 1) = '-' THEN 'time'
+                ELSE 'number' END"""
+    )
+
+    def parsed(data_type: T.DataType, look: str) -> Column:
+        text = F.expr(f"IF(look = '{look}', text, NULL)")
+        return parse_matching(text, dict(INFERRED_TYPES)[data_type], data_type)
+
+    fits = {
+        T.IntegerType(): F.col("whole").between(-(2**31), 2**31 - 1),
+        T.LongType(): F.col("whole").isNotNull(),
+        T.DoubleType(): parsed(T.DoubleType(), "number").isNotNull(),
+        T.BooleanType(): parsed(T.BooleanType(), "word").isNotNull(),
+        T.DateType(): parsed(T.DateType(), "time").isNotNull(),
+        T.TimestampNTZType(): parsed(T.TimestampNTZType(), "time").isNotNull(),
+    }
+    bits = [F.when(fits[data_type], 1 << bit) for bit, (data_type, _) in enumerate(INFERRED_TYPES)]
+    looked_at = values.withColumn("look", glance).withColumn("whole", parsed(T.LongType(), "number"))
+    return looked_at.withColumn("bit", F.coalesce(*bits, F.lit(1 << len(bits))))
+
+
 def _widest(mask: int) -> T.DataType:
     widest = T.NullType()
     for bit, data_type in enumerate([*(data_type for data_type, _ in INFERRED_TYPES), T.StringType()]):
@@ -81,7 +100,7 @@ def _widest(mask: int) -> T.DataType:
 
 
 def _leaf_values(data_type: T.DataType) -> list[Callable[[Column], Column]]:
-    """For each leaf, depth first, a function from a value of this type to the list of that leaf's texts."""
+    """For each leaf that is not text, depth first, a function from a record to the list of that leaf's texts."""
 
     def in_field(name: str, values: Callable[[Column], Column]) -> Callable[[Column], Column]:
         return lambda struct: values(struct[name])
@@ -93,7 +112,7 @@ def _leaf_values(data_type: T.DataType) -> list[Callable[[Column], Column]]:
         return [in_field(field.name, values) for field in data_type for values in _leaf_values(field.dataType)]
     if isinstance(data_type, T.ArrayType):
         return [in_items(values) for values in _leaf_values(data_type.elementType)]
-    return [lambda text: F.array(text)]
+    return [] if data_type == T.StringType() else [lambda text: F.array(text)]
 
 
 def _typed(texts: Column, target: T.DataType) -> Column:

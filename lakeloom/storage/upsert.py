@@ -10,11 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import fits_broadcast, materialize
+from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import column, quoted
 from lakeloom.operators.merge import matching, not_matching, within_key_range
 from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.location import path_of_uri
+from lakeloom.storage.scratch import scratch_tables
 from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Table
 
 # A table of up to this many bytes is rewritten whole, which is cheaper than searching it first.
@@ -55,17 +56,10 @@ def upsert_part(
     are written again without the matched rows, so the cost follows the batch rather than the table.
     """
     schema = table.schema_with(base, batch.schema)
-    kept, touched = [], list(base.parts)
+    kept, touched = [], []
     if base.parts:
         stale = table.scan([batch]) if stale_keys is None else stale_keys
-        if is_worth_searching(table, base):
-            stale = _stored_matches(table, base, stale, keys, null_safe)
-            kept, touched = _split_by_files(table, base, stale.select(FILE_COLUMN).distinct())
-        if touched:
-            survivors = not_matching(table.scan(touched, schema), stale, keys, null_safe)
-            if not fits_broadcast(stale.select(*map(quoted, keys))):
-                survivors = in_key_ranges(survivors, keys, key_ranges(table, touched))
-            kept.append(table.stage(survivors).part.as_copy_of(touched))
+        kept, touched = _without_keys(table, replace(base, schema=schema), stale, keys, null_safe)
 
     matched_by = {"keys": list(keys), "null_safe": null_safe}
     properties = {**(properties or {}), MATCHED_BY: matched_by}
@@ -115,6 +109,24 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int) -> DataFram
     return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order) if ranges > 1 else rows
 
 
+def _without_keys(
+    table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool
+) -> tuple[list[Part], list[Part]]:
+    """The parts that hold the table's rows except those with a stale key, and the parts that were copied for this."""
+    kept, touched = [], list(base.parts)
+    with scratch_tables() as write:
+        if is_worth_searching(table, base):
+            stale = write(_stored_matches(table, base, stale, keys, null_safe))
+            kept, touched = _split_by_files(table, base, stale.select(FILE_COLUMN).distinct())
+        if touched:
+            survivors = not_matching(table.scan(touched, base.schema), stale, keys, null_safe)
+            ranges = key_ranges(table, touched)
+            if ranges > 1 and not fits_broadcast(stale.select(*map(quoted, keys))):
+                survivors = in_key_ranges(survivors, keys, ranges)
+            kept.append(table.stage(survivors).part.as_copy_of(touched))
+    return kept, touched
+
+
 def _stored_matches(table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
     """The stale keys that are in fact stored, each with its file. Only key columns are read and shuffled.
 
@@ -122,8 +134,7 @@ def _stored_matches(table: Table, base: Snapshot, stale: DataFrame, keys: Sequen
     hold them are then copied without a shuffle.
     """
     in_range = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
-    matches = matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN)
-    return materialize(matches.hint("rebalance"))
+    return matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN).hint("rebalance")
 
 
 def _split_by_files(table: Table, base: Snapshot, hits: DataFrame) -> tuple[list[Part], list[Part]]:
