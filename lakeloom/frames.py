@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ METADATA_ROW_LIMIT = 100_000
 SMALLEST_SHARE_BYTES = 256 * 1024
 # Spark estimates the size of a source that cannot tell its own, such as Kafka, as far larger than this.
 LARGEST_KNOWN_BYTES = 2**55
+# The usual upper size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -35,15 +38,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come in too few partitions to use the cluster, ahead of costly work on each of them.
+    """Deal out rows that lie in too few partitions to use the cluster, ahead of costly work on each of them.
 
     One row group or one compressed file would otherwise be decoded by a single task. Rows that already fill the
     cluster are not shuffled, and neither are rows too few to be worth it.
     """
-    if rows.isStreaming or (size := estimated_bytes(rows)) > LARGEST_KNOWN_BYTES:
+    if rows.isStreaming:
         return rows
+    size = estimated_bytes(rows)
     tasks = worthwhile_tasks(rows.sparkSession, size)
-    return rows.repartition(tasks) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
+    if tasks == 1 or size > LARGEST_KNOWN_BYTES:
+        return rows
+    crowded = rows.rdd.getNumPartitions() < tasks or (size < tasks * ROW_GROUP_BYTES and _is_uneven(rows, tasks))
+    return rows.repartition(tasks) if crowded else rows
+
+
+def _is_uneven(rows: DataFrame, tasks: int) -> bool:
+    """Whether one partition has well over its share. A row group goes to one task, however its file is split."""
+    per_partition = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = per_partition.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > 2 * total / tasks
 
 
 def worthwhile_tasks(spark: SparkSession, size: int) -> int:

@@ -25,7 +25,6 @@ from lakeloom.plans.contract import ColumnMapping, Contract
 from lakeloom.plans.metadata import Metadata
 from lakeloom.plans.validation import check_contracts, require_valid
 from lakeloom.session import side_by_side
-from lakeloom.sources.landing import BundleLanding
 from lakeloom.storage.journal import Journal
 
 
@@ -52,8 +51,8 @@ def contract_type_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     spec, sources = DECLARED.spec("contacts").with_settings(infer_types=False), site.sources("contact_files")
     feed = sources.feed(spec, site.lake.table(spec.target))
-    lines = BundleLanding.split_lines(sources.landing.unpack(site.read("contact_files"), spec))
-    typed = project(feed.table_rows(feed.decode(lines)), DECLARED.contract("contact_details"))
+    files = sources.landing.unpack(site.read("contact_files"), spec)
+    typed = project(feed.table_rows(feed.decode(files)), DECLARED.contract("contact_details"))
     return typed.withColumn("checksum_hex", F.hex("checksum")).drop("checksum")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.frames import spread
 from lakeloom.functions.columns import Field, leaf_fields
 from lakeloom.functions.conversion import CONTRACT_TYPES, convert, is_blank, parse_plain
 from lakeloom.plans.contract import ColumnMapping, Contract, LoadOptions
@@ -49,7 +50,7 @@ def draft_contract(rows: DataFrame, contract_id: str, ignore: Collection[str] =
     watermark are required, like every column that is never null. A table without a convincing key gets none.
     """
     fields = [f for f in leaf_fields(rows.schema) if _type_name(f.type) and f.path not in ignore]
-    total, *statistics = rows.agg(F.count("*"), *map(_statistics, fields)).first()
+    total, *statistics = spread(rows).agg(F.count("*"), *map(_statistics, fields)).first()
     evidence = [_weigh(field, row, max(total, 1)) for field, row in zip(fields, statistics)]
     names = _destination_names(fields)
 

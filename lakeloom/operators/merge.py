@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.frames import fits_broadcast
-from lakeloom.functions.columns import all_of, column, quoted
+from lakeloom.functions.columns import all_of, column, none_null, quoted
 
 _RANGE_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
@@ -32,8 +32,14 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe:
 
 
 def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return rows.join(_renamed(other, keys), _same_key(keys, null_safe), "left_anti")
+    """The rows whose key does not occur in ``other``.
+
+    Keys with a null may repeat without limit. As they match nothing, they bypass a join that would shuffle them.
+    """
+    other_keys, same_key = _renamed(other, keys), _same_key(keys, null_safe)
+    if null_safe or fits_broadcast(other_keys):
+        return rows.join(other_keys, same_key, "left_anti")
+    return rows.where(none_null(keys)).join(other_keys, same_key, "left_anti").union(rows.where(~none_null(keys)))
 
 
 def outranking(

@@ -66,7 +66,9 @@ def project(rows: DataFrame, contract: Contract) -> DataFrame:
     if contract.options.on_cast_error == "fail":
         return rows.select(*(_or_fail(mapped, contract) for mapped in projection.columns.values()))
     if contract.options.on_cast_error == "quarantine":
-        rows = rows.where(~projection.any_failure)
+        # A filter would be pushed below the conversions and repeat them all, which a generator is not.
+        judged = rows.select(F.struct(*projection.values).alias("typed"), projection.any_failure.alias("failed"))
+        return judged.selectExpr("inline(IF(failed, NULL, array(typed)))")
     return rows.select(*projection.values)
 
 

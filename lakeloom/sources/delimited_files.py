@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from lakeloom.frames import Keep, collect_bounded, keep_nothing, small_frame, spread
+from lakeloom.frames import Keep, collect_bounded, keep_nothing, small_frame
 from lakeloom.functions.columns import quoted
 from lakeloom.functions.evolution import apply_hints, distinct_names, numbered_repeats
 from lakeloom.operators.lookup import look_up
@@ -43,10 +43,10 @@ class DelimitedFiles(Feed):
         self.by_position = spec.choice("match_columns", "name", "position") == "position"
 
     def stream(self) -> DataFrame:
-        return self.landing.lines(self.spark, self.spec)
+        return self.landing.text(self.spark, self.spec)
 
-    def learn_schema(self, lines: DataFrame) -> StructType:
-        return self._learn(*self._records(lines))
+    def learn_schema(self, batch: DataFrame) -> StructType:
+        return self._learn(*self._records(batch))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
         records, layouts = self._records(keep(batch) if self.landing.is_slow_to_reread(batch) else batch)
@@ -61,13 +61,16 @@ class DelimitedFiles(Feed):
             return self.schema.learn(lambda known: as_text(shape))
         return self.schema.learn(lambda known: infer_leaf_types(self._split(records, layouts, names), shape))
 
-    def _records(self, lines: DataFrame) -> tuple[DataFrame, Layouts]:
+    def _records(self, batch: DataFrame) -> tuple[DataFrame, Layouts]:
         known = self.schema.inferred().names
-        if not self.has_header:
-            width = self.column_count or max(len(known), self._usual_width(lines))
-            return spread(lines), {None: [f"_c{position}" for position in range(width)]}
-        headers, records = self.landing.split_off_headers(lines)
-        return spread(records), {None: known} if self.by_position and known else self._layouts(headers)
+        if self.has_header:
+            headers, lines = self.landing.headed_lines(batch)
+            return lines, {None: known} if self.by_position and known else self._layouts(headers)
+        lines = self.landing.lines(batch)
+        width = self.column_count or len(known)
+        if not self.column_count and (self.schema.evolves or not known):
+            width = max(width, self._usual_width(lines))
+        return lines, {None: [f"_c{position}" for position in range(width)]}
 
     def _layouts(self, files: DataFrame) -> Layouts:
         if self.by_position:

@@ -91,17 +91,26 @@ class JsonFiles(Feed):
         super().__init__(spec, table)
         self.landing = landing
         self.schema = SavedSchema(spec, table)
+        self.whole_files = spec.flag("multi_line", landing.one_record_per_file)
 
     def stream(self) -> DataFrame:
-        if not self.spec.flag("multi_line", self.landing.one_record_per_file):
-            return self.landing.lines(self.spark, self.spec)
-        files = self.landing.files(self.spark, self.spec)
-        return files if self.spec.on_malformed == "quarantine" else files.where(~is_blank(F.col("raw")))
+        return (self.landing.files if self.whole_files else self.landing.text)(self.spark, self.spec)
 
-    def learn_schema(self, records: DataFrame) -> StructType:
-        return self.schema.learn(lambda known: infer_json_schema(spread(records)))
+    def learn_schema(self, batch: DataFrame) -> StructType:
+        return self._learn(self._records(batch))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records = keep(batch) if self.schema.evolves and self.landing.is_slow_to_reread(batch) else batch
-        decoded = parse_json(spread(records), F.col("raw"), self.learn_schema(records))
-        return decoded.withColumn("problem", F.when(is_blank(F.col("raw")), "empty").otherwise(F.col("problem")))
+        records = self._records(keep(batch) if self.schema.evolves and self.landing.is_slow_to_reread(batch) else batch)
+        decoded = parse_json(records, F.col("raw"), self._learn(records))
+        is_empty = F.col("problem").isNotNull() & is_blank(F.col("raw"))
+        return decoded.withColumn("problem", F.when(is_empty, "empty").otherwise(F.col("problem")))
+
+    def _records(self, batch: DataFrame) -> DataFrame:
+        """A blank file is no record, but it is something to quarantine."""
+        if not self.whole_files:
+            return self.landing.lines(batch)
+        files = spread(batch)
+        return files if self.spec.on_malformed == "quarantine" else files.where(~is_blank(F.col("raw")))
+
+    def _learn(self, records: DataFrame) -> StructType:
+        return self.schema.learn(lambda known: infer_json_schema(records))

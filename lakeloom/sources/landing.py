@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakeloom.frames import estimated_bytes, materialize
+from lakeloom.frames import estimated_bytes, materialize, spread
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.utc import instant_to_utc
 from lakeloom.operators.lookup import look_up
@@ -27,6 +27,8 @@ BATCH_BYTES_PER_CORE = 1024**3
 # A task that gets fewer bytes than this spends its time opening files rather than reading them.
 TINY_FILES_TASK_BYTES = 4 * 1024**2
 
+_LINE_END = r"\r?\n"
+
 
 class Landing(ABC):
     """Streams have the columns ``origin``, a struct that starts with ``file_path``, and ``raw``."""
@@ -42,12 +44,16 @@ class Landing(ABC):
         """A stream with one row per file."""
 
     @abstractmethod
-    def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        """A stream with one row per non-blank line."""
+    def text(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
+        """A stream of the files' text in whatever pieces are best to read, for the next two methods to take apart."""
+
+    @abstractmethod
+    def lines(self, batch: DataFrame) -> DataFrame:
+        """One row per non-blank line, spread over the cluster."""
 
     @abstractmethod
-    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each ``file_path`` with its first line as ``header``, and the other lines, each beside its ``header``."""
+    def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each ``file_path`` with its first line as ``header``, and the other ``lines``, each beside its ``header``."""
 
     def is_slow_to_reread(self, batch: DataFrame) -> bool:
         """Whether a batch that is passed over more than once had better be cached."""
@@ -69,18 +75,21 @@ class FolderLanding(Landing):
         files = self._bounded_stream(spark, spec).text(self.folder(spec), wholetext=True)
         return files.select(file_origin(), _without_byte_order_mark("value").alias("raw"))
 
-    def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
+    def text(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         lines = self._bounded_stream(spark, spec).text(self.folder(spec))
         split_start = F.col("_metadata.file_block_start").alias("split_start")
         return lines.select(file_origin(), F.col("value").alias("raw"), split_start).where(~is_blank(F.col("raw")))
 
-    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def lines(self, batch: DataFrame) -> DataFrame:
+        return spread(batch)
+
+    def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Every pass over a batch reads the same splits in the same order, so a line gets the same place each time.
         place = F.struct("split_start", F.monotonically_increasing_id().alias("line"))
-        placed = lines.select("origin", "raw", F.col("origin.file_path"), place.alias("place"))
+        placed = batch.select("origin", "raw", F.col("origin.file_path"), place.alias("place"))
         first_line = F.min("place").alias("top"), F.min_by("raw", "place").alias("header")
         headers = materialize(placed.groupBy("file_path").agg(*first_line))
-        below = look_up(placed, headers, ["file_path"]).where("NOT place <=> top")
+        below = look_up(spread(placed), headers, ["file_path"]).where("NOT place <=> top")
         return headers.drop("top"), below.select("origin", "raw", "header")
 
     def is_slow_to_reread(self, batch: DataFrame) -> bool:
@@ -113,12 +122,16 @@ class BundleLanding(Landing):
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         return self.unpack(file_stream(spark, spec).schema(BUNDLE_SCHEMA).parquet(self.bundles), spec)
 
-    def lines(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        return self.split_lines(self.files(spark, spec))
+    def text(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
+        return self.files(spark, spec)
 
-    def split_off_headers(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        headers = lines.where("line = 0").select("origin.file_path", "header")
-        return headers, lines.where("line > 0").select("origin", "raw", "header")
+    def lines(self, batch: DataFrame) -> DataFrame:
+        return self._split_lines(spread(batch)).select("origin", "raw")
+
+    def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        header = F.split(_from_first_line(), _LINE_END, limit=2)[0]
+        headers = batch.select("origin.file_path", header.alias("header")).where(~is_blank(F.col("raw")))
+        return headers, self._split_lines(spread(batch)).where("line > 0").select("origin", "raw", "header")
 
     def unpack(self, bundled: DataFrame, spec: IngestSpec) -> DataFrame:
         """The spec's files among the rows of bundles."""
@@ -129,10 +142,9 @@ class BundleLanding(Landing):
         return selected.select(origin, F.col("content").alias("raw"))
 
     @staticmethod
-    def split_lines(files: DataFrame) -> DataFrame:
-        from_first_line = F.regexp_replace("raw", r"\A\x{FEFF}?(?:\s*\n)?", "")
+    def _split_lines(files: DataFrame) -> DataFrame:
         return (
-            files.select("origin", F.split(from_first_line, r"\r?\n").alias("lines"))
+            files.select("origin", F.split(_from_first_line(), _LINE_END).alias("lines"))
             .withColumn("header", F.col("lines")[0])
             .select("origin", "header", F.posexplode_outer("lines").alias("line", "raw"))
             .where(~is_blank(F.col("raw")))
@@ -164,6 +176,11 @@ def file_origin() -> Column:
     ).alias("origin")
 
 
+def _from_first_line() -> Column:
+    """A file's text without a byte order mark and leading blank lines."""
+    return F.regexp_replace("raw", r"\A\x{FEFF}?(?:\s*\n)?", "")
+
+
 def _without_byte_order_mark(text: str) -> Column:
     """Spark removes the mark from a file that it reads by lines, but not from one that it reads whole."""
     return F.regexp_replace(text, r"\A\x{FEFF}", "")

@@ -4,6 +4,7 @@ import gzip
 import itertools
 import json
 import os
+import random
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -171,6 +172,14 @@ def test_a_file_that_many_tasks_read_loses_only_its_header(ingest, land, configu
     assert rows_of(rows.groupBy("n").count()) == [("1", 2000), ("n", 2000)]
 
 
+def test_a_compressed_file_that_is_dealt_out_to_many_tasks_loses_only_its_header(ingest, land):
+    numbers = random.Random(4).sample(range(10**18), 150_000)
+    land("a.csv.gz", gzip.compress("\n".join(map(str, ["n", *numbers])).encode()))
+    table = ingest("csv", header=True).run()
+    assert rows_of(table.read(), "n") == sorted(zip(numbers))
+    assert len(table.read().inputFiles()) >= min(2, table.spark.sparkContext.defaultParallelism)
+
+
 def test_parquet_files_keep_their_types_and_may_gain_columns(ingest, land):
     land("a.parquet", {"n": [1], "tags": [["x", None]]})
     ingest("parquet").run()

@@ -84,6 +84,14 @@ def test_compaction_leaves_the_old_files_to_be_listed(run):
     assert ".parquet" in run("superseded", "bronze.tracking.positions")
 
 
+def test_a_report_that_fails_does_not_hold_up_the_others(run, lake, example):
+    measures = {"total": {"function": "sum", "of": "no_such_column"}}
+    broken = {"name": "broken", "source": "silver.tracking.positions", "measures": measures}
+    (example / "metadata" / "gold" / "report.json").write_text(json.dumps(broken))
+    assert "broken: failed" in run("run", status=1)
+    assert lake.holds("gold.for_press_office.daily_fixes")
+
+
 def test_failures_are_named_and_end_with_status_one(run):
     assert "unknown_source_column 'position.lat'" in run("check", status=1)
     assert "does not exist" in run("silver", status=1)

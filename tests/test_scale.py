@@ -13,6 +13,7 @@ from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.audit import key_conflicts
 from lakeloom.operators.dedup import latest_per_key, surplus_rows
 from lakeloom.operators.lookup import look_up
+from lakeloom.operators.merge import not_matching
 from lakeloom.operators.profile import profile
 from lakeloom.operators.projection import Projection, project
 from lakeloom.operators.sequence import gaps
@@ -118,6 +119,20 @@ def test_only_rows_in_too_few_partitions_are_spread(spark):
     assert cores == 1 or f"RoundRobinPartitioning({cores})" in physical_plan(spread(one_partition))
 
 
+def test_rows_that_crowd_into_one_of_many_partitions_are_spread(spark):
+    even = spark.range(0, 10**6, 1, 64)
+    crowded = even.where("id < 10000")
+    assert spread(even) is even
+    assert spark.sparkContext.defaultParallelism <= 2 or "RoundRobinPartitioning" in physical_plan(spread(crowded))
+
+
+def test_stored_rows_without_a_key_are_not_shuffled_by_an_upsert(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = skewed.selectExpr("IF(id % 3 = 0, NULL, id) AS id")
+    survivors = not_matching(stored, spark.range(6), ["id"])
+    assert (max(shuffled_rows(survivors)), survivors.count()) == (ROWS * 2 // 3, ROWS - 4)
+
+
 def test_a_silver_run_reads_its_source_once(spark, lake, skewed):
     rows_read = spark.sparkContext.accumulator(0)
 
