@@ -79,6 +79,16 @@ def convert(value: Column, source: T.DataType, target: T.DataType, plain_text: b
     return value.try_cast(target)
 
 
+def always_converts(source: T.DataType, target: T.DataType) -> bool:
+    """True where no value can fail, so that rows need not be checked, nor read just to check them."""
+    widenings = {
+        T.LongType(): (T.ByteType(), T.ShortType(), T.IntegerType()),
+        T.TimestampNTZType(): (T.DateType(), T.TimestampType()),
+        T.DateType(): (T.TimestampNTZType(), T.TimestampType()),
+    }
+    return source == target or source in widenings.get(target, ())
+
+
 def parse_plain(text: Column, target: T.DataType) -> Column:
     """Read text that has the plain spelling of ``target``, outer spaces aside. Overflows and the rest are null."""
     spelling = next((pattern for kind, pattern in _PLAIN_SPELLINGS if isinstance(target, kind)), None)

@@ -120,7 +120,7 @@ class SilverJob:
         rows = self._read_source() if source is None else source
         watermark = self._watermark(rows)
         low, high = (F.lit(str(bound)).cast(watermark.type) for bound in (start, end))
-        period = rows.where(within_period(watermark.value, low, high, watermark.iso_text))
+        period = rows.where(within_period(watermark.value, low, high, watermark.stored_time))
         mark = self.stored_mark()
         return self._commit(self._stage(period, mark, run_time), mark, mark)
 
@@ -142,7 +142,7 @@ class SilverJob:
             if earliest is None:
                 return
             start = F.lit(earliest).cast(watermark.type)
-            taken = rows.where(within_period(watermark.value, start, start + F.lit(span), watermark.iso_text))
+            taken = rows.where(within_period(watermark.value, start, start + F.lit(span), watermark.stored_time))
             batch = self._stage(taken, mark, run_time)
             yield earliest, self._commit(batch, mark, self._moved(mark, batch, batch.newest_read))
 
@@ -182,7 +182,7 @@ class SilverJob:
         if not self.contract.watermark_column or mark.watermark_value is None:
             return rows
         watermark, options = self._watermark(rows), self.contract.options
-        pending = beyond_mark(watermark.value, mark.as_type(watermark.type), options.lookback, watermark.iso_text)
+        pending = beyond_mark(watermark.value, mark.as_type(watermark.type), options.lookback, watermark.stored_time)
         if watermark.failed is not None and options.on_cast_error != "null":
             pending |= watermark.failed
         return rows.where(pending)
@@ -259,8 +259,8 @@ def _earliest_pending(rows: DataFrame, watermark: MappedColumn, mark: Mark, span
     searched = [rows]
     if mark.watermark_value is not None:
         bound = mark.as_type(watermark.type)
-        pending = rows.where(beyond_mark(watermark.value, bound, iso_text=watermark.iso_text))
-        nearby = within_period(watermark.value, bound, bound + F.lit(span), watermark.iso_text)
+        pending = rows.where(beyond_mark(watermark.value, bound, stored=watermark.stored_time))
+        nearby = within_period(watermark.value, bound, bound + F.lit(span), watermark.stored_time)
         searched = [pending.where(nearby), pending]
     found = (some.agg(mark_text(F.min(watermark.value), watermark.type)).first()[0] for some in searched)
     return next((earliest for earliest in found if earliest is not None), None)

@@ -6,26 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StructType
 
 from lakeloom.functions.columns import any_of, find_field
-from lakeloom.functions.conversion import convert
+from lakeloom.functions.conversion import always_converts, convert
 from lakeloom.operators.dedup import is_orderable
 from lakeloom.operators.quality import known_procedures
+from lakeloom.operators.watermark import StoredTime
 from lakeloom.plans.contract import ColumnMapping, Contract
 from lakeloom.plans.validation import require_valid
 
 FAILED_COLUMNS = "failed_columns"
 
-_TIMES = (DateType(), TimestampNTZType())
-
 
 @dataclass(frozen=True, eq=False)
 class MappedColumn:
-    """A destination column as expressions over the source. ``failed`` is None where nothing can go wrong.
-
-    ``iso_text`` is the raw column again, if the value is a time that only its plain spelling converts to.
-    """
+    """A destination column as expressions over the source. ``failed`` is None where nothing can go wrong."""
 
     name: str
     type: DataType
@@ -33,7 +29,7 @@ class MappedColumn:
     raw_type: DataType
     value: Column
     failed: Column | None
-    iso_text: Column | None
+    stored_time: StoredTime | None
 
 
 class Projection:
@@ -83,9 +79,9 @@ def _compile(contract: Contract, mapping: ColumnMapping, source: StructType) ->
     raw = field.column
     target = contract.declared_type(mapping) if mapping.cast else field.type
     value = convert(raw, field.type, target, contract.options.plain_text)
-    failed = None if target == field.type else raw.isNotNull() & value.isNull()
-    is_plain_time = contract.options.plain_text and field.type == StringType() and target in _TIMES
-    return MappedColumn(mapping.destination, target, raw, field.type, value, failed, raw if is_plain_time else None)
+    failed = None if always_converts(field.type, target) else raw.isNotNull() & value.isNull()
+    stored_time = StoredTime.of(raw, field.type, target, contract.options.plain_text)
+    return MappedColumn(mapping.destination, target, raw, field.type, value, failed, stored_time)
 
 
 def _or_fail(mapped: MappedColumn, contract: Contract) -> Column:

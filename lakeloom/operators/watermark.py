@@ -1,46 +1,70 @@
-"""High-water marks as expressions: which rows lie beyond one, and how one is spelt when stored."""
+"""High-water marks as expressions: which rows lie beyond one, and how one is spelt when stored.
+
+A bound is a constant, so it reaches the Parquet scan if its column needs no conversion. For a time that does, the bound
+is also stated in terms of the stored column.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql import types as T
 
+from lakeloom.functions.conversion import convert
 from lakeloom.plans.settings import Span
 
 
-def beyond_mark(
-    watermark: Column, mark: Column, lookback: Span | None = None, iso_text: Column | None = None
-) -> Column:
-    """True for values strictly after the mark, less the lookback.
+@dataclass(frozen=True, eq=False)
+class StoredTime:
+    """A source column that is converted to a time and sorts like it: plain ISO text, epoch seconds or an instant.
 
-    The bound is a constant, so the filter reaches the Parquet scan whenever the column needs no conversion. Of a
-    column that is converted from plain ``iso_text``, at least the days before the bound's are skipped there.
+    Its conditions hold for all rows on the wanted side of a time, and for a few near it.
     """
+
+    column: Column
+    type: T.DataType
+
+    @classmethod
+    def of(cls, column: Column, source: T.DataType, target: T.DataType, plain_text: bool) -> StoredTime | None:
+        if source == T.StringType():
+            return cls(column, source) if plain_text and target in (T.DateType(), T.TimestampNTZType()) else None
+        if source in (T.IntegerType(), T.LongType(), T.TimestampType()) and target == T.TimestampNTZType():
+            return cls(column, T.LongType() if source == T.IntegerType() else source)
+        return None
+
+    def at_least(self, time: Column) -> Column:
+        if self.type == T.StringType():
+            return (self.column >= _day_text(time)) | self.column.startswith(" ")
+        return self.column >= convert(time, T.TimestampNTZType(), self.type)
+
+    def at_most(self, time: Column) -> Column:
+        if self.type == T.StringType():
+            return (self.column < F.concat(_day_text(time), F.lit("~"))) | (F.year(time) > 9999)
+        return self.column <= convert(time, T.TimestampNTZType(), self.type)
+
+
+def beyond_mark(
+    watermark: Column, mark: Column, lookback: Span | None = None, stored: StoredTime | None = None
+) -> Column:
+    """True for values strictly after the mark, less the lookback."""
     bound = mark - F.lit(lookback) if lookback else mark
-    return watermark > bound if iso_text is None else _from_day_of(iso_text, bound) & (watermark > bound)
+    return stored.at_least(bound) & (watermark > bound) if stored else watermark > bound
 
 
-def within_period(watermark: Column, start: Column, end: Column, iso_text: Column | None = None) -> Column:
-    """True for values from ``start`` up to but not including ``end``. It reaches the scan as ``beyond_mark`` does."""
+def within_period(watermark: Column, start: Column, end: Column, stored: StoredTime | None = None) -> Column:
+    """True for values from ``start`` up to but not including ``end``."""
     inside = (watermark >= start) & (watermark < end)
-    if iso_text is None:
-        return inside
-    after_last_day = F.concat(_day_text(end), F.lit("~"))
-    return _from_day_of(iso_text, start) & ((iso_text < after_last_day) | (F.year(end) > 9999)) & inside
+    return stored.at_least(start) & stored.at_most(end) & inside if stored else inside
 
 
-def mark_text(value: Column, value_type: DataType) -> Column:
+def mark_text(value: Column, value_type: T.DataType) -> Column:
     """Text that casts back to exactly this value, in any session time zone."""
-    if isinstance(value_type, TimestampType):
+    if isinstance(value_type, T.TimestampType):
         return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
     return value.cast("string")
 
 
-def _from_day_of(iso_text: Column, time: Column) -> Column:
-    """ISO text sorts by its day, unless spaces come before it."""
-    return (iso_text >= _day_text(time)) | iso_text.startswith(" ")
-
-
 def _day_text(time: Column) -> Column:
     return time.cast("date").cast("string")

@@ -20,6 +20,8 @@ from lakeloom.sources.text_types import as_text, infer_leaf_types, with_typed_pa
 from lakeloom.storage.table import Table
 
 DEFAULT_SEPARATOR = "\t"
+# Spark's parser fails the whole job on a line with more fields than this.
+PARSER_MAX_FIELDS = 20_480
 
 # The column names of a batch's lines, by the header they stand under. Under None they apply to every line.
 Layouts = dict[str | None, list[str]]
@@ -90,6 +92,13 @@ class DelimitedFiles(Feed):
         separator_bytes = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(self.separator)))
         return (separator_bytes / len(self.separator.encode())).cast("int") + 1
 
+    def _parsable(self, width: int) -> Column:
+        """The line, without its surplus fields if they are too many for the parser."""
+        raw, separator = F.col("raw"), rf"\Q{self.separator}\E"
+        wanted = F.regexp_extract(raw, rf'(?s)\A(?:(?:"[^"]*+"|(?!{separator}).)*+{separator}){{{width}}}+', 0)
+        too_many = (F.octet_length(raw) >= PARSER_MAX_FIELDS) & (self._width() > PARSER_MAX_FIELDS)
+        return F.when(too_many, wanted).otherwise(raw)
+
     def _names_in(self, header: str) -> list[str]:
         outside_quotes = re.escape(self.separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
         names = [name.removeprefix('"').removesuffix('"') for name in re.split(outside_quotes, header)]
@@ -102,7 +111,7 @@ class DelimitedFiles(Feed):
         options = {"sep": self.separator.replace("\\", "\\\\"), "escape": '"', "columnNameOfCorruptRecord": "uneven"}
         width = max(map(len, layouts.values()), default=0)
         ddl = "".join(f"f{position} string, " for position in range(width)) + "uneven string"
-        split = records.withColumn("line", F.from_csv("raw", ddl, options))
+        split = records.withColumn("line", F.from_csv(self._parsable(width), ddl, options))
         if None in layouts:
             positions = _positions(names, layouts[None])
             fields = ["string(NULL)" if position is None else f"line.f{position}" for position in positions]

@@ -51,7 +51,7 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
         F.when(F.col("raw").isNull(), "tombstone")
         .when(F.col("parsed").isNull(), "malformed")
         .when(fits & _ends_with_parsed_object(distinct_names(schema)), None)
-        .when(~F.json_array_length(_listed(F.col("text"))).eqNullSafe(2), "malformed")
+        .when(~_is_one_value(F.col("text")), "malformed")
         .when(fits, None)
         .when(F.try_parse_json("text").isNull(), "malformed")
         .otherwise("wrong_type")
@@ -75,6 +75,12 @@ def _object_paths(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[
             yield from _object_paths(field.dataType, (*path, field.name))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Text that closes the list by itself could pass either test, but not both."""
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    return F.json_array_length(_listed(text)).eqNullSafe(2) & F.json_array_length(alone).eqNullSafe(1)
+
+
 def _opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{")
 

@@ -102,6 +102,15 @@ def test_with_a_fixed_schema_what_does_not_fit_is_kept_raw(ingest, land):
     assert rows_of(rows) == [(None, '{"n": "two"}'), (None, '{"n": 3} trailing'), (1, None)]
 
 
+def test_only_a_line_that_is_exactly_one_object_is_a_record(ingest, land):
+    sound = ['{"n": 1, "s": "}"} ', '{"n": 1, "o": {"n": 2}}', '{"n": 0, "n": 1, "beside_repeat": [{}]}']
+    unsound = ['{"n": 1},0]', '{"n": 1}]', '{"n": 1}}', '{"n": 1} {}', '{"n": 1, "o": {"n": 2}},{"n": 1}']
+    land("a.json", "\n".join(sound + unsound))
+    rows = ingest("json").run().read()
+    assert rows_of(rows, "n", "_rescued") == [(None, line) for line in sorted(unsound)] + [(1, None)] * len(sound)
+    assert "beside_repeat" in rows.columns
+
+
 def test_a_file_may_hold_one_record_on_many_lines(ingest, land):
     land("a b+%.json", json.dumps({"n": 1}, indent=2))
     land("blank.json", " \n")
@@ -138,6 +147,12 @@ def test_delimited_files_default_to_tabs_without_header(ingest, land):
     assert rows_of(rows, "_c0", "_c1") == [("1", "x\ty"), ("2", None), ("id", "day")]
 
 
+def test_a_line_with_countless_surplus_fields_does_not_stop_the_ingest(ingest, land):
+    endless = '1\t"a\tb"' + "\tx" * 30_000
+    land("a.csv", f"{endless}\n2\tc")
+    assert rows_of(ingest("csv").run().read()) == [(1, "a\tb", endless), (2, "c", None)]
+
+
 def test_each_files_own_header_names_its_fields(ingest, land):
     land("a.csv", "id;day;ok\n1;2025-01-02;true\n")
     land("b.csv", "\nday;id;at\n;3000000000;2025-03-09 02:30:00\n")
@@ -187,6 +202,13 @@ def test_parquet_files_keep_their_types_and_may_gain_columns(ingest, land):
     assert rows_of(ingest("parquet").run().read(), "n", "tags", "added") == [(1, ["x", None], None), (2, None, 0.5)]
 
 
+@pytest.mark.parametrize("kind", ["json", "parquet"])
+def test_columns_may_come_from_the_names_of_folders(ingest, frame, landing, kind):
+    rows = [(1, "2025-01-02"), (2, "a/b+c: 5%"), (3, None)]
+    frame("n int, day string", *rows).write.save(str(landing), kind, "append", partitionBy="day")
+    assert rows_of(ingest(kind, folder_columns="day").run().read(), "n", "day") == rows
+
+
 def test_a_parquet_column_that_outgrows_its_type_stops_the_ingest_until_it_is_hinted(ingest, land):
     land("a.parquet", {"n": pa.array([1], pa.int32())})
     table = ingest("parquet").run()

@@ -50,14 +50,25 @@ def test_bounds_on_a_time_that_is_stored_as_text_reach_the_scan_and_lose_no_row(
     at = Projection(contract("at timestamp", plain_text=True), table.read().schema).columns["at"]
     start, end = (F.lit(time).cast(at.type) for time in ("2025-03-09 12:00:00", "2025-03-10 06:00:00"))
 
-    pending = table.read().where(beyond_mark(at.value, start, iso_text=at.iso_text))
+    pending = table.read().where(beyond_mark(at.value, start, stored=at.stored_time))
     assert "Or(GreaterThanOrEqual(at,2025-03-09),StringStartsWith(at, ))" in physical_plan(pending)
     assert rows_of(pending) == sorted(zip(inside + later))
-    period = table.read().where(within_period(at.value, start, end, at.iso_text))
+    period = table.read().where(within_period(at.value, start, end, at.stored_time))
     assert "LessThan(at,2025-03-10~)" in physical_plan(period)
     assert rows_of(period) == list(zip(inside))
 
 
+@pytest.mark.parametrize("stored_as", ["int", "bigint", "timestamp_ltz"])
+def test_bounds_on_epoch_seconds_and_instants_reach_the_scan_too(spark, lake, stored_as):
+    table = lake.table("bronze.test.source")
+    table.append(spark.range(58, 64).selectExpr("id", f"CAST(id AS {stored_as}) AS at"))
+    at = Projection(contract("at timestamp"), table.read().schema).columns["at"]
+    start, end = (F.lit(time).cast(at.type) for time in ("1970-01-01 00:01:00", "1970-01-01 00:01:01.5"))
+    period = table.read().where(within_period(at.value, start, end, at.stored_time))
+    assert re.search(r"GreaterThanOrEqual\(at,.*LessThanOrEqual\(at,", physical_plan(period))
+    assert rows_of(period, "id") == [(60,), (61,)]
+
+
 @pytest.mark.parametrize(
     "operator",
     [
