@@ -118,6 +118,11 @@ class IngestSpec:
             return "fail" if mode == "failfast" else "null"
         return self.choice("on_malformed", "null", "quarantine", "fail")
 
+    @property
+    def needs_origin(self) -> bool:
+        """Whether anything will ask which file a record came from."""
+        return self.flag("keep_origin") or bool(self.setting("folder_columns")) or self.on_malformed != "null"
+
     @property
     def _owner(self) -> str:
         return f"ingest '{self.name}'"

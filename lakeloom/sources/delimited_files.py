@@ -83,7 +83,8 @@ class DelimitedFiles(Feed):
         return {header if len(headers) > 1 else None: self._names_in(header) for header in headers}
 
     def _usual_width(self, lines: DataFrame) -> int:
-        (usual,) = lines.agg(-F.mode(-self._width(), deterministic=True)).first()
+        widths = lines.groupBy(self._width().alias("width")).count()
+        (usual,) = widths.agg(F.expr(f"max(IF(width <= {PARSER_MAX_FIELDS}, (count, width), NULL)).width")).first()
         return usual or 0
 
     def _width(self) -> Column:

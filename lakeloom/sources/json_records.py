@@ -31,10 +31,9 @@ def infer_json_schema(records: DataFrame) -> StructType:
     """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
     listed = records.select(F.when(_opens_object(F.col("raw")), F.try_parse_json(_listed(F.col("raw")))).alias("list"))
     is_one_object = "try_variant_get(list, '$[1]') IS NOT NULL AND try_variant_get(list, '$[2]') IS NULL"
-    record = F.expr(f"CASE WHEN {is_one_object} THEN try_variant_get(list, '$[0]') END")
-    (described,) = listed.agg(F.schema_of_variant_agg(record)).first()
+    (described,) = listed.agg(F.expr(f"schema_of_variant_agg(CASE WHEN {is_one_object} THEN list END)")).first()
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
-    return StructType.fromDDL(ddl) if described.startswith("OBJECT") else StructType()
+    return DataType.fromDDL(ddl).elementType if described.startswith("ARRAY<OBJECT") else StructType()
 
 
 def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFrame:
@@ -86,8 +85,8 @@ def _opens_object(text: Column) -> Column:
 
 
 def _listed(text: Column) -> Column:
-    """``[text,0]``, a list of two if the text is just one value. Spark's parsers overlook what follows the first."""
-    return F.concat(F.lit("["), text, F.lit(",0]"))
+    """``[text,null]``, a list of two if the text is one value. Spark's parsers overlook what follows the first."""
+    return F.concat(F.lit("["), text, F.lit(",null]"))
 
 
 class JsonFiles(Feed):

@@ -73,20 +73,20 @@ class FolderLanding(Landing):
 
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         files = self._bounded_stream(spark, spec).text(self.folder(spec), wholetext=True)
-        return files.select(file_origin(), _without_byte_order_mark("value").alias("raw"))
+        return files.select(file_origin(spec), _without_byte_order_mark("value").alias("raw"))
 
     def text(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         lines = self._bounded_stream(spark, spec).text(self.folder(spec))
-        split_start = F.col("_metadata.file_block_start").alias("split_start")
-        return lines.select(file_origin(), F.col("value").alias("raw"), split_start).where(~is_blank(F.col("raw")))
+        place = ["_metadata.file_path", "_metadata.file_block_start"] if spec.flag("header") else []
+        return lines.select(file_origin(spec), F.col("value").alias("raw"), *place).where(~is_blank(F.col("raw")))
 
     def lines(self, batch: DataFrame) -> DataFrame:
         return spread(batch)
 
     def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Every pass over a batch reads the same splits in the same order, so a line gets the same place each time.
-        place = F.struct("split_start", F.monotonically_increasing_id().alias("line"))
-        placed = batch.select("origin", "raw", F.col("origin.file_path"), place.alias("place"))
+        place = F.struct("file_block_start", F.monotonically_increasing_id().alias("line"))
+        placed = batch.select("origin", "raw", "file_path", place.alias("place"))
         first_line = F.min("place").alias("top"), F.min_by("raw", "place").alias("header")
         headers = materialize(placed.groupBy("file_path").agg(*first_line))
         below = look_up(spread(placed), headers, ["file_path"]).where("NOT place <=> top")
@@ -167,8 +167,13 @@ def file_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
     return spark.readStream.options(**{name: value for name, value in options.items() if value})
 
 
-def file_origin() -> Column:
-    """The origin of a row that Spark reads straight from a landed file."""
+def file_origin(spec: IngestSpec) -> Column:
+    """The origin of a row that Spark reads straight from a landed file.
+
+    It is null unless it is needed, as Spark computes all columns of a stream however few of them a batch uses.
+    """
+    if not spec.needs_origin:
+        return F.lit(None).alias("origin")
     return F.struct(
         F.url_decode(F.expr("replace(_metadata.file_path, '+', '%2B')")).alias("file_path"),
         instant_to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),

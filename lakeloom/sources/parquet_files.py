@@ -42,9 +42,8 @@ class ParquetFiles(Feed):
         if not self.schema.inferred().fields:
             schema = self._learn([self.folder])
         rows = file_stream(self.spark, self.spec).schema(schema).parquet(self.folder)
-        origin = file_origin() if self.own_columns() or self.may_reject else F.lit(None)
         opened = F.expr("CASE WHEN _metadata.row_index = 0 THEN _metadata.file_path END")
-        return rows.withColumns({_ORIGIN: origin, _OPENED_FILE: opened})
+        return rows.withColumns({_ORIGIN: file_origin(self.spec), _OPENED_FILE: opened})
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
         payload = F.struct(*(quoted(name) for name in batch.columns if name not in (_ORIGIN, _OPENED_FILE)))
