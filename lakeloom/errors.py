@@ -55,6 +55,14 @@ class ConcurrentWrite(LakeloomError):
     """Another writer published first. Nothing was changed, and the run can be repeated."""
 
 
+class LostProgress(LakeloomError):
+    def __init__(self, ingest: str, checkpoint: object):
+        super().__init__(
+            f"ingest '{ingest}' has lost its checkpoint {checkpoint} and would store its files twice; "
+            "restore it, or run a full refresh"
+        )
+
+
 class TooManyRows(LakeloomError):
     """Something that should be as small as configuration is not, so it was not collected."""
 

@@ -11,11 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeloom.errors import DeclarationError, MalformedRecords
+from lakeloom.errors import DeclarationError, LostProgress, MalformedRecords
 from lakeloom.frames import keeping, small_frame
 from lakeloom.functions.evolution import merge_fields
 from lakeloom.plans.settings import name_list
-from lakeloom.plans.spec import IngestSpec
+from lakeloom.plans.spec import FILE_FORMATS, IngestSpec
 from lakeloom.session import side_by_side
 from lakeloom.sources.environment import Sources
 from lakeloom.sources.feed import SchemaOutgrown
@@ -71,6 +71,7 @@ class BronzeIngest:
     def start(self, after_batch: AfterBatch | None = None) -> BronzeIngest:
         every = self.spec.setting("trigger_interval", DEFAULT_INTERVAL) if self.spec.continuous else None
         self._trigger = Trigger(every, after_batch)
+        self._require_progress()
         self.lake.create_schema_of(self.spec.target)
         self._open()
         return self
@@ -86,6 +87,13 @@ class BronzeIngest:
     def stop(self) -> None:
         self._stream.stop()
 
+    def _require_progress(self) -> None:
+        """Only the checkpoint knows which files are in the table. A topic's offsets are kept in the table itself."""
+        stored = self.table.snapshot()
+        has_files = self.spec.format in FILE_FORMATS and stored.rows and "ingest" in stored.properties
+        if has_files and not self.table.checkpoint.exists():
+            raise LostProgress(self.spec.name, self.table.checkpoint)
+
     def _open(self) -> None:
         self._records = self.feed.stream()
         self._stream = RunningStream(self._records, self.table.checkpoint, self._write, self._trigger)

@@ -31,7 +31,7 @@ _LINE_END = r"\r?\n"
 
 
 class Landing(ABC):
-    """Streams have the columns ``origin``, a struct that starts with ``file_path``, and ``raw``."""
+    """Streams have the columns ``raw`` and ``origin``, which if it is needed is a struct with the ``file_path``."""
 
     one_record_per_file = False
 

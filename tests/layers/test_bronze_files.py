@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeloom import BronzeIngest, Sources, run_ingests
-from lakeloom.errors import MalformedRecords
+from lakeloom.errors import LostProgress, MalformedRecords
 from lakeloom.layers.bronze import registered
 from lakeloom.sources.landing import BUNDLE_SCHEMA, BundleLanding
 from lakeloom.storage.layout import SMALL_WRITES_SETTING
@@ -76,6 +76,15 @@ def test_a_full_refresh_applies_a_corrected_spec_to_the_old_files(lake, ingest,
     assert rows_of(lake.read(corrected.quarantine), "raw") == [("2",)]
 
 
+def test_an_ingest_that_lost_its_checkpoint_refuses_to_store_its_files_twice(ingest, land):
+    land("a.json", '{"n": 1}')
+    table = ingest("json").run()
+    table.checkpoint.move_to(table.location / "lost")
+    with pytest.raises(LostProgress):
+        ingest("json").run()
+    assert rows_of(ingest("json").reset().run().read(), "n") == [(1,)]
+
+
 def test_a_stop_between_write_and_progress_doubles_nothing(ingest, land):
     land("a.json", '{"n": 1}')
     land("b.json", "junk")
