@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Otherwise a JSON record that repeats a key adds nothing to the inferred schema.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise a stream looks up each file of a batch in a task of its own, which dwarfs reading tiny ones.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -61,6 +63,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``session_settings``, but the session's own choices take precedence."""
+    with _settings_lock:
+        unset = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
+        with session_settings(spark, unset):
+            yield
+
+
 def side_by_side(work: Callable[[Item], Result], items: Sequence[Item], never_ending: int = 0) -> list[Result]:
     """Run independent jobs at the same time, so that small ones do not leave the cluster idle. Results keep order.
 

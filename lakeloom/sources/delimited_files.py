@@ -51,7 +51,7 @@ class DelimitedFiles(Feed):
         return self._learn(*self._records(batch))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records, layouts = self._records(keep(batch) if self.landing.is_slow_to_reread(batch) else batch)
+        records, layouts = self._records(self.landing.gathered(batch, keep))
         schema = self._learn(records, layouts)
         return with_typed_payload(self._split(records, layouts, schema.names), distinct_names(schema))
 

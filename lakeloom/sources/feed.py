@@ -51,7 +51,7 @@ class Feed(ABC):
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
         """A batch of the stream in the four columns above.
 
-        A feed that must survey the batch first, as for its schema, may ``keep`` what is costly to get a second time.
+        A feed that first reads the batch for its schema may ``keep`` what would be costly to get a second time.
         """
 
     def table_rows(self, decoded: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _NAME_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|(OBJECT|VARIANT|DECIMAL)(?:\(\d+
 def infer_json_schema(records: DataFrame) -> StructType:
     """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
     listed = records.select(F.when(_opens_object(F.col("raw")), F.try_parse_json(_listed(F.col("raw")))).alias("list"))
-    is_one_object = "try_variant_get(list, '$[1]') IS NOT NULL AND try_variant_get(list, '$[2]') IS NULL"
+    is_one_object = "is_variant_null(try_variant_get(list, '$[1]')) AND try_variant_get(list, '$[2]') IS NULL"
     (described,) = listed.agg(F.expr(f"schema_of_variant_agg(CASE WHEN {is_one_object} THEN list END)")).first()
     ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
     return DataType.fromDDL(ddl).elementType if described.startswith("ARRAY<OBJECT") else StructType()
@@ -105,7 +105,7 @@ class JsonFiles(Feed):
         return self._learn(self._records(batch))
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        records = self._records(keep(batch) if self.schema.evolves and self.landing.is_slow_to_reread(batch) else batch)
+        records = self._records(self.landing.gathered(batch, keep))
         decoded = parse_json(records, F.col("raw"), self._learn(records))
         is_empty = F.col("problem").isNotNull() & is_blank(F.col("raw"))
         return decoded.withColumn("problem", F.when(is_empty, "empty").otherwise(F.col("problem")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakeloom.frames import estimated_bytes, materialize, spread
+from lakeloom.frames import Keep, estimated_bytes, materialize, spread
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.utc import instant_to_utc
 from lakeloom.operators.lookup import look_up
@@ -55,9 +55,9 @@ class Landing(ABC):
     def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each ``file_path`` with its first line as ``header``, and the other ``lines``, each beside its ``header``."""
 
-    def is_slow_to_reread(self, batch: DataFrame) -> bool:
-        """Whether a batch that is passed over more than once had better be cached."""
-        return False
+    def gathered(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        """The batch in a form that is cheap to pass over again, and that is not written as a mass of tiny files."""
+        return batch
 
 
 class FolderLanding(Landing):
@@ -92,8 +92,11 @@ class FolderLanding(Landing):
         below = look_up(spread(placed), headers, ["file_path"]).where("NOT place <=> top")
         return headers.drop("top"), below.select("origin", "raw", "header")
 
-    def is_slow_to_reread(self, batch: DataFrame) -> bool:
-        return estimated_bytes(batch) < batch.rdd.getNumPartitions() * TINY_FILES_TASK_BYTES
+    def gathered(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        well_filled_tasks = estimated_bytes(batch) // TINY_FILES_TASK_BYTES
+        if batch.rdd.getNumPartitions() <= well_filled_tasks:
+            return batch
+        return keep(batch.coalesce(max(well_filled_tasks, batch.sparkSession.sparkContext.defaultParallelism)))
 
     @staticmethod
     def _bounded_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:

@@ -35,7 +35,7 @@ class XmlFiles(Feed):
         return self.landing.files(self.spark, self.spec)
 
     def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        elements = split_elements(spread(batch), self.row_tag)
+        elements = split_elements(spread(self.landing.gathered(batch, keep)), self.row_tag)
         records = keep(elements) if self.schema.evolves else elements
         sound = records.where("problem IS NULL")
         schema = self.schema.learn(lambda known: self._infer(sound, known), _reconcile)

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from lakeloom.session import session_settings
+from lakeloom.session import session_defaults
 from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Table
 
-# Keeps state on the executors' disks instead of their heaps. A session's own choice takes precedence.
+# Keeps state on the executors' disks instead of their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,9 +80,7 @@ class RunningStream:
         timing = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
         output_mode = "update" if stateful else "append"
         writer = rows.writeStream.foreachBatch(self._handle).outputMode(output_mode).trigger(**timing)
-        spark = rows.sparkSession
-        unset = {key: value for key, value in STATE_SETTINGS.items() if stateful and not spark.conf.get(key, None)}
-        with session_settings(spark, unset):
+        with session_defaults(rows.sparkSession, STATE_SETTINGS if stateful else {}):
             self.query = writer.option("checkpointLocation", str(checkpoint)).start()
         self._stream_id.set_result(str(self.query.id))
 

@@ -249,6 +249,14 @@ def test_an_ingest_may_start_before_anything_has_landed(ingest, land, kind):
     assert rows_of(ingest(kind, row_tag="r").run().read().drop("_rescued")) == [(1,)]
 
 
+def test_many_tiny_files_are_stored_in_few(spark, ingest, land):
+    for number in range(600):
+        land(f"{number}.csv", f"n\n{number}")
+    rows = ingest("csv", header=True).run().read()
+    assert rows_of(rows, "n") == list(zip(range(600)))
+    assert len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_batches_can_be_bounded(ingest, land):
     for number in range(3):
         land(f"{number}.json", json.dumps({"n": number}))
