@@ -79,11 +79,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> bool:
+        return self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> bool:
         """Create this file so that readers see all of it or none. Returns False if it is already there."""
         draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         with _publish_lock:
