@@ -10,13 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.chat import Template, expand_conversations, trained_text
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.language.identification import identify_language, train_language_models
+from lakeloom.llm.near_duplicates.classes import near_duplicate_classes
 from lakeloom.llm.packing.best_fit import cut_pieces, place_pieces
+from lakeloom.llm.pii.detection import find_personal_data, train_detector
+from lakeloom.llm.pii.examples import made_up_examples
 from lakeloom.llm.quality.weak_supervision import score_quality
+from lakeloom.llm.repeats.removal import remove_repeats
 from lakeloom.llm.runtime import in_parallel
+from lakeloom.llm.sharding.resharding import ROW_SIZE, Layout, reshard
+from lakeloom.llm.toxicity.scoring import score_toxicity, train_toxicity
+from lakeloom.session import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 40
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +49,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, named by its least id."""
+    return near_duplicate_classes(_documents(spark, sf_dir))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out of training."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(0, of=5)
@@ -47,6 +61,73 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies after its table's files were resharded into 40 shards of nearly equal bytes."""
+    old = Layout.of_files(spark, f"{sf_dir}/documents.parquet")
+    new = reshard(old, old.even_capacities(SHARDS), scratch_folder(spark, "shards"))
+    return new.read().select(
+        "doc_id",
+        F.expr(ROW_SIZE).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter of the labels is held out of training."""
+    docs, held_out = _documents(spark, sf_dir).select("doc_id", "text"), _in_fold(2, of=4)
+    model = train_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """For each conversation, its turns and its trained text as they are read back from its formatted examples."""
+    replies = F.sort_array(F.collect_list(F.struct("example", trained_text().alias("reply"))))["reply"]
+    gathered = expand_conversations(turns).groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("longest"),
+        F.array_join(replies, "").alias("trained"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    listing = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return gathered.withColumn("turns", Template().read_turns(F.col("longest"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listing, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, and the counts and a digest of those that fixed checks confirm."""
+    found = find_personal_data(_documents(spark, sf_dir).select("doc_id", "text"), train_detector(made_up_examples(spark)))
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return remove_repeats(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of which items."""
     found = find_contamination(_documents(spark, sf_dir), table(spark, sf_dir, "benchmark"))
