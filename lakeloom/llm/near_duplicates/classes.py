@@ -34,8 +34,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row for each document: ``doc_id``, ``class_id`` (the least id in its class), ``class_size`` and ``kept``.
 
-    Two texts are linked if ``method`` makes them candidates and their edit similarity over whole texts reaches
-    ``similarity``. Words are split at white space and compared in lower case.
+    Two whole texts are linked if both the Jaccard similarity of their labelled k-mers and their edit similarity reach
+    ``similarity``; ``method`` says how rarely such a pair is missed. Words are split at white space and compared in
+    lower case.
 
     Texts with the same words always share a class, as do all empty and blank ones; a text too short for a sketch has
     no other links. A null text is alone. Repeated rows share their class and their ``kept``. A null id comes after
@@ -136,7 +137,7 @@ def _agreeing(ours: pa.StructArray, theirs: pa.StructArray, method: OrderMinHash
 
 
 def _confirmed(pairs: DataFrame, involved: DataFrame, similarity: float, method: OrderMinHash) -> DataFrame:
-    """The links of those pairs that are candidates and align."""
+    """The links of those pairs that are candidates, share enough k-mers and align."""
     others = involved.selectExpr("node AS other", "sketch AS other_sketch", "text AS other_text")
     both = salted_join(pairs.join(involved.select("node", "sketch", "text"), "node"), others, "other", "node")
     candidates = both.where(F.size(F.array_intersect("sketch", "other_sketch")) >= method.agreeing)
@@ -144,13 +145,27 @@ def _confirmed(pairs: DataFrame, involved: DataFrame, similarity: float, method:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows in slice_ranges(batch["text"]):
-                sides = (word_hashes(batch[name][rows]) for name in ("text", "other_text"))
-                texts = (np.split(hashes, bounds[1:-1]) for hashes, bounds in sides)
-                yield batch[rows].filter([are_similar(first, second, similarity) for first, second in zip(*texts)])
+                ours, theirs = (_words_and_kmers(batch[name][rows], method) for name in ("text", "other_text"))
+                yield batch[rows].filter(
+                    [
+                        _jaccard(first_kmers, second_kmers) >= similarity and are_similar(first, second, similarity)
+                        for (first, first_kmers), (second, second_kmers) in zip(ours, theirs)
+                    ]
+                )
 
     return map_batches(candidates.select("high", "low", "text", "other_text"), align, "high long, low long").distinct()
 
 
+def _words_and_kmers(texts: pa.Array, method: OrderMinHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    words = word_hashes(texts)
+    return zip(*(np.split(hashes, bounds[1:-1]) for hashes, bounds in (words, method.labelled_kmers(*words))))
+
+
+def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared / (len(first) + len(second) - shared)
+
+
 def _named_classes(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Give every row the first row of its class. Copies are totalled first, then the components of their texts."""
     rows = rows.select("key", "doc_id", F.coalesce("digest", "key").alias("digest"))

@@ -40,15 +40,21 @@ class OrderMinHash:
     def sketch(self, column: pa.Array) -> Columns:
         hashes, bounds = word_hashes(column)
         digests = [xxhash.xxh3_128_hexdigest(hashes[start:end].tobytes()) for start, end in pairwise(bounds.tolist())]
-        counts = np.diff(bounds) - self.words + 1
-        sketched = counts >= self.kmers
-        kmers = gram_hashes(hashes, self.words)[ranges(bounds[:-1][sketched], counts[sketched])]
-        samples = self._sample(_with_occurrence(kmers, owners(counts[sketched])), bounds_of(counts[sketched])[:-1])
+        labelled, kmer_bounds = self.labelled_kmers(hashes, bounds)
+        sketched = np.diff(kmer_bounds) > 0
+        samples = self._sample(labelled, kmer_bounds[:-1][sketched])
         return {
             "digest": pc.if_else(column.is_valid(), digests, None),
             "sketch": lists(bounds_of(sketched * self.samples), samples.ravel().view(np.int64)),
         }
 
+    def labelled_kmers(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From words to k-mers, of which no text has two alike. A text with too few for a sample gets none."""
+        counts = np.diff(bounds) - self.words + 1
+        counts[counts < self.kmers] = 0
+        kmers = gram_hashes(hashes, self.words)[ranges(bounds[:-1], counts)]
+        return _with_occurrence(kmers, owners(counts)), bounds_of(counts)
+
     def _sample(self, labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row of samples for each text. A k-mer's rank carries its place in its low half."""
         places = np.arange(len(labelled), dtype=np.uint64)

@@ -69,27 +69,26 @@ def test_pairs_at_the_threshold_become_candidates():
     assert all(np.sum(np.equal(*sketches(*pair))) >= METHOD.agreeing for pair in pairs)
 
 
-def test_classes_are_those_of_aligning_all_candidates(documents):
+def test_classes_are_those_of_comparing_all_pairs(documents):
     """Chains of copies lie among texts that share a long passage, so that the leaders of buckets often mislead."""
     rng = random.Random(2)
-    passage, texts = words(rng, 110), []
+    passage, texts = words(rng, 130), []
     for _ in range(40):
-        family = [passage + words(rng, 40)]
+        family = [passage + words(rng, 24)]
         for _ in range(rng.randrange(5)):
-            family.append(passage + edited(rng, family[-1][110:], 30))
+            family.append(passage + edited(rng, family[-1][130:], 3))
         texts += family
     texts += list(itertools.accumulate(range(40), lambda text, _: edited(rng, text, 3), initial=words(rng, 150)))
+    texts += [(swapped := words(rng, 400)), swapped[100:] + swapped[:100]]
     rng.shuffle(texts)
-    sketched, hashed = sketches(*texts), [word_hashes(pa.array([" ".join(text)]))[0] for text in texts]
-    expected = list(range(len(texts)))
+    hashed, expected = [word_hashes(pa.array([" ".join(text)]))[0] for text in texts], list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if expected[a] != expected[b] and np.sum(sketched[a] == sketched[b]) >= METHOD.agreeing:
-            if are_similar(hashed[a], hashed[b], 0.8):
-                low, high = sorted((expected[a], expected[b]))
-                expected = [low if label == high else label for label in expected]
+        if jaccard(texts[a], texts[b]) >= 0.8 and are_similar(hashed[a], hashed[b], 0.8):
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if label == high else label for label in expected]
     found = near_duplicate_classes(documents(enumerate(map(" ".join, texts))), tile=16)
     assert rows_of(found, "doc_id", "class_id") == list(enumerate(expected))
-    assert 40 < len(set(expected)) < 60
+    assert len(set(expected)) == 43
 
 
 def test_odd_rows_have_defined_classes_and_one_row_of_each_stays(documents):
@@ -116,4 +115,4 @@ def test_no_pair_with_similar_shingles_is_parted_and_no_unrelated_text_joins_a_c
     close = [(a, b) for a, b in itertools.combinations(texts, 2) if abs(len(texts[a]) - len(texts[b])) < len(texts[a]) / 4]
     similar = [(a, b) for a, b in close if jaccard(texts[a], texts[b]) >= 0.8]
     assert similar and all(classes[a] == classes[b] for a, b in similar)
-    assert all(texts[a] == texts[b] or jaccard(texts[a], texts[b]) > 0.1 for a, b in classes.items())
+    assert all(texts[a] == texts[b] or jaccard(texts[a], texts[b]) > 0.5 for a, b in classes.items())
