@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.frames import Keep
+from lakeloom.frames import Keep, estimated_bytes
+from lakeloom.llm.runtime import Columns, map_batches
+
+# A task contracts about this many links at a time. A stored link takes about eight bytes.
+LINKS_PER_TASK = 500_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -38,12 +44,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, member: str) -> Da
     return salted.join(salted.select(key, "salt").distinct().join(lookup, key), [key, "salt"]).drop("salt")
 
 
-def components(links: DataFrame, keep: Keep) -> DataFrame:
-    """From links between ``high`` and a smaller ``low``, the links from each node to the least of its component.
+def components(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """From stored links between ``high`` and a smaller ``low``, those from each node to its component's least.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014). They never add to the number of links, and
-    need about as many turns as the logarithm of the longest path. Each turn is written with ``keep``.
+    Each task first contracts its own share. Then large-star and small-star steps alternate (Kiveris et al., 2014).
+    They never add to the number of links, and need about as many turns as the logarithm of the longest path. Each
+    turn is written with ``keep``.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [end.to_numpy() for end in batch.columns]])
+            if held.shape[1] >= links_per_task:
+                yield _as_stars(held)
+                held = held[:, :0]
+        yield _as_stars(held)
+
+    shares = links.coalesce(min(1 + estimated_bytes(links) // (8 * links_per_task), 2**30))
+    links = keep(map_batches(shares, contract, "high long, low long"))
     while not _are_stars(links):
         both_ways = links.union(links.select("low", "high")).toDF("node", "other")
         near = with_totals(both_ways, "node", "other", least=(F.min, F.least("node", "other")))
@@ -54,6 +73,17 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     return links
 
 
+def _as_stars(links: np.ndarray) -> Columns:
+    nodes, ends = np.unique(links, return_inverse=True)
+    least = np.arange(len(nodes))
+    while np.ptp(roots := least[ends], axis=0).any():
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    linked = nodes[least] != nodes
+    return {"high": nodes[linked], "low": nodes[least[linked]]}
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links to a smaller one has no other link."""
     ends = links.select("high", F.lit(True).alias("is_leaf")).union(links.select("low", F.lit(False)))

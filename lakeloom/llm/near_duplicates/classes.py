@@ -6,7 +6,8 @@ The classes are exactly those that aligning every candidate pair would give, yet
 2. Texts with an equal sample form a bucket. Candidates share several buckets, so each text can leave its largest
    few, those of boilerplate, and still meet all its candidates in another.
 3. Each text is aligned with one leader for each of its buckets. That connects large groups with linear work.
-4. Only buckets that still hold different components are searched further, in tiles of bounded size.
+4. Only buckets that still hold different components are searched further, in tiles of bounded size. A bound on
+   the k-mers that two texts can share settles most pairs there, such as those that have only a passage in common.
 """
 
 from __future__ import annotations
@@ -64,11 +65,13 @@ def _classified(docs: DataFrame, similarity: float, method: OrderMinHash, tile:
         texts = keep(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "key", "sketch"))
         members = keep(_shared_buckets(texts, method))
         bodies = docs.select(row_key().alias("key"), valid_text().alias("text")).dropDuplicates(["key"])
-        involved = keep(texts.join(members.select("node").distinct(), "node").join(bodies, "key"))
+        involved = texts.join(members.select("node").distinct(), "node").join(bodies, "key")
+        involved = keep(involved.select("node", "sketch", "text", method.parities_of_text().alias("parity")))
 
-        links = components(keep(_confirmed(_leader_pairs(members), involved, similarity, method)), keep)
-        remaining = keep(_remaining_pairs(_with_component(members, links), involved, method, tile))
-        links = components(links.union(keep(_confirmed(remaining, involved, similarity, method))), keep)
+        links = components(keep(_confirmed(keep(_leader_pairs(members)), involved, similarity, method)), keep)
+        remaining = keep(_remaining_pairs(_with_component(members, links), involved, similarity, method, tile))
+        if not remaining.isEmpty():
+            links = components(links.union(keep(_confirmed(remaining, involved, similarity, method))), keep)
 
         linked = texts.join(links.select(F.explode(F.array("high", "low")).alias("node"), "low").distinct(), "node")
         return written(_named_classes(rows, linked.select("digest", F.col("low").alias("component"))))
@@ -81,14 +84,20 @@ def _shared_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
     members = texts.select("node", F.explode("sketch").alias("bucket"))
     shared = with_totals(members, "bucket", "node", having=F.col("size") > 1, size=(F.sum, F.lit(1)))
-    by_size = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
-    return shared.withColumn("rank", by_size).where(F.col("rank") >= method.agreeing).select("bucket", "node")
+    own = Window.partitionBy("node")
+    by_size = F.row_number().over(own.orderBy(F.desc("size"), "bucket"))
+    ranked = shared.withColumns({"rank": by_size, "company": F.sum("size").over(own)})
+    return ranked.where(F.col("rank") >= method.agreeing).select("bucket", "node", "company")
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a ``node`` and an ``other``, with the link (``high``, ``low``) that holds if they are similar."""
-    led = with_totals(members, "bucket", "node", other=(F.min, "node")).where("node != other")
-    return led.selectExpr("node", "other", "node AS high", "other AS low").distinct()
+    """Pairs of a ``node`` and an ``other``, with the link (``high``, ``low``) that holds if they are similar.
+
+    A bucket's leader is the member with the most company in all its buckets, which tends to lie amid its group.
+    """
+    led = with_totals(members, "bucket", "node", leader=(F.max, F.struct("company", "node")))
+    pairs = led.selectExpr("node", "leader.node AS other").where("node != other").distinct()
+    return pairs.selectExpr("*", "greatest(node, other) AS high", "least(node, other) AS low")
 
 
 def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -96,7 +105,9 @@ def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select("bucket", "node", F.coalesce("low", "node").alias("component"))
 
 
-def _remaining_pairs(members: DataFrame, involved: DataFrame, method: OrderMinHash, tile: int) -> DataFrame:
+def _remaining_pairs(
+    members: DataFrame, involved: DataFrame, similarity: float, method: OrderMinHash, tile: int
+) -> DataFrame:
     """All candidates in different components. One of the two lies outside the main component of their bucket."""
     shares = members.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
@@ -110,8 +121,8 @@ def _remaining_pairs(members: DataFrame, involved: DataFrame, method: OrderMinHa
     as_any = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own_column, False))
     as_outsider = F.transform(F.sequence(F.lit(0), columns - 1), lambda col: place(own_row, col, True))
     places = F.when(F.expr("component = main.component"), as_any).otherwise(F.concat(as_any, as_outsider))
-    member = F.struct("node", "component", "sketch").alias("member")
-    placed = mixed.join(involved.select("node", "sketch"), "node").select("bucket", member, F.inline(places))
+    member = F.struct("node", "component", "sketch", "parity.kmers", "parity.bits").alias("member")
+    placed = mixed.join(involved.drop("text"), "node").select("bucket", member, F.inline(places))
     tiles = placed.groupBy("bucket", "row", "column").agg(
         F.collect_list(F.when(F.col("outsider"), F.col("member"))).alias("outsiders"),
         F.collect_list(F.when(~F.col("outsider"), F.col("member"))).alias("others"),
@@ -119,21 +130,27 @@ def _remaining_pairs(members: DataFrame, involved: DataFrame, method: OrderMinHa
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = [_agreeing(ours.values, theirs.values, method) for ours, theirs in zip(*batch.columns)]
+            found = [_possible(ours.values, theirs.values, similarity, method) for ours, theirs in zip(*batch.columns)]
             yield dict(zip(("node", "other", "high", "low"), np.unique(np.concatenate(found), axis=0).T.copy()))
 
     return map_batches(tiles.select("outsiders", "others"), search, "node long, other long, high long, low long").distinct()
 
 
-def _agreeing(ours: pa.StructArray, theirs: pa.StructArray, method: OrderMinHash) -> np.ndarray:
-    """The candidates of one tile, as rows of two nodes and their two components, the larger one first."""
+def _possible(ours: pa.StructArray, theirs: pa.StructArray, similarity: float, method: OrderMinHash) -> np.ndarray:
+    """The candidates of a tile that could be similar, as two nodes and their two components, the larger one first."""
     sketches = [side.field("sketch").flatten().to_numpy().reshape(-1, method.samples) for side in (ours, theirs)]
     chosen = np.nonzero((sketches[0][:, None] == sketches[1]).sum(axis=2, dtype=np.uint16) >= method.agreeing)
-    nodes, parts = (
+    nodes, parts, kmers = (
         np.column_stack([side.field(name).to_numpy()[places] for side, places in zip((ours, theirs), chosen)])
-        for name in ("node", "component")
+        for name in ("node", "component", "kmers")
     )
-    return -np.hstack([np.sort(-nodes), np.sort(-parts)])[parts[:, 0] != parts[:, 1]]
+    bits = [np.frombuffer(b"".join(side.field("bits").to_pylist()), np.uint64).reshape(len(side), -1) for side in (ours, theirs)]
+    most_different = kmers.sum(axis=1) * (1 - similarity) / (1 + similarity) + 1e-6
+    possible = (parts[:, 0] != parts[:, 1]) & (np.ptp(kmers, axis=1) <= most_different)
+    for some in np.array_split(np.flatnonzero(possible), 1 + possible.sum() // TILE_TEXTS):
+        different = np.bitwise_count(bits[0][chosen[0][some]] ^ bits[1][chosen[1][some]]).sum(axis=1)
+        possible[some] = different <= most_different[some]
+    return -np.hstack([np.sort(-nodes[possible]), np.sort(-parts[possible])])
 
 
 def _confirmed(pairs: DataFrame, involved: DataFrame, similarity: float, method: OrderMinHash) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from lakeloom.llm.runtime import Columns, per_text
 from lakeloom.llm.texts import LOW_HALF, ODD_MULTIPLIER, Texts, bounds_of, gram_hashes, lists, mix, owners, ranges
 
+PARITY_BITS = 8192
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -37,6 +39,21 @@ class OrderMinHash:
         """A ``digest`` of the words, null for a null text, and the ``sketch``, empty where k-mers are too few."""
         return per_text(self.sketch, "digest string, sketch array<long>")
 
+    def parities_of_text(self) -> Column:
+        """The number of labelled ``kmers``, and as ``bits`` whether an odd number of them hashes to each place.
+
+        Two texts differ in at least as many k-mers as bits, so the bits can rule a pair out but never lose one.
+        """
+
+        def parities(column: pa.Array) -> Columns:
+            labelled, bounds = self.labelled_kmers(*word_hashes(column))
+            bits = np.zeros((len(column), PARITY_BITS // 64), np.uint64)
+            cell, bit = np.divmod(labelled % np.uint64(PARITY_BITS), np.uint64(64))
+            np.bitwise_xor.at(bits, (owners(np.diff(bounds)), cell.view(np.int64)), np.uint64(1) << bit)
+            return {"kmers": np.diff(bounds), "bits": [own.tobytes() for own in bits]}
+
+        return per_text(parities, "kmers long, bits binary")
+
     def sketch(self, column: pa.Array) -> Columns:
         hashes, bounds = word_hashes(column)
         digests = [xxhash.xxh3_128_hexdigest(hashes[start:end].tobytes()) for start, end in pairwise(bounds.tolist())]

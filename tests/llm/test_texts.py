@@ -58,5 +58,5 @@ def test_components_of_long_paths_and_stars(frame):
     nodes = random.Random(0).sample(range(1000), 60)
     path, star = nodes[:20], nodes[20:]
     links = [*zip(path, path[1:]), *((max(star), node) for node in star if node != max(star))]
-    found = components(frame("high long, low long", *(sorted(link, reverse=True) for link in links)), materialize)
+    found = components(frame("high long, low long", *(sorted(link, reverse=True) for link in links)), materialize, 5)
     assert rows_of(found) == sorted((node, min(own)) for own in (path, star) for node in own if node != min(own))
