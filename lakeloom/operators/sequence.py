@@ -38,6 +38,9 @@ def _carry_forward(rows: DataFrame, within: Sequence[str], block_bits: Sequence[
     rows = rows.withColumn("_block", F.struct(*groups, F.shiftright("_position", block_bits[0]).alias("_position")))
     last_value = F.expr("max_by(_value, CASE WHEN _value IS NOT NULL THEN _position END) AS _value")
     summary = rows.groupBy("_block").agg(last_value).select("_block.*", "_value")
+    if block_bits[1:]:
+        # The next step reads its input twice, which would otherwise mean two more scans of the table.
+        summary = materialize(summary)
     before_block = _carry_forward(summary, within, block_bits[1:]).select(
         F.struct(*groups, "_position").alias("_block"), F.col("_value").alias("_before_block")
     )
