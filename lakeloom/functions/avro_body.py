@@ -1,4 +1,4 @@
-"""Decoding Avro binary bodies, so that a cluster need not have Spark's separately shipped Avro module.
+"""Decoding Avro binary bodies on clusters that lack Spark's separately shipped Avro module.
 
 The decoder works a column at a time: each field is read for all messages of an Arrow batch with a few numpy
 operations, so Python loops over the schema and not over the rows.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import decimal
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Tasks carry this module's code, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,14 +34,22 @@ MICROS_PER_TICK = {
 }
 
 
-def from_avro(body: Column, schema_json: str) -> Column:
-    """The record in ``body``; null unless the bytes are exactly one record of the schema."""
-    record = parse_schema(schema_json)
+def decode_by_id(schema_id: Column, body: Column, schemas: Mapping[int, str]) -> Column:
+    """A struct with a field for each schema, named by its id, in one call of Python however many schemas there are.
 
-    def avro_record(bodies: pa.Array) -> pa.Array:
-        return decode(bodies, record)
+    The field of the row's ``schema_id`` holds its record, if ``body`` is exactly one. All other fields are null.
+    """
+    records = {str(number): parse_schema(schema_json) for number, schema_json in schemas.items()}
 
-    return F.arrow_udf(avro_record, spark_type(record))(body)
+    def avro_records(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        named, decoded = ids.fill_null(-1).to_numpy(), []
+        for number, record in records.items():
+            own = named == int(number)
+            decoded.append(decode(bodies.filter(own), record).take(pa.array(np.cumsum(own) - 1, mask=~own)))
+        return pa.StructArray.from_arrays(decoded, list(records))
+
+    by_id = StructType([StructField(number, spark_type(record)) for number, record in records.items()])
+    return F.arrow_udf(avro_records, by_id)(schema_id, body)
 
 
 def parse_schema(schema_json: str) -> Node:

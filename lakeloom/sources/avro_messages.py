@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from lakeloom.errors import DeclarationError
 from lakeloom.frames import Keep, keep_nothing, spread
 from lakeloom.functions import avro_frame
-from lakeloom.functions.avro_body import MICROS_PER_TICK, Node, from_avro, parse_schema, spark_type
+from lakeloom.functions.avro_body import MICROS_PER_TICK, Node, parse_schema, spark_type
+from lakeloom.functions.avro_decoders import choose_decoder
 from lakeloom.functions.evolution import ALIASES_KEY, DEFAULT_KEY, conform, widen
 from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import IngestSpec
@@ -87,14 +88,12 @@ class AvroMessages(TopicFeed):
 
 
 def parse_avro(records: DataFrame, writers: Sequence[RegisteredSchema], reader: StructType) -> DataFrame:
-    """Add ``payload``, ``problem`` and ``writer_version`` to raw messages. Only the bodies pass through Python."""
+    """Add ``payload``, ``problem`` and ``writer_version`` to raw messages."""
     raw, named = F.col("raw"), F.col("schema_id")
-    decoded = {
-        f"as_{writer.schema_id}": from_avro(F.when(named == writer.schema_id, avro_frame.body(raw)), writer.schema_json)
-        for writer in writers
-    }
-    records = records.withColumn("schema_id", avro_frame.schema_id(raw)).withColumns(decoded)
-    as_read = [conform(F.col(name), records.schema[name].dataType, reader) for name in decoded]
+    schemas = {writer.schema_id: writer.schema_json for writer in writers}
+    decoded = choose_decoder(records.sparkSession)(named, avro_frame.body(raw), schemas) if schemas else F.struct()
+    records = records.withColumn("schema_id", avro_frame.schema_id(raw)).withColumn("decoded", decoded)
+    as_read = [conform(F.col("decoded")[own.name], own.dataType, reader) for own in records.schema["decoded"].dataType]
     versions = [F.when(named == writer.schema_id, writer.version) for writer in writers]
     unframed = avro_frame.frame_problem(raw, [writer.schema_id for writer in writers])
     # The cast attaches the reader's defaults and aliases, by which the table presents the rows of older versions.
@@ -116,7 +115,7 @@ def route_by_header(messages: DataFrame, known_ids: Collection[int], routed: Tab
     problem, named = avro_frame.frame_problem(value, known_ids), avro_frame.schema_id(value).alias("schema_id")
     quarantine.overwrite(messages.where(problem.isNotNull()).select(*position, problem.alias("route"), named, value))
     bodies = messages.where(problem.isNull()).select(*position, avro_frame.body(value).alias("body"), named)
-    routed.overwrite(bodies, partition_by=["schema_id"])
+    routed.overwrite(bodies, subfolders=["schema_id"])
 
 
 def reader_schema(schemas: Sequence[RegisteredSchema]) -> StructType:

@@ -3,14 +3,17 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeloom.functions import avro_frame
-from lakeloom.functions.avro_body import decode, from_avro, parse_schema
+from lakeloom.functions.avro_body import decode, decode_by_id, parse_schema
+from lakeloom.functions.avro_decoders import NATIVE_CLASS, choose_decoder, decode_natively
 from tests import avro_codec
 
 
@@ -88,10 +91,31 @@ def test_remaining_types_reach_spark(frame):
     plain = {"flag": True, "single": 1.5, "pair": b"ab", "counts": {"a": 1}}
     body = avro_codec.encode(schema, {**plain, "day": 1, "time": -1, "price": (-125).to_bytes(1, signed=True)})
     logical = {"day": date(1970, 1, 2), "time": datetime(1969, 12, 31, 23, 59, 59, 999_000), "price": Decimal("-1.25")}
-    (row,) = frame("body binary", [body]).select(from_avro(F.col("body"), json.dumps(schema))).first()
+    (row,) = frame("body binary", [body]).select(decode_by_id(F.lit(7), F.col("body"), {7: json.dumps(schema)})["7"]).first()
     assert row.asDict() == plain | logical
 
 
+def test_one_call_of_python_decodes_each_body_by_its_own_schema(frame):
+    schemas = {n: {"type": "record", "name": "R", "fields": [{"name": "v", "type": kind}]} for n, kind in enumerate(["long", "string"])}
+    bodies = [(n, avro_codec.encode(schemas[n], {"v": value})) for n, value in ((1, "a"), (0, 5), (1, "b"))]
+    decoded = decode_by_id(F.col("id"), F.col("body"), {n: json.dumps(schema) for n, schema in schemas.items()})
+    rows = frame("id long, body binary", *bodies, (9, b"\0"), (None, None)).select(decoded["0"]["v"], decoded["1"]["v"])
+    assert rows.collect() == [(None, "a"), (5, None), (None, "b"), (None, None), (None, None)]
+
+
+def test_sparks_own_decoder_is_chosen_exactly_where_it_works(spark, frame):
+    schema = json.dumps({"type": "record", "name": "R", "fields": [{"name": "v", "type": "long"}]})
+    try:
+        frame("body binary", [b"\2"]).select(decode_natively(F.lit(1), F.col("body"), {1: schema})).collect()
+    except (AnalysisException, TypeError):
+        assert choose_decoder(spark) is decode_by_id
+    else:
+        assert choose_decoder(spark) is decode_natively
+    with_module = Mock()
+    with_module._jsparkSession.sharedState().jarClassLoader().getResource = {NATIVE_CLASS: "found"}.get
+    assert choose_decoder(with_module) is decode_natively
+
+
 def test_headers_are_split_and_judged(frame):
     values = [None, b"", b"\x01\x00\x00\x00\x2a", b"\x00\xff\xff\xff\xff", b"\x00\x00\x00\x00\x2a\x04a"]
     value = F.col("value")
