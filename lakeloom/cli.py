@@ -37,7 +37,8 @@ from lakeloom.sources.landing import FolderLanding
 from lakeloom.sources.registry import FixedRegistry
 from lakeloom.sources.topics import KafkaBrokers, TopicArchive
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.layout import compact, lay_out, superseded_files
+from lakeloom.storage.layout import compact, lay_out
+from lakeloom.storage.upsert import Upserted
 
 Declared = TypeVar("Declared")
 
@@ -50,7 +51,8 @@ class Commands:
     def __init__(self, arguments: argparse.Namespace):
         self.arguments = arguments
         self.spark = build_session()
-        self.lake = Lakehouse(self.spark, arguments.lake).set_up()
+        self.lake = Lakehouse(self.spark, arguments.lake, arguments.catalog_names).set_up()
+        self._changes: list[Upserted | None] = []
 
     @functools.cached_property
     def metadata(self) -> Metadata:
@@ -65,7 +67,7 @@ class Commands:
     def bronze(self, once: bool = False) -> bool:
         """Run ingests. One whose spec is continuous runs until it is stopped."""
         if self.arguments.full_refresh and not self.arguments.names:
-            raise DeclarationError("--full-refresh empties tables, so it needs the names of their ingests")
+            raise DeclarationError("--full-refresh rebuilds tables, so it needs the names of their ingests")
         specs = [spec.triggered() if once else spec for spec in self._chosen(self.metadata.specs())]
         outcomes = run_ingests(self.lake, specs, self._sources(), self.arguments.full_refresh)
         for outcome in outcomes:
@@ -75,17 +77,18 @@ class Commands:
     def silver(self) -> bool:
         """Run silver jobs from their stored marks."""
         outcomes = run_jobs(self.lake, self.metadata, self._chosen(self.metadata.jobs()))
+        self._changes = [outcome.change for outcome in outcomes]
         for outcome in outcomes:
             detail = outcome.error or f"{outcome.row_count} rows written, mark {outcome.mark}"
             print(f"{outcome.name}: {outcome.status}, {detail}")
         return not any(outcome.error for outcome in outcomes)
 
     def gold(self) -> bool:
-        """Refresh the groups of each report that loads have touched, and publish what each consumer is granted."""
+        """Bring each report up to date, and publish what each consumer is granted."""
         failed = set()
         for report in self._chosen([report for report in self.metadata.reports() if report.source]):
             try:
-                print(f"{report.name}: {refresh_report(self.lake, report).snapshot().rows} rows")
+                print(f"{report.name}: {refresh_report(self.lake, report, self._changes).snapshot().rows} rows")
             except (LakeloomError, PySparkException) as error:
                 print(f"{report.name}: failed, {error}")
                 failed.add(report.name)
@@ -167,11 +170,6 @@ class Commands:
         else:
             compact(table)
 
-    def superseded(self) -> None:
-        """List the files that a table no longer uses, for a retention job to remove."""
-        for file in superseded_files(self.lake.existing_table(self.arguments.table)):
-            print(file)
-
     def _job(self) -> SilverJob:
         arguments = self.arguments
         return SilverJob(self.lake, self.metadata.contract(arguments.contract), arguments.source, arguments.destination)
@@ -212,6 +210,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeloom", description=__doc__)
     parser.add_argument("--lake", required=True, help="the folder of the lakehouse")
+    parser.add_argument("--catalog-names", help="keep tables in the catalog too, as in '{catalog}_{schema}.{table}'")
     parser.add_argument("--metadata", help="the folder of specs, contracts, jobs and reports")
     parser.add_argument("--landing", help="the folder that relative source paths start from")
     parser.add_argument("--topic-archive", help="read topics from these Parquet files instead of brokers")
@@ -229,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     layers = {layer: command(layer) for layer in ("bronze", "silver", "gold")}
     for layer in layers.values():
         layer.add_argument("names", nargs="*", help="only these, instead of all that are declared")
-    layers["bronze"].add_argument("--full-refresh", action="store_true", help="empty the named tables and start anew")
+    layers["bronze"].add_argument("--full-refresh", action="store_true", help="rebuild the named tables")
     load, preview = command("load", "contract"), command("preview", "contract")
     for by_contract in (load, preview):
         by_contract.add_argument("--source", help="read this table instead of the contract's")
@@ -246,7 +245,6 @@ def _parser() -> argparse.ArgumentParser:
     command("marks")
     command("sql", "statement")
     command("compact", "table").add_argument("--sort-by", help="lay the rows out in ranges of these columns")
-    command("superseded", "table")
     return parser
 
 

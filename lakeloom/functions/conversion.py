@@ -89,16 +89,17 @@ def always_converts(source: T.DataType, target: T.DataType) -> bool:
     return source == target or source in widenings.get(target, ())
 
 
-def parse_plain(text: Column, target: T.DataType) -> Column:
+def parse_plain(text: Column, target: T.DataType, is_sure: Column | None = None) -> Column:
     """Read text that has the plain spelling of ``target``, outer spaces aside. Overflows and the rest are null."""
     spelling = next((pattern for kind, pattern in _PLAIN_SPELLINGS if isinstance(target, kind)), None)
-    return parse_matching(text, f" *{spelling} *", target) if spelling else text.try_cast(target)
+    return parse_matching(text, f" *{spelling} *", target, is_sure) if spelling else text.try_cast(target)
 
 
-def parse_matching(text: Column, pattern: str, target: T.DataType) -> Column:
-    """Cast the text that matches ``pattern`` from end to end."""
+def parse_matching(text: Column, pattern: str, target: T.DataType, is_sure: Column | None = None) -> Column:
+    """Cast the text that matches ``pattern`` from end to end. Where ``is_sure`` holds, it is known to."""
     # A failing cast costs an exception, so misfits are kept from reaching one.
-    value = F.when(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), text).try_cast(target)
+    matches = text.rlike(rf"\A{pattern}\z")
+    value = F.when(matches if is_sure is None else is_sure | matches, text).try_cast(target)
     return _finite(value, target) if isinstance(target, (T.FloatType, T.DoubleType)) else value
 
 

@@ -47,6 +47,26 @@ def widen(old: T.DataType, new: T.DataType, reconcile: Combine | None = None) ->
     return reconcile(old, new) if reconcile else T.StringType()
 
 
+def extend(old: T.DataType, new: T.DataType) -> T.DataType:
+    """The old type with the fields that only the new one has, at any depth. No field changes its type."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        return merge_fields(old, new, extend)
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(extend(old.elementType, new.elementType))
+    return old
+
+
+def only_lacks_fields(old: T.DataType, new: T.DataType) -> bool:
+    """Whether data of the old type is data of the new one once its missing fields are null."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        had = {field.name: field.dataType for field in old}
+        added_as_null = all(f.metadata.keys().isdisjoint((DEFAULT_KEY, ALIASES_KEY)) for f in new if f.name not in had)
+        return added_as_null and all(only_lacks_fields(had[f.name], f.dataType) for f in new if f.name in had)
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return only_lacks_fields(old.elementType, new.elementType)
+    return same_type(old, new)
+
+
 def apply_hints(inferred: T.DataType, hints: T.DataType) -> T.DataType:
     """Let declared types outrank inferred ones. Hinted fields that the data lacks are added.
 
@@ -112,13 +132,18 @@ def numbered_repeats(names: list[str]) -> list[str]:
 
 
 def conform(value: Column, old: T.DataType, new: T.DataType) -> Column:
-    """Present a value of the ``old`` type in the ``new`` one. Struct fields match by name."""
+    """Present a value of the ``old`` type in the ``new`` one. Struct fields match by name.
+
+    A single value becomes a list of one and the own text of a struct, and is found there again on the way back.
+    """
     if same_type(old, new):
         return value
     if isinstance(new, T.ArrayType):
         if isinstance(old, T.ArrayType):
             return F.transform(value, lambda item: conform(item, old.elementType, new.elementType))
         return F.when(value.isNotNull(), F.array(conform(value, old, new.elementType)))
+    if isinstance(old, T.ArrayType):
+        return conform(F.get(value, 0), old.elementType, new)
     if isinstance(new, T.StructType):
         if isinstance(old, T.StructType):
             fields = conform_fields(value.getField, old, new)
@@ -127,7 +152,9 @@ def conform(value: Column, old: T.DataType, new: T.DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(new, T.MapType) and isinstance(old, T.MapType):
         return F.transform_values(value, lambda key, item: conform(item, old.valueType, new.valueType))
-    if isinstance(old, (T.StructType, T.ArrayType, T.MapType)):
+    if isinstance(old, T.StructType) and TEXT_FIELD in old.names:
+        return conform(value[TEXT_FIELD], old[TEXT_FIELD].dataType, new)
+    if isinstance(old, (T.StructType, T.MapType)):
         value = F.to_json(value)
     return F.from_json(value.cast("string"), new) if isinstance(new, T.MapType) else value.try_cast(new)
 

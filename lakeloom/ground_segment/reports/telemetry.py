@@ -16,7 +16,6 @@ from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.plans.metadata import Metadata
 from lakeloom.storage.layout import lay_out
-from lakeloom.storage.table import ROW_IN_FILE_COLUMN
 
 
 def gold_fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SilverJob(site.lake, DECLARED.contract("readings").with_options(replace="if_ranked_higher"))
     report = DECLARED.report("craft_days")
     for load in site.loads("sensor_readings"):
-        job.load(load.rows, load.run_time)
-        refresh_report(site.lake, report)
+        refresh_report(site.lake, report, [job.load(load.rows, load.run_time).change])
     gold = site.lake.table(report.table)
     return gold.read_as("craft_id bigint, day date, readings bigint, valued bigint, last_ingested_at timestamp_ntz")
 
@@ -60,16 +58,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_layout_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the appended readings into a folder per day, sorted by craft, and summarize the days and their files."""
     site = Site(spark, data_dir)
-    table = site.attach("sensor_readings", "gold.telemetry.readings")
+    table = site.lake.table("gold.telemetry.readings")
+    for delivered in [load.rows for load in site.loads("sensor_readings")] or [site.read("sensor_readings")]:
+        table.append(delivered)
     laid_out = lay_out(table, partition_by={"day": F.col("measured_at").cast("date")}, sort_by=["craft_id"])
-    rows = table.scan(laid_out.parts, laid_out.schema, with_file=True)
+    rows = table.read().withColumn("opens_file", F.expr("_metadata.row_index = 0" if laid_out.rows else "false"))
     return rows.groupBy("day").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("reading_id").alias("readings"),
         F.min("craft_id").alias("min_craft_id"),
         F.max("craft_id").alias("max_craft_id"),
         F.coalesce(F.sum(F.length("note")), F.lit(0)).alias("note_chars"),
-        F.count_if(F.col(ROW_IN_FILE_COLUMN) == 0).alias("file_count"),
+        F.count_if("opens_file").alias("file_count"),
     )
 
 

@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+from lakeloom.errors import DeclarationError
 from lakeloom.frames import materialize, small_frame
 from lakeloom.functions.columns import all_of, column, quoted
 from lakeloom.functions.conversion import convert
 from lakeloom.functions.evolution import conform_fields
 from lakeloom.functions.utc import instant_to_utc
-from lakeloom.operators.merge import candidates, outranking
+from lakeloom.operators.merge import outranking, upsert
 from lakeloom.plans.contract import Contract
+from lakeloom.storage.catalog import CatalogTable, literal
+from lakeloom.storage.location import Location
 from lakeloom.storage.table import Snapshot, Staged, Table
-from lakeloom.storage.upsert import in_key_ranges, key_ranges, upsert_part
+from lakeloom.storage.upsert import Upserted, touched_parts, upsert_staged
+
+FORMATS_WITHOUT_MERGE = ("parquet", "orc")
 
 
 class Merged(NamedTuple):
     rows_written: int
     updated: int
     table_rows: int
+    change: Upserted | None = None
 
 
 class Destination(Protocol):
@@ -34,7 +40,7 @@ class Destination(Protocol):
         """The stored rows, null in the columns that a batch would add. Raises if it would change a column's type."""
 
     def merge(self, staged: Staged, properties: Mapping[str, Any]) -> Merged:
-        """Upsert the staged rows that may replace stored ones. If there are none, nothing is changed."""
+        """Upsert the staged rows that may replace stored ones. If there are none, no row is changed."""
 
 
 class LakehouseDestination:
@@ -53,89 +59,96 @@ class LakehouseDestination:
 
     def merge(self, staged: Staged, properties: Mapping[str, Any]) -> Merged:
         base = self.table.snapshot()
-        staged = self._ready_to_publish(staged, base)
-        if not staged.part.rows:
+        rivals = touched_parts(base, staged)
+        if self.contract.options.replace != "always" and rivals and staged.rows:
+            stored = self.table.scan(rivals, self.table.schema_with(base, staged.schema))
+            winners = _winners(self.table.read_staged(staged), stored, self.contract)
+            all_rows, staged = staged, self.table.stage(winners, partition_by=staged.partition_by)
+            all_rows.discard()
+        if not staged.rows:
             staged.discard()
             return Merged(0, 0, base.rows)
-        upserted = upsert_part(self.table, base, staged.part, self.contract.keys, properties=properties)
-        return Merged(staged.part.rows, upserted.replaced_rows, upserted.table_rows)
-
-    def _ready_to_publish(self, staged: Staged, base: Snapshot) -> Staged:
-        """The batch without the rows that lose to stored ones, and laid out by key range if it is large."""
-        ranges = key_ranges(self.table, [staged.part])
-        competes = self.contract.options.replace != "always" and base.rows and staged.part.rows
-        if ranges <= 1 and not competes:
-            return staged
-        rows = self.table.scan([staged.part])
-        if competes:
-            rows = _winners(rows, self.stored(rows.schema), self.contract)
-        rewritten = self.table.stage(in_key_ranges(rows, self.contract.keys, ranges))
-        staged.discard()
-        return rewritten
+        change = upsert_staged(self.table, base, staged, self.contract.keys, properties=properties)
+        return Merged(staged.rows, change.replaced_rows, change.after.rows, change)
 
 
 class CatalogDestination:
-    """The session's table of the same name, in a format that has ``MERGE INTO``. The lakehouse only stages for it.
+    """A table of the session's catalogs. The lakehouse only stages for it.
+
+    A format that has ``MERGE INTO`` does the upsert itself. A Parquet or ORC table is written anew, to a folder in the
+    lakehouse, and then pointed at that folder in one step; its old files stay as they are.
 
     Such a table cannot take ``properties`` together with its rows, so a run that is stopped before its mark merges
     its batch again. That changes nothing, except that a row with a null key is inserted a second time.
     """
 
-    def __init__(self, table: Table, contract: Contract):
-        self.spark = table.spark
-        self.staging = table
+    def __init__(self, staging: Table, contract: Contract, name: str):
+        self.spark = staging.spark
+        self.staging = staging
         self.contract = contract
-        self._name_parts = table.name.split(".")
-        self._name = quoted(*self._name_parts)
+        self.table = CatalogTable(self.spark, name)
 
     def row_count(self) -> int:
-        return self.spark.table(self._name).count() if self._exists() else 0
+        return self.table.read().count() if self.table.exists() else 0
 
     def stored(self, batch_schema: StructType) -> DataFrame:
-        if not self._exists():
+        if not self.table.exists():
             return small_frame(self.spark, [], batch_schema)
-        in_utc = {name: instant_to_utc(column(name)) for name in self._instant_columns()}
-        rows = self.spark.table(self._name).withColumns(in_utc)
+        rows = self.table.read().withColumns({name: instant_to_utc(column(name)) for name in self._instant_columns()})
         widened = self.staging.schema_with(Snapshot(schema=rows.schema), batch_schema)
         return rows.select(*conform_fields(column, rows.schema, widened))
 
     def merge(self, staged: Staged, properties: Mapping[str, Any]) -> Merged:
         try:
-            batch, written, before = self.staging.scan([staged.part]), staged.part.rows, self.row_count()
+            batch, written, before = self.staging.read_staged(staged), staged.rows, self.row_count()
             stored = self.stored(batch.schema)
             if self.contract.options.replace != "always" and before and written:
                 batch = materialize(_winners(batch, stored, self.contract))
                 written = batch.count()
-            if not written:
+            if not written and self.table.exists():
                 return Merged(0, 0, before)
-            self._write(batch.select(*conform_fields(column, batch.schema, stored.schema)))
+            write = self._upsert if self.table.exists() else self._create
+            write(batch.select(*conform_fields(column, batch.schema, stored.schema)))
         finally:
             staged.discard()
         after = self.row_count()
         return Merged(written, before + written - after, after)
 
-    def _write(self, batch: DataFrame) -> None:
-        if not self._exists():
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(*self._name_parts[:-1])}")
-            batch.write.saveAsTable(self._name)
-            return
-        zoned = {name: convert(column(name), TimestampNTZType(), TimestampType()) for name in self._instant_columns()}
-        same_key = all_of(F.expr(f"{self._name}.{key} = _batch.{key}") for key in map(quoted, self.contract.keys))
-        merge = batch.withColumns(zoned).alias("_batch").mergeInto(self._name, same_key)
-        if len(batch.columns) > len(self.spark.table(self._name).columns):
-            merge = merge.withSchemaEvolution()
-        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+    def _create(self, batch: DataFrame) -> None:
+        chosen = self.contract.options.format.lower()
+        if chosen in FORMATS_WITHOUT_MERGE:
+            self.table.create(batch.schema, chosen, self._new_folder(batch, chosen))
+        else:
+            self.table.create_schema()
+            batch.write.saveAsTable(self.table.name, format=chosen)
 
-    def _exists(self) -> bool:
-        return self.spark.catalog.tableExists(self._name)
+    def _upsert(self, batch: DataFrame) -> None:
+        zoned = {name: convert(column(name), TimestampNTZType(), TimestampType()) for name in self._instant_columns()}
+        batch, stored, details = batch.withColumns(zoned), self.table.read(), self.table.details()
+        added, provider = batch.schema.toNullable()[len(stored.columns) :], details.get("Provider", "").lower()
+        if provider not in FORMATS_WITHOUT_MERGE:
+            keys = map(quoted, self.contract.keys)
+            same_key = all_of(F.expr(f"{self.table.name}.{key} = _batch.{key}") for key in keys)
+            merge = batch.alias("_batch").mergeInto(self.table.name, same_key)
+            merge = merge.withSchemaEvolution() if added.fields else merge
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+            return
+        if "# Partition Information" in details or "Num Buckets" in details:
+            raise DeclarationError(f"{self.table.name} is partitioned or bucketed, so it needs a format with MERGE INTO")
+        folder = self._new_folder(upsert(stored, batch, self.contract.keys), provider)
+        if added.fields:
+            self.table.alter(f"ADD COLUMNS ({added.toDDL()})")
+        self.table.alter(f"SET LOCATION {literal(folder)}")
+
+    def _new_folder(self, rows: DataFrame, chosen_format: str) -> Location:
+        folder = (self.staging.location / "data").new_folder().location
+        rows.write.save(str(folder), format=chosen_format)
+        return folder
 
     def _instant_columns(self) -> list[str]:
         """The table's zone-aware timestamps, which stand for the contract's timestamps in UTC."""
-        return [field.name for field in self.spark.table(self._name).schema if field.dataType == TimestampType()]
-
-
-DESTINATIONS = {"lakehouse": LakehouseDestination, "catalog": CatalogDestination}
+        return [field.name for field in self.table.read().schema if field.dataType == TimestampType()]
 
 
 def _winners(batch: DataFrame, stored: DataFrame, contract: Contract) -> DataFrame:
-    return outranking(batch, candidates(stored, batch, contract.keys), contract.keys, *contract.contest)
+    return outranking(batch, stored, contract.keys, *contract.contest)

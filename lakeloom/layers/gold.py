@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from lakeloom.errors import DeclarationError, MissingSetting
-from lakeloom.functions.columns import column
-from lakeloom.operators.aggregate import aggregate, select_groups
+from lakeloom.frames import union_all
+from lakeloom.functions.columns import any_of, column
+from lakeloom.operators.aggregate import aggregate, key_columns, select_groups
 from lakeloom.operators.lookup import look_up
-from lakeloom.operators.merge import within_key_range
 from lakeloom.plans.access import Grant
 from lakeloom.plans.report import Report
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.scratch import scratch_tables
 from lakeloom.storage.table import Snapshot, Table
-from lakeloom.storage.upsert import changed_rows, is_worth_searching, upsert_part
+from lakeloom.storage.upsert import PARTITIONED_BY, Upserted, require_partition_of_key, upsert_staged
 
 BUILT_FROM = "built_from"
+# The touched days of a refresh reach the scan as at most this many ranges, which may take in some days between.
+DAY_RANGES = 32
 
 
 def publish(lake: Lakehouse, table_name: str, rows: DataFrame, description: str | None = None) -> Table:
@@ -40,40 +44,42 @@ def build_report(lake: Lakehouse, report: Report, source: DataFrame | None = Non
         return publish(lake, report.table, aggregate(rows, report), report.description)
     silver, gold = lake.table(report.source), lake.table(report.table)
     current = silver.snapshot()
-    provenance = _provenance(report, current.version)
-    if gold.snapshot().properties.get(BUILT_FROM) != provenance:
+    base, provenance = gold.snapshot(), _provenance(report, current)
+    if base.properties.get(BUILT_FROM) != provenance:
         rows = aggregate(silver.scan(current.parts, current.schema), report)
-        gold.overwrite(rows, properties={"description": report.description, BUILT_FROM: provenance})
+        require_partition_of_key(rows, key_columns(report), report.partition_by)
+        staged = gold.stage(rows, partition_by=report.partition_by)
+        properties = {"description": report.description, BUILT_FROM: provenance, PARTITIONED_BY: report.partition_by}
+        gold.publish(base, staged.parts, staged.schema, properties)
     return gold
 
 
-def refresh_report(lake: Lakehouse, report: Report) -> Table:
-    """Bring a report up to date with its source table, recomputing only the groups touched since it was built.
+def refresh_report(lake: Lakehouse, report: Report, changes: Sequence[Upserted | None] = ()) -> Table:
+    """Bring a report up to date with its source table, recomputing only the groups that loads have touched.
 
-    Those are the groups that new rows joined and the groups that replaced rows left; one that is left empty
-    disappears. Any number of loads may lie in between. A report that is new, was redeclared or has subtotals is built
-    in full, and so is one whose source was overwritten or changed its columns.
+    Those are the groups of the batches' rows and of the rows that they replaced; one that is left empty disappears.
+    They are known if ``changes`` has the change of every load since the report was built, or if the source has only
+    gained rows. Otherwise the report is built in full, as is one that is new, was redeclared or has subtotals.
     """
     gold = lake.table(report.table)
     base = gold.snapshot()
-    built_from = base.properties.get(BUILT_FROM) or {"source_version": 0}
-    same_report = built_from == _provenance(report, built_from["source_version"])
-    if not same_report or not report.groups or report.subtotals != "none":
+    built_from = base.properties.get(BUILT_FROM) or {}
+    if built_from.get("report") != _identity(report) or not report.groups or report.subtotals != "none":
         return build_report(lake, report)
-
     silver = lake.table(report.source)
     current = silver.snapshot()
-    if current.version == built_from["source_version"]:
-        return gold
-    changed = changed_rows(silver, silver.snapshot(built_from["source_version"]), current)
+    changed = _touched_rows(silver, current, built_from, changes)
     if changed is None:
         return build_report(lake, report)
 
-    properties = {BUILT_FROM: _provenance(report, current.version)}
-    with scratch_tables() as write:
-        touched = write(select_groups(changed, report).distinct())
-        fresh = gold.stage(aggregate(_rows_of_groups(silver, current, report, touched), report)).part
-        upsert_part(gold, base, fresh, list(report.groups), null_safe=True, stale_keys=touched, properties=properties)
+    stale = gold.stage(select_groups(changed, report).distinct(), partition_by=report.partition_by)
+    try:
+        rows = _rows_of_groups(silver.scan(current.parts, current.schema), report, gold.read_staged(stale))
+        fresh = gold.stage(aggregate(rows, report), partition_by=report.partition_by)
+        properties = {BUILT_FROM: _provenance(report, current)}
+        upsert_staged(gold, base, fresh, list(report.groups), null_safe=True, stale=stale, properties=properties)
+    finally:
+        stale.discard()
     return gold
 
 
@@ -93,7 +99,7 @@ def publish_grants(lake: Lakehouse, grants: Sequence[Grant]) -> list[tuple[Grant
 
     for table in map(lake.table, lake.table_names()):
         if table.snapshot().properties.get("consumer") and table.name not in allowed:
-            table.reset()
+            table.clear()
     for name, grant in allowed.items():
         lake.table(name).overwrite(granted_view(lake.read(grant.table), grant), properties={"consumer": grant.consumer})
     return [(grant, lake.table(name)) for name, grant in allowed.items()]
@@ -105,12 +111,39 @@ def granted_view(rows: DataFrame, grant: Grant) -> DataFrame:
     return rows.where(grant.rows).select(*shown)
 
 
-def _rows_of_groups(source: Table, snapshot: Snapshot, report: Report, groups: DataFrame) -> DataFrame:
-    """The source rows in these groups. The groups' range is pushed into the scan of a large table."""
+def on_days(day_sql: str, days: Sequence[int | None]) -> Column:
+    """A few ranges that hold these days, counted from 1970. Spark turns each into a range of the day's timestamp."""
+    day, known = F.expr(day_sql), sorted(number for number in days if number is not None)
+    widest_gaps = sorted(range(1, len(known)), key=lambda place: known[place - 1] - known[place])[: DAY_RANGES - 1]
+    cuts = sorted({0, len(known), *(place for place in widest_gaps if known[place] > known[place - 1] + 1)})
+    bounds = [(F.lit(known[start]), F.lit(known[end - 1])) for start, end in pairwise(cuts)]
+    inside = any_of(day.between(F.date_from_unix_date(first), F.date_from_unix_date(last)) for first, last in bounds)
+    # Spark does not see that a day is null only where its timestamp is, and would then push none of the ranges.
+    stored = re.fullmatch(r"(?i)\s*(?:to_)?date\((\w+)\)\s*", day_sql)
+    return inside | (F.col(stored[1]) if stored else day).isNull() if None in days else inside
+
+
+def _touched_rows(
+    source: Table, current: Snapshot, built_from: Mapping[str, Any], changes: Sequence[Upserted | None]
+) -> DataFrame | None:
+    """The rows that came or went since the report was built. None if there are none, or if they are not known."""
+    versions = range(built_from["version"] + 1, current.version + 1)
+    if not versions or current.schema.simpleString() != built_from["schema"]:
+        return None
+    added = current.parts_after(built_from["version"])
+    if current.rows - sum(part.rows for part in added) == built_from["rows"]:
+        return source.scan(added, current.schema)
+    loads = {change.after.version: change for change in changes if change and change.table.name == source.name}
+    return union_all([loads[version].touched_rows() for version in versions]) if loads.keys() >= set(versions) else None
+
+
+def _rows_of_groups(rows: DataFrame, report: Report, groups: DataFrame) -> DataFrame:
+    """The source rows in these groups. Groups that are days narrow the scan."""
     keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
-    rows, groups = source.scan(snapshot.parts, snapshot.schema).withColumns(keys), groups.toDF(*keys)
-    if is_worth_searching(source, snapshot):
-        rows = within_key_range(rows, groups, list(keys), null_safe=True)
+    rows, groups = rows.withColumns(keys), groups.toDF(*keys)
+    for key, sql in zip(keys, report.groups.values()):
+        if groups.schema[key].dataType == DateType():
+            rows = rows.where(on_days(sql, [day for (day,) in groups.select(F.unix_date(key)).distinct().collect()]))
     return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
 
 
@@ -118,5 +151,10 @@ def _consumer_schema(consumer: str) -> str:
     return "for_" + re.sub(r"\W+", "_", consumer.lower()).strip("_")
 
 
-def _provenance(report: Report, source_version: int) -> dict:
-    return {"report": repr(replace(report, description=None)), "source_version": source_version}
+def _identity(report: Report) -> str:
+    return repr(replace(report, description=None))
+
+
+def _provenance(report: Report, source: Snapshot) -> dict[str, Any]:
+    described = {"version": source.version, "rows": source.rows, "schema": source.schema.simpleString()}
+    return {"report": _identity(report), **described}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import MissingSetting
-from lakeloom.frames import materialize
-from lakeloom.layers.destinations import DESTINATIONS, Destination
-from lakeloom.layers.staging import StagedBatch, reduce_batch, stage_batch
-from lakeloom.operators.merge import candidates, upsert_actions
+from lakeloom.frames import materialize, union_all
+from lakeloom.layers.destinations import CatalogDestination, Destination, LakehouseDestination
+from lakeloom.layers.staging import StagedBatch, reduce_batch, rejected_rows, stage_batch
+from lakeloom.operators.dedup import surplus_rows
+from lakeloom.operators.merge import upsert_actions
 from lakeloom.operators.projection import MappedColumn, Projection
 from lakeloom.operators.quality import apply_procedures
 from lakeloom.operators.watermark import beyond_mark, mark_text, within_period
@@ -28,6 +29,7 @@ from lakeloom.plans.contract import Contract
 from lakeloom.plans.settings import Span
 from lakeloom.storage.control import Mark
 from lakeloom.storage.lakehouse import Lakehouse
+from lakeloom.storage.upsert import Upserted
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ WRITE_DATE_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one run did. The marks are text, as in the control table."""
+    """What one run did. The marks are text, as in the control table. A report can be refreshed by the ``change``."""
 
     mark_before: str | None
     mark_after: str | None
@@ -47,6 +49,7 @@ class LoadResult:
     rows_rejected: int = 0
     rows_written: int = 0
     updated: int = 0
+    change: Upserted | None = field(default=None, compare=False, repr=False)
 
     @property
     def status(self) -> str:
@@ -81,7 +84,9 @@ class SilverJob:
         if (named := contract.destination_table) not in (None, destination):
             log.warning("contract '%s' names %s, but loads %s", contract.contract_id, named, destination)
         self.table = lake.table(destination)
-        self.destination: Destination = DESTINATIONS[contract.options.store](self.table, contract)
+        self.destination: Destination = LakehouseDestination(self.table, contract)
+        if contract.options.store == "catalog":
+            self.destination = CatalogDestination(self.table, contract, lake.catalog_name(destination))
         self.quarantine = lake.table(f"{destination}_quarantine")
         self._on_step = on_step
         self._projections: dict[StructType, Projection] = {}
@@ -92,10 +97,14 @@ class SilverJob:
         """Load the rows beyond the stored mark, or all rows if there is none."""
         mark = self.stored_mark()
         rows, source_version = self._unseen_rows(mark) if source is None else (source, 0)
-        if source_version and source_version == self._seen_version(mark):
+        if source_version and source_version == self._seen_version(mark, source_version):
             self.check(rows)
             return LoadResult(mark.watermark_value, mark.watermark_value, self.destination.row_count())
         batch = self._stage(self._pending(rows, mark), mark, run_time, stamps)
+        if not source_version:
+            self._set_aside(batch, reread=self._pending(rows, mark))
+        elif self._needs_quarantine(batch):
+            self._set_aside_by_version(batch, mark, source_version)
         new_mark = self._moved(mark, batch, batch.newest_written)
         if source_version and batch.newest_read == batch.newest_written:
             new_mark = replace(new_mark, source_table=self.source_table, source_version=source_version)
@@ -106,12 +115,17 @@ class SilverJob:
         rows: DataFrame,
         run_time: datetime | None = None,
         stamps: Mapping[str, Any] | None = None,
-        properties: Mapping[str, Any] | None = None,
+        receipt: Mapping[str, Any] | None = None,
     ) -> LoadResult:
-        """Load these rows as one whole batch, whatever the mark, which moves forward only."""
+        """Load these rows as one whole batch, whatever the mark, which moves forward only.
+
+        Each call is a new batch, all of whose rejects are stored. A ``receipt``, which is published with the rows,
+        names the batch, so that repeating it after a stop stores none of them twice.
+        """
         mark = self.stored_mark()
         batch = self._stage(rows, mark, run_time, stamps)
-        return self._commit(batch, mark, self._moved(mark, batch, batch.newest_written), properties)
+        self._set_aside(batch, new=rows, receipt=receipt)
+        return self._commit(batch, mark, self._moved(mark, batch, batch.newest_written), receipt)
 
     def backfill(
         self, start: str, end: str, source: DataFrame | None = None, run_time: datetime | None = None
@@ -122,7 +136,9 @@ class SilverJob:
         low, high = (F.lit(str(bound)).cast(watermark.type) for bound in (start, end))
         period = rows.where(within_period(watermark.value, low, high, watermark.stored_time))
         mark = self.stored_mark()
-        return self._commit(self._stage(period, mark, run_time), mark, mark)
+        batch = self._stage(period, mark, run_time)
+        self._set_aside(batch, reread=period)
+        return self._commit(batch, mark, mark)
 
     def catch_up(
         self, span: Span, source: DataFrame | None = None, run_time: datetime | None = None
@@ -144,6 +160,7 @@ class SilverJob:
             start = F.lit(earliest).cast(watermark.type)
             taken = rows.where(within_period(watermark.value, start, start + F.lit(span), watermark.stored_time))
             batch = self._stage(taken, mark, run_time)
+            self._set_aside(batch, reread=taken)
             yield earliest, self._commit(batch, mark, self._moved(mark, batch, batch.newest_read))
 
     def preview(self, source: DataFrame | None = None) -> DataFrame:
@@ -154,8 +171,7 @@ class SilverJob:
         mark = self.stored_mark()
         rows = self._unseen_rows(mark)[0] if source is None else source
         batch = materialize(reduce_batch(self._pending(rows, mark), self._projection(rows)))
-        stored = candidates(self.destination.stored(batch.schema), batch, self.contract.keys)
-        return upsert_actions(batch, stored, self.contract.keys, *self.contract.contest)
+        return upsert_actions(batch, self.destination.stored(batch.schema), self.contract.keys, *self.contract.contest)
 
     def check(self, source: DataFrame | None = None) -> None:
         """Raise if the contract does not fit the source's schema or the stored table. No row is read."""
@@ -193,10 +209,40 @@ class SilverJob:
         write_date = (run_time or datetime.now(UTC)).strftime(WRITE_DATE_FORMAT)
         self.lake.create_schema_of(self.table.name)
         all_stamps = {**(stamps or {}), WRITE_DATE_COLUMN: write_date}
-        batch = stage_batch(rows, self._projection(rows), self.table, self.quarantine, mark, all_stamps)
+        batch = stage_batch(rows, self._projection(rows), self.table, mark, all_stamps)
         self._on_step("staged")
         return batch
 
+    def _needs_quarantine(self, batch: StagedBatch) -> bool:
+        declared = "quarantine" in (self.contract.options.on_cast_error, self.contract.options.null_keys)
+        return batch.rows_rejected > 0 or (declared and not self.quarantine.exists())
+
+    def _set_aside_by_version(self, batch: StagedBatch, mark: Mark, source_version: int) -> None:
+        """The quarantine knows the version of the source up to which it has the rejects. Later writes are new."""
+        source, key = self.lake.table(self.source_table), f"checked.{self.contract.contract_id}.{self.source_table}"
+        snapshot, checked = source.snapshot(source_version), self.quarantine.snapshot().properties.get(key, 0)
+        read = snapshot.parts_after(self._seen_version(mark, source_version))
+        new, old = ([part for part in read if (part.added_in > checked) == is_new] for is_new in (True, False))
+        pending = [self._pending(source.scan(parts, snapshot.schema), mark) for parts in (new, old)]
+        self._set_aside(batch, pending[0], pending[1] if old else None, {key: source_version} if new else None)
+
+    def _set_aside(
+        self,
+        batch: StagedBatch,
+        new: DataFrame | None = None,
+        reread: DataFrame | None = None,
+        receipt: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Store all rejects among ``new`` rows. Rows that an earlier run may have read too have nothing to be told
+        by but their values, so of their rejects only those are stored that the quarantine lacks."""
+        held = self.quarantine.snapshot()
+        if not self._needs_quarantine(batch) or held.has(receipt):
+            return
+        rejects = [rejected_rows(rows, self._projection(rows)) for rows in (new, reread) if rows is not None]
+        if reread is not None and held.rows:
+            rejects[-1] = surplus_rows(rejects[-1], self.quarantine.scan(held.parts, rejects[-1].schema))
+        self.quarantine.append(union_all(rejects), receipt)
+
     def _commit(
         self, batch: StagedBatch, mark: Mark, new_mark: Mark, properties: Mapping[str, Any] | None = None
     ) -> LoadResult:
@@ -217,6 +263,7 @@ class SilverJob:
             rows_rejected=batch.rows_rejected,
             rows_written=merged.rows_written,
             updated=merged.updated,
+            change=merged.change,
         )
 
     def _moved(self, mark: Mark, batch: StagedBatch, value: str | None) -> Mark:
@@ -230,12 +277,13 @@ class SilverJob:
             return self._read_source(), 0
         source = self.lake.table(self.source_table)
         snapshot = source.snapshot()
-        seen = self._seen_version(mark) if self._seen_version(mark) <= snapshot.version else 0
-        return source.scan(snapshot.parts_after(seen), snapshot.schema), snapshot.version
+        unseen = snapshot.parts_after(self._seen_version(mark, snapshot.version))
+        return source.scan(unseen, snapshot.schema), snapshot.version
 
-    def _seen_version(self, mark: Mark) -> int:
+    def _seen_version(self, mark: Mark, current: int) -> int:
         same_job = (mark.source_table, mark.watermark_column) == (self.source_table, self.contract.watermark_column)
-        return mark.source_version if same_job and not self.contract.options.lookback else 0
+        usable = same_job and mark.source_version <= current and not self.contract.options.lookback
+        return mark.source_version if usable else 0
 
     def _read_source(self) -> DataFrame:
         return self.lake.read(self._required(self.source_table, "source"))

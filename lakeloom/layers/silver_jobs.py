@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
@@ -20,6 +20,7 @@ from lakeloom.plans.metadata import Metadata
 from lakeloom.session import side_by_side
 from lakeloom.storage.control import ControlTable, Mark
 from lakeloom.storage.lakehouse import Lakehouse
+from lakeloom.storage.upsert import Upserted
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ class JobOutcome:
     row_count: int
     mark: str | None
     error: Exception | None = None
+    change: Upserted | None = field(default=None, compare=False, repr=False)
 
 
 def run_jobs(
@@ -63,7 +65,8 @@ def run_jobs(
             result = job.run(run_time=run_time)
         except Exception as error:
             return _failure(lake, spec, error)
-        return JobOutcome(spec.name, job.table.name, result.status, result.rows_written, result.mark_after)
+        written = result.status, result.rows_written, result.mark_after
+        return JobOutcome(spec.name, job.table.name, *written, change=result.change)
 
     prepared = [(spec, prepare(spec)) for spec in (metadata.jobs() if specs is None else specs)]
     if _independent([job for _, job in prepared if isinstance(job, SilverJob)]):

@@ -12,13 +12,14 @@ from pyspark.sql.types import StringType
 
 from lakeloom.errors import DuplicateKeys, UnconvertibleValues
 from lakeloom.functions.columns import any_of, none_null, quoted
-from lakeloom.operators.dedup import latest_per_key, surplus_rows
+from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.projection import Projection
 from lakeloom.operators.quality import apply_procedures, drop_missing_required
 from lakeloom.operators.watermark import mark_text
 from lakeloom.plans.contract import Contract
 from lakeloom.storage.control import Mark
 from lakeloom.storage.table import Staged, Table
+from lakeloom.storage.upsert import require_partition_of_key
 
 REASON = "reject_reason"
 
@@ -38,12 +39,12 @@ class StagedBatch:
 
 
 def stage_batch(
-    rows: DataFrame, projection: Projection, table: Table, quarantine: Table, mark: Mark, stamps: Mapping[str, Any]
+    rows: DataFrame, projection: Projection, table: Table, mark: Mark, stamps: Mapping[str, Any]
 ) -> StagedBatch:
     """Map, deduplicate, drop incomplete rows, clean and write, in one scan and one shuffle.
 
     What must be known about the input is summed per key before the shuffle and observed after it, so counting
-    needs no pass of its own and stays exact when tasks are retried. Only a batch with rejects is read again.
+    needs no pass of its own and stays exact when tasks are retried.
     """
     contract, options = projection.contract, projection.contract.options
     watermark = projection.columns.get(contract.watermark_column)
@@ -57,7 +58,8 @@ def stage_batch(
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
     batch = _finish(_latest_with_totals(rows, projection).observe(seen, *sums, newest("_newest")), contract, stamps)
     table.schema_with(table.snapshot(), batch.schema)
-    staged = table.stage(batch, [newest(contract.watermark_column)])
+    require_partition_of_key(batch, contract.keys, options.partition_by)
+    staged = table.stage(batch, [newest(contract.watermark_column)], options.partition_by)
 
     totals = seen.get
     read, failures, accepted = (totals[name] for name in _COUNTS)
@@ -65,9 +67,6 @@ def stage_batch(
         if failures and options.on_cast_error == "fail":
             raise UnconvertibleValues(contract.contract_id, read, failures, _failures_by_column(rows, projection))
         _require_distinct_keys(table, staged, contract)
-    if accepted < read or ("quarantine" in (options.on_cast_error, options.null_keys) and not quarantine.exists()):
-        rejects = rows.select(*projection.raw_values(), _reject_reason(projection).alias(REASON))
-        _append_unseen(quarantine, rejects.where(F.col(REASON).isNotNull()))
     newest_values = totals["newest"], staged.metrics["newest"]
     return StagedBatch(staged, read, read - accepted, *newest_values, watermark_type.simpleString())
 
@@ -77,6 +76,12 @@ def reduce_batch(rows: DataFrame, projection: Projection) -> DataFrame:
     return _finish(_latest_with_totals(rows, projection), projection.contract, stamps={})
 
 
+def rejected_rows(rows: DataFrame, projection: Projection) -> DataFrame:
+    """The rows that ``stage_batch`` rejects: their mapped columns as they came, with the reason."""
+    judged = rows.select(*projection.raw_values(), _reject_reason(projection).alias(REASON))
+    return judged.where(F.col(REASON).isNotNull())
+
+
 def _latest_with_totals(rows: DataFrame, projection: Projection) -> DataFrame:
     """Each key's latest row that is not rejected, if it has one, beside totals over all the rows of the key."""
     contract = projection.contract
@@ -123,15 +128,7 @@ def _require_distinct_keys(table: Table, staged: Staged, contract: Contract) ->
     cleaned = {name for _, names in contract.procedures for name in names}
     if contract.options.clean_first or cleaned.isdisjoint(contract.keys):
         return
-    keyed = table.scan([staged.part]).where(none_null(contract.keys))
+    keyed = table.read_staged(staged).where(none_null(contract.keys))
     per_key = keyed.groupBy(*map(quoted, contract.keys)).agg(F.count("*").alias("_rows"))
     if repeated := per_key.where("_rows > 1").drop("_rows").first():
         raise DuplicateKeys(contract.contract_id, repeated.asDict())
-
-
-def _append_unseen(quarantine: Table, rejects: DataFrame) -> None:
-    """Rejects do not move the mark, so later runs may meet them again. Those already in quarantine are skipped."""
-    base = quarantine.snapshot()
-    if base.rows:
-        rejects = surplus_rows(rejects, quarantine.scan(base.parts, rejects.schema))
-    quarantine.append(rejects)

@@ -42,7 +42,10 @@ def aggregate(rows: DataFrame, report: Report) -> DataFrame:
         (F.hll_sketch_estimate(total) if measure.function == "approx_distinct" else total).alias(measure.name)
         for measure, total in totals.items()
     ]
-    if report.subtotals == "cube":
+    if report.subtotals != "none" and report.total_if_empty and select_groups(rows, report).isEmpty():
+        level = F.lit(2 ** len(groups) - 1 if report.subtotals == "cube" else len(groups))
+        result = narrow.agg(level.alias(LEVEL), *(F.first(column(name)).alias(name) for name in report.groups), *measures)
+    elif report.subtotals == "cube":
         result = narrow.cube(*groups).agg(F.grouping_id().cast("int").alias(LEVEL), *measures)
     elif report.subtotals == "rollup":
         result = narrow.rollup(*groups).agg(F.bit_count(F.grouping_id()).alias(LEVEL), *measures)

@@ -10,13 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeloom.frames import fits_broadcast
 from lakeloom.functions.columns import all_of, column, none_null, quoted
 
-_RANGE_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
-
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Batch rows replace the whole stored row with their key, or are added. Columns that a side lacks are null.
@@ -72,30 +69,6 @@ def upsert_actions(
     return paired.select(*map(quoted, keys), *outcome)
 
 
-def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that may have a key of the batch, so that a join with it need not shuffle the whole table."""
-    if fits_broadcast(stored):
-        return stored
-    in_range = within_key_range(stored, batch, keys)
-    return matching(in_range, batch, keys) if fits_broadcast(_renamed(batch, keys)) else in_range
-
-
-def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """Narrow ``rows`` to the range of each key column in ``other``, which lets Parquet skip whole row groups.
-
-    The bounds are computed right away, with one pass over the keys of ``other``.
-    """
-    types = {key: rows.schema[key].dataType for key in keys if isinstance(rows.schema[key].dataType, _RANGE_TYPES)}
-    if not types:
-        return rows
-    extents = [F.expr(f"(string(min({key})), string(max({key})), any({key} IS NULL))") for key in map(quoted, types)]
-    conditions = []
-    for (key, key_type), (low, high, has_null) in zip(types.items(), other.agg(*extents).first()):
-        inside = column(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type))
-        conditions.append(inside | column(key).isNull() if null_safe and has_null else inside)
-    return rows.where(all_of(conditions))
-
-
 def _loses(ranking: Sequence[str], ties_win: bool) -> Column:
     own_rank = F.struct(*(column(name).alias(_other(name)) for name in ranking))
     stored_rank = F.struct(*(quoted(_other(name)) for name in ranking))

@@ -39,7 +39,10 @@ class LoadOptions:
         lenient: Ignore unknown procedures and columns in ``quality_procedures``, and turn other types into text.
         spark_types: Admit any Spark type, such as ``decimal(18,2)``, beside the contract type names.
         versions_column: Add a column that counts the rows of the batch that had the key.
-        store: The destination is a table of the lakehouse, or one of the session's catalogs that has ``MERGE INTO``.
+        partition_by: SQL over the key columns, such as ``id DIV 1000000``. An upsert reads and rewrites only the
+            partitions in which its batch has rows.
+        store: The destination is a table of the lakehouse, or of the session's catalogs.
+        format: The format in which a catalog table is created. Any but Parquet and ORC must have ``MERGE INTO``.
     """
 
     on_cast_error: str = "fail"
@@ -53,7 +56,9 @@ class LoadOptions:
     lenient: bool = False
     spark_types: bool = False
     versions_column: str | None = None
+    partition_by: str | None = None
     store: str = "lakehouse"
+    format: str = "parquet"
 
     def updated(self, settings: Mapping[str, Any]) -> LoadOptions:
         only_known(settings, vars(self), "a contract's options")
@@ -115,6 +120,8 @@ class Consumer:
 
 @dataclass(frozen=True)
 class Contract:
+    """``fault`` says why a declaration could not be read; such a contract has nothing else."""
+
     contract_id: str
     columns: tuple[ColumnMapping, ...]
     keys: tuple[str, ...] = ()
@@ -126,6 +133,7 @@ class Contract:
     options: LoadOptions = field(default_factory=LoadOptions)
     producer: str | None = None
     consumers: tuple[Consumer, ...] = ()
+    fault: str | None = None
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Contract:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from lakeloom.plans.settings import one_of, only_known, required
+from lakeloom.plans.settings import flag, one_of, only_known, required
 
 FUNCTIONS = ("count", "sum", "min", "max", "avg", "count_distinct", "approx_distinct", "approx_quantile")
 SUBTOTALS = ("none", "rollup", "cube")
@@ -42,7 +42,11 @@ class Measure:
 
 @dataclass(frozen=True)
 class Report:
-    """``groups`` and ``derived`` map column names to SQL: over the source's rows, and over the aggregated rows."""
+    """``groups`` and ``derived`` map column names to SQL: over the source's rows, and over the aggregated rows.
+
+    ``partition_by`` is SQL over the groups; a refresh rewrites only the partitions in which groups changed. With
+    ``total_if_empty``, a report with subtotals has its grand total even if no row counts.
+    """
 
     name: str
     measures: tuple[Measure, ...]
@@ -53,6 +57,8 @@ class Report:
     source: str | None = None
     destination: str | None = None
     description: str | None = None
+    partition_by: str | None = None
+    total_if_empty: bool = False
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Report:
@@ -62,6 +68,7 @@ class Report:
         checked = {
             "measures": tuple(Measure.from_json(column, entry) for column, entry in measures.items()),
             "subtotals": one_of(document.get("subtotals", "none"), SUBTOTALS, "subtotals"),
+            "total_if_empty": flag(document.get("total_if_empty", False), "total_if_empty"),
         }
         return cls(**{**document, **checked})
 

@@ -12,6 +12,7 @@ from lakeloom.frames import collect_bounded
 from lakeloom.functions.conversion import convert
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.watermark import mark_text
+from lakeloom.storage.catalog import CatalogTable
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.location import Location, literal_path
 
@@ -52,12 +53,24 @@ class ControlTable:
     """A JSON table with one current row per contract.
 
     Each contract appends to a folder of its own. Jobs therefore never contend for the table, a job finds its mark
-    without a scan, and earlier marks remain as history.
+    without a scan, and earlier marks remain as history. With a ``catalog_name``, that name shows the current rows in
+    the session's catalog, and the same name with ``_history`` shows all.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
+    def __init__(self, spark: SparkSession, location: Location, catalog_name: str | None = None):
         self.spark = spark
         self.location = location
+        self._current = catalog_name and CatalogTable(spark, catalog_name)
+        self._history = catalog_name and CatalogTable(spark, f"{catalog_name}_history")
+
+    def create(self) -> None:
+        self.location.make_folder()
+        if self._history:
+            schema = DataType.fromDDL(CONTROL_SCHEMA)
+            self._history.create(schema, "json OPTIONS (recursiveFileLookup true)", self.location)
+            latest = f"SELECT max_by(struct(*), version) AS mark FROM {self._history.name} GROUP BY contract_id"
+            shown = ", ".join(f"mark.{name}" for name in schema.names if name != "version")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._current.name} AS SELECT {shown} FROM ({latest})")
 
     def get(self, contract_id: str) -> Mark | None:
         """The contract's row, or None if it has none. A row that cannot be read is an error, not a first run."""
@@ -66,7 +79,10 @@ class ControlTable:
 
     def put(self, mark: Mark) -> bool:
         """Insert or update the contract's row. Returns whether anything changed."""
-        return self._journal(mark.contract_id).update(asdict(mark))
+        changed = self._journal(mark.contract_id).update(asdict(mark))
+        if changed and self._history and self._history.exists():
+            self.spark.catalog.refreshTable(self._history.name)
+        return changed
 
     def reset(self, contract_id: str) -> None:
         """Forget the mark, so that the contract's next run reads all of its source."""

@@ -3,37 +3,57 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import DeclarationError, TableNotFound
 from lakeloom.functions.columns import quoted
+from lakeloom.storage.catalog import show_in_catalog
 from lakeloom.storage.control import ControlTable
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 SYSTEM_FOLDER = "lakeloom.system"
+MARKS_TABLE = "silver.control.marks"
 
 _NAME_PART = re.compile(r"\w[\w-]*")
 
 
 class Lakehouse:
-    """Tables named ``catalog.schema.table``, kept at ``<root>/<catalog>/<schema>/<table>``."""
+    """Tables named ``catalog.schema.table``, kept at ``<root>/<catalog>/<schema>/<table>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``catalog_names``, every table and the marks are also kept in the session's catalog, for any Spark code to
+    read. It is a pattern: ``{catalog}.{schema}.{table}``, or ``{catalog}_{schema}.{table}`` for Spark's own catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog_names: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self.catalog_names = catalog_names
         self.system = self.root / SYSTEM_FOLDER
-        self.control = ControlTable(spark, self.system / "marks")
+        self.control = ControlTable(spark, self.system / "marks", catalog_names and self.catalog_name(MARKS_TABLE))
 
     def set_up(self) -> Lakehouse:
-        """Create the three catalogs and the empty control table. What is already there stays."""
-        for folder in (*(self.root / layer for layer in LAYERS), self.control.location):
-            folder.make_folder()
+        """Create the three catalogs and the empty control table. What is already there stays.
+
+        The session's catalog hears of all tables, in case it is new or a job was stopped before it could tell it.
+        """
+        for layer in LAYERS:
+            (self.root / layer).make_folder()
+        self.control.create()
+        for name in self.table_names() if self.catalog_names else ():
+            self._show(self.table(name))
         return self
 
+    def catalog_name(self, name: str) -> str:
+        """What the session's catalog calls a table."""
+        if not self.catalog_names or not _is_table_name(name):
+            return name
+        return self.catalog_names.format_map(dict(zip(("catalog", "schema", "table"), name.split("."))))
+
     def create_schema_of(self, table_name: str) -> None:
         """Create the catalog and schema of a table, if they are absent."""
         catalog, schema, _ = split_table_name(table_name)
@@ -42,7 +62,7 @@ class Lakehouse:
     def table(self, name: str) -> Table:
         """A handle on a table, which need not exist yet."""
         catalog, schema, table = split_table_name(name)
-        return Table(self.spark, name, self.root / catalog / schema / table)
+        return Table(self.spark, name, self.root / catalog / schema / table, self._show)
 
     def existing_table(self, name: str) -> Table:
         if not self.holds(name):
@@ -65,19 +85,21 @@ class Lakehouse:
         """Read a table of this lakehouse or, failing that, a table or view of the session's catalogs."""
         if self.holds(name):
             return self.table(name).read()
-        try:
-            known = self.spark.catalog.tableExists(name)
-        except AnalysisException as error:
-            raise TableNotFound(name) from error
-        if not known:
-            raise TableNotFound(name)
-        return self.spark.read.table(name)
+        for known in dict.fromkeys((self.catalog_name(name), name)):
+            with suppress(AnalysisException):
+                if self.spark.catalog.tableExists(known):
+                    return self.spark.read.table(known)
+        raise TableNotFound(name)
 
     def create_views(self) -> None:
         """Let SQL read each table ``a.b.c``, as it is now, through the temporary view ``a_b_c``."""
         for name in self.table_names():
             self.table(name).read().createOrReplaceTempView(quoted(name.replace(".", "_")))
 
+    def _show(self, table: Table) -> None:
+        if self.catalog_names:
+            show_in_catalog(table, self.catalog_name(table.name))
+
 
 def split_table_name(name: str) -> list[str]:
     if not _is_table_name(name):

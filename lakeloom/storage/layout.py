@@ -1,4 +1,4 @@
-"""Upkeep of a table that grew by many small writes: fewer files, in an order that suits its readers."""
+"""Jobs that rewrite a table which grew by many small writes: into fewer files, or an order that suits its readers."""
 
 from __future__ import annotations
 
@@ -10,37 +10,22 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import worthwhile_tasks
 from lakeloom.functions.columns import column
-from lakeloom.storage.location import Location
-from lakeloom.storage.table import Part, Snapshot, Table
+from lakeloom.storage.table import Snapshot, Table
 
 FILE_BYTES = 256 * 1024 * 1024
-
-# Files below this size are worth merging.
-SMALL_FILE_SETTING = "spark.lakeloom.compact.smallFileBytes"
 SMALL_FILE_BYTES = 32 * 1024 * 1024
-# Writers merge them once this many writes have left some.
-SMALL_WRITES_SETTING = "spark.lakeloom.compact.afterSmallWrites"
-SMALL_WRITES = 200
 
 
-def compact(table: Table) -> Snapshot:
-    """Merge the parts that consist of small files. Well-sized files stay, so the cost follows the recent writes."""
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Snapshot:
+    """Merge the appended folders that consist of small files. The others stay, so the cost follows recent writes."""
     base = table.snapshot()
-    small = _small_parts(table, base)
+    plain = [part for part in base.parts if not part.has_subfolders and not part.partition]
+    small = [part for part in plain if part.size < part.file_count * small_file_bytes]
     files = math.ceil(sum(part.size for part in small) / FILE_BYTES)
     if sum(part.file_count for part in small) <= files:
         return base
-    merged = table.stage(table.scan(small, base.schema).coalesce(files)).part.as_copy_of(small)
-    merged_folders = {part.folder for part in small}
-    kept = [part for part in base.parts if part.folder not in merged_folders]
-    return table.publish(base, [*kept, merged], base.schema)
-
-
-def compact_if_fragmented(table: Table) -> None:
-    """For a writer to call after each write. A stream is never idle, so no other job could compact its table."""
-    limit = int(table.spark.conf.get(SMALL_WRITES_SETTING, str(SMALL_WRITES)))
-    if len(_small_parts(table, table.snapshot())) >= limit:
-        compact(table)
+    merged = table.stage(table.scan(small, base.schema).coalesce(files)).as_copy_of(small)
+    return table.publish(base, [*base.parts_except(small), *merged], base.schema)
 
 
 def lay_out(table: Table, partition_by: Mapping[str, Column], sort_by: Sequence[str]) -> Snapshot:
@@ -55,23 +40,5 @@ def lay_out(table: Table, partition_by: Mapping[str, Column], sort_by: Sequence[
     tasks = max(math.ceil(base.size / FILE_BYTES), worthwhile_tasks(table.spark, base.size))
     # The row's place comes last, so that a value that holds much of the table is cut into even ranges too.
     ranges = rows.withColumn("_place", F.monotonically_increasing_id()).repartitionByRange(tasks, *order, "_place")
-    part = table.stage(ranges.drop("_place").sortWithinPartitions(*order), partition_by=list(partition_by)).part
-    return table.publish(base, [part.as_copy_of(base.parts)] if base.parts else [], part.schema)
-
-
-def superseded_files(table: Table) -> list[Location]:
-    """The table's own data files that its current version does not use: older versions, and writes that were stopped.
-
-    The library leaves them in place, as a reader may still hold an older version. A retention job can remove them
-    while no writer is running.
-    """
-    parts = table.snapshot().parts
-    whole = {part.folder for part in parts if part.files is None}
-    used = {path for part in parts if part.files is not None for path in part.paths}
-    folders = [folder for folder in (table.location / "data").folders() if str(folder) not in whole]
-    return [file for folder in folders for file in folder.files() if str(file) not in used]
-
-
-def _small_parts(table: Table, snapshot: Snapshot) -> list[Part]:
-    limit = int(table.spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
-    return [part for part in snapshot.parts if part.size < part.file_count * limit and not part.partitioned]
+    staged = table.stage(ranges.drop("_place").sortWithinPartitions(*order), subfolders=list(partition_by))
+    return table.publish(base, staged.as_copy_of(base.parts), staged.schema)

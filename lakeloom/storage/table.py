@@ -1,14 +1,13 @@
-"""A Parquet table that changes all at once.
+"""A Parquet table that changes all at once: write a folder, then publish it.
 
-Every write goes to a new folder. It becomes visible when a small JSON document, the next version, lists that
-folder among the table's parts. Readers therefore never see half a write, and a stopped job leaves the table as it
-was. A table has one writer at a time.
+A folder becomes visible when a small JSON document, the next version, lists it among the table's parts. Readers
+therefore never see half a write, and a stopped job leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -18,30 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SchemaConflict, TableNotFound
-from lakeloom.frames import small_frame, union_all
+from lakeloom.frames import collect_bounded, small_frame, union_all
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import conform_fields, merge_fields, same_type
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.location import Location, OwnFolder, literal_path, path_of_uri
 
-FILE_COLUMN = "_stored_file"
-ROW_IN_FILE_COLUMN = "_row_in_file"
-
-# Table properties: the last version that dropped rows other than by replacing their keys, and the last that started
-# the table afresh.
-CLEARED_IN = "cleared_in"
-RESET_IN = "reset_in"
-
+_PARTITION = "_partition"
+_STATE = "state"
 # The version that lists a folder says that it is complete, so it needs no _SUCCESS file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
 class Part:
-    """The rows of one write. ``files`` is set once later writes have replaced some of the folder's files.
+    """One folder of rows. ``partition`` names the partition that all of them belong to, if they were written so.
 
-    ``added_in`` is the version that brought the newest of these rows. Rows that are merely copied to new files keep
-    it, so a job that follows the table does not take them for new ones.
+    ``added_in`` is the version that brought the newest of these rows. Rows that are merely copied to a new folder
+    keep it, so a job that follows the table does not take them for new ones.
     """
 
     folder: str
@@ -49,22 +42,10 @@ class Part:
     rows: int
     size: int
     file_count: int
-    partitioned: bool = False
-    files: Sequence[str] | None = None
+    has_subfolders: bool = False
+    partition: str | None = None
     added_in: int = 0
 
-    @property
-    def paths(self) -> list[str]:
-        return [self.folder] if self.files is None else [f"{self.folder}/{name}" for name in self.files]
-
-    def limited_to(self, paths: Collection[str]) -> Part:
-        """Some of the part's files. ``rows`` and ``size`` are still those of them all."""
-        names = sorted(path.removeprefix(self.folder + "/") for path in paths)
-        return replace(self, files=names, file_count=len(names))
-
-    def as_copy_of(self, originals: Sequence[Part]) -> Part:
-        return replace(self, added_in=max(part.added_in for part in originals))
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -83,10 +64,18 @@ class Snapshot:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
+    def has(self, receipt: Mapping[str, Any] | None) -> bool:
+        """Whether these properties, which name a batch, were published."""
+        return bool(receipt) and all(self.properties.get(key) == value for key, value in receipt.items())
+
     def parts_after(self, version: int) -> list[Part]:
         """The parts that hold rows which the table did not have at that version."""
         return [part for part in self.parts if part.added_in > version]
 
+    def parts_except(self, parts: Sequence[Part]) -> list[Part]:
+        folders = {part.folder for part in parts}
+        return [part for part in self.parts if part.folder not in folders]
+
     def to_json(self) -> dict[str, Any]:
         layouts = defaultdict(list)
         for part in self.parts:
@@ -110,10 +99,19 @@ class Snapshot:
 class Staged:
     """Rows that are written but not yet visible, with the metrics taken while writing them."""
 
-    part: Part
+    parts: Sequence[Part]
+    schema: StructType
+    partition_by: str | None
     metrics: Mapping[str, Any]
     _folder: OwnFolder
 
+    @property
+    def rows(self) -> int:
+        return self.metrics["rows"]
+
+    def as_copy_of(self, originals: Sequence[Part]) -> list[Part]:
+        return [replace(part, added_in=max(old.added_in for old in originals)) for part in self.parts]
+
     def discard(self) -> None:
         self._folder.remove()
 
@@ -128,16 +126,22 @@ class Staged:
 
 
 class Table:
-    def __init__(self, spark: SparkSession, name: str, location: Location):
+    """``on_publish`` hears of every new version."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, location: Location, on_publish: Callable[[Table], None] | None = None
+    ):
         self.spark = spark
         self.name = name
         self.location = location
+        self._on_publish = on_publish
         self._versions = Journal(location / "versions")
 
     @property
     def state(self) -> Location:
         """The folder in which the stream that feeds this table keeps its schema and progress."""
-        return self.location / f"state-{self.snapshot().properties.get(RESET_IN, 0)}"
+        taken_over = self.snapshot().properties.get(_STATE)
+        return Location(self.spark, taken_over) if taken_over else self.location / _STATE
 
     @property
     def checkpoint(self) -> Location:
@@ -162,54 +166,47 @@ class Table:
         """The table in a declared shape: null in columns that it lacks so far, and empty before its first write."""
         return self.scan(self.snapshot().parts, StructType.fromDDL(ddl))
 
-    def scan(self, parts: Sequence[Part], schema: StructType | None = None, with_file: bool = False) -> DataFrame:
-        """Read parts in ``schema``, by default the first one's. Parts that were written alike share one scan.
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self.scan(staged.parts, staged.schema)
 
-        ``with_file`` adds each row's file and its place in that file.
-        """
+    def scan(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
+        """Read parts in ``schema``, by default the first one's. Parts that were written alike share one scan."""
         schema = parts[0].schema if schema is None else schema
         layouts = defaultdict(list)
         for part in parts:
-            layouts[part.schema, part.folder if part.partitioned else None] += part.paths
-        place = [f"_metadata.file_path {FILE_COLUMN}", f"_metadata.row_index {ROW_IN_FILE_COLUMN}"] if with_file else []
+            layouts[part.schema, part.has_subfolders and part.folder].append(literal_path(part.folder))
         scans = []
-        for (written_as, base), paths in layouts.items():
-            reader = self.spark.read.schema(written_as)
-            rows = (reader.option("basePath", base) if base else reader).parquet(*map(literal_path, paths))
-            if with_file or base or not same_type(written_as, schema):
-                rows = rows.select(*conform_fields(column, written_as, schema), *map(F.expr, place))
-            scans.append(rows)
-        if scans:
-            return union_all(scans)
-        nothing = small_frame(self.spark, [], schema)
-        return nothing.withColumns({FILE_COLUMN: F.lit(""), ROW_IN_FILE_COLUMN: F.lit(0)}) if with_file else nothing
-
-    def files_of(self, part: Part) -> set[str]:
-        """The paths of a part's data files."""
-        if part.files is not None:
-            return set(part.paths)
-        return {path_of_uri(uri) for uri in self.scan([part]).inputFiles()}
-
-    def is_intact(self, part: Part) -> bool:
-        """Whether a part still has all its files. A retention job may have removed those of older versions."""
-        folder = Location(self.spark, part.folder)
-        if not folder.exists() or folder.usage().files < part.file_count:
-            return False
-        return part.files is None or self.files_of(replace(part, files=None)).issuperset(part.paths)
-
-    def stage(self, rows: DataFrame, metrics: Sequence[Column] = (), partition_by: Sequence[str] = ()) -> Staged:
+        for (written_as, has_subfolders), paths in layouts.items():
+            rows = self.spark.read.schema(written_as).parquet(*paths)
+            fits = not has_subfolders and same_type(written_as, schema)
+            scans.append(rows if fits else rows.select(*conform_fields(column, written_as, schema)))
+        return union_all(scans) if scans else small_frame(self.spark, [], schema)
+
+    def stage(
+        self,
+        rows: DataFrame,
+        metrics: Sequence[Column] = (),
+        partition_by: str | None = None,
+        subfolders: Sequence[str] = (),
+    ) -> Staged:
         """Write rows to a new folder of this table, without publishing them.
 
-        The row count and ``metrics`` are observed in the writing stage, where Spark counts a retried task once.
+        Each value of the SQL expression ``partition_by`` becomes a part, which can later be replaced by itself. The
+        columns ``subfolders`` instead name folders inside one part, for readers to skip. The row count and
+        ``metrics`` are observed in the writing stage, where Spark counts a retried task once.
         """
-        folder = (self.location / "data").new_folder()
+        folder, schema = (self.location / "data").new_folder(), rows.schema.toNullable()
         observation = Observation()
         observed = rows.observe(observation, F.expr("count(*) AS rows"), *metrics)
-        observed.write.options(**_WRITE_OPTIONS).parquet(str(folder.location), partitionBy=list(partition_by))
+        if partition_by:
+            observed, subfolders = observed.withColumn(_PARTITION, F.expr(partition_by)), [_PARTITION]
+        observed.write.options(**_WRITE_OPTIONS).parquet(str(folder.location), partitionBy=list(subfolders))
         measured = observation.get
-        schema = rows.schema.toNullable()
-        part = Part(str(folder.location), schema, measured["rows"], *folder.location.usage(), bool(partition_by))
-        return Staged(part, measured, folder)
+        if partition_by:
+            parts = self._partitions(folder.location, schema, measured["rows"])
+        else:
+            parts = [Part(str(folder.location), schema, measured["rows"], *folder.location.usage(), bool(subfolders))]
+        return Staged([part for part in parts if part.rows], schema, partition_by, measured, folder)
 
     def publish(
         self, base: Snapshot, parts: Sequence[Part], schema: StructType, properties: Mapping[str, Any] | None = None
@@ -219,26 +216,33 @@ class Table:
         parts = [part if part.added_in else replace(part, added_in=version) for part in parts if part.rows]
         snapshot = Snapshot(version, schema, parts, {**base.properties, **(properties or {})})
         self._versions.append(snapshot.to_json(), after=base.version)
+        if self._on_publish:
+            self._on_publish(self)
         return snapshot
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Snapshot:
         """Add rows, creating the table if it is absent. New columns widen it."""
         base = self.snapshot()
         schema = self.schema_with(base, rows.schema)
-        return self.publish(base, [*base.parts, self.stage(rows).part], schema, properties)
+        return self.publish(base, [*base.parts, *self.stage(rows).parts], schema, properties)
 
     def overwrite(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, Any] | None = None
+        self, rows: DataFrame, subfolders: Sequence[str] = (), properties: Mapping[str, Any] | None = None
     ) -> Snapshot:
         """Replace content and schema. ``rows`` may be derived from the table itself."""
-        base = self.snapshot()
-        part = self.stage(rows, partition_by=partition_by).part
-        return self.publish(base, [part], part.schema, {**(properties or {}), CLEARED_IN: base.version + 1})
+        base, staged = self.snapshot(), self.stage(rows, subfolders=subfolders)
+        return self.publish(base, staged.parts, staged.schema, properties)
 
-    def reset(self) -> Snapshot:
-        """Start afresh: no rows, no properties and a new ``state`` folder. The old files stay where they are."""
+    def clear(self) -> Snapshot:
+        """Publish a version without rows and properties. The old folders stay where they are."""
         base = replace(self.snapshot(), properties={})
-        return self.publish(base, [], base.schema, dict.fromkeys((CLEARED_IN, RESET_IN), base.version + 1))
+        return self.publish(base, [], base.schema)
+
+    def take_over(self, rebuilt: Table) -> Snapshot:
+        """Replace rows, properties and ``state`` by those of a table that was built to take this one's place."""
+        new = rebuilt.snapshot()
+        parts, properties = [replace(part, added_in=0) for part in new.parts], {_STATE: str(rebuilt.state)}
+        return self.publish(replace(self.snapshot(), properties=new.properties), parts, new.schema, properties)
 
     def attach(self, path: str) -> Snapshot:
         """Add existing Parquet data where it lies. It is never changed: updates go to the table's own folder."""
@@ -256,3 +260,14 @@ class Table:
             if old.name != new.name or not same_type(old.dataType, new.dataType):
                 raise SchemaConflict(f"{self.name} stores {old.simpleString()} and cannot take {new.simpleString()}")
         return merge_fields(base.schema, incoming.toNullable(), lambda old, new: old)
+
+    def _partitions(self, written: Location, schema: StructType, total: int) -> list[Part]:
+        """A part for each folder of a partitioned write. If there are several, their footers tell their rows."""
+        folders = written.folders()
+        counts = dict.fromkeys(map(str, folders), total)
+        if len(folders) > 1:
+            rows = self.spark.read.schema(schema).parquet(literal_path(written), recursiveFileLookup=True)
+            files = rows.groupBy(rows.metadataColumn("_metadata").file_path.alias("file")).count()
+            by_folder = files.groupBy(F.regexp_replace("file", "/[^/]*$", "")).sum("count")
+            counts = {path_of_uri(uri): count for uri, count in collect_bounded(by_folder, "partitions")}
+        return [Part(str(own), schema, counts[str(own)], *own.usage(), partition=own.name) for own in folders]

@@ -1,164 +1,81 @@
-"""Applying a keyed upsert to a stored table while rewriting as little of it as possible."""
+"""Applying a keyed upsert to a stored table, by replacing the partitions that the batch touches."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import fits_broadcast
-from lakeloom.functions.columns import column, quoted
-from lakeloom.operators.merge import matching, not_matching, within_key_range
-from lakeloom.storage.layout import compact_if_fragmented
-from lakeloom.storage.location import path_of_uri
-from lakeloom.storage.scratch import scratch_tables
-from lakeloom.storage.table import CLEARED_IN, FILE_COLUMN, Part, Snapshot, Table
+from lakeloom.errors import DeclarationError
+from lakeloom.functions.columns import quoted
+from lakeloom.operators.merge import matching, not_matching
+from lakeloom.storage.table import Part, Snapshot, Staged, Table
 
-# A table of up to this many bytes is rewritten whole, which is cheaper than searching it first.
-WHOLE_REWRITE_SETTING = "spark.lakeloom.upsert.wholeRewriteBytes"
-WHOLE_REWRITE_BYTES = 32 * 1024 * 1024
-
-# Rows of more bytes than this are laid out in key ranges of about this size. Later updates to neighbouring keys then
-# rewrite a few of their files; left as a shuffle hashed them, every update would touch all of them.
-KEY_RANGE_SETTING = "spark.lakeloom.upsert.keyRangeBytes"
-KEY_RANGE_BYTES = 256 * 1024 * 1024
-
-# Table property: how the last upsert matched rows.
-MATCHED_BY = "matched_by"
+PARTITIONED_BY = "partitioned_by"
 
 
 @dataclass(frozen=True)
 class Upserted:
-    """An upsert that has been published. The rows it replaced are in ``rewritten``, files of the older version."""
+    """An upsert that has been published as ``after``. ``rewritten`` are the older parts that it took the place of."""
 
-    table_rows: int
-    replaced_rows: int
+    table: Table
+    keys: Sequence[str]
+    batch: Sequence[Part]
     rewritten: Sequence[Part]
+    after: Snapshot
+    replaced_rows: int
 
+    def touched_rows(self) -> DataFrame:
+        """The rows of the batch, and the stored rows that had its keys."""
+        batch, older = (self.table.scan(parts, self.after.schema) for parts in (self.batch, self.rewritten))
+        return batch.union(matching(older, batch, self.keys))
 
-def upsert_part(
+
+def upsert_staged(
     table: Table,
     base: Snapshot,
-    batch: Part,
+    batch: Staged,
     keys: Sequence[str],
     *,
     null_safe: bool = False,
-    stale_keys: DataFrame | None = None,
+    stale: Staged | None = None,
     properties: Mapping[str, Any] | None = None,
 ) -> Upserted:
-    """Publish a staged batch in place of the stored rows that have its keys, or ``stale_keys`` if those are given.
+    """Publish a staged batch in place of the stored rows that have its keys, or those of ``stale`` if that is given.
 
-    The batch's files join the table as they are. Stored files without a match are kept untouched, and the others
-    are written again without the matched rows, so the cost follows the batch rather than the table.
-    """
-    schema = table.schema_with(base, batch.schema)
-    kept, touched = [], []
-    if base.parts:
-        stale = table.scan([batch]) if stale_keys is None else stale_keys
-        kept, touched = _without_keys(table, replace(base, schema=schema), stale, keys, null_safe)
-
-    matched_by = {"keys": list(keys), "null_safe": null_safe}
-    properties = {**(properties or {}), MATCHED_BY: matched_by}
-    if stale_keys is not None or base.properties.get(MATCHED_BY, matched_by) != matched_by:
-        properties[CLEARED_IN] = base.version + 1
-    after = table.publish(base, [*kept, batch], schema, properties)
-    compact_if_fragmented(table)
-    return Upserted(after.rows, base.rows + batch.rows - after.rows, touched)
-
-
-def changed_rows(table: Table, before: Snapshot, after: Snapshot) -> DataFrame | None:
-    """The rows that appends and upserts wrote between two versions, and the rows that those replaced.
-
-    Only files that came or went in between are read. Where a new row has since been copied to one part with older
-    rows, those are included too. None if the change cannot be followed: after an overwrite, a change of columns, or
-    a retention job that removed the replaced files.
-    """
-    if after.properties.get(CLEARED_IN, 0) > before.version or after.schema != before.schema:
-        return None
-    written = table.scan(after.parts_after(before.version), after.schema)
-    if not (matched_by := after.properties.get(MATCHED_BY)):
-        return written
-    remaining = {part.folder: part.paths for part in after.parts}
-    reduced = [part for part in before.parts if remaining.get(part.folder) != part.paths]
-    if not all(map(table.is_intact, reduced)):
-        return None
-    gone = [
-        part.limited_to(table.files_of(part) - set(remaining[part.folder])) if part.folder in remaining else part
-        for part in reduced
-    ]
-    return written.union(matching(table.scan(gone, after.schema), written, **matched_by))
-
-
-def is_worth_searching(table: Table, snapshot: Snapshot) -> bool:
-    """Whether the table is so large that a pass to narrow down what must be read pays for itself."""
-    return snapshot.size > int(table.spark.conf.get(WHOLE_REWRITE_SETTING, str(WHOLE_REWRITE_BYTES)))
-
-
-def key_ranges(table: Table, parts: Sequence[Part]) -> int:
-    """Into how many ranges of keys the rows of these parts should be cut."""
-    range_bytes = int(table.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BYTES)))
-    return math.ceil(sum(part.size for part in parts) / range_bytes)
-
-
-def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
-    order = [column(key) for key in keys]
-    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order) if ranges > 1 else rows
-
-
-def _without_keys(
-    table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool
-) -> tuple[list[Part], list[Part]]:
-    """The parts that hold the table's rows except those with a stale key, and the parts that were copied for this."""
-    kept, touched = [], list(base.parts)
-    with scratch_tables() as write:
-        if is_worth_searching(table, base):
-            stale = write(_stored_matches(table, base, stale, keys, null_safe))
-            kept, touched = _split_by_files(table, base, stale.select(FILE_COLUMN).distinct())
-        if touched:
-            survivors = not_matching(table.scan(touched, base.schema), stale, keys, null_safe)
-            ranges = key_ranges(table, touched)
-            if ranges > 1 and not fits_broadcast(stale.select(*map(quoted, keys))):
-                survivors = in_key_ranges(survivors, keys, ranges)
-            kept.append(table.stage(survivors).part.as_copy_of(touched))
-    return kept, touched
-
-
-def _stored_matches(table: Table, base: Snapshot, stale: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """The stale keys that are in fact stored, each with its file. Only key columns are read and shuffled.
-
-    Most keys of a batch are new. So these few can often be broadcast where the batch's cannot, and the files that
-    hold them are then copied without a shuffle.
+    The batch's folders join the table as they are. A key decides its partition, so partitions in which the batch has
+    no row are neither read nor written. The others are written again without the matched rows. That also lays out
+    rows which were stored in no partition, or by another expression.
     """
-    in_range = within_key_range(table.scan(base.parts, base.schema, with_file=True), stale, keys, null_safe)
-    return matching(in_range, stale, keys, null_safe).select(*map(quoted, keys), FILE_COLUMN).hint("rebalance")
-
-
-def _split_by_files(table: Table, base: Snapshot, hits: DataFrame) -> tuple[list[Part], list[Part]]:
-    """Separate the table's other files from those whose URIs are in ``hits``."""
-    hit_files = {path_of_uri(uri) for (uri,) in hits.collect()}
-    hit_folders = {path.rsplit("/", depth)[0] for path in hit_files for depth in range(path.count("/"))}
-
-    kept = [part for part in base.parts if part.folder not in hit_folders]
-    touched, divided = [], []
-    for part in (part for part in base.parts if part.folder in hit_folders):
-        paths = table.files_of(part)
-        if paths <= hit_files:
-            touched.append(part)
-        else:
-            divided.append((part.limited_to(paths & hit_files), part.limited_to(paths - hit_files)))
-    if divided:
-        files = table.scan([hit for hit, _ in divided], base.schema, with_file=True).groupBy(FILE_COLUMN)
-        file_rows = {path_of_uri(uri): rows for uri, rows in files.agg(F.count("*")).collect()}
-        for hit, rest in divided:
-            hit_rows = sum(file_rows[path] for path in hit.paths)
-            touched.append(_share(hit, hit_rows))
-            kept.append(_share(rest, rest.rows - hit_rows))
-    return kept, touched
-
-
-def _share(part: Part, rows: int) -> Part:
-    return replace(part, rows=rows, size=part.size * rows // part.rows)
+    schema, stale, partition_by = table.schema_with(base, batch.schema), stale or batch, batch.partition_by
+    touched, copies = touched_parts(base, stale), []
+    if touched:
+        survivors = not_matching(table.scan(touched, schema), table.read_staged(stale), keys, null_safe)
+        if partition_by:
+            survivors = survivors.withColumn("_in", F.expr(partition_by)).hint("rebalance", "_in").drop("_in")
+        copies = table.stage(survivors, partition_by=partition_by).as_copy_of(touched)
+    parts = [*base.parts_except(touched), *copies, *batch.parts]
+    after = table.publish(base, parts, schema, {**(properties or {}), PARTITIONED_BY: partition_by})
+    return Upserted(table, keys, batch.parts, touched, after, base.rows + batch.rows - after.rows)
+
+
+def touched_parts(base: Snapshot, batch: Staged) -> list[Part]:
+    """The stored parts that may have a key of the batch."""
+    if base.properties.get(PARTITIONED_BY) != batch.partition_by:
+        return list(base.parts)
+    partitions = {None, *(part.partition for part in batch.parts)}
+    return [part for part in base.parts if part.partition in partitions]
+
+
+def require_partition_of_key(rows: DataFrame, keys: Sequence[str], partition_by: str | None) -> None:
+    """If anything but the key decided the partition, a changed row could move and leave its old version behind."""
+    if not partition_by:
+        return
+    try:
+        rows.select(*map(quoted, keys)).select(F.expr(partition_by))
+    except AnalysisException as error:
+        raise DeclarationError(f"'partition_by' must be an expression of {', '.join(keys)}: {partition_by}") from error

@@ -14,10 +14,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from lakeloom.session import session_defaults
-from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Table
 
+# The JVM only interprets longer methods, such as one that parses a wide record. With this limit Spark splits them.
+STREAM_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Keeps state on the executors' disks instead of their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,7 +81,7 @@ class RunningStream:
         timing = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
         output_mode = "update" if stateful else "append"
         writer = rows.writeStream.foreachBatch(self._handle).outputMode(output_mode).trigger(**timing)
-        with session_defaults(rows.sparkSession, STATE_SETTINGS if stateful else {}):
+        with session_defaults(rows.sparkSession, STREAM_SETTINGS | (STATE_SETTINGS if stateful else {})):
             self.query = writer.option("checkpointLocation", str(checkpoint)).start()
         self._stream_id.set_result(str(self.query.id))
 
@@ -118,7 +119,6 @@ class RunningStream:
 def append_once(table: Table, rows: DataFrame, batch: BatchId) -> None:
     if not batch.is_in(table):
         table.append(rows, batch.receipt)
-        compact_if_fragmented(table)
 
 
 def replay_state(rows: DataFrame) -> None:

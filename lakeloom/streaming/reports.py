@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lakeloom.operators.aggregate import aggregate, key_columns
 from lakeloom.plans.report import Report
 from lakeloom.storage.table import Table
-from lakeloom.storage.upsert import upsert_part
+from lakeloom.storage.upsert import require_partition_of_key, upsert_staged
 from lakeloom.streaming.batches import ONCE, BatchId, RunningStream, Trigger, replay_state
 
 
@@ -17,12 +17,14 @@ def maintain_report(rows: DataFrame, report: Report, table: Table, trigger: Trig
     The state has one row per group and no event-time watermark, so a row counts however late it comes. Spark
     cannot keep exact distinct counts in a stream; use ``approx_distinct`` there.
     """
+    keys = key_columns(report)
 
     def write(changed: DataFrame, batch: BatchId) -> None:
         if batch.is_in(table):
             replay_state(changed)
         else:
-            groups = table.stage(changed).part
-            upsert_part(table, table.snapshot(), groups, key_columns(report), null_safe=True, properties=batch.receipt)
+            require_partition_of_key(changed, keys, report.partition_by)
+            groups = table.stage(changed, partition_by=report.partition_by)
+            upsert_staged(table, table.snapshot(), groups, keys, null_safe=True, properties=batch.receipt)
 
     return RunningStream(aggregate(rows, report), table.checkpoint, write, trigger, stateful=True)

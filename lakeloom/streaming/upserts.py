@@ -20,6 +20,6 @@ def upsert_stream(
 
     def write(batch_rows: DataFrame, batch: BatchId) -> None:
         if not batch.is_in(job.table):
-            job.load(batch_rows, run_time, properties=batch.receipt)
+            job.load(batch_rows, run_time, receipt=batch.receipt)
 
     return RunningStream(rows, job.table.checkpoint, write, trigger)

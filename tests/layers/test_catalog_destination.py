@@ -1,8 +1,4 @@
-"""Silver jobs whose destination is a table of the session's catalog.
-
-Spark ships no table format that has ``MERGE INTO``. On a Parquet table it still resolves the whole statement before it
-refuses to run it, so these tests let it get that far, and then apply the upsert by other means.
-"""
+"""Silver jobs whose destination is a table of the session's catalog."""
 
 import uuid
 from datetime import datetime
@@ -11,9 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakeloom import SilverJob
-from lakeloom.errors import SchemaConflict
-from lakeloom.frames import materialize
-from lakeloom.operators.merge import upsert
+from lakeloom.errors import DeclarationError, SchemaConflict
 from tests.declarations import contract
 from tests.helpers import rows_of
 
@@ -34,41 +28,21 @@ def job(lake, name):
     return make
 
 
-@pytest.fixture
-def merging_format(spark, monkeypatch):
-    frame_class = type(spark.range(0))
-    merge_into = frame_class.mergeInto
-
-    def merge_into_parquet(batch, table, condition):
-        writer = merge_into(batch, table, condition)
-        resolve_and_refuse = writer.merge
-
-        def merge():
-            with pytest.raises(PySparkException, match="does not support MERGE INTO"):
-                resolve_and_refuse()
-            materialize(upsert(spark.table(table), batch, ["key"])).write.insertInto(table, overwrite=True)
-
-        writer.merge = merge
-        return writer
-
-    monkeypatch.setattr(frame_class, "mergeInto", merge_into_parquet)
-
-
 def test_the_first_load_creates_schema_and_table_and_keeps_no_copy(job, lake, frame, name):
     result = job().run(frame(SOURCE, (1, 1), (1, 2)))
     assert (result.inserted, result.mark_after, rows_of(lake.read(name), "key", "at")) == (1, "2", [(1, 2)])
-    assert lake.table(name).location.files() == []
+    assert len((lake.table(name).location / "data").folders()) == 1
 
 
 @pytest.mark.parametrize(("replace", "updated", "first_at"), [("always", 2, 4), ("if_newer", 1, 5)])
-def test_later_loads_are_merged(job, lake, frame, name, merging_format, replace, updated, first_at):
+def test_later_loads_are_merged(job, lake, frame, name, replace, updated, first_at):
     job().load(frame(SOURCE, (1, 5), (2, 5)))
     result = job(replace=replace).load(frame(SOURCE, (1, 4), (2, 6), (3, 7)))
     assert (result.inserted, result.updated, result.table_rows, result.mark_after) == (1, updated, 3, "7")
     assert rows_of(lake.read(name), "key", "at") == [(1, first_at), (2, 6), (3, 7)]
 
 
-def test_zone_aware_columns_of_an_existing_table_get_utc(spark, job, lake, frame, name, merging_format):
+def test_zone_aware_columns_of_an_existing_table_get_utc(spark, job, lake, frame, name):
     spark.sql(f"CREATE SCHEMA {name.rpartition('.')[0]}")
     spark.sql(f"CREATE TABLE {name} (key int, at timestamp_ltz, write_date string) USING parquet")
     timed, rows = job("key int", "at timestamp", watermark=None), frame(SOURCE, (1, 3600))
@@ -77,10 +51,23 @@ def test_zone_aware_columns_of_an_existing_table_get_utc(spark, job, lake, frame
     assert rows_of(timed.preview(rows), "action") == [("unchanged",)]
 
 
-def test_a_merge_that_is_refused_leaves_table_and_mark(job, lake, frame, name):
-    job().run(frame(SOURCE, (1, 1)))
-    with pytest.raises(PySparkException, match="does not support MERGE INTO"):
+def test_the_table_has_the_declared_format_and_may_gain_columns(spark, job, lake, frame, name):
+    job(format="orc").load(frame(SOURCE, (1, 1), (2, 1)))
+    job("key int", "at int", "at again int").load(frame(SOURCE, (2, 2)))
+    assert rows_of(spark.read.table(name), "key", "again") == [(1, None), (2, 2)]
+    assert all(path.endswith(".orc") for path in spark.read.table(name).inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("stored_as", "error", "message"),
+    [("json", PySparkException, "does not support MERGE INTO"), ("orc PARTITIONED BY (at)", DeclarationError, "partitioned")],
+)
+def test_a_merge_that_is_refused_leaves_table_and_mark(spark, job, lake, frame, name, stored_as, error, message):
+    """Spark ships no format that has ``MERGE INTO``. It still resolves the whole statement before it refuses it."""
+    spark.sql(f"CREATE SCHEMA {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE TABLE {name} USING {stored_as} AS SELECT 1 AS key, '' AS write_date, 1 AS at")
+    with pytest.raises(error, match=message):
         job().run(frame(SOURCE, (1, 2)))
     with pytest.raises(SchemaConflict):
         job("key bigint", "at int").run(frame(SOURCE, (1, 2)))
-    assert (rows_of(lake.read(name), "at"), job().stored_mark().watermark_value) == ([(1,)], "1")
+    assert (rows_of(lake.read(name), "at"), job().stored_mark().watermark_value) == ([(1,)], None)

@@ -1,24 +1,24 @@
 import random
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 
 from lakeloom import SilverJob, build_report, publish_grants, refresh_report
 from lakeloom.errors import DeclarationError
+from lakeloom.layers.gold import on_days
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.plans.access import Grant
-from lakeloom.storage.layout import compact, superseded_files
-from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING
+from lakeloom.storage.layout import compact
 from tests.declarations import contract, report
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 TOTALS = report(["team"], source="silver.test.destination", rows="count", total="sum value")
 
 
 @pytest.fixture
 def load(lake, frame):
-    job = SilverJob(lake, contract("key int", "team string", "value int", keys="key"))
-    return lambda *rows: job.load(frame("key int, team string, value int", *rows))
+    job = SilverJob(lake, contract("key int", "team string", "value int", keys="key", partition_by="key DIV 20"))
+    return lambda *rows: job.load(frame("key int, team string, value int", *rows)).change
 
 
 def test_a_report_is_built_again_only_when_its_source_or_declaration_changed(lake, load):
@@ -30,34 +30,43 @@ def test_a_report_is_built_again_only_when_its_source_or_declaration_changed(lak
     assert versions == [1, 1, 2, 3]
 
 
-@pytest.mark.parametrize("whole_rewrite_bytes", ["0", "1000000"])
-def test_a_refresh_rewrites_the_touched_groups_and_removes_emptied_ones(lake, load, configure, whole_rewrite_bytes):
-    configure({WHOLE_REWRITE_SETTING: whole_rewrite_bytes})
+@pytest.mark.parametrize("partition_by", [None, "left(team, 1)"])
+def test_a_refresh_rewrites_the_touched_groups_and_removes_emptied_ones(lake, load, partition_by):
+    totals = replace(TOTALS, partition_by=partition_by)
     load((1, "left", 1), (2, None, 2), (3, None, 3), (4, "quiet", 4), (5, "joined", 5))
-    refresh_report(lake, TOTALS)
-    load((1, "joined", 10), (2, "new", 20))
-    gold = refresh_report(lake, TOTALS)
+    refresh_report(lake, totals)
+    gold = refresh_report(lake, totals, [load((1, "joined", 10), (2, "new", 20))])
     assert rows_of(gold.read()) == [(None, 1, 3), ("joined", 2, 15), ("new", 1, 20), ("quiet", 1, 4)]
-    assert rows_of(gold.scan(gold.snapshot().parts[-1:]), "team") == [(None,), ("joined",), ("new",)]
+    assert rows_of(gold.scan(gold.snapshot().parts_after(1)), "team") == [(None,), ("joined",), ("new",)]
 
 
-def test_one_refresh_makes_up_for_several_loads(lake, load):
-    load((1, "a", 1))
+@pytest.mark.parametrize("known", [0, 1, 2])
+def test_one_refresh_makes_up_for_several_loads_whether_or_not_it_is_told_of_them(lake, load, known):
+    load((1, "left", 1))
     refresh_report(lake, TOTALS)
-    load((2, "missed", 2))
-    load((1, "a", 3))
-    assert rows_of(refresh_report(lake, TOTALS).read()) == [("a", 1, 3), ("missed", 1, 2)]
+    changes = [load((2, "missed", 2)), load((1, "a", 3))]
+    assert rows_of(refresh_report(lake, TOTALS, changes[:known]).read()) == [("a", 1, 3), ("missed", 1, 2)]
 
 
-def test_refreshes_between_any_loads_and_compactions_equal_a_full_build(lake, load, configure):
-    configure({WHOLE_REWRITE_SETTING: "0", KEY_RANGE_SETTING: "500"})
-    rng = random.Random(3)
+def test_refreshes_between_any_loads_and_compactions_equal_a_full_build(lake, load):
+    rng, changes = random.Random(3), []
     for size, steps in ((30, "refresh"), (2, ""), (3, "refresh"), (2, "compact"), (4, "refresh")):
-        load(*((key, rng.choice([None, *"abcdefghijkl"]), rng.randrange(9)) for key in rng.sample(range(35), size)))
+        keys = rng.sample(range(35), size)
+        changes.append(load(*((key, rng.choice([None, *"abcdefghijkl"]), rng.randrange(9)) for key in keys)))
         if steps == "compact":
             compact(lake.table(TOTALS.source))
         if steps == "refresh":
-            assert rows_of(refresh_report(lake, TOTALS).read()) == rows_of(aggregate(lake.read(TOTALS.source), TOTALS))
+            refreshed = refresh_report(lake, TOTALS, changes).read()
+            assert rows_of(refreshed) == rows_of(aggregate(lake.read(TOTALS.source), TOTALS))
+
+
+def test_the_touched_days_reach_the_scan_as_ranges_of_the_timestamp(spark, lake):
+    table = lake.table(TOTALS.source)
+    table.append(spark.range(200).selectExpr("id", "timestampadd(DAY, nullif(id, 9), TIMESTAMP_NTZ '1970-01-01 23:59') AS at"))
+    few, many = (table.read().where(on_days("date(at)", days)) for days in ([1, 2, 7, None], range(0, 99, 2)))
+    assert "And(GreaterThanOrEqual(at,1970-01-02T00:00),LessThan(at,1970-01-04T00:00))" in physical_plan(few)
+    assert rows_of(few, "id") == [(1,), (2,), (7,), (9,)]
+    assert set(zip(range(0, 99, 2))) <= set(rows_of(many, "id")) < set(zip(range(99)))
 
 
 def test_a_report_on_an_appended_table_is_refreshed_too(lake, frame):
@@ -76,15 +85,6 @@ def test_a_report_is_built_in_full_after_its_source_was_overwritten(lake, load):
     assert rows_of(refresh_report(lake, TOTALS).read()) == [("b", 1, 2)]
 
 
-def test_a_report_is_built_in_full_after_the_replaced_files_were_removed(lake, load):
-    load((1, "left", 1), (2, "b", 2))
-    refresh_report(lake, TOTALS)
-    load((1, "b", 3))
-    for file in superseded_files(lake.table(TOTALS.source)):
-        Path(str(file).removeprefix("file:")).unlink()
-    assert rows_of(refresh_report(lake, TOTALS).read()) == [("b", 2, 5)]
-
-
 def test_a_consumer_sees_its_rows_and_columns_until_its_grant_is_withdrawn(lake, load):
     load((1, "Alpha", 1), (2, "Beta", 2), (3, None, 3))
     table = build_report(lake, TOTALS).name

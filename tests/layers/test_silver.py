@@ -5,8 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from lakeloom import Metadata, SilverJob, run_jobs
-from lakeloom.errors import DuplicateKeys, MissingSetting, SchemaConflict, UnconvertibleValues
-from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING
+from lakeloom.errors import DeclarationError, DuplicateKeys, MissingSetting, SchemaConflict, UnconvertibleValues
 from tests.declarations import contract
 from tests.helpers import Stop, in_order, rows_of
 
@@ -62,12 +61,16 @@ def test_bronze_files_behind_the_mark_are_not_opened_again(lake, deliver):
     assert job.run().inserted == 1
 
 
-@pytest.mark.parametrize("whole_rewrite_bytes", ["0", "1000000"])
-def test_any_split_into_ordered_deliveries_gives_the_same_table(lake, deliver, configure, whole_rewrite_bytes):
-    configure({WHOLE_REWRITE_SETTING: whole_rewrite_bytes, KEY_RANGE_SETTING: "500"})
+def test_only_the_key_may_decide_the_partition(lake, frame):
+    with pytest.raises(DeclarationError, match="expression of key"):
+        SilverJob(lake, keyed(partition_by="at DIV 10")).load(frame(SOURCE, (1, 1, "a")))
+
+
+@pytest.mark.parametrize("partition_by", [None, "key DIV 5"])
+def test_any_split_into_ordered_deliveries_gives_the_same_table(lake, deliver, partition_by):
     rng = random.Random(2)
     rows = [(rng.randrange(25), at // 3, rng.choice("abc")) for at in range(90)]
-    job = SilverJob(lake, keyed())
+    job = SilverJob(lake, keyed(partition_by=partition_by))
     for start, end in ((0, 60), (60, 63), (63, 90)):
         deliver(*rows[start:end])
         job.run()

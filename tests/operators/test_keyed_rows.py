@@ -6,7 +6,7 @@ import pytest
 
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.lookup import look_up
-from lakeloom.operators.merge import outranking, upsert, within_key_range
+from lakeloom.operators.merge import outranking, upsert
 from tests.helpers import in_order, rows_of
 
 SCHEMA = "key int, at int, value string"
@@ -46,14 +46,6 @@ def test_only_new_or_higher_ranking_rows_outrank(frame, ties_win, winners):
     assert rows_of(outranking(batch, stored, ["key"], ["at"], ties_win), "key") == list(zip(winners))
 
 
-def test_key_range_keeps_every_row_that_could_match(frame):
-    rows, other = frame("key int", *zip([None, *range(6)])), frame("key int", [2], [4], [None])
-    assert rows_of(within_key_range(rows, other, ["key"])) == [(2,), (3,), (4,)]
-    assert rows_of(within_key_range(rows, other, ["key"], null_safe=True)) == [(None,), (2,), (3,), (4,)]
-
-
-@pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(frame, configure, how, null_safe):
     rows = frame("key bigint, n int", *((key, n) for n, key in enumerate([7] * 40 + [None] * 20 + [*range(12)])))
     table = frame("key int, name string", (None, "nobody"), *((key, f"name {key}") for key in range(5, 20)))

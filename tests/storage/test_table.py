@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lakeloom import Lakehouse
 from lakeloom.errors import ConcurrentWrite, DeclarationError, SchemaConflict, TableNotFound
 from lakeloom.storage.journal import Journal
-from lakeloom.storage.layout import SMALL_FILE_SETTING, compact, lay_out, superseded_files
+from lakeloom.storage.layout import compact, lay_out
 from tests.helpers import rows_of
 
 
@@ -44,10 +44,10 @@ def test_failed_and_unpublished_writes_stay_invisible(spark, table):
 
 
 def test_a_writer_that_was_overtaken_publishes_nothing(lake, table, frame):
-    base, late = table.snapshot(), table.stage(frame("a int", [1])).part
+    base, late = table.snapshot(), table.stage(frame("a int", [1]))
     lake.table(table.name).append(frame("a int", [2]))
     with pytest.raises(ConcurrentWrite):
-        table.publish(base, [late], late.schema)
+        table.publish(base, late.parts, late.schema)
     assert rows_of(table.read()) == [(2,)]
 
 
@@ -75,24 +75,21 @@ def test_tables_and_the_sessions_views_can_be_read_both_ways(spark, lake, table,
 def test_a_new_layout_keeps_all_rows_and_lets_a_filter_skip_the_other_folders(spark, table):
     for start in range(0, 40, 10):
         table.append(spark.range(start, start + 10, 1, 3))
-    scattered = set(table.read().inputFiles())
     lay_out(table, partition_by={"day": F.expr("nullif(id % 3, 0)")}, sort_by=["id"])
     assert rows_of(table.read()) == [(n, n % 3 or None) for n in range(40)]
     assert len(table.read().inputFiles()) == 3
     assert table.read().where("day = 1").select("_metadata.file_path").distinct().count() == 1
-    assert {file.name for file in superseded_files(table)} >= {path.rsplit("/", 1)[1] for path in scattered}
 
 
-def test_compaction_merges_small_files_and_leaves_the_others(spark, table, configure):
-    configure({SMALL_FILE_SETTING: "10000"})
+def test_compaction_merges_small_files_and_leaves_the_others(spark, table):
     (large,) = table.append(spark.range(100, 50_000, 1, 1)).parts
     for start in (0, 50):
         table.append(spark.range(start, start + 50, 1, 3))
-    compacted = compact(table)
+    compacted = compact(table, small_file_bytes=10_000)
     assert [(part.folder == large.folder, part.file_count) for part in compacted.parts] == [(True, 1), (False, 1)]
     assert rows_of(table.read().agg(F.count("*"), F.count_distinct("id"))) == [(50_000, 50_000)]
     assert compacted.parts_after(3) == []
-    assert compact(table).version == compacted.version
+    assert compact(table, small_file_bytes=10_000).version == compacted.version
 
 
 def test_a_journal_finds_its_last_document_and_skips_unchanged_ones(lake):

@@ -1,10 +1,10 @@
-import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.storage.upsert import KEY_RANGE_SETTING, WHOLE_REWRITE_SETTING, upsert_part
+from lakeloom.storage.location import Location
+from lakeloom.storage.upsert import upsert_staged
 from tests.helpers import in_order, rows_of
 
 
@@ -13,22 +13,17 @@ def table(lake):
     return lake.table("silver.test.table")
 
 
-@pytest.fixture
-def as_if_large(configure):
-    configure({WHOLE_REWRITE_SETTING: "0"})
-
-
-def upsert(table, rows, keys, **options):
-    return upsert_part(table, table.snapshot(), table.stage(rows).part, keys, **options)
+def upsert(table, rows, keys, partition_by, **options):
+    return upsert_staged(table, table.snapshot(), table.stage(rows, partition_by=partition_by), keys, **options)
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_rewriting_single_files_gives_the_same_table_as_a_dictionary(table, frame, as_if_large, null_safe):
+def test_replacing_partitions_gives_the_same_table_as_a_dictionary(table, frame, null_safe):
     rng, expected = random.Random(1), {}
-    for run in range(4):
-        keys = {(rng.choice([None, *range(12)]), rng.choice("ab")) for _ in range(12 - 3 * run)}
+    for run, partition_by in enumerate([None, "n % 5", "n % 5", "concat(s, '/ %=', n DIV 6)", None]):
+        keys = {(rng.choice([None, *range(12)]), rng.choice("ab")) for _ in range(12 - 2 * run)}
         batch = frame("n int, s string, run int", *((*key, run) for key in keys)).repartition(4)
-        change = upsert(table, batch, ["n", "s"], null_safe=null_safe)
+        change = upsert(table, batch, ["n", "s"], partition_by, null_safe=null_safe)
         stored = {key if null_safe or key[0] is not None else (key, run): (*key, run) for key in keys}
         assert change.replaced_rows == len(stored.keys() & expected.keys())
         expected |= stored
@@ -36,30 +31,32 @@ def test_rewriting_single_files_gives_the_same_table_as_a_dictionary(table, fram
     assert table.snapshot().rows == len(expected)
 
 
-def test_files_without_a_matching_key_are_not_rewritten(spark, table, as_if_large):
-    table.append(spark.range(0, 80, 1, 8).withColumn("run", F.lit(1)))
-    before = set(table.read().inputFiles())
-    change = upsert(table, spark.range(75, 85).withColumn("run", F.lit(2)), ["id"])
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert sum(part.rows for part in change.rewritten) == 10
+def test_partitions_without_a_row_of_the_batch_are_neither_read_nor_rewritten(spark, table):
+    upsert(table, spark.range(80).withColumn("run", F.lit(1)), ["id"], "id DIV 10")
+    untouched = [Location(spark, part.folder) for part in table.snapshot().parts if not part.folder.endswith("=7")]
+    for folder in untouched:
+        folder.move_to(table.location / folder.name)
+    change = upsert(table, spark.range(75, 85).withColumn("run", F.lit(2)), ["id"], "id DIV 10")
+    assert rows_of(change.touched_rows()) == sorted([(n, 1) for n in range(75, 80)] + [(n, 2) for n in range(75, 85)])
+    for folder in untouched:
+        (table.location / folder.name).move_to(folder)
+    assert len(untouched) == 7 and set(map(str, untouched)) < {part.folder for part in table.snapshot().parts}
     assert rows_of(table.read()) == [(n, 1 if n < 75 else 2) for n in range(85)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "100000"])
-def test_a_large_batch_leaves_rewritten_files_in_key_ranges(spark, table, as_if_large, configure, broadcast_bytes):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, KEY_RANGE_SETTING: "5000"})
-    table.append(spark.range(0, 4000, 1, 4))
-    upsert(table, spark.range(0, 10**8, 100), ["id"])
-    survivors = table.scan(table.snapshot().parts[:1]).groupBy("_metadata.file_path")
-    ranges = rows_of(survivors.agg(F.min("id"), F.max("id"), F.count("*")).drop("file_path"))
-    assert len(ranges) > 1 and all(lower[1] < upper[0] for lower, upper in itertools.pairwise(ranges))
-    assert sum(rows for _, _, rows in ranges) == 4000 - 40
+@pytest.mark.parametrize("partition_by", [None, "pmod(xxhash64(name), 8)"])
+def test_a_key_that_is_not_valid_utf8_is_stored_once(spark, table, configure, broadcast_bytes, partition_by):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    for run in (1, 2):
+        upsert(table, spark.sql(f"SELECT string(X'4DFC6C6C6572') AS name, {run} AS run"), ["name"], partition_by)
+    assert rows_of(table.read().select(F.hex("name"), "run")) == [("4DFC6C6C6572", 2)]
 
 
-def test_attached_data_is_updated_without_being_changed(spark, table, frame, tmp_path, as_if_large):
+def test_attached_data_is_updated_without_being_changed(spark, table, frame, tmp_path):
     outside = str(tmp_path / "kept elsewhere")
     spark.range(6).withColumn("day", F.expr("int(id % 3)")).write.partitionBy("day").parquet(outside)
     table.attach(outside)
-    upsert(table, frame("id bigint, day int", (0, 9)), ["id"])
+    upsert(table, frame("id bigint, day int", (0, 9)), ["id"], "id % 2")
     assert rows_of(table.read()) == [(n, n % 3 if n else 9) for n in range(6)]
     assert rows_of(spark.read.parquet(outside)) == [(n, n % 3) for n in range(6)]

@@ -77,11 +77,10 @@ def test_a_drafted_contract_can_be_read_back(run):
     assert (draft.watermark_column, draft.destination_table) == ("received", "silver.tracking.positions")
 
 
-def test_compaction_leaves_the_old_files_to_be_listed(run):
+def test_compaction_keeps_the_rows_and_they_can_be_read_by_name(spark, run):
     run("bronze")
-    assert run("superseded", "bronze.tracking.positions") == ""
-    run("compact", "bronze.tracking.positions", "--sort-by", "received")
-    assert ".parquet" in run("superseded", "bronze.tracking.positions")
+    run("--catalog-names", "example_{catalog}_{schema}.{table}", "compact", "bronze.tracking.positions", "--sort-by", "received")
+    assert spark.read.table("example_bronze_tracking.positions").count() == 5
 
 
 def test_a_report_that_fails_does_not_hold_up_the_others(run, lake, example):
