@@ -61,7 +61,7 @@ def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     spec = DECLARED.spec("status")
     site.ingest(spec.with_settings(json_schema="id string, craft string"), site.sources())
-    bronze = BronzeIngest(site.lake, spec, site.sources()).reset().run().read()
+    bronze = BronzeIngest(site.lake, spec, site.sources()).refresh().read()
     return bronze.select("partition", "offset", "id", "craft", "battery", "power.volts")
 
 

@@ -18,10 +18,9 @@ from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import FILE_FORMATS, IngestSpec
 from lakeloom.session import side_by_side
 from lakeloom.sources.environment import Sources
-from lakeloom.sources.feed import SchemaOutgrown
+from lakeloom.sources.feed import HARMLESS_PROBLEMS, SchemaOutgrown
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.lakehouse import Lakehouse
-from lakeloom.storage.layout import compact_if_fragmented
 from lakeloom.storage.table import Table
 from lakeloom.streaming.batches import AfterBatch, BatchId, RunningStream, Trigger, append_once
 
@@ -57,16 +56,23 @@ class BronzeIngest:
         self.start(after_batch).wait()
         return self.table
 
-    def reset(self) -> BronzeIngest:
-        """Empty the table and forget schema and progress, so that the next run ingests the source anew.
+    def refresh(self, after_batch: AfterBatch | None = None) -> Table:
+        """Ingest the source anew, from where the first run began, and only then put the result in the table's place.
 
         This is how a corrected spec reaches what was ingested before. Only what the source still holds comes back.
+        Until the rebuild is complete, and for good if it fails, readers and later runs have the old table.
         """
-        for table in (self.table, self.quarantine):
-            if table.exists() or table.checkpoint.exists():
-                table.reset()
+        aside = Lakehouse(self.lake.spark, str((self.table.location / "rebuilds").new_folder().location))
+        rebuild = BronzeIngest(aside, self.spec.triggered(), self.sources)
+        rebuild.feed.start_like(self.feed)
+        rebuild.run(after_batch)
+        if rebuild.quarantine.exists():
+            self.quarantine.take_over(rebuild.quarantine)
+        self.table.take_over(rebuild.table)
+        if self.quarantine.exists() and not rebuild.quarantine.exists():
+            self.quarantine.clear()
         self.feed = self.sources.feed(self.spec, self.table)
-        return self
+        return self.table
 
     def start(self, after_batch: AfterBatch | None = None) -> BronzeIngest:
         every = self.spec.setting("trigger_interval", DEFAULT_INTERVAL) if self.spec.continuous else None
@@ -120,7 +126,6 @@ class BronzeIngest:
             if self._on_malformed == "quarantine":
                 decoded = keep(decoded.withColumn("raw", F.expr("IF(coalesce(reason, problem) IS NULL, NULL, raw)")))
             self._append(decoded, batch)
-        compact_if_fragmented(self.table)
 
     def _append(self, decoded: DataFrame, batch: BatchId) -> None:
         """Write the batch in one pass, and publish it only if what was seen on the way allows it."""
@@ -134,19 +139,19 @@ class BronzeIngest:
             metrics = observation.get if wanted else {}
             if metrics.get("faults"):
                 raise MalformedRecords(self.spec.name, metrics["faults"], json.loads(metrics["first_fault"]))
-            all_rows = self.feed.table_rows(decoded) if quarantining else self.table.scan([staged.part])
+            all_rows = self.feed.table_rows(decoded) if quarantining else self.table.read_staged(staged)
             properties = self.feed.review(all_rows, metrics)
         if quarantining:
             append_once(self.quarantine, decoded.where("reason IS NOT NULL").select("origin.*", "reason", "raw"), batch)
-        schema = staged.part.schema
+        schema = staged.schema
         if base.parts:
             schema = merge_fields(schema, base.schema, lambda written, stored: written)
         described = {"description": self.spec.setting("description"), "ingest": self.spec.name}
-        self.table.publish(base, [*base.parts, staged.part], schema, described | properties | batch.receipt)
+        self.table.publish(base, [*base.parts, *staged.parts], schema, described | properties | batch.receipt)
 
     def _with_reason(self, decoded: DataFrame) -> DataFrame:
         """Add why a record is refused: a problem that the spec does not ``tolerate``, or one of ``reject_when``."""
-        tolerated = F.col("problem").isin(list(name_list(self.spec.setting("tolerate"))))
+        tolerated = F.col("problem").isin(*HARMLESS_PROBLEMS, *name_list(self.spec.setting("tolerate")))
         judged = decoded.withColumn("reason", F.when(~tolerated, F.col("problem")))
         conditions: Mapping[str, str] = self.spec.setting("reject_when", {})
         if not conditions:
@@ -187,7 +192,7 @@ def run_ingests(
 ) -> list[IngestOutcome]:
     """Register and run specs side by side, and report the rows that each added. One failure does not stop the rest.
 
-    With ``full_refresh`` each table is reset first, and so ingests all of its source again.
+    With ``full_refresh`` each table is rebuilt from all that its source holds.
     """
     owners = {spec.target: spec.name for spec in reversed(specs)}
 
@@ -197,10 +202,8 @@ def run_ingests(
             if owners[spec.target] != spec.name:
                 raise DeclarationError(f"{spec.target} is already fed by ingest '{owners[spec.target]}'")
             register(lake, spec)
-            if full_refresh:
-                ingest.reset()
-            rows_before = ingest.table.snapshot().rows
-            table_rows = ingest.run().snapshot().rows
+            rows_before = 0 if full_refresh else ingest.table.snapshot().rows
+            table_rows = (ingest.refresh() if full_refresh else ingest.run()).snapshot().rows
             return IngestOutcome(spec.name, spec.target, "loaded", table_rows - rows_before, table_rows)
         except Exception as error:
             log.warning("ingest '%s' did not load: %s", spec.name, error)

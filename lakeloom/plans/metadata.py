@@ -3,7 +3,7 @@
 ::
 
     bronze/**/*.json        ingest specs, one or an array per file
-    silver/contracts.json   {"contract_list": [...]}
+    silver/contracts.json   {"contract_list": [...]}, and more of the kind in silver/contracts/
     silver/jobs.json        silver jobs
     silver/rules.json       {"rule set": [rules]}
     gold/reports.json       reports
@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from importlib.resources.abc import Traversable
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +33,16 @@ from lakeloom.storage.location import Location
 
 log = logging.getLogger(__name__)
 
+CONTRACTS_FILE, MORE_CONTRACTS = "silver/contracts.json", "silver/contracts/"
+
+Declared = TypeVar("Declared")
+
 
 class Metadata:
-    """Declarations by relative file path. A file that is not valid JSON is logged and declares nothing."""
+    """Declarations by relative file path. A file that is not valid JSON is logged and declares nothing.
+
+    A spec or contract that cannot be read is listed with its ``fault``, and does not keep the others from running.
+    """
 
     def __init__(self, files: Mapping[str, str]):
         self._documents: dict[str, Any] = {}
@@ -74,18 +82,19 @@ class Metadata:
 
     def specs(self) -> list[IngestSpec]:
         """One spec per name. Among specs of one name the last counts, by file path and then position."""
-        specs = [IngestSpec.from_json(entry) for entry in self._entries("bronze/") if entry.get("name")]
-        return list({spec.name: spec for spec in specs}.values())
+        named = {str(entry["name"]): entry for entry in self.entries("bronze/") if entry.get("name")}
+        return [_read(IngestSpec.from_json, entry, IngestSpec(name, None, "", None)) for name, entry in named.items()]
 
     def spec(self, name: str) -> IngestSpec:
         return _named({spec.name: spec for spec in self.specs()}, name, "ingest spec")
 
     def contracts(self) -> list[Contract]:
-        return [Contract.from_json(entry) for entry in self._contract_entries()]
+        entries = self.contract_entries()
+        return [_read(Contract.from_json, entry, Contract(str(entry.get("contract_id")), ())) for entry in entries]
 
     def contract(self, contract_id: str) -> Contract:
         """The first contract with exactly this id."""
-        for entry in self._contract_entries():
+        for entry in self.contract_entries():
             if str(entry.get("contract_id")) == contract_id:
                 return Contract.from_json(entry)
         raise ContractNotFound(contract_id)
@@ -102,32 +111,40 @@ class Metadata:
 
     def jobs(self) -> list[JobSpec]:
         """The jobs of every file in ``silver/`` whose name starts with ``job``."""
-        return [job for entry in self._entries("silver/job") for job in JobSpec.all_from_json(entry)]
+        return [job for entry in self.entries("silver/job") if entry.get("name") for job in JobSpec.all_from_json(entry)]
 
     def rules(self, rule_set: str) -> list[Rule]:
         entries = _named(self._documents.get("silver/rules.json", {}), rule_set, "rule set")
         return [rule_from_json(entry) for entry in entries]
 
     def reports(self) -> list[Report]:
-        return [Report.from_json(entry) for entry in self._entries("gold/report")]
+        return [Report.from_json(entry) for entry in self.entries("gold/report")]
 
     def report(self, name: str) -> Report:
         return _named({report.name: report for report in self.reports()}, name, "report")
 
     def grants(self) -> list[Grant]:
-        return [Grant.from_json(entry) for entry in self._entries("gold/grant")]
+        return [Grant.from_json(entry) for entry in self.entries("gold/grant")]
 
     def authorized_grants(self) -> list[Grant]:
         """The grants to consumers whom a contract names for that table. A grant alone shows nothing."""
         return [grant for grant in self.grants() if grant.consumer in self.consumers_of(grant.table)]
 
-    def _entries(self, prefix: str) -> list[Mapping[str, Any]]:
+    def entries(self, prefix: str) -> list[Mapping[str, Any]]:
+        """The objects, as written, in all files whose path starts so."""
         documents = [document for path, document in self._documents.items() if path.startswith(prefix)]
         return [entry for document in documents for entry in _objects(document)]
 
-    def _contract_entries(self) -> list[Mapping[str, Any]]:
-        lists = [document.get("contract_list") for document in _objects(self._documents.get("silver/contracts.json"))]
-        return [entry for listed in lists for entry in _objects(listed)]
+    def contract_entries(self) -> list[Mapping[str, Any]]:
+        documents = [*_objects(self._documents.get(CONTRACTS_FILE)), *self.entries(MORE_CONTRACTS)]
+        return [entry for document in documents for entry in _objects(document.get("contract_list"))]
+
+
+def _read(parse: Callable[[Mapping[str, Any]], Declared], entry: Mapping[str, Any], blank: Declared) -> Declared:
+    try:
+        return parse(entry)
+    except (DeclarationError, AttributeError, TypeError) as error:
+        return replace(blank, fault=str(error))
 
 
 def _objects(document: Any) -> list[Mapping[str, Any]]:

@@ -38,6 +38,7 @@ class IngestSpec:
     schema: str | None
     continuous: bool = False
     configuration: Mapping[str, Any] = field(default_factory=dict, repr=False)
+    fault: str | None = None
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> IngestSpec:
@@ -54,6 +55,8 @@ class IngestSpec:
 
     def check(self) -> None:
         """Raise an error that names the first setting that is missing or wrong."""
+        if self.fault:
+            raise DeclarationError(f"{self._owner}: {self.fault}")
         required(vars(self), "format", self._owner)
         required(vars(self), "schema", self._owner)
         for setting in (*REQUIRED_SETTINGS[one_of(self.format, REQUIRED_SETTINGS, "format")], "target_table"):
@@ -121,7 +124,7 @@ class IngestSpec:
     @property
     def needs_origin(self) -> bool:
         """Whether anything will ask which file a record came from."""
-        return self.flag("keep_origin") or bool(self.setting("folder_columns")) or self.on_malformed != "null"
+        return self.flag("keep_origin") or self.on_malformed != "null"
 
     @property
     def _owner(self) -> str:

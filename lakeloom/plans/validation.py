@@ -59,6 +59,8 @@ def check_contracts(
 
 
 def _mapping_findings(contract: Contract, source: StructType) -> Iterator[Finding]:
+    if contract.fault:
+        yield Finding("unreadable", contract.fault)
     for mapping in contract.columns:
         if contract.declared_type(mapping) is None:
             yield Finding("unknown_type", mapping.type)

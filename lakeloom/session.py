@@ -25,8 +25,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics by which a scan could skip old rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Otherwise a JSON record that repeats a key adds nothing to the inferred schema.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Otherwise a stream looks up each file of a batch in a task of its own, which dwarfs reading tiny ones.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.adaptive.enabled": "true",

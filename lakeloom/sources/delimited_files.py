@@ -6,43 +6,42 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
-from lakeloom.frames import Keep, collect_bounded, keep_nothing, small_frame
-from lakeloom.functions.columns import quoted
-from lakeloom.functions.evolution import apply_hints, distinct_names, numbered_repeats
+from lakeloom.frames import Keep, collect_bounded, small_frame
+from lakeloom.functions.evolution import apply_hints, distinct_names, numbered_repeats, widen
 from lakeloom.operators.lookup import look_up
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.sources.feed import Feed
+from lakeloom.sources.file_feed import FileFeed
 from lakeloom.sources.landing import Landing
-from lakeloom.sources.saved_schema import SavedSchema
-from lakeloom.sources.text_types import as_text, infer_leaf_types, with_typed_payload
+from lakeloom.sources.saved_schema import infer_from_news
+from lakeloom.sources.text_types import SURE_SPELLINGS, as_text, types_of_texts, with_typed_payload
 from lakeloom.storage.table import Table
 
 DEFAULT_SEPARATOR = "\t"
-# Spark's parser fails the whole job on a line with more fields than this.
-PARSER_MAX_FIELDS = 20_480
+MAX_COLUMNS = 2000
 
 # The column names of a batch's lines, by the header they stand under. Under None they apply to every line.
 Layouts = dict[str | None, list[str]]
 
 
-class DelimitedFiles(Feed):
+class DelimitedFiles(FileFeed):
     """One record per non-blank line. Double quotes around a field protect separators, but not line breaks.
 
-    Without a ``header`` the columns are ``_c0``, ``_c1`` and so on: as many as ``column_count`` says, or else as
-    most lines have. With one, each file's own header names its fields, unless ``match_columns`` is ``position``,
-    in which case the first file's does. Missing fields are null and surplus ones are ignored.
+    Without a ``header`` the columns are ``_c0``, ``_c1`` and so on: as many as ``column_count`` says, or else as the
+    widest line has. A line that would make them more than ``max_columns`` is refused whole, as ``too_wide``. With a
+    header, each file's own names its fields, unless ``match_columns`` is ``position``, in which case the first
+    file's does. Missing fields are null, and surplus ones are only in the rescued line.
     """
 
     def __init__(self, spec: IngestSpec, table: Table, landing: Landing):
-        super().__init__(spec, table)
-        self.landing = landing
-        self.schema = SavedSchema(spec, table)
+        super().__init__(spec, table, landing)
         self.separator = spec.setting("separator", DEFAULT_SEPARATOR).replace("\\t", "\t")
         self.column_count = int(spec.setting("column_count", 0))
+        self.max_columns = int(spec.setting("max_columns", MAX_COLUMNS))
         self.has_header = spec.flag("header")
         self.by_position = spec.choice("match_columns", "name", "position") == "position"
+        self.has_open_width = not self.has_header and not self.column_count
 
     def stream(self) -> DataFrame:
         return self.landing.text(self.spark, self.spec)
@@ -50,29 +49,46 @@ class DelimitedFiles(Feed):
     def learn_schema(self, batch: DataFrame) -> StructType:
         return self._learn(*self._records(batch))
 
-    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+    def parse(self, batch: DataFrame, keep: Keep) -> DataFrame:
         records, layouts = self._records(self.landing.gathered(batch, keep))
         schema = self._learn(records, layouts)
-        return with_typed_payload(self._split(records, layouts, schema.names), distinct_names(schema))
+        if self.has_open_width:
+            layouts = {None: (self.schema.inferred() if self.schema.evolves else self.schema.first()).names}
+        fields, split = F.col("fields"), self._split(records, layouts, schema.names)
+        too_wide = F.lit(self.has_open_width) & (F.size(fields) > self.max_columns)
+        texts = [F.get("named", place).alias(name) for place, name in enumerate(distinct_names(schema).names)]
+        judged = split.withColumns(
+            {
+                "texts": F.when(~too_wide, F.struct(*texts)),
+                "problem": F.when(too_wide, "too_wide").when(F.size(fields) != F.col("width"), "wrong_width"),
+                "is_sure": self._surely_fits(layouts, schema),
+            }
+        )
+        return with_typed_payload(judged, distinct_names(schema), F.col("is_sure"))
 
     def _learn(self, records: DataFrame, layouts: Layouts) -> StructType:
         names = list(dict.fromkeys(name for layout in layouts.values() for name in layout))
-        so_far = {field.name: field.dataType for field in apply_hints(self.schema.inferred(), self.schema.hints)}
-        shape = StructType([StructField(name, so_far.get(name, NullType())) for name in names])
-        if not self.spec.flag("infer_types", True):
-            return self.schema.learn(lambda known: as_text(shape))
-        return self.schema.learn(lambda known: infer_leaf_types(self._split(records, layouts, names), shape))
+
+        def widened_by(some: DataFrame, so_far: StructType) -> StructType:
+            """One aggregate gives the types and, as it has a row for each position, the width."""
+            split = self._split(some, layouts, names)
+            sane = split.where(F.size("fields") <= self.max_columns) if self.has_open_width else split
+            types = types_of_texts(sane.select(F.posexplode(F.slice("named", 1, len(names))).alias("leaf", "text")))
+            seen = names[: len(types)] if self.has_open_width else names
+            found = StructType([StructField(name, types.get(place, NullType())) for place, name in enumerate(seen)])
+            return widen(so_far, found if self.spec.flag("infer_types", True) else as_text(found))
+
+        def fits(so_far: StructType) -> Column:
+            known = {None: so_far.names} if self.has_open_width else layouts
+            return self._surely_fits(known, apply_hints(so_far, as_text(self.schema.hints)))
+
+        return self.schema.learn(lambda known: infer_from_news(records, known, widened_by, fits))
 
     def _records(self, batch: DataFrame) -> tuple[DataFrame, Layouts]:
-        known = self.schema.inferred().names
         if self.has_header:
-            headers, lines = self.landing.headed_lines(batch)
+            known, (headers, lines) = self.schema.inferred().names, self.landing.headed_lines(batch)
             return lines, {None: known} if self.by_position and known else self._layouts(headers)
-        lines = self.landing.lines(batch)
-        width = self.column_count or len(known)
-        if not self.column_count and (self.schema.evolves or not known):
-            width = max(width, self._usual_width(lines))
-        return lines, {None: [f"_c{position}" for position in range(width)]}
+        return self.landing.lines(batch), {None: [f"_c{n}" for n in range(self.column_count or self.max_columns)]}
 
     def _layouts(self, files: DataFrame) -> Layouts:
         if self.by_position:
@@ -80,25 +96,7 @@ class DelimitedFiles(Feed):
         else:
             first_files = files.groupBy("header").agg(F.min("file_path").alias("file")).select("file", "header")
             headers = [header for _, header in sorted(collect_bounded(first_files, "distinct headers"))]
-        return {header if len(headers) > 1 else None: self._names_in(header) for header in headers}
-
-    def _usual_width(self, lines: DataFrame) -> int:
-        widths = lines.groupBy(self._width().alias("width")).count()
-        (usual,) = widths.agg(F.expr(f"max(IF(width <= {PARSER_MAX_FIELDS}, (count, width), NULL)).width")).first()
-        return usual or 0
-
-    def _width(self) -> Column:
-        raw = F.col("raw")
-        unquoted = F.when(raw.contains('"'), F.regexp_replace(raw, '"[^"]*"', "")).otherwise(raw)
-        separator_bytes = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(self.separator)))
-        return (separator_bytes / len(self.separator.encode())).cast("int") + 1
-
-    def _parsable(self, width: int) -> Column:
-        """The line, without its surplus fields if they are too many for the parser."""
-        raw, separator = F.col("raw"), rf"\Q{self.separator}\E"
-        wanted = F.regexp_extract(raw, rf'(?s)\A(?:(?:"[^"]*+"|(?!{separator}).)*+{separator}){{{width}}}+', 0)
-        too_many = (F.octet_length(raw) >= PARSER_MAX_FIELDS) & (self._width() > PARSER_MAX_FIELDS)
-        return F.when(too_many, wanted).otherwise(raw)
+        return {header if len(headers) > 1 else None: self._names_in(header) for header in headers} or {None: []}
 
     def _names_in(self, header: str) -> list[str]:
         outside_quotes = re.escape(self.separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -107,28 +105,44 @@ class DelimitedFiles(Feed):
             names = (names + [""] * self.column_count)[: self.column_count]
         return numbered_repeats([name or f"_c{position}" for position, name in enumerate(names)])
 
+    def _fields(self) -> Column:
+        """All fields of a line, however many. Inside quotes, two quotes stand for one."""
+        raw, separator = F.col("raw"), re.escape(self.separator)
+        field = rf'(?s)\G("(?:[^"]++|"")*+"(?={separator})|(?:(?!{separator}).)*+){separator}'
+        quoted = F.regexp_extract_all(F.concat(raw, F.lit(self.separator)), F.lit(field))
+
+        def unquoted(text: Column) -> Column:
+            inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+            return F.when(text.like('"%"'), inside).otherwise(text)
+
+        return F.when(raw.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(raw, separator))
+
     def _split(self, records: DataFrame, layouts: Layouts, names: list[str]) -> DataFrame:
-        """Add ``texts``, the fields under their names, and the ``problem`` of a line with too few or too many."""
-        options = {"sep": self.separator.replace("\\", "\\\\"), "escape": '"', "columnNameOfCorruptRecord": "uneven"}
-        width = max(map(len, layouts.values()), default=0)
-        ddl = "".join(f"f{position} string, " for position in range(width)) + "uneven string"
-        split = records.withColumn("line", F.from_csv(self._parsable(width), ddl, options))
+        """Add the line's ``fields``, the ``width`` that it should have, and the fields ``named`` in this order."""
+        split = records.withColumn("fields", self._fields())
+        if layouts.get(None) == names:
+            return split.withColumns({"width": F.lit(len(names)), "named": F.col("fields")})
         if None in layouts:
-            positions = _positions(names, layouts[None])
-            fields = ["string(NULL)" if position is None else f"line.f{position}" for position in positions]
-            uneven = F.col("line.uneven").isNotNull()
+            positions = F.lit(_positions(names, layouts[None])).cast("array<int>")
+            split = split.withColumns({"width": F.lit(len(layouts[None])), "positions": positions})
         else:
             per_header = [(header, len(layout), _positions(names, layout)) for header, layout in layouts.items()]
             headers = small_frame(self.spark, per_header, "header string, width int, positions array<int>")
-            split = look_up(split, headers, ["header"]).withColumn("fields", F.expr("array(line.*)"))
-            fields = [f"get(fields, positions[{index}])" for index in range(len(names))]
-            uneven = self._width() != F.col("width")
-        named = [f"{field} AS {quoted(name)}" for field, name in zip(fields, numbered_repeats(names))]
-        texts = F.expr(f"struct({', '.join(named)}) AS texts")
-        return split.select("origin", "raw", texts, F.when(uneven, "wrong_width").alias("problem"))
-
-
-def _positions(names: list[str], layout: list[str]) -> list[int | None]:
-    """Where a line with this layout has each of the named fields."""
+            split = look_up(split, headers, ["header"])
+        # Named twice, the fields are not worked out anew for each position.
+        return split.withColumn("named", F.expr("IF(size(fields) > 0, transform(positions, at -> get(fields, at)), NULL)"))
+
+    def _surely_fits(self, layouts: Layouts, schema: StructType) -> Column:
+        """One test of the whole line: it has the layout's width, and each value has a sure spelling of its type."""
+        if None not in layouts or re.search(r'[\w ".:+-]', self.separator):
+            return F.lit(False)
+        separator, types = re.escape(self.separator), {field.name: field.dataType for field in schema}
+        spellings = SURE_SPELLINGS | {StringType(): rf'[^"{separator}]++|"[^"]*+"'}
+        values = (spellings.get(types.get(name), "") for name in layouts[None])
+        return F.col("raw").rlike(r"\A" + separator.join(f"(?:{value})?+" for value in values) + r"\z")
+
+
+def _positions(names: list[str], layout: list[str]) -> list[int]:
+    """Where a line with this layout has each of the named fields, or -1."""
     position_of = {name: position for position, name in enumerate(layout)}
-    return [position_of.get(name) for name in names]
+    return [position_of.get(name, -1) for name in names]

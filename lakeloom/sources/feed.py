@@ -25,13 +25,14 @@ from lakeloom.errors import LakeloomError
 from lakeloom.frames import Keep, keep_nothing
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import numbered_repeats
-from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.storage.table import Table
 
-ORIGIN_COLUMN = "_origin"
 RESCUED_COLUMN = "_rescued"
 
+# Problems that refuse no record. They only say that its payload does not hold all of it, so it is rescued too.
+RESPELLED, UNKNOWN_FIELD = HARMLESS_PROBLEMS = ("respelled", "unknown_field")
+
 
 class SchemaOutgrown(LakeloomError):
     """A batch has fields that the running stream would lose. The wider schema is saved, and the stream must restart."""
@@ -65,10 +66,12 @@ class Feed(ABC):
             F.expr("CASE WHEN problem IS NOT NULL THEN raw END").alias(RESCUED_COLUMN),
         )
 
+    @abstractmethod
     def own_columns(self) -> dict[str, Column]:
         """The columns that the ingest puts before the payload's."""
-        origin = {ORIGIN_COLUMN: F.col("origin")} if self.spec.flag("keep_origin") else {}
-        return origin | {name: _folder_value(name) for name in name_list(self.spec.setting("folder_columns"))}
+
+    def start_like(self, earlier: Feed) -> None:
+        """Before the first run of a rebuild, take from the earlier feed what decides where the source begins."""
 
     def metrics(self) -> list[Column]:
         """Aggregates to take over the decoded batch while it is written."""
@@ -77,10 +80,3 @@ class Feed(ABC):
     def review(self, rows: DataFrame, metrics: Mapping[str, Any]) -> dict[str, Any]:
         """See a batch's table rows before they are published. Raise to refuse them, or return properties to store."""
         return {}
-
-
-def _folder_value(name: str) -> Column:
-    """The text that a folder such as ``day=2025-01-02`` in the file's path gives a column, spelt as Spark writes it."""
-    escaped = F.regexp_extract("origin.file_path", rf"/\Q{name}\E=([^/]*)/", 1)
-    value = F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
-    return F.when(~escaped.isin("", "__HIVE_DEFAULT_PARTITION__"), value)

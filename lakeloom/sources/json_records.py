@@ -1,40 +1,26 @@
-"""JSON records: schema inference, strict parsing, and the feed of JSON files."""
+"""JSON records: strict parsing, and the feed of JSON files."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from lakeloom.frames import Keep, keep_nothing, spread
+from lakeloom.frames import Keep, spread
 from lakeloom.functions.columns import column, quoted
 from lakeloom.functions.conversion import is_blank
 from lakeloom.functions.evolution import distinct_names
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.sources.feed import Feed
+from lakeloom.sources.file_feed import FileFeed
+from lakeloom.sources.json_schema import infer_json_schema, keep_nesting, listed, opens_object
 from lakeloom.sources.landing import Landing
-from lakeloom.sources.saved_schema import SavedSchema
 from lakeloom.storage.table import Table
 
 _UNFIT = "_record_that_does_not_fit"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNFIT}
 
-# Spark describes a field of mixed kinds as VARIANT, and a fraction or an outsized integer as DECIMAL.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
-_NAME_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|(OBJECT|VARIANT|DECIMAL)(?:\(\d+,\d+\))?")
-
-
-def infer_json_schema(records: DataFrame) -> StructType:
-    """The schema of all complete JSON objects in column ``raw``. Each task merges its own; nothing is sampled."""
-    listed = records.select(F.when(_opens_object(F.col("raw")), F.try_parse_json(_listed(F.col("raw")))).alias("list"))
-    is_one_object = "is_variant_null(try_variant_get(list, '$[1]')) AND try_variant_get(list, '$[2]') IS NULL"
-    (described,) = listed.agg(F.expr(f"schema_of_variant_agg(CASE WHEN {is_one_object} THEN list END)")).first()
-    ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
-    return DataType.fromDDL(ddl).elementType if described.startswith("ARRAY<OBJECT") else StructType()
-
 
 def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add ``payload`` and ``problem`` to raw records.
@@ -43,7 +29,7 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
     only its own field. Fields match by exact name, and a null record is a ``tombstone``.
     """
     watched = StructType([*schema.toNullable(), StructField(_UNFIT, StringType())])
-    record = F.when(_opens_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON))
+    record = F.when(opens_object(F.col("text")), F.from_json("text", watched, _STANDARD_JSON))
     parsed = records.withColumn("text", text).withColumn("parsed", record.cast(distinct_names(watched)))
     fits = F.col("parsed")[_UNFIT].isNull()
     problem = (
@@ -52,7 +38,7 @@ def parse_json(records: DataFrame, text: Column, schema: StructType) -> DataFram
         .when(fits & _ends_with_parsed_object(distinct_names(schema)), None)
         .when(~_is_one_value(F.col("text")), "malformed")
         .when(fits, None)
-        .when(F.try_parse_json("text").isNull(), "malformed")
+        .when(F.from_json("text", f"{_UNFIT} string", _STANDARD_JSON)[_UNFIT].isNotNull(), "malformed")
         .otherwise("wrong_type")
     )
     fields = F.struct(*(column("parsed", name).alias(name) for name in distinct_names(schema).names))
@@ -77,25 +63,18 @@ def _object_paths(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[
 def _is_one_value(text: Column) -> Column:
     """Text that closes the list by itself could pass either test, but not both."""
     alone = F.concat(F.lit("["), text, F.lit("]"))
-    return F.json_array_length(_listed(text)).eqNullSafe(2) & F.json_array_length(alone).eqNullSafe(1)
-
+    return F.json_array_length(listed(text)).eqNullSafe(2) & F.json_array_length(alone).eqNullSafe(1)
 
-def _opens_object(text: Column) -> Column:
-    return text.rlike(r"\A\s*\{")
 
+class JsonFiles(FileFeed):
+    """JSON files with one record per line or, with ``multi_line``, one per file.
 
-def _listed(text: Column) -> Column:
-    """``[text,null]``, a list of two if the text is one value. Spark's parsers overlook what follows the first."""
-    return F.concat(F.lit("["), text, F.lit(",null]"))
-
-
-class JsonFiles(Feed):
-    """JSON files with one record per line or, with ``multi_line``, one per file."""
+    A field that holds objects or lists stays nested whatever else it holds, unless ``mixed_kinds`` is ``text``.
+    """
 
     def __init__(self, spec: IngestSpec, table: Table, landing: Landing):
-        super().__init__(spec, table)
-        self.landing = landing
-        self.schema = SavedSchema(spec, table)
+        super().__init__(spec, table, landing)
+        self.mixed_as_text = spec.choice("mixed_kinds", "nested", "text") == "text"
         self.whole_files = spec.flag("multi_line", landing.one_record_per_file)
 
     def stream(self) -> DataFrame:
@@ -104,7 +83,7 @@ class JsonFiles(Feed):
     def learn_schema(self, batch: DataFrame) -> StructType:
         return self._learn(self._records(batch))
 
-    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+    def parse(self, batch: DataFrame, keep: Keep) -> DataFrame:
         records = self._records(self.landing.gathered(batch, keep))
         decoded = parse_json(records, F.col("raw"), self._learn(records))
         is_empty = F.col("problem").isNotNull() & is_blank(F.col("raw"))
@@ -118,4 +97,5 @@ class JsonFiles(Feed):
         return files if self.spec.on_malformed == "quarantine" else files.where(~is_blank(F.col("raw")))
 
     def _learn(self, records: DataFrame) -> StructType:
-        return self.schema.learn(lambda known: infer_json_schema(records))
+        reconcile = None if self.mixed_as_text else keep_nesting
+        return self.schema.learn(lambda known: infer_json_schema(records, known, self.mixed_as_text), reconcile)

@@ -22,7 +22,7 @@ BUNDLE_SCHEMA = "file_path string, folder string, load_no int, landed_at timesta
 
 # Spark would silently skip a file whose time lies a week before the newest one's, as that of a moved file may.
 ANY_FILE_AGE = "36500d"
-# By default a backlog of plain files is committed in batches of this size, so that a stop loses little work.
+# By default a backlog of files is committed in batches of this size, so that a stop loses little work.
 BATCH_BYTES_PER_CORE = 1024**3
 # A task that gets fewer bytes than this spends its time opening files rather than reading them.
 TINY_FILES_TASK_BYTES = 4 * 1024**2
@@ -55,6 +55,10 @@ class Landing(ABC):
     def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each ``file_path`` with its first line as ``header``, and the other ``lines``, each beside its ``header``."""
 
+    def has_folders(self, spec: IngestSpec) -> bool:
+        """Whether the spec's files lie in real folders, whose names may hold columns."""
+        return True
+
     def gathered(self, batch: DataFrame, keep: Keep) -> DataFrame:
         """The batch in a form that is cheap to pass over again, and that is not written as a mass of tiny files."""
         return batch
@@ -72,11 +76,11 @@ class FolderLanding(Landing):
         return path if is_absolute or not self.root else f"{self.root.rstrip('/')}/{path}"
 
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        files = self._bounded_stream(spark, spec).text(self.folder(spec), wholetext=True)
+        files = file_stream(spark, spec).text(self.folder(spec), wholetext=True)
         return files.select(file_origin(spec), _without_byte_order_mark("value").alias("raw"))
 
     def text(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
-        lines = self._bounded_stream(spark, spec).text(self.folder(spec))
+        lines = file_stream(spark, spec).text(self.folder(spec))
         place = ["_metadata.file_path", "_metadata.file_block_start"] if spec.flag("header") else []
         return lines.select(file_origin(spec), F.col("value").alias("raw"), *place).where(~is_blank(F.col("raw")))
 
@@ -98,13 +102,6 @@ class FolderLanding(Landing):
             return batch
         return keep(batch.coalesce(max(well_filled_tasks, batch.sparkSession.sparkContext.defaultParallelism)))
 
-    @staticmethod
-    def _bounded_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
-        reader = file_stream(spark, spec)
-        if spec.setting("max_files_per_trigger") or spec.setting("max_bytes_per_trigger"):
-            return reader
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-
 
 class BundleLanding(Landing):
     """Files packed into the Parquet bundles at ``bundles``, a folder or glob pattern.
@@ -122,6 +119,9 @@ class BundleLanding(Landing):
     def folder(self, spec: IngestSpec) -> str:
         return self.parquet_folders.replace("{folder}", self._folder_name(spec))
 
+    def has_folders(self, spec: IngestSpec) -> bool:
+        return spec.format == "parquet"
+
     def files(self, spark: SparkSession, spec: IngestSpec) -> DataFrame:
         return self.unpack(file_stream(spark, spec).schema(BUNDLE_SCHEMA).parquet(self.bundles), spec)
 
@@ -160,9 +160,11 @@ class BundleLanding(Landing):
 
 def file_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
     """A reader for the files at any depth of a folder, with the spec's limits on the size of a batch."""
+    most_files = spec.setting("max_files_per_trigger")
+    usual_bytes = None if most_files else BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     options = {
-        "maxFilesPerTrigger": spec.setting("max_files_per_trigger"),
-        "maxBytesPerTrigger": spec.setting("max_bytes_per_trigger"),
+        "maxFilesPerTrigger": most_files,
+        "maxBytesPerTrigger": spec.setting("max_bytes_per_trigger", usual_bytes),
         "maxFileAge": spec.setting("max_file_age", ANY_FILE_AGE),
         "pathGlobFilter": spec.setting("file_pattern"),
         "recursiveFileLookup": "true",
@@ -173,12 +175,15 @@ def file_stream(spark: SparkSession, spec: IngestSpec) -> DataStreamReader:
 def file_origin(spec: IngestSpec) -> Column:
     """The origin of a row that Spark reads straight from a landed file.
 
-    It is null unless it is needed, as Spark computes all columns of a stream however few of them a batch uses.
+    Spark computes all columns of a stream however few of them a batch uses. So unless more is needed, it has only
+    the path, and that only where a folder may name a column.
     """
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     if not spec.needs_origin:
-        return F.lit(None).alias("origin")
+        return F.when(uri.contains("="), F.struct(path.alias("file_path"))).alias("origin")
     return F.struct(
-        F.url_decode(F.expr("replace(_metadata.file_path, '+', '%2B')")).alias("file_path"),
+        path.alias("file_path"),
         instant_to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("_metadata.file_size").alias("file_bytes"),
     ).alias("origin")

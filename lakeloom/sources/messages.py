@@ -15,7 +15,7 @@ from lakeloom.functions.columns import column
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.feed import Feed
 from lakeloom.sources.json_records import parse_json
-from lakeloom.sources.topics import Offsets, Topics, next_offsets
+from lakeloom.sources.topics import Offsets, Topics, declared_start, next_offsets, starting_offsets
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.table import Table
 
@@ -42,6 +42,11 @@ class TopicFeed(Feed):
         messages = self.topics.messages(self.spark, self.spec, self._start())
         return messages.select(origin.alias("origin"), F.col("value").alias("raw"))
 
+    def start_like(self, earlier: TopicFeed) -> None:
+        """For a rebuild, "latest" still means where the topic ended when the table was first ingested."""
+        if declared_start(self.spec) == "latest" and earlier._starts.version():
+            self._starts.append({"offsets": earlier._starts.at(1)["offsets"]})
+
     def own_columns(self) -> dict[str, Column]:
         return {self.prefix + name: F.col("origin")[name] for name in METADATA_COLUMNS}
 
@@ -56,7 +61,7 @@ class TopicFeed(Feed):
 
     def _start(self) -> Offsets:
         saved = self._starts.latest()
-        start = _by_partition(saved["offsets"]) if saved else self.topics.starting_offsets(self.spark, self.spec)
+        start = _by_partition(saved["offsets"]) if saved else starting_offsets(self.spark, self.topics, self.spec)
         if not saved or not self.table.checkpoint.exists():
             start = {**start, **self._reached()}
             self._starts.append({"offsets": start})

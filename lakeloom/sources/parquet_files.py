@@ -10,45 +10,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import Keep, keep_nothing
+from lakeloom.frames import Keep
 from lakeloom.functions.columns import quoted
 from lakeloom.functions.evolution import same_type
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.sources.feed import Feed, SchemaOutgrown
+from lakeloom.sources.feed import SchemaOutgrown
+from lakeloom.sources.file_feed import FileFeed
 from lakeloom.sources.landing import Landing, file_origin, file_stream
-from lakeloom.sources.saved_schema import SavedSchema
 from lakeloom.storage.location import literal_path, path_of_uri
 from lakeloom.storage.table import Table
 
 _ORIGIN, _OPENED_FILE = "_origin_of_row", "_file_opened_by_row"
 
 
-class ParquetFiles(Feed):
+class ParquetFiles(FileFeed):
     """Rows as they are, nested values included.
 
-    A stream's columns are fixed when it starts, so the footers of each batch's files are compared with the saved
-    schema. If they bring new columns the batch is not published, and the stream restarts with the wider schema.
+    A stream's columns are fixed when it starts, at first by one file. So the footers of each batch's files, which
+    its size bounds, are compared with the saved schema. If they bring new columns the batch is not published, and the
+    stream restarts with the wider schema.
     A column that outgrows its type stops the ingest until ``schema_hints`` gives it one that holds both.
     """
 
     def __init__(self, spec: IngestSpec, table: Table, landing: Landing):
-        super().__init__(spec, table)
+        super().__init__(spec, table, landing)
         self.folder = landing.folder(spec)
-        self.schema = SavedSchema(spec, table)
-        self.may_reject = bool(spec.setting("reject_when"))
+        self.needs_raw = bool(spec.setting("reject_when")) or not self.schema.evolves
 
     def stream(self) -> DataFrame:
         schema = self.schema.current()
         if not self.schema.inferred().fields:
-            schema = self._learn([self.folder])
+            schema = self._learn([self.folder], every_file=False)
         rows = file_stream(self.spark, self.spec).schema(schema).parquet(self.folder)
         opened = F.expr("CASE WHEN _metadata.row_index = 0 THEN _metadata.file_path END")
         return rows.withColumns({_ORIGIN: file_origin(self.spec), _OPENED_FILE: opened})
 
-    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
+    def parse(self, batch: DataFrame, keep: Keep) -> DataFrame:
         payload = F.struct(*(quoted(name) for name in batch.columns if name not in (_ORIGIN, _OPENED_FILE)))
         no_text = F.lit(None).cast("string")
-        raw = F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}) if self.may_reject else no_text
+        raw = F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}) if self.needs_raw else no_text
         return batch.select(
             F.col(_ORIGIN).alias("origin"),
             raw.alias("raw"),
@@ -58,21 +58,24 @@ class ParquetFiles(Feed):
         )
 
     def metrics(self) -> list[Column]:
-        return [F.collect_set(_OPENED_FILE).alias("files")]
+        return [*super().metrics(), F.collect_set(_OPENED_FILE).alias("files")]
 
     def review(self, rows: DataFrame, metrics: Mapping[str, Any]) -> dict[str, Any]:
         before = self.schema.current()
         files = [literal_path(path_of_uri(uri)) for uri in metrics["files"]]
-        if files and not same_type(before, self._learn(files)):
+        outgrown = files and not same_type(before, self._learn(files))
+        properties = super().review(rows, metrics)
+        if outgrown:
             raise SchemaOutgrown(f"ingest '{self.spec.name}' met new columns")
-        return {}
+        return properties
 
-    def _learn(self, paths: Sequence[str]) -> StructType:
-        return self.schema.learn(lambda known: self._footers(paths))
+    def _learn(self, paths: Sequence[str], every_file: bool = True) -> StructType:
+        return self.schema.learn(lambda known: self._footers(paths, every_file))
 
-    def _footers(self, paths: Sequence[str]) -> StructType:
+    def _footers(self, paths: Sequence[str], every_file: bool) -> StructType:
+        pattern = {"pathGlobFilter": self.spec.setting("file_pattern")}
         try:
-            return self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
+            return self.spark.read.parquet(*paths, mergeSchema=every_file, recursiveFileLookup=True, **pattern).schema
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.functions.evolution import Combine, apply_hints, settle, widen
+from lakeloom.functions.evolution import Combine, apply_hints, conform, distinct_names, extend, same_type, settle, widen
 from lakeloom.plans.spec import IngestSpec
+from lakeloom.sources.feed import UNKNOWN_FIELD
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.table import Table
 
+STARTING_RECORDS = 200
+
 
 class SavedSchema:
-    """The spec's ``schema_hints`` outrank what is inferred, and ``schema_evolution: none`` keeps the first schema."""
+    """The spec's ``schema_hints`` outrank what is inferred.
+
+    With ``schema_evolution: none`` the table keeps the first schema. New fields are then still noticed and read, so
+    that the records which have them can be rescued.
+    """
 
     def __init__(self, spec: IngestSpec, table: Table):
         self.journal = Journal(table.state / "schema")
@@ -22,19 +31,48 @@ class SavedSchema:
 
     def inferred(self) -> StructType:
         """What the data has shown so far; empty before the first record."""
-        saved = self.journal.latest()
-        return StructType.fromJson(saved["schema"]) if saved else StructType()
+        return self._saved(self.journal.version())
 
     def current(self) -> StructType:
         """The schema that records are read with."""
-        return settle(apply_hints(self.inferred(), self.hints))
+        widest = settle(apply_hints(self.inferred(), self.hints))
+        return widest if self.evolves else extend(self.first(), widest)
 
     def learn(self, infer: Callable[[StructType], StructType], reconcile: Combine | None = None) -> StructType:
         """Widen the schema by what ``infer``, given the known one, finds in new data. A change is a new version."""
         known = self.inferred()
-        if self.evolves or not known.fields:
-            wider = widen(known, infer(known), reconcile)
-            if wider != known:
-                self.journal.append({"schema": wider.jsonValue()})
-            known = wider
-        return settle(apply_hints(known, self.hints))
+        wider = widen(known, infer(known), reconcile)
+        if wider != known:
+            self.journal.append({"schema": wider.jsonValue()})
+        return self.current()
+
+    def as_stored(self, decoded: DataFrame) -> DataFrame:
+        """Cut the ``payload`` to a fixed schema. A record that loses a value by that gets a ``problem``."""
+        read_as = decoded.schema["payload"].dataType if not self.evolves else None
+        if self.evolves or same_type(read_as, fixed := distinct_names(self.first())):
+            return decoded
+        kept = conform(F.col("payload"), read_as, fixed)
+        whole, left = (F.to_json(value, {"ignoreNullFields": "true"}) for value in (F.col("payload"), kept))
+        return decoded.withColumns({"payload": kept, "problem": F.coalesce("problem", F.when(whole != left, UNKNOWN_FIELD))})
+
+    def first(self) -> StructType:
+        """The schema that the first records were read with."""
+        return settle(apply_hints(self._saved(min(1, self.journal.version())), self.hints))
+
+    def _saved(self, version: int) -> StructType:
+        return StructType.fromJson(self.journal.at(version)["schema"]) if version else StructType()
+
+
+def infer_from_news(
+    records: DataFrame,
+    known: StructType,
+    widened_by: Callable[[DataFrame, StructType], StructType],
+    fits: Callable[[StructType], Column],
+) -> StructType:
+    """The same as ``widened_by(records, known)``, but only records that may bring something new are taken apart.
+
+    Every record is checked against the schema so far by ``fits``, which is cheap and never true for one that would
+    widen it. Before there is any schema, the first few records give one to check against.
+    """
+    so_far = known if known.fields else widened_by(records.limit(STARTING_RECORDS), known)
+    return widened_by(records.where(~fits(so_far)), so_far)

@@ -18,6 +18,7 @@ from lakeloom.functions.conversion import (
     parse_plain,
 )
 from lakeloom.functions.evolution import distinct_names, map_leaves, widen
+from lakeloom.sources.feed import RESPELLED
 
 # The types that can be inferred, narrowest first, each with the text that it admits.
 INFERRED_TYPES = (
@@ -29,31 +30,52 @@ INFERRED_TYPES = (
     (T.TimestampNTZType(), TIMESTAMP_TEXT),
 )
 
+# Text that is sure to convert to each type without loss. Rarer spellings, such as leap days, are looked at closely.
+_SURE_DATE = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+SURE_SPELLINGS = {
+    T.IntegerType(): r"-?+[1-9]\d{0,8}+|0",
+    T.LongType(): r"-?+[1-9]\d{0,17}+|0",
+    T.DoubleType(): r"-?+(?![\d.]{16})(?:[1-9]\d*+|0)(?:\.\d++)?+",
+    T.BooleanType(): "true|false",
+    T.DateType(): _SURE_DATE,
+    T.TimestampNTZType(): _SURE_DATE + r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+",
+}
+
 
 def infer_leaf_types(records: DataFrame, shape: T.StructType) -> T.StructType:
     """Type each leaf of ``shape`` by all its non-empty values in column ``texts``. A single misfit decides.
 
-    Every value sets the bit of the narrowest type that admits it, so only one mask per leaf and task is shuffled.
     Leaves that are text already cannot widen, and are not looked at.
     """
     leaves = [values(F.col("texts")) for values in _leaf_values(distinct_names(shape))]
     if not leaves:
         return shape
-    values = (
-        records.select(F.posexplode(F.array(*leaves)).alias("leaf", "values"))
-        .select("leaf", F.explode("values").alias("text"))
-        .where("text != ''")
-    )
-    masks = dict(_with_type_bit(values).groupBy("leaf").agg(F.bit_or("bit")).collect())
-    types = (_widest(masks.get(leaf, 0)) for leaf in range(len(leaves)))
+    listed = records.select(F.posexplode(F.array(*leaves)).alias("leaf", "values"))
+    found = types_of_texts(listed.select("leaf", F.explode("values").alias("text")))
+    types = (found.get(leaf, T.NullType()) for leaf in range(len(leaves)))
     return map_leaves(shape, lambda leaf: leaf if leaf == T.StringType() else next(types))
 
 
-def with_typed_payload(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn column ``texts`` into the ``payload``. Text that does not fit its type is null, and a problem."""
-    texts = F.col("texts")
-    problem = F.coalesce("problem", F.when(_lost_text(texts, F.col("payload"), schema), "wrong_type"))
-    typed = records.withColumn("payload", _typed(texts, schema))
+def types_of_texts(values: DataFrame) -> dict[int, T.DataType]:
+    """For each ``leaf`` that occurs, the narrowest type that admits every non-empty ``text`` of it.
+
+    Every value sets the bit of the narrowest type that admits it, so only one mask per leaf and task is shuffled.
+    """
+    masks = _with_type_bit(values).groupBy("leaf").agg(F.expr("bit_or(IF(text != '', bit, 0))"))
+    return {leaf: _widest(mask) for leaf, mask in masks.collect()}
+
+
+def with_typed_payload(records: DataFrame, schema: T.StructType, is_sure: Column | None = None) -> DataFrame:
+    """Turn column ``texts`` into the ``payload``. Text that does not fit its type is null, and a problem.
+
+    So is text that its value does not give back, such as ``007``, so that it can be rescued. Where ``is_sure``
+    holds, all texts are known to have ``SURE_SPELLINGS``.
+    """
+    texts, payload = F.col("texts"), F.col("payload")
+    misfit = F.when(_any_leaf(_is_lost, texts, payload, schema), "wrong_type")
+    misfit = misfit.when(_any_leaf(_is_respelled, texts, payload, schema), RESPELLED)
+    problem = F.coalesce("problem", misfit if is_sure is None else F.when(~is_sure, misfit))
+    typed = records.withColumn("payload", _typed(texts, schema, is_sure))
     return typed.select("origin", "raw", "payload", problem.alias("problem"))
 
 
@@ -115,20 +137,37 @@ def _leaf_values(data_type: T.DataType) -> list[Callable[[Column], Column]]:
     return [] if data_type == T.StringType() else [lambda text: F.array(text)]
 
 
-def _typed(texts: Column, target: T.DataType) -> Column:
+def _typed(texts: Column, target: T.DataType, is_sure: Column | None) -> Column:
     if isinstance(target, T.StructType):
-        fields = [_typed(texts[field.name], field.dataType).alias(field.name) for field in target]
+        fields = [_typed(texts[field.name], field.dataType, is_sure).alias(field.name) for field in target]
         return F.when(texts.isNotNull(), F.struct(*fields))
     if isinstance(target, T.ArrayType):
-        return F.transform(texts, lambda item: _typed(item, target.elementType))
-    return F.when(texts != "", parse_plain(texts, target))
+        return F.transform(texts, lambda item: _typed(item, target.elementType, is_sure))
+    return F.when(texts != "", parse_plain(texts, target, is_sure))
 
 
-def _lost_text(texts: Column, typed: Column, target: T.DataType) -> Column:
+def _any_leaf(test: Callable[..., Column], texts: Column, typed: Column, target: T.DataType) -> Column:
     if isinstance(target, T.StructType):
         fields = [field for field in target if field.dataType != T.StringType()]
-        return any_of(_lost_text(texts[field.name], typed[field.name], field.dataType) for field in fields)
+        return any_of(_any_leaf(test, texts[field.name], typed[field.name], field.dataType) for field in fields)
     if isinstance(target, T.ArrayType):
-        lost = F.zip_with(texts, typed, lambda text, item: _lost_text(text, item, target.elementType))
-        return F.array_contains(lost, True)
-    return (texts != "") & typed.isNull()
+        tested = F.zip_with(texts, typed, lambda text, item: _any_leaf(test, text, item, target.elementType))
+        return F.array_contains(tested, True)
+    return test(texts, typed, target)
+
+
+def _is_lost(text: Column, typed: Column, target: T.DataType) -> Column:
+    return (text != "") & typed.isNull()
+
+
+def _is_respelled(text: Column, typed: Column, target: T.DataType) -> Column:
+    """Leading zeros and plus signs, and more digits than the type holds."""
+    if isinstance(target, T.TimestampNTZType):
+        return text.rlike(r"\.\d{6}0*[1-9]")
+    if not isinstance(target, T.NumericType):
+        return F.lit(False)
+    padded = text.rlike(r"\A *(?:\+|-?0\d)")
+    if not isinstance(target, T.DoubleType):
+        return padded
+    same_digits = text.try_cast("decimal(38, 18)") == typed.try_cast("decimal(38, 18)")
+    return padded | (text.rlike(r"[\d.]{16}") & ~same_digits.eqNullSafe(True))

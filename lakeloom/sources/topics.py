@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ ARCHIVE_SCHEMA = "key binary, value binary, topic string, partition int, offset
 RECORDS_PER_TASK = 1_000_000
 
 # In explicit starting offsets Kafka writes -1 for the latest offset, and -2 for the earliest.
-LATEST = -1
+LATEST, EARLIEST = -1, -2
 
 Offsets = Mapping[int, int]
 
@@ -27,11 +28,11 @@ Offsets = Mapping[int, int]
 class Topics(Protocol):
     slow_to_reread: bool
 
-    def starting_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
-        """Where a first run starts in each partition, as far as that must be fixed before the stream opens."""
+    def end_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
+        """The offset that the next message of each partition will get."""
 
     def messages(self, spark: SparkSession, spec: IngestSpec, start: Offsets) -> DataFrame:
-        """A stream of the topic's messages from ``start`` on, with the columns of ``ARCHIVE_SCHEMA``."""
+        """A stream with the columns of ``ARCHIVE_SCHEMA``. Partitions that ``start`` lacks are read from the first."""
 
 
 class KafkaBrokers:
@@ -39,20 +40,26 @@ class KafkaBrokers:
 
     slow_to_reread = True
 
-    def starting_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
-        return {}
+    def end_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
+        kafka, topic, options = spark._jvm.org.apache.kafka, spec.required("kafka_topic"), self.options(spec, {}, ())
+        settings = {name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            wanted = [kafka.common.TopicPartition(topic, found.partition()) for found in consumer.partitionsFor(topic)]
+            return {found.partition(): offset for found, offset in consumer.endOffsets(wanted).items()}
 
     def messages(self, spark: SparkSession, spec: IngestSpec, start: Offsets) -> DataFrame:
-        records = spark.readStream.load(format="kafka", **self.options(spec, start))
+        records = spark.readStream.load(format="kafka", **self.options(spec, start, self.end_offsets(spark, spec)))
         return records.withColumn("timestamp", instant_to_utc(F.col("timestamp")))
 
     @staticmethod
-    def options(spec: IngestSpec, start: Offsets) -> dict[str, str]:
+    def options(spec: IngestSpec, start: Offsets, partitions: Iterable[int]) -> dict[str, str]:
+        """Spark needs a starting offset for every one of the topic's ``partitions``, also those without messages."""
         topic = spec.required("kafka_topic")
         options = {
             "kafka.bootstrap.servers": spec.required("kafka_bootstrap_servers"),
             "subscribe": topic,
-            "startingOffsets": json.dumps({topic: start}) if start else _declared_start(spec),
+            "startingOffsets": json.dumps({topic: {number: start.get(number, EARLIEST) for number in partitions}}),
             "maxOffsetsPerTrigger": spec.setting("max_offsets_per_trigger"),
             # A busy partition is read by several tasks.
             "maxRecordsPerPartition": spec.setting("max_records_per_task", RECORDS_PER_TASK),
@@ -72,15 +79,8 @@ class TopicArchive:
     def __init__(self, path: str, avro_path: str | None = None):
         self._paths = {"kafka_json": path, "kafka_avro": avro_path or path}
 
-    def starting_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
-        topic, declared = spec.required("kafka_topic"), _declared_start(spec)
-        if declared == "earliest":
-            return {}
-        ends = next_offsets(self._at_rest(spark, spec).where(F.col("topic") == topic))
-        if declared == "latest":
-            return ends
-        explicit = {int(partition): offset for partition, offset in json.loads(declared)[topic].items()}
-        return {partition: ends.get(partition, 0) if at == LATEST else at for partition, at in explicit.items()}
+    def end_offsets(self, spark: SparkSession, spec: IngestSpec) -> Offsets:
+        return next_offsets(self._at_rest(spark, spec).where(F.col("topic") == spec.required("kafka_topic")))
 
     def messages(self, spark: SparkSession, spec: IngestSpec, start: Offsets) -> DataFrame:
         records = file_stream(spark, spec).schema(ARCHIVE_SCHEMA).parquet(self._paths[spec.format])
@@ -97,6 +97,18 @@ class TopicArchive:
             return small_frame(spark, [], ARCHIVE_SCHEMA)
 
 
+def starting_offsets(spark: SparkSession, topics: Topics, spec: IngestSpec) -> Offsets:
+    """Where a first run starts, with "latest" turned into the offsets that it means now."""
+    declared = declared_start(spec)
+    if declared == "earliest":
+        return {}
+    ends = topics.end_offsets(spark, spec)
+    if declared == "latest":
+        return ends
+    explicit = {int(partition): at for partition, at in json.loads(declared)[spec.required("kafka_topic")].items()}
+    return {partition: ends.get(partition, 0) if at == LATEST else at for partition, at in explicit.items()}
+
+
 def next_offsets(messages: DataFrame) -> dict[int, int]:
     """The offset that follows the last message of each partition."""
     return dict(collect_bounded(messages.groupBy("partition").agg(F.max("offset") + 1), "partitions of a topic"))
@@ -108,7 +120,7 @@ def of_partition(values: Offsets) -> Column:
     return F.expr(f"try_element_at(CAST(map({pairs}) AS map<int, bigint>), `partition`)")
 
 
-def _declared_start(spec: IngestSpec) -> str:
+def declared_start(spec: IngestSpec) -> str:
     declared = spec.setting("kafka_starting_offsets", "latest")
     if isinstance(declared, Mapping):
         return json.dumps(declared)

@@ -6,37 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.frames import Keep, keep_nothing, spread
+from lakeloom.frames import Keep, spread
 from lakeloom.functions.evolution import TEXT_FIELD, apply_hints, distinct_names, map_leaves, widen
 from lakeloom.plans.spec import IngestSpec
-from lakeloom.sources.feed import Feed
+from lakeloom.sources.file_feed import FileFeed
 from lakeloom.sources.landing import Landing
-from lakeloom.sources.saved_schema import SavedSchema
 from lakeloom.sources.text_types import as_text, infer_leaf_types, with_typed_payload
 from lakeloom.storage.table import Table
 
 _DAMAGED = "_element_that_does_not_parse"
 
-
-class XmlFiles(Feed):
+_NAME = r"[\p{L}_:][\p{L}\p{N}_:.-]*+"
+_REFERENCE = r"&(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);"
+_ATTRIBUTES = rf"""(?:\s++{_NAME}\s*+=\s*+(?:"(?:[^"<&]++|{_REFERENCE})*+"|'(?:[^'<&]++|{_REFERENCE})*+'))*+\s*+"""
+# What may stand between records without opening or closing anything.
+_FILLER = (
+    r"[^<&\x00-\x08\x0B\x0C\x0E-\x1F]++",
+    _REFERENCE,
+    r"<!--.*?-->",
+    r"<!\[CDATA\[.*?\]\]>",
+    r"<\?.*?\?>",
+    r"<!DOCTYPE(?:[^>\[]++|\[.*?\])*+>",
+)
+
+
+class XmlFiles(FileFeed):
     """One record per ``row_tag`` element. Attributes become fields with a leading underscore.
 
-    Each file is read whole, by one task. A damaged file gives the complete records before the damage. The record
-    that holds the damage is left out, unless the spec asks to quarantine or fail on it; nothing after it is used.
+    Each file is read whole, by one task. A damaged file gives the complete records before the damage, whether that
+    lies in a record or between two. The damaged piece is left out, unless the spec asks to quarantine or fail on it;
+    nothing after it is used.
     """
 
     def __init__(self, spec: IngestSpec, table: Table, landing: Landing):
-        super().__init__(spec, table)
-        self.landing = landing
-        self.schema = SavedSchema(spec, table)
+        super().__init__(spec, table, landing)
         self.row_tag = spec.required("row_tag")
 
     def stream(self) -> DataFrame:
         return self.landing.files(self.spark, self.spec)
 
-    def decode(self, batch: DataFrame, keep: Keep = keep_nothing) -> DataFrame:
-        elements = split_elements(spread(self.landing.gathered(batch, keep)), self.row_tag)
-        records = keep(elements) if self.schema.evolves else elements
+    def parse(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        records = keep(split_elements(spread(self.landing.gathered(batch, keep)), self.row_tag))
         sound = records.where("problem IS NULL")
         schema = self.schema.learn(lambda known: self._infer(sound, known), _reconcile)
         kept = sound if self.spec.on_malformed == "null" else records
@@ -55,22 +65,37 @@ class XmlFiles(Feed):
 
 
 def split_elements(files: DataFrame, tag: str) -> DataFrame:
-    """One row per ``tag`` element of each file, up to and including the first ``malformed`` one."""
+    """One row per ``tag`` element of each file, up to and including the first ``malformed`` piece.
+
+    A file is cut into records, the tags around them, and anything else that is not well formed.
+    """
     name = rf"\Q{tag}\E"
+    starts_record = rf"<{name}(?:[\s/>]|\z)"
     opaque = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
-    other_content = rf"(?:[^<]++|{opaque}|<(?!/?{name}(?:[\s/>]|\z)))*+"
-    opening = rf"""<{name}(?:"[^"<]*+"|'[^'<]*+'|[^<>/])*+"""
-    element = rf"(?s)\G{other_content}({opening}(?:/>|>{other_content}(?:</{name}\s*>)?)?)"
-
-    elements = F.col("elements")
-    first_damaged = F.array_position(F.transform(elements, lambda text: _is_damaged(text)), True)
-    place, damage = F.col("index") + 1, F.col("damage")
+    content = rf"(?:[^<]++|{opaque}|<(?!/?{name}(?:[\s/>]|\z)))*+"
+    opening = rf"""(?={starts_record})<{name}(?:"[^"<]*+"|'[^'<]*+'|[^<>/])*+"""
+    record = rf"{opening}(?:/>|>{content}(?:</{name}\s*>)?)?"
+    filler = "|".join([*_FILLER, f"(?!{starts_record})<{_NAME}{_ATTRIBUTES}/>"])
+    piece = rf"(?s)\G(?:{filler})*+({record}|<{_NAME}{_ATTRIBUTES}>|</{_NAME}\s*+>|.[^<]*+)"
+
+    def read(state: Column, text: Column) -> Column:
+        """``open`` lists the tags around the piece, innermost first. It is null once the file is damaged or over."""
+        is_record, around = text.rlike(rf"\A{starts_record}"), state.open
+        opened, closed = (F.regexp_extract(text, rf"\A<{kind}>\z", 1) for kind in (f"({_NAME}){_ATTRIBUTES}", rf"/({_NAME})\s*"))
+        closes = ~is_record & (closed == F.get(around, 0))
+        is_sound = around.isNotNull() & F.when(is_record, ~_is_damaged(text)).otherwise((opened != "") | closes)
+        after_tag = F.when(opened != "", F.array_prepend(around, opened)).when(F.size(around) > 1, F.slice(around, 2, F.size(around)))
+        going_on = F.struct(F.when(is_record, around).otherwise(after_tag).alias("open"), (state.sound + 1).alias("sound"))
+        return F.when(is_sound, going_on).otherwise(state.withField("open", F.lit(None).cast("array<string>")))
+
+    start = F.expr("CAST((array(), 0) AS struct<open: array<string>, sound: int>)")
+    is_damage = F.col("index") == F.col("sound")
     return (
-        files.select("origin", F.regexp_extract_all("raw", F.lit(element)).alias("elements"))
-        .withColumn("damage", first_damaged)
-        .select("origin", "damage", F.posexplode_outer(elements).alias("index", "raw"))
-        .where(F.when(damage == 0, place.isNotNull()).otherwise(place <= damage))
-        .select("origin", "raw", F.when(place == damage, "malformed").alias("problem"))
+        files.select("origin", F.regexp_extract_all("raw", F.lit(piece)).alias("pieces"))
+        .withColumn("sound", F.aggregate("pieces", start, read)["sound"])
+        .select("origin", "sound", F.posexplode_outer("pieces").alias("index", "raw"))
+        .where(is_damage | ((F.col("index") < F.col("sound")) & F.col("raw").rlike(rf"\A{starts_record}")))
+        .select("origin", "raw", F.when(is_damage, "malformed").alias("problem"))
     )
 
 

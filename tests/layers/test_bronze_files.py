@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lakeloom import BronzeIngest, Sources, run_ingests
+from lakeloom import BronzeIngest, SilverJob, Sources, run_ingests
 from lakeloom.errors import LostProgress, MalformedRecords
 from lakeloom.layers.bronze import registered
 from lakeloom.sources.landing import BUNDLE_SCHEMA, BundleLanding
-from lakeloom.storage.layout import SMALL_WRITES_SETTING
-from tests.declarations import spec
+from lakeloom.storage.layout import compact
+from tests.declarations import contract, spec
 from tests.helpers import Stop, rows_of, stop
 
 
@@ -31,7 +31,7 @@ def landing(tmp_path):
 def land(landing):
     def write(name, content):
         path = landing / name
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         if isinstance(content, dict):
             pq.write_table(pa.table(content), path)
         else:
@@ -82,7 +82,7 @@ def test_an_ingest_that_lost_its_checkpoint_refuses_to_store_its_files_twice(ing
     table.checkpoint.move_to(table.location / "lost")
     with pytest.raises(LostProgress):
         ingest("json").run()
-    assert rows_of(ingest("json").reset().run().read(), "n") == [(1,)]
+    assert rows_of(ingest("json").refresh().read(), "n") == [(1,)]
 
 
 def test_a_stop_between_write_and_progress_doubles_nothing(ingest, land):
@@ -111,6 +111,55 @@ def test_with_a_fixed_schema_what_does_not_fit_is_kept_raw(ingest, land):
     assert rows_of(rows) == [(None, '{"n": "two"}'), (None, '{"n": 3} trailing'), (1, None)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "first", "later"),
+    [
+        ("json", '{"a": 1}', '{"a": 2, "new": 3}'),
+        ("csv", "1", "2\t3"),
+        ("xml", "<r><a>1</a></r>", "<r><a>2</a><new>3</new></r>"),
+        ("parquet", {"a": [1]}, {"a": [2], "new": [3]}),
+    ],
+)
+def test_with_a_fixed_schema_a_record_with_a_new_field_is_rescued(ingest, land, kind, first, later):
+    for name, content in (("a", first), ("b", later), ("c", first)):
+        land(name, content)
+        table = ingest(kind, row_tag="r", schema_evolution="none").run()
+    assert rows_of(table.read()) == [(1, None), (1, None), (2, '{"a":2,"new":3}' if kind == "parquet" else later)]
+
+
+def test_one_odd_value_does_not_flatten_the_objects_of_other_records(lake, ingest, land):
+    odd = ['{"n": 2, "place": "n/a"}', '{"n": 3, "list": [7, {"deep": "x"}]}']
+    land("a.json", "\n".join(['{"n": 1, "place": {"north": 5}, "list": [{"deep": {"er": 1}}]}', *odd]))
+    bronze = ingest("json").run()
+    assert rows_of(bronze.read().where("n = 1"), "list.deep.er") == [([1],)]
+    assert rows_of(bronze.read(), "_rescued") == list(zip([None, *odd]))
+    job = SilverJob(lake, contract("n bigint", "place.north north int", keys="n"), bronze.name)
+    job.run()
+    assert rows_of(job.table.read(), "n", "north") == [(1, 5), (2, None), (3, None)]
+
+
+def test_a_plain_value_that_came_before_any_object_stays_visible(ingest, land):
+    for name, record in (("a", '{"place": "n/a"}'), ("b", '{"place": {"north": 5}}')):
+        land(name, record)
+        table = ingest("json").run()
+    assert rows_of(table.read(), "place.north", "place._VALUE") == [(None, "n/a"), (5, None)]
+
+
+def test_what_only_the_last_of_many_records_has_is_inferred_too(ingest, land):
+    usual = {"n": 1, "o": {"tags": [], "none": None}}
+    last = {"n": 10**19, "o": {"tags": [True], "none": 1.5, "new": "x"}}
+    land("a.json", "\n".join(map(json.dumps, [usual] * 3000 + [last])))
+    schema = ingest("json").run().read().drop("_rescued").schema
+    assert schema.simpleString() == "struct<n:double,o:struct<new:string,none:double,tags:array<boolean>>>"
+
+
+def test_a_repeated_key_beside_a_misfit_is_no_damage_in_any_session(spark, ingest, land):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    land("a.json", '{"n": 0, "n": 1, "other": "x"}')
+    checked = ingest("json", schema_hints="other int", on_malformed="quarantine", tolerate="wrong_type")
+    assert rows_of(checked.run().read(), "n", "other") == [(1, None)]
+
+
 def test_only_a_line_that_is_exactly_one_object_is_a_record(ingest, land):
     sound = ['{"n": 1, "s": "}"} ', '{"n": 1, "o": {"n": 2}}', '{"n": 0, "n": 1, "beside_repeat": [{}]}']
     unsound = ['{"n": 1},0]', '{"n": 1}]', '{"n": 1}}', '{"n": 1} {}', '{"n": 1, "o": {"n": 2}},{"n": 1}']
@@ -159,7 +208,23 @@ def test_delimited_files_default_to_tabs_without_header(ingest, land):
 def test_a_line_with_countless_surplus_fields_does_not_stop_the_ingest(ingest, land):
     endless = '1\t"a\tb"' + "\tx" * 30_000
     land("a.csv", f"{endless}\n2\tc")
-    assert rows_of(ingest("csv").run().read()) == [(1, "a\tb", endless), (2, "c", None)]
+    assert rows_of(ingest("csv", column_count=2).run().read()) == [(1, "a\tb", endless), (2, "c", None)]
+    undeclared = ingest("csv", name="undeclared", on_malformed="quarantine")
+    assert rows_of(undeclared.run().read()) == [(2, "c", None)]
+    assert rows_of(undeclared.quarantine.read(), "reason", "raw") == [("too_wide", endless)]
+
+
+def test_the_widest_line_decides_the_columns_however_late_it_comes(ingest, land):
+    land("a.csv", "1\ta\n" * 3000 + '2.5\t"b""c"\tx\t7')
+    rows = ingest("csv").run().read().drop("_rescued").distinct()
+    assert rows_of(rows) == [(1.0, "a", None, None), (2.5, 'b"c', "x", 7)]
+
+
+def test_a_line_is_rescued_if_typing_changes_its_text(ingest, land):
+    lossy = ["007\t0.5", "8\t9007199254740993"]
+    land("a.csv", "\n".join([*lossy, "9\t0.30000000000000004", "10\t1.50"]))
+    rows = ingest("csv", on_malformed="fail").run().read()
+    assert rows_of(rows, "_c0", "_rescued") == [(7, lossy[0]), (8, lossy[1]), (9, None), (10, None)]
 
 
 def test_each_files_own_header_names_its_fields(ingest, land):
@@ -216,6 +281,16 @@ def test_columns_may_come_from_the_names_of_folders(ingest, frame, landing, kind
     rows = [(1, "2025-01-02"), (2, "a/b+c: 5%"), (3, None)]
     frame("n int, day string", *rows).write.save(str(landing), kind, "append", partitionBy="day")
     assert rows_of(ingest(kind, folder_columns="day").run().read(), "n", "day") == rows
+    assert rows_of(ingest(kind, name="undeclared").run().read(), "n", "day") == rows
+
+
+def test_a_partitioned_backlog_is_ingested_in_batches_with_typed_folder_columns(lake, land, landing):
+    for n, folder in enumerate(["load=1/day=2025-01-02", "load=1/day=__HIVE_DEFAULT_PARTITION__", "late/load=2", "."]):
+        land(f"zone=outside/{folder}/a.parquet", {"n": [n]})
+    table = BronzeIngest(lake, spec("parquet", source_path=str(landing / "zone=outside"), max_bytes_per_trigger=1)).run()
+    assert dict(table.read().dtypes) == {"n": "bigint", "load": "int", "day": "date", "_rescued": "string"}
+    assert rows_of(table.read(), "n", "load", "day") == [(0, 1, date(2025, 1, 2)), (1, 1, None), (2, 2, None), (3, None, None)]
+    assert len(table.snapshot().parts) == 4
 
 
 def test_a_parquet_column_that_outgrows_its_type_stops_the_ingest_until_it_is_hinted(ingest, land):
@@ -235,6 +310,21 @@ def test_xml_gives_the_records_before_the_damage(ingest, land):
     assert rows_of(checked.quarantine.read(), "reason") == [("malformed",)]
 
 
+def test_damage_between_xml_records_ends_their_file_too(ingest, land):
+    sound = ["", "text &amp; <!-- < --><?pi <?>", '<other a="1"/><group><x></x></group>']
+    damaged = ["<< & </oops>", "<ite", "</oops>", "&", "</all>", "<group a=1>"]
+    for n, between in enumerate(sound + damaged):
+        land(f"{n}.xml", f'<?xml version="1.0"?>\n<all><item id="{n}"/>{between}<item id="{n}"/></all>\n')
+    checked = ingest("xml", row_tag="item", on_malformed="quarantine")
+    assert rows_of(checked.run().read().groupBy("_id").count()) == list(enumerate([2] * len(sound) + [1] * len(damaged)))
+    assert checked.quarantine.read().count() == len(damaged)
+
+
+def test_an_attribute_or_a_repeat_in_one_xml_record_hides_no_text_of_the_others(ingest, land):
+    land("a.xml", '<r><at>a</at><n>1</n></r><r><at zone="utc">b</at><n>2</n><n>3</n></r>')
+    assert rows_of(ingest("xml", row_tag="r").run().read_as("at string, n int")) == [("a", 1), ("b", 2)]
+
+
 def test_an_xml_element_that_starts_to_repeat_becomes_a_list(ingest, land):
     land("a.xml", "<item><n>1</n></item>")
     ingest("xml", row_tag="item").run()
@@ -264,12 +354,10 @@ def test_batches_can_be_bounded(ingest, land):
     assert [part.rows for part in snapshot.parts] == [2, 1]
 
 
-def test_an_ingest_merges_its_small_batches_as_it_goes(ingest, land, configure):
-    configure({SMALL_WRITES_SETTING: "3"})
+def test_an_ingest_goes_on_after_its_small_batches_were_merged(ingest, land):
     for number in range(4):
         land(f"{number}.json", json.dumps({"n": number, f"only_in_{number}": True}))
-    table = ingest("json", max_files_per_trigger=1).run()
-    assert [part.rows for part in table.snapshot().parts] == [3, 1]
+    assert [part.rows for part in compact(ingest("json", max_files_per_trigger=1).run()).parts] == [4]
     assert rows_of(ingest("json").run().read(), "n", "only_in_1") == [(0, None), (1, True), (2, None), (3, None)]
 
 

@@ -14,7 +14,7 @@ from lakeloom.sources.registry import FixedRegistry, RegisteredSchema, RegistryS
 from lakeloom.sources.topics import ARCHIVE_SCHEMA, KafkaBrokers, TopicArchive
 from tests import avro_codec
 from tests.declarations import spec
-from tests.helpers import rows_of
+from tests.helpers import Stop, rows_of, stop
 
 SENT = datetime(2025, 3, 9, 2, 30)
 FIELDS = {
@@ -137,18 +137,32 @@ def test_an_unknown_subject_is_named(ingest):
 
 def test_brokers_get_the_specs_settings():
     settings = {"kafka_topic": "t", "kafka_bootstrap_servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
-    options = KafkaBrokers.options(spec("kafka_json", **settings), {})
-    assert options.items() >= {"subscribe": "t", "startingOffsets": "latest", "kafka.security.protocol": "SSL"}.items()
-    assert KafkaBrokers.options(spec("kafka_json", **settings), {0: 7})["startingOffsets"] == '{"t": {"0": 7}}'
+    options = KafkaBrokers.options(spec("kafka_json", **settings), {0: 7}, partitions=[0, 1])
+    assert options.items() >= {"subscribe": "t", "kafka.security.protocol": "SSL"}.items()
+    assert options["startingOffsets"] == '{"t": {"0": 7, "1": -2}}'
+
+
+def test_a_full_refresh_from_the_latest_offsets_keeps_its_rows_and_a_failed_one_changes_nothing(ingest, produce):
+    produce(0, b'{"n": 0}')
+    ingest(kafka_starting_offsets="latest", json_schema="n bigint").run()
+    produce(1, b'{"n": 1, "s": "missed"}')
+    table = ingest(kafka_starting_offsets="latest", json_schema="n bigint").run()
+    with pytest.raises(Stop):
+        ingest(kafka_starting_offsets="latest").refresh(after_batch=stop)
+    assert rows_of(table.read_as("n bigint, s string")) == [(1, None)]
+    for _ in range(2):
+        assert rows_of(ingest(kafka_starting_offsets="latest").refresh().read(), "n", "s") == [(1, "missed")]
+    produce(2, b'{"n": 2}')
+    assert rows_of(ingest(kafka_starting_offsets="latest").run().read(), "n") == [(1,), (2,)]
 
 
 def test_a_setting_may_come_from_the_environment(monkeypatch):
     secret = {"kafka.ssl.key.password": {"env": "MADE_UP_PASSWORD"}}
     declared = spec("kafka_json", kafka_topic="t", kafka_bootstrap_servers="broker.invalid:9092", **secret)
     with pytest.raises(DeclarationError, match="MADE_UP_PASSWORD"):
-        KafkaBrokers.options(declared, {})
+        KafkaBrokers.options(declared, {}, [])
     monkeypatch.setenv("MADE_UP_PASSWORD", "word")
-    assert KafkaBrokers.options(declared, {})["kafka.ssl.key.password"] == "word"
+    assert KafkaBrokers.options(declared, {}, [])["kafka.ssl.key.password"] == "word"
 
 
 @pytest.mark.parametrize(
