@@ -7,6 +7,7 @@ from datetime import datetime
 from xml.etree import ElementTree
 
 from tests import avro_codec
+from tests.helpers import in_order
 
 TYPES = "string boolean byte short int bigint float double date timestamp binary".split()
 PROCEDURES = ("lower_case_columns", "upper_case_columns", "strip_str_columns")
@@ -72,6 +73,17 @@ def bronze_xml_ingest(read):
     return [row(notice) for file in read("notice_files") for notice in _elements(file["content"], "notice")]
 
 
+def onboard_feed_by_metadata(read):
+    latest = {}
+    for notice_id, craft, severity, issued_at, minutes, _ in bronze_xml_ingest(read):
+        latest.setdefault(notice_id, []).append((issued_at, craft, severity, minutes))
+    best = {notice_id: in_order(rows)[-1] for notice_id, rows in latest.items() if notice_id is not None}
+    taken = {mark["contract_id"] for mark in read("load_marks")}
+    taken |= {own for file in read("metadata_files") for own in re.findall(r'contract_id": "(\w+)"', file["content"])}
+    free = next(str(n) for n in range(1, 99) if str(n) not in taken)
+    return [(key, craft, level and level.lower(), at, minutes, free) for key, (at, craft, level, minutes) in best.items()]
+
+
 def json_schema_inference(read):
     def type_of(values):
         values = [value for value in values if value is not None]

@@ -58,10 +58,15 @@ NOTICES = [
     '<notice id="x"><issued_at>2025-03-09T02:30:00</issued_at><outage><minutes> 12 </minutes></outage></notice>',
     '<notice id="3"><body>a &amp; <![CDATA[</notice> <notice id="9">]]> &#233;</body><outage/></notice>',
     "<notice/>",
+    '<notice id="1"><severity>HIGH É</severity><issued_at zone="utc">2025-03-09 02:30:00</issued_at></notice>',
     "<notice\n id='4' note=\"a > b/\"><issued_at>2025-12-01</issued_at><outage>long</outage></notice >",
     '<!-- <notice id="5"></notice> --><noticeboard>x</noticeboard>',
 ]
-DAMAGED_NOTICES = ['<notice id="6"><craft>a</severity></notice>', '<notice id="7"><body>&bad;</body></notice>']
+DAMAGED_NOTICES = [
+    '<notice id="6"><craft>a</severity></notice>',
+    '<notice id="7"><body>&bad;</body></notice>',
+    "<< & </oops>",
+]
 
 
 def write_odd_tables(template, folder, seed=7):

@@ -20,10 +20,10 @@ BOUNDED = {
     *("approx_distinct_report", "approx_ingest_delay_quantiles", "learned_range_checks"),
     *("gold_layout_optimization", "gold_governed_access", "contract_draft_from_data"),
 }
-# These report on configuration or on runs, so they have rows even when the data has none.
+# These report on configuration, on runs or on a whole table, so they have rows even when the data has none.
 ALWAYS_REPORTING = {
     *("bronze_run_all_specs", "silver_run_all_jobs", "contract_validation", "contract_draft_from_data"),
-    *("watermark_control_upsert", "silver_run_log", "csv_type_inference"),
+    *("watermark_control_upsert", "silver_run_log", "csv_type_inference", "approx_distinct_report"),
 }
 
 on_both = pytest.mark.parametrize("data", ["given", "odd"])
