@@ -9,7 +9,7 @@ from pyspark.sql import Column
 
 from lakeloom.llm.runtime import Columns, per_text
 from lakeloom.llm.texts import Texts, byte_class, lists, ranges
-from lakeloom.llm.toxicity.grammar import ENDS, Machine, Symbol, clause_machine
+from lakeloom.llm.toxicity.grammar import CUES, ENDS, Machine, Symbol, clause_machine
 from lakeloom.llm.toxicity.lexicon import STEM_LENGTHS, Lexicon
 
 # The larger a slice, the more of its words repeat and are looked up only once.
@@ -40,6 +40,8 @@ def find_clauses(column: pa.Array, lexicon: Lexicon, machine: Machine) -> Column
     places = np.flatnonzero(at_byte != 0)
     places = places[_lines_with_abuse(at_byte[places])]
     symbols = at_byte[places]
+    kept = texts.spans(places, places)
+    symbols[kept.bounds[1:][kept.counts > 0] - 1] = Symbol.TEXT_END
 
     lasts = np.flatnonzero(np.isin(symbols, ENDS))
     firsts = np.append(0, lasts + 1)[:-1]
@@ -64,6 +66,6 @@ def _classify(words: pa.Array, lexicon: Lexicon) -> np.ndarray:
 def _lines_with_abuse(symbols: np.ndarray) -> np.ndarray:
     """The places of all symbols in lines with an insult or a harm. No path through another line has any weight."""
     bounds = np.append(0, np.flatnonzero(symbols == Symbol.LINE_END) + 1)
-    cues = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.HARM))
+    cues = np.flatnonzero(np.isin(symbols, CUES))
     lines = np.unique(np.searchsorted(bounds, cues, side="right") - 1)
     return ranges(bounds[lines], np.diff(bounds)[lines])

@@ -21,6 +21,7 @@ class Symbol(enum.IntEnum):
 
     WORD = enum.auto()
     INSULT = enum.auto()
+    DOUBTFUL_INSULT = enum.auto()
     HARM = enum.auto()
     INTENT = enum.auto()
     TARGET = enum.auto()
@@ -30,6 +31,7 @@ class Symbol(enum.IntEnum):
     PAUSE = enum.auto()
     CLAUSE_END = enum.auto()
     LINE_END = enum.auto()
+    TEXT_END = enum.auto()
     ABUSE = enum.auto()
     DENIED_ABUSE = enum.auto()
     CITED_ABUSE = enum.auto()
@@ -37,7 +39,8 @@ class Symbol(enum.IntEnum):
 
 class Term(enum.IntFlag):
     INSULT = enum.auto()
-    SEVERAL_INSULTS = enum.auto()
+    DOUBTFUL_INSULT = enum.auto()
+    INSULTS_AGAIN = enum.auto()
     HARM = enum.auto()
     THREAT = enum.auto()
     TARGETED = enum.auto()
@@ -46,8 +49,10 @@ class Term(enum.IntFlag):
 
 
 FREE = Term(0)
-ENDS = (Symbol.CLAUSE_END, Symbol.LINE_END)
-INPUT_SYMBOLS = [symbol for symbol in Symbol if symbol <= Symbol.LINE_END]
+CUES = (Symbol.INSULT, Symbol.DOUBTFUL_INSULT, Symbol.HARM)
+LINE_ENDS = (Symbol.LINE_END, Symbol.TEXT_END)
+ENDS = (Symbol.CLAUSE_END, *LINE_ENDS)
+INPUT_SYMBOLS = [symbol for symbol in Symbol if symbol <= Symbol.TEXT_END]
 
 # Over how many following symbols a cue reaches.
 INTENT_REACH, TARGET_REACH, OBJECT_REACH, NEGATION_REACH = 3, 5, 2, 4
@@ -102,7 +107,7 @@ def tabulate(transducer: Transducer) -> Machine:
 
 @functools.cache
 def clause_machine() -> Machine:
-    """The whole grammar. It is back in its first state after every line."""
+    """The whole grammar. It is back in its first state after every text."""
     return tabulate(functools.reduce(compose, [INSULTS, THREATS, TARGETS, NEGATIONS, REPORTED_SPEECH, CLAUSES]))
 
 
@@ -111,10 +116,10 @@ def _fading(reach: int, symbol: Symbol) -> int:
 
 
 def _insult(seen: bool, symbol: Symbol) -> Step:
-    """An insulting word is abuse, and more so if the clause has several."""
-    if symbol == Symbol.INSULT:
-        return True, Symbol.ABUSE, Term.SEVERAL_INSULTS if seen else Term.INSULT
-    return seen and symbol not in ENDS, symbol, FREE
+    """An insult is abuse, and more so if the text had one before. A doubtful one also has a harmless sense."""
+    if term := {Symbol.INSULT: Term.INSULT, Symbol.DOUBTFUL_INSULT: Term.DOUBTFUL_INSULT}.get(symbol):
+        return True, Symbol.ABUSE, term | Term.INSULTS_AGAIN if seen else term
+    return seen and symbol != Symbol.TEXT_END, symbol, FREE
 
 
 def _threat(intent: int, symbol: Symbol) -> Step:
@@ -146,7 +151,7 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Step:
     reporting, quoting = state
     written = Symbol.CITED_ABUSE if symbol == Symbol.ABUSE and (reporting or quoting) else symbol
     reporting = symbol == Symbol.REPORT or (reporting and symbol not in ENDS)
-    quoting = quoting != (symbol == Symbol.QUOTE) and symbol != Symbol.LINE_END
+    quoting = quoting != (symbol == Symbol.QUOTE) and symbol not in LINE_ENDS
     return (reporting, quoting), written, FREE
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import Keep
-from lakeloom.llm.toxicity.grammar import Symbol
+from lakeloom.llm.toxicity.grammar import CUES, Symbol
 
 # An entry is a word in lower case, or a stem of one of these lengths followed by a star.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 MOST_CANDIDATES = 50_000
 FEWEST_TOXIC_USES = 5
-LEAST_PRECISION = 0.9
+# A use in a harmless text counts against an entry as much as this many in toxic texts count for it.
+HARMLESS_USE_COST = 2
+SURE_PRECISION = 0.95
 USES_TO_REFUTE = 20
 
 Lexicon = dict[str, Symbol]
@@ -45,32 +47,35 @@ SEED_LEXICON: Lexicon = {word: symbol for symbol, words in SEED_WORDS.items() fo
 def learn_lexicon(labelled: DataFrame, seeds: Lexicon, keep: Keep) -> Lexicon:
     """Extend and correct ``seeds`` by rows of ``key``, ``text`` and ``toxic`` (0 or 1).
 
-    An entry is used once for each different word of a text that it matches. One that almost only toxic texts use is a
-    candidate, and the best supported candidate of each toxic text becomes an insult. So words that merely accompany
-    a real insult, as all the words of a much copied toxic text do, are explained away. Seed insults and harms that
-    say nothing about these labels are dropped.
+    An entry is used once for each different word of a text that it matches. One that mostly toxic texts use is a
+    candidate, and the best supported candidate of each toxic text becomes an insult: a doubtful one, unless nearly
+    all of many uses are toxic. So words that merely accompany a real insult, as all the words of a much copied toxic
+    text do, are explained away. Seed insults and harms that say nothing about these labels are dropped.
     """
-    cues = [word for word, symbol in seeds.items() if symbol in (Symbol.INSULT, Symbol.HARM)]
+    cues = [word for word, symbol in seeds.items() if symbol in CUES]
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     used = labelled.withColumn("word", F.explode(words)).select("key", "toxic", F.explode(_entries()).alias("entry"))
-    counted = used.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses"))
-    telling = F.expr(f"toxic >= {FEWEST_TOXIC_USES} AND toxic >= {LEAST_PRECISION} * uses")
+    counted = used.dropna().groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses"))
+    support = F.expr(f"toxic - {HARMLESS_USE_COST} * (uses - toxic)")
+    telling = (F.col("toxic") >= FEWEST_TOXIC_USES) & (support > 0)
     notable = keep(counted.where(telling | F.col("entry").isin(cues)))
 
-    supported = notable.where(telling).selectExpr("entry", "toxic - 4 * (uses - toxic) AS support")
+    is_sure = F.expr(f"toxic + 1 >= {SURE_PRECISION} * (uses + 2) AS is_sure")
+    supported = notable.where(telling).select("entry", support.alias("support"), is_sure)
     candidates = F.broadcast(supported.orderBy(F.desc("support"), "entry").limit(MOST_CANDIDATES))
-    best = F.max(F.struct("support", F.length("entry"), "entry"))["entry"].alias("entry")
+    best = F.max(F.struct("support", F.length("entry"), "entry", "is_sure")).alias("best")
     chosen = used.where("toxic = 1").join(candidates, "entry").groupBy("key").agg(best)
-    learned = sorted(row.entry for row in chosen.select("entry").distinct().collect())
+    found = sorted(chosen.select("best.entry", "best.is_sure").distinct().collect())
+    learned = {entry: Symbol.INSULT if sure else Symbol.DOUBTFUL_INSULT for entry, sure in found}
 
     toxic_share = labelled.agg(F.avg("toxic")).first()[0] or 0
     refuted = notable.where(~telling & F.expr(f"uses >= {USES_TO_REFUTE} AND toxic <= {toxic_share} * uses"))
     dropped = {row.entry for row in refuted.collect()}
-    return dict.fromkeys(learned, Symbol.INSULT) | {word: seeds[word] for word in seeds if word not in dropped}
+    return learned | {word: seeds[word] for word in seeds if word not in dropped}
 
 
 def _entries() -> Column:
-    """All lexicon entries that would match the column ``word``."""
+    """All lexicon entries that would match the column ``word``, and nulls for stems that it is too short for."""
     word = F.col("word")
     stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS)
-    return F.array_compact(F.array(word, *stems))
+    return F.array(word, *stems)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -22,7 +23,8 @@ PRIOR_VALUES = {
     "TEXT": -4.0,
     "CLAUSE": -2.0,
     Term.INSULT.name: 0.5,
-    Term.SEVERAL_INSULTS.name: 1.5,
+    Term.DOUBTFUL_INSULT.name: -0.5,
+    Term.INSULTS_AGAIN.name: 1.5,
     Term.HARM.name: -1.0,
     Term.THREAT.name: 0.5,
     Term.TARGETED.name: 2.5,
@@ -81,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), thre
     Only the text decides, and all of it. A null or empty text has no clauses and gets the low score of any text
     without a match. Every row is scored by itself, also a repeated one, and no rows give no rows.
     """
-    costs = F.lit(model.costs.tolist())
+    costs = F.from_json(F.lit(json.dumps(model.costs.tolist())), "array<double>")
     matched = docs.withColumn("clauses", matched_clauses(model.lexicon))
     cost = F.aggregate("clauses.terms", costs[0], lambda total, terms: total + costs[terms])
     return matched.withColumn("score", -F.expm1(-cost)).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
