@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import any_of
+from lakeloom.functions.columns import all_of, any_of
 from lakeloom.llm.pii.arrays import let, running
 
 CONTEXT_CHARACTERS = 32
@@ -150,8 +150,8 @@ def propose(text: Column) -> Column:
         found = []
         for number, generator in enumerate(GENERATORS):
             possible = any_of(has_digit if need == ANY_DIGIT else text.contains(need) for need in generator.needs)
-            found.append(F.when(possible, _matches(text, number, generator)))
-        return F.flatten(F.array_compact(F.array(*found)))
+            found.append(F.when(possible, _pieces(text, number, generator.pattern)))
+        return F.filter(F.flatten(F.transform(F.array_compact(F.array(*found)), _locate)), _passes_check)
 
     def describe(match: Column) -> Column:
         kind = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])[match.generator]
@@ -162,31 +162,36 @@ def propose(text: Column) -> Column:
     return F.transform(let(text.rlike(f"[{ANY_DIGIT}]"), all_matches), describe)
 
 
-def _matches(text: Column, number: int, generator: Generator) -> Column:
-    """One generator's matches, or null. Their places follow from the lengths of the matches and the gaps between."""
-
-    def located(values: Column, gaps: Column, ends: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, i: F.struct(
-                F.lit(number).alias("generator"),
-                (ends[i] - F.length(value)).alias("start"),
-                ends[i].alias("end"),
-                value.alias("value"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
-            ),
+def _pieces(text: Column, generator: int, pattern: str) -> Column:
+    """One generator's matches and the gaps around them, or null if it has none."""
+
+    def with_gaps(values: Column) -> Column:
+        fields = F.lit(generator).alias("generator"), values.alias("found"), F.split(text, pattern).alias("gaps")
+        return F.when(F.size(values) > 0, F.struct(*fields))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def _locate(pieces: Column) -> Column:
+    """The place of each match follows from the lengths of the matches and gaps before it."""
+
+    def located(value: Column, i: Column, ends: Column) -> Column:
+        return F.struct(
+            pieces.generator.alias("generator"),
+            (ends[i] - F.length(value)).alias("start"),
+            ends[i].alias("end"),
+            value.alias("value"),
+            F.right(pieces.gaps[i], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left(pieces.gaps[i + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
         )
 
-    def with_gaps(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return let(running(steps, operator.add), lambda ends: located(values, gaps, ends))
+    steps = F.transform(pieces.found, lambda value, i: F.length(pieces.gaps[i]) + F.length(value))
+    return let(running(steps, operator.add), lambda ends: F.transform(pieces.found, lambda v, i: located(v, i, ends)))
 
-    def with_values(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, generator.pattern), lambda gaps: with_gaps(values, gaps)))
 
-    matches = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_values)
-    return F.filter(matches, lambda match: generator.check(match.value)) if generator.check else matches
+def _passes_check(match: Column) -> Column:
+    checks = [(number, generator.check) for number, generator in enumerate(GENERATORS) if generator.check]
+    return all_of((match.generator != number) | check(match.value) for number, check in checks)
 
 
 def _features(match: Column) -> Column:

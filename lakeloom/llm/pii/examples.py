@@ -85,6 +85,7 @@ FAMILIES = (
     Family(_RANDOM, SECRET + ("Bearer ",), PLAIN + DIGEST + REFERENCE),
     Family(("^~~~~~##!", "~~~~~~~###", "??????????", "~~~~~~~~~~~"), SECRET, SETTING),
     Family(("${^^^^_^^^^^}", "xxxxxxxxxx", "********", "<your_~~~~~>", "changeme", "get_~~~~~(~~~)"), (), SECRET),
+    Family(("~" * 24, "^~~~~~~^~~~~~^~~~~~~~~~", "~~~~=~~~~~&~~~=~~~~~~~~", "~~~.~~~~~~.~~~~~.~~~~~"), (), SETTING),
     Family(("//~~~~~.org/~~~~/##", "~~~~~_~~~~~~_~~~~~~_v#", "~~~~~-~~~~~-~~~~~-20##"), (), PLAIN + SETTING),
 )
 
