@@ -1,7 +1,12 @@
-"""Choose the language whose model needs the fewest bits per character, and reject texts that no model explains."""
+"""Choose the language whose model needs the fewest bits per character, and reject texts that no model explains.
+
+A model explains any text that it was trained on, however foreign. So texts are dealt into folds by a checksum, and each
+is scored by models of the other folds. Copies share their fold.
+"""
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,14 +18,14 @@ from pyspark.sql import functions as F
 from lakeloom.frames import Keep, collect_bounded
 from lakeloom.llm.language.grams import character_grams
 from lakeloom.llm.language.kneser_ney import GRAM_SLICE_BYTES, Model, count_grams, estimate_models, surprisals
-from lakeloom.llm.runtime import Columns, per_text, working_tables
+from lakeloom.llm.runtime import Columns, per_text, valid_text, working_tables
 from lakeloom.llm.texts import bounds_of, lists
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
 # With their contexts, this many grams take at most 64 MB, which bounds what is collected and broadcast.
 MOST_ENTRIES = 2_000_000
-CALIBRATION_FOLDS = 10
+FOLDS = 3
 FEWEST_CALIBRATION_TEXTS = 10
 # Cross-entropy varies more in short texts. At this many symbols its variance is taken to be twice that of long ones.
 SHORT_TEXT_SYMBOLS = 200
@@ -28,22 +33,25 @@ SHORT_TEXT_SYMBOLS = 200
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """``usual_bits`` is each language's median cross-entropy on unseen texts; ``limit`` the excess that is accepted."""
+    """``models`` are by fold and language.
+
+    ``usual_bits`` is each language's median cross-entropy, and ``limit`` the excess over it that is accepted.
+    """
 
     languages: list[str]
-    models: list[Model]
+    models: list[list[Model]]
     usual_bits: np.ndarray
     limit: float = np.inf
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol by text and language, and the number of symbols, which is 0 for a text without letter."""
-        grams, counts, has_letter = character_grams(texts)
-        places, distinct = pd.factorize(grams)
-        filled = counts > 0
-        bits = np.zeros((len(counts), len(self.models)))
-        for language, costs in enumerate(surprisals(self.models, distinct)):
-            bits[filled, language] = np.add.reduceat(costs.take(places), bounds_of(counts)[:-1][filled]) / counts[filled]
-        return bits, counts * has_letter
+        checksums = map(zlib.crc32, texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+        folds = np.fromiter(checksums, np.int64, len(texts)) % FOLDS
+        bits, symbols = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for fold in np.unique(folds):
+            own = folds == fold
+            bits[own], symbols[own] = _cross_entropies(self.models[fold], texts.filter(own))
+        return bits, symbols
 
     def decide(self, texts: pa.Array) -> Columns:
         bits, symbols = self.cross_entropies(texts)
@@ -65,9 +73,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count each time.
 
-    Rejection is calibrated on a tenth of the texts, scored by models of the other nine. The limit rejects at most
-    the share ``false_rejections`` of them. It also lies at least halfway to what they typically cost when their own
-    language is unknown. With fewer than ten such texts, only texts without a letter are ever rejected.
+    Rejection is calibrated on all these texts. The limit rejects at most the share ``false_rejections`` of them. It
+    also lies at least halfway to what they typically cost when their own language is unknown. With fewer than ten
+    texts, only those without a letter are ever rejected.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), "text")
@@ -76,17 +84,16 @@ def train_language_models(
     count = len(languages)
     if not count:
         return LanguageModels([], [], np.zeros(0))
-    # Folds go by text, so that no text is calibrated against a model that has seen a copy of it.
-    held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     numbered = labelled.withColumn("language", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
     with working_tables() as keep:
-        counts = count_grams(numbered.withColumn("part", F.col("language") + count * held_back.cast("int")))
-        # The first models get all counts of their language, and as many more get those that are not held back.
-        model = F.explode(F.expr(f"IF(part < {count}, array(part, part + {count}), array(part - {count}))"))
-        merged = counts.withColumn("model", model).groupBy("model", "gram").agg(F.sum("n").alias("n"))
-        models = estimate_models(merged, 2 * count, 2 * most_entries, keep)
-        reduced = LanguageModels(languages, models[count:], np.zeros(count))
-        return replace(_calibrate(reduced, numbered.where(held_back), false_rejections, keep), models=models[:count])
+        part = F.col("language") + count * (F.crc32(valid_text()) % FOLDS).cast("int")
+        counts = count_grams(numbered.withColumn("part", part))
+        in_other_folds = F.array(*((F.col("part") + step * count) % (FOLDS * count) for step in range(1, FOLDS)))
+        copied = counts.withColumn("model", F.explode(in_other_folds))
+        merged = copied.groupBy("model", "gram").agg(F.sum("n").alias("n"))
+        estimated = estimate_models(merged, FOLDS * count, most_entries, keep)
+        by_fold = [list(own) for own in zip(*(_all_filled(estimated[language::count]) for language in range(count)))]
+        return _calibrate(LanguageModels(languages, by_fold, np.zeros(count)), numbered, false_rejections, keep)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -106,6 +113,22 @@ def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return docs.where(~_decision(models)["rejected"])
 
 
+def _all_filled(models: list[Model]) -> list[Model]:
+    """If all texts of a language lie in one fold, that fold has to make do with a model that has seen them."""
+    fullest = max(models, key=lambda model: len(model[0].shares.hashes))
+    return [model if len(model[0].shares.hashes) else fullest for model in models]
+
+
+def _cross_entropies(models: list[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts, has_letter = character_grams(texts)
+    places, distinct = pd.factorize(grams)
+    filled = counts > 0
+    bits = np.zeros((len(counts), len(models)))
+    for language, costs in enumerate(surprisals(models, distinct)):
+        bits[filled, language] = np.add.reduceat(costs.take(places), bounds_of(counts)[:-1][filled]) / counts[filled]
+    return bits, counts * has_letter
+
+
 def _decision(models: LanguageModels) -> Column:
     fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
     if not models.languages:
@@ -136,6 +159,7 @@ def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: floa
         return F.round(above / F.sqrt(1 + SHORT_TEXT_SYMBOLS / F.col("symbols")), 2)
 
     rival = F.expr("array_min(filter(transform(bits, (b, i) -> struct(b, i)), other -> other.i != language)).i")
-    own, foreign = scored.agg(F.percentile(excess(F.col("language")), 1 - false_rejections), F.median(excess(rival))).first()
+    accepted = F.percentile(excess(F.expr("int(array_position(bits, array_min(bits))) - 1")), 1 - false_rejections)
+    own, foreign = scored.agg(accepted, F.median(excess(rival))).first()
     # With one language there is no rival; an unknown one is then taken to cost twice as many bits.
     return replace(models, usual_bits=usual, limit=max(own, (usual.max() if foreign is None else foreign) / 2, 0.01))
