@@ -79,9 +79,11 @@ def expand_conversations(
     placed = given.withColumns({"n_turns": F.count("*").over(so_far), "end": F.sum(F.length(marked)).over(so_far)})
 
     text_end = F.col("end") - len(template.turn_end)
-    reply = _example(F.col("n_turns"), F.col("end"), text_end - F.length("body"), F.col("end") if train_turn_end else text_end)
+    loss_end = F.col("end") if train_turn_end else text_end
+    reply = _example(F.col("n_turns"), F.col("end"), text_end - F.length("body"), loss_end)
+    in_order = F.sort_array(F.collect_list(F.struct("n_turns", marked.alias("text"))))
     conversations = placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", marked.alias("text"))))["text"], "").alias("whole"),
+        F.array_join(in_order["text"], "").alias("whole"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, reply))).alias("replies"),
         _example(F.max("n_turns"), F.max("end"), F.max("end"), F.max("end"), trainable=False).alias("rest"),
     )
@@ -89,7 +91,8 @@ def expand_conversations(
     examples = F.when(ends_in_reply, F.col("replies")).otherwise(F.array_append("replies", F.col("rest")))
     exploded = conversations.select("conv_id", "whole", F.posexplode(examples).alias("example", "own"))
     return exploded.selectExpr(
-        "conv_id", "example", "own.n_turns", "left(whole, own.end) AS text", "own.loss_start", "own.loss_end", "own.trainable"
+        *("conv_id", "example", "own.n_turns", "left(whole, own.end) AS text"),
+        *("own.loss_start", "own.loss_end", "own.trainable"),
     )
 
 

@@ -69,7 +69,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
         wanted = keep(items.select("item_id", F.inline("found.prints")).distinct())
         windows, count = wanted.agg(F.collect_set("window"), F.count("*")).first()
         sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, count))
-        scan = per_text(lambda texts: _sifted_prints(texts, windows or [window], sieve.value), f"n_words long, {_PRINTS}")
+        fields = f"n_words long, {_PRINTS}"
+        scan = per_text(lambda texts: _sifted_prints(texts, windows or [window], sieve.value), fields)
         keyed = docs.select(row_key().alias("key"), "doc_id", scan.alias("found"))
         scanned = written(keyed.select("key", "doc_id", "found.*"))
         return scanned, written(_extend_hits(scanned.select("key", F.inline("prints")), wanted))
@@ -138,7 +139,8 @@ class _Words:
     def __init__(self, column: pa.Array):
         texts = Texts(pc.ascii_lower(column))
         spans = texts.words(_WORD_BYTE)
-        self.hashes, self.bounds, self.counts, self.owner = texts.hashes(spans), spans.bounds, spans.counts, spans.owners
+        self.hashes = texts.hashes(spans)
+        self.bounds, self.counts, self.owner = spans.bounds, spans.counts, spans.owners
 
     def winnow(self, window: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and hashes of the least k-gram of each window; of equal ones, the leftmost."""

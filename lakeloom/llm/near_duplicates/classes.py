@@ -53,7 +53,8 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
     dropped = _classified(docs, similarity, method, TILE_TEXTS).where("NOT kept").select(F.col("key").alias(key))
     others = F.struct(*(column(name) for name in docs.columns if name != "text")).cast("string")
-    ranked = docs.withColumn(key, row_key()).withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(others))
+    ranked = docs.withColumn(key, row_key()).withColumn(rank, place)
     return ranked.where(F.col(rank) == 1).join(dropped, key, "left_anti").drop(key, rank)
 
 
@@ -110,7 +111,8 @@ def _remaining_pairs(
 ) -> DataFrame:
     """All candidates in different components. One of the two lies outside the main component of their bucket."""
     shares = members.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    main = F.max(F.struct("count", "component")).alias("main")
+    buckets = shares.groupBy("bucket").agg(F.sum("count").alias("size"), main)
     mixed = salted_join(members, buckets.where("size > main.count"), "bucket", "node")
     rows, columns = F.ceil(F.expr("size - main.count") / tile), F.ceil(F.col("size") / tile)
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
@@ -133,7 +135,8 @@ def _remaining_pairs(
             found = [_possible(ours.values, theirs.values, similarity, method) for ours, theirs in zip(*batch.columns)]
             yield dict(zip(("node", "other", "high", "low"), np.unique(np.concatenate(found), axis=0).T.copy()))
 
-    return map_batches(tiles.select("outsiders", "others"), search, "node long, other long, high long, low long").distinct()
+    pairs = map_batches(tiles.select("outsiders", "others"), search, "node long, other long, high long, low long")
+    return pairs.distinct()
 
 
 def _possible(ours: pa.StructArray, theirs: pa.StructArray, similarity: float, method: OrderMinHash) -> np.ndarray:
@@ -144,7 +147,7 @@ def _possible(ours: pa.StructArray, theirs: pa.StructArray, similarity: float, m
         np.column_stack([side.field(name).to_numpy()[places] for side, places in zip((ours, theirs), chosen)])
         for name in ("node", "component", "kmers")
     )
-    bits = [np.frombuffer(b"".join(side.field("bits").to_pylist()), np.uint64).reshape(len(side), -1) for side in (ours, theirs)]
+    bits = [_bit_rows(side.field("bits")) for side in (ours, theirs)]
     most_different = kmers.sum(axis=1) * (1 - similarity) / (1 + similarity) + 1e-6
     possible = (parts[:, 0] != parts[:, 1]) & (np.ptp(kmers, axis=1) <= most_different)
     for some in np.array_split(np.flatnonzero(possible), 1 + possible.sum() // TILE_TEXTS):
@@ -153,6 +156,10 @@ def _possible(ours: pa.StructArray, theirs: pa.StructArray, similarity: float, m
     return -np.hstack([np.sort(-nodes[possible]), np.sort(-parts[possible])])
 
 
+def _bit_rows(bits: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), -1)
+
+
 def _confirmed(pairs: DataFrame, involved: DataFrame, similarity: float, method: OrderMinHash) -> DataFrame:
     """The links of those pairs that are candidates, share enough k-mers and align."""
     others = involved.selectExpr("node AS other", "sketch AS other_sketch", "text AS other_text")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from lakeloom.llm.packing.tokens import encoder_for
 from lakeloom.llm.runtime import Columns, map_batches, ship_library, valid_text
 from lakeloom.llm.texts import bounds_of, owners, ranges, slice_ranges
-from lakeloom.storage.location import Location
 
 SEQUENCE_TOKENS = 2048
 # A pool wastes about one sequence, which at this size is one in some thousands.
@@ -28,6 +28,7 @@ def pack_documents(
     """Tokenize documents and pack them into sequences of at most ``capacity`` tokens, cutting only longer ones.
 
     Returns the columns of ``cut_pieces`` and ``place_pieces``; ``assemble_sequences`` joins them to sequences.
+    Only the machine that starts the job needs the ``tokenizer_file``.
     """
     return place_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id), docs.count(), capacity)
 
@@ -39,8 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
     (little-endian, four bytes each). A null or empty text is one piece that holds ``end_id``. Every row counts as a
     document, also a repeated one or one without id. Other columns are ignored, and no rows give no pieces.
     """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Location(spark, tokenizer_file).read_text())
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

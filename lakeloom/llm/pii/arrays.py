@@ -16,13 +16,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, fold: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array, by folding in elements from twice as far back in each pass."""
 
+    def widen(done: Column, back: Column) -> Column:
+        return F.transform(done, lambda own, i: F.when(i < back, own).otherwise(fold(done[i - back], own)))
+
     def scan(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
-        distances = F.transform(passes, lambda power: F.pow(2, power).cast("int"))
-        return F.aggregate(
-            distances,
-            values,
-            lambda done, back: F.transform(done, lambda own, i: F.when(i < back, own).otherwise(fold(done[i - back], own))),
-        )
+        return F.aggregate(F.transform(passes, lambda power: F.pow(2, power).cast("int")), values, widen)
 
     return let(values, scan)
+
+
+def named(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

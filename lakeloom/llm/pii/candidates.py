@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import all_of, any_of
-from lakeloom.llm.pii.arrays import let, running
+from lakeloom.llm.pii.arrays import let, named, running
 
 CONTEXT_CHARACTERS = 32
 ANY_DIGIT = "0-9"
@@ -156,8 +156,7 @@ def propose(text: Column) -> Column:
     def describe(match: Column) -> Column:
         kind = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])[match.generator]
         base = F.lit([generator.check is not None for generator in GENERATORS])[match.generator]
-        fields = {"start": match.start, "end": match.end, "kind": kind, "base": base, "features": _features(match)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return named(start=match.start, end=match.end, kind=kind, base=base, features=_features(match))
 
     return F.transform(let(text.rlike(f"[{ANY_DIGIT}]"), all_matches), describe)
 
@@ -166,8 +165,7 @@ def _pieces(text: Column, generator: int, pattern: str) -> Column:
     """One generator's matches and the gaps around them, or null if it has none."""
 
     def with_gaps(values: Column) -> Column:
-        fields = F.lit(generator).alias("generator"), values.alias("found"), F.split(text, pattern).alias("gaps")
-        return F.when(F.size(values) > 0, F.struct(*fields))
+        return F.when(F.size(values) > 0, named(generator=F.lit(generator), found=values, gaps=F.split(text, pattern)))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
@@ -176,13 +174,13 @@ def _locate(pieces: Column) -> Column:
     """The place of each match follows from the lengths of the matches and gaps before it."""
 
     def located(value: Column, i: Column, ends: Column) -> Column:
-        return F.struct(
-            pieces.generator.alias("generator"),
-            (ends[i] - F.length(value)).alias("start"),
-            ends[i].alias("end"),
-            value.alias("value"),
-            F.right(pieces.gaps[i], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-            F.left(pieces.gaps[i + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+        return named(
+            generator=pieces.generator,
+            start=ends[i] - F.length(value),
+            end=ends[i],
+            value=value,
+            before=F.right(pieces.gaps[i], F.lit(CONTEXT_CHARACTERS)),
+            after=F.left(pieces.gaps[i + 1], F.lit(CONTEXT_CHARACTERS)),
         )
 
     steps = F.transform(pieces.found, lambda value, i: F.length(pieces.gaps[i]) + F.length(value))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import collect_bounded
-from lakeloom.llm.pii.arrays import let, running
+from lakeloom.llm.pii.arrays import let, named, running
 from lakeloom.llm.pii.boosting import Tally, Tree, fit_calibration, fit_trees, margin_sql, margins, sigmoid
 from lakeloom.llm.pii.candidates import KINDS, propose
 from lakeloom.llm.runtime import unused_name, valid_text
@@ -23,7 +23,7 @@ MOST_FEATURE_SETS = 200_000
 # A candidate counts as true if it and an annotated span overlap in this share of what they cover together.
 LEAST_OVERLAP = 0.8
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ def train_detector(examples: DataFrame, precision: float = PRECISION) -> Detecto
     unseen = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     proposed = examples.select(unseen.alias("unseen"), "spans", F.inline(let(_whole_text(), propose)))
     overlap = "least(s.end, end) - greatest(s.start, start)"
-    true = f"coalesce(exists(spans, s -> {overlap} >= {LEAST_OVERLAP} * (greatest(s.end, end) - least(s.start, start))), false)"
+    covered = "greatest(s.end, end) - least(s.start, start)"
+    true = f"coalesce(exists(spans, s -> {overlap} >= {LEAST_OVERLAP} * ({covered})), false)"
     counted = proposed.groupBy("unseen", "kind", "features").agg(F.count_if(F.expr(true)), F.count("*"))
     rows = sorted(collect_bounded(counted, "sets of features", MOST_FEATURE_SETS))
     held_back, kinds, features, trues, cases = np.array(rows, np.int64).reshape(-1, 5).T
@@ -59,7 +60,8 @@ def train_detector(examples: DataFrame, precision: float = PRECISION) -> Detecto
     trees, calibration = fit_trees(tally(held_back == 0)), tally(held_back == 1)
     slope, intercept = fit_calibration(margins(trees, calibration.features), calibration)
     by_kind = (tally((held_back == 1) & (kinds == kind)) for kind in range(len(KINDS)))
-    thresholds = [_threshold(sigmoid(slope * margins(trees, own.features) + intercept), own, precision) for own in by_kind]
+    scored = ((sigmoid(slope * margins(trees, own.features) + intercept), own) for own in by_kind)
+    thresholds = [_threshold(chances, own, precision) for chances, own in scored]
     return Detector(trees, slope, intercept, thresholds)
 
 
@@ -90,7 +92,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
 
     def cleaned(spans: Column) -> Column:
         # With four bytes for each character, a piece is cut out without walking the text from its start.
-        marked = let(F.encode(_whole_text(), "UTF-32"), lambda wide: let(_reaches(spans), lambda ends: _marked(wide, spans, ends)))
+        encoded = F.encode(_whole_text(), "UTF-32")
+        marked = let(encoded, lambda wide: let(_reaches(spans), lambda reach: _marked(wide, spans, reach)))
         return F.when(F.size(spans) > 0, marked).otherwise(F.col("text"))
 
     return find_personal_data(docs, detector, name).withColumn("text", let(F.col(name), cleaned)).drop(name)
@@ -116,17 +119,17 @@ def _reaches(spans: Column) -> Column:
 def _without_inner_additions(scored: Column) -> Column:
     def outer_first(span: Column) -> Column:
         fields = {"start": span.own.start, "shortness": -span.own.end, "added": ~span.own.base, "kind": span.own.kind}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), span.own.end.alias("end"), span.score.alias("score"))
+        return named(**fields, end=span.own.end, score=span.score)
 
     def outermost(spans: Column) -> Column:
         return let(_reaches(spans), lambda reach: F.filter(spans, lambda span, i: ~span.added | (span.end > reach[i])))
 
     def by_start_and_kind(span: Column) -> Column:
         fields = {"kind": F.lit(list(KINDS))[span.kind], "start": span.start, "end": span.end, "base": ~span.added}
-        shown = F.struct(*(value.alias(name) for name, value in fields.items()), span.score.alias("score"))
-        return F.struct(span.start, span.kind, shown.alias("shown"))
+        return F.struct(span.start, span.kind, named(**fields, score=span.score).alias("shown"))
 
-    return F.sort_array(F.transform(let(F.sort_array(F.transform(scored, outer_first)), outermost), by_start_and_kind))["shown"]
+    chosen = let(F.sort_array(F.transform(scored, outer_first)), outermost)
+    return F.sort_array(F.transform(chosen, by_start_and_kind))["shown"]
 
 
 def _marked(wide: Column, spans: Column, reach: Column) -> Column:
@@ -135,7 +138,8 @@ def _marked(wide: Column, spans: Column, reach: Column) -> Column:
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
     def up_to_mark(span: Column, i: Column) -> Column:
-        return F.when(span.start >= reach[i], F.concat(piece(reach[i], span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+        mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+        return F.when(span.start >= reach[i], F.concat(piece(reach[i], span.start), mark))
 
     rest = piece(F.element_at(reach, -1), (F.length(wide) / 4).cast("int"))
     return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)

@@ -102,7 +102,7 @@ def made_up_examples(spark: SparkSession, per_family: int = 200, seed: int = 0)
 
     examples = []
     for family in FAMILIES:
-        cases = [(leads, leads is family.personal_after) for leads in (family.personal_after, family.harmless_after) if leads]
+        cases = [case for case in ((family.personal_after, True), (family.harmless_after, False)) if case[0]]
         for _ in range(per_family):
             leads, personal = draw.choice(cases)
             before, value = f"{filler()} {fill(draw.choice(leads))}", family.finish(fill(draw.choice(family.masks)))

@@ -51,7 +51,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near copies, named by its least id."""
-    return near_duplicate_classes(_documents(spark, sf_dir))
+    return near_duplicate_classes(_documents(spark, sf_dir)).select("doc_id", "class_id", "kept")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +104,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans of personal data in each document, and the counts and a digest of those that fixed checks confirm."""
-    found = find_personal_data(_documents(spark, sf_dir).select("doc_id", "text"), train_detector(made_up_examples(spark)))
+    detector = train_detector(made_up_examples(spark))
+    found = find_personal_data(_documents(spark, sf_dir).select("doc_id", "text"), detector)
     base = F.filter("spans", lambda span: span.base)
 
     def count(kind: str) -> Column:
@@ -114,7 +115,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = map(count, ("email", "ip", "card", "phone"))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

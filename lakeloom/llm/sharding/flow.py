@@ -71,7 +71,8 @@ def minimum_cost_flow(arcs: Mapping[Arc, tuple[int, int]], source: Hashable, sin
             return int(most)
         while ways[tail]:
             head = ways[tail][0]
-            if room[tail][head] and head not in path and (sent := push([*path, head], min(most, room[tail][head]), ways)):
+            is_open = room[tail][head] and head not in path
+            if is_open and (sent := push([*path, head], min(most, room[tail][head]), ways)):
                 room[tail][head] -= sent
                 room[head][tail] += sent
                 return sent

@@ -87,7 +87,7 @@ class Layout:
         """Each ``row`` of these files with its ``uri`` and ``row_index``, and the facts given for its file."""
         rows = self.spark.read.schema(self.schema).parquet(*map(_path, files))
         origin = rows.metadataColumn("_metadata")
-        located = rows.select(F.struct("*").alias("row"), origin.file_path.alias("uri"), origin.row_index.alias("row_index"))
+        located = rows.select(F.struct("*"), origin.file_path, origin.row_index).toDF("row", "uri", "row_index")
         return located.join(F.broadcast(small_frame(self.spark, facts, f"uri string, {fields}")), "uri")
 
 
@@ -105,7 +105,8 @@ def reshard(old: Layout, capacities: Sequence[int], folder: str, blocks_per_shar
     affected = _files_that_give(old, transfers)
     rewritten = []
     if affected:
-        block_size = max(old.sizes.total() / len(capacities) / blocks_per_shard, sum(f.size for f in affected) / MOST_BLOCKS)
+        finest = sum(file.size for file in affected) / MOST_BLOCKS
+        block_size = max(old.sizes.total() / len(capacities) / blocks_per_shard, finest)
         block_rows = {file.uri: math.ceil(file.rows * block_size / file.size) for file in affected}
         targets = _deal_blocks(affected, _measure_blocks(old, affected, block_rows), transfers)
         rewritten = _rewrite(old, affected, [(uri, block_rows[uri], own) for uri, own in targets.items()], folder)
@@ -122,7 +123,8 @@ def _path(file: ShardFile) -> str:
 
 
 def _measure_files(rows: DataFrame, shard: Column) -> list[ShardFile]:
-    sized = rows.select(rows.metadataColumn("_metadata").file_path, shard, F.expr(ROW_SIZE)).toDF("uri", "shard", "size")
+    uri = rows.metadataColumn("_metadata").file_path
+    sized = rows.select(uri, shard, F.expr(ROW_SIZE)).toDF("uri", "shard", "size")
     measured = sized.groupBy("uri", "shard").agg(F.count("*"), F.sum("size"))
     return sorted(ShardFile(*row) for row in collect_bounded(measured, "files", MOST_FILES))
 

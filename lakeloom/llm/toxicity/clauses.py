@@ -47,7 +47,8 @@ def find_clauses(column: pa.Array, lexicon: Lexicon, machine: Machine) -> Column
     firsts = np.append(0, lasts + 1)[:-1]
     terms = np.bitwise_or.reduceat(machine.run(symbols), firsts)
     matched = texts.spans(places[firsts[terms != 0]], places[lasts[terms != 0]])
-    clauses = pa.StructArray.from_arrays([terms[terms != 0], texts.strings(matched).cast(pa.string())], ["terms", "clause"])
+    fields = {"terms": terms[terms != 0], "clause": texts.strings(matched).cast(pa.string())}
+    clauses = pa.record_batch(fields).to_struct_array()
     return {"clauses": lists(matched.bounds, clauses)}
 
 

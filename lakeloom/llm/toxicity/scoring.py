@@ -34,7 +34,9 @@ PRIOR_VALUES = {
 PRIOR_DEVIATION = 2.0
 
 # For each set of terms, which values add up to its log-odds. The empty set stands for the text itself.
-_VALUES_OF_TERMS = np.array([[not own, own > 0, *(own & term > 0 for term in Term)] for own in range(2 ** len(Term))], float)
+_VALUES_OF_TERMS = np.array(
+    [[not terms, terms > 0, *(terms & term > 0 for term in Term)] for terms in range(2 ** len(Term))], float
+)
 
 
 @dataclass(frozen=True)
@@ -58,16 +60,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
     labels, the result is the default model.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    verdicts = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-    chosen = verdicts.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(most_labelled)
-    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
-    distinct = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    judged = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
+    present = judged.join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(most_labelled))
+    texts = docs.select("doc_id", valid_text().alias("text")).join(chosen, "doc_id").where("text IS NOT NULL")
+    copies = texts.groupBy(F.xxhash64("text").alias("key"))
+    distinct = copies.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     with working_tables() as keep:
         labelled = keep(distinct)
         lexicon = learn_lexicon(labelled, SEED_LEXICON, keep)
         matches = labelled.select("key", "toxic", matched_clauses(lexicon)["terms"].alias("terms"))
-        tallies = matches.withColumn("terms", F.explode(F.array_append("terms", 0))).groupBy("key", "toxic", "terms").count()
-        profiles = tallies.groupBy("key", "toxic").agg(F.sort_array(F.collect_list(F.struct("terms", "count"))).alias("own"))
+        with_text_itself = matches.withColumn("terms", F.explode(F.array_append("terms", 0)))
+        tallies = with_text_itself.groupBy("key", "toxic", "terms").count()
+        profile = F.sort_array(F.collect_list(F.struct("terms", "count")))
+        profiles = tallies.groupBy("key", "toxic").agg(profile.alias("own"))
         found = sorted(profiles.groupBy("own", "toxic").count().collect())
     clauses = np.zeros((len(found), len(_VALUES_OF_TERMS)))
     for row, (own, _, _) in enumerate(found):
@@ -86,7 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), thre
     costs = F.from_json(F.lit(json.dumps(model.costs.tolist())), "array<double>")
     matched = docs.withColumn("clauses", matched_clauses(model.lexicon))
     cost = F.aggregate("clauses.terms", costs[0], lambda total, terms: total + costs[terms])
-    return matched.withColumn("score", -F.expm1(-cost)).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scored = matched.withColumn("score", -F.expm1(-cost))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fit_values(clauses: np.ndarray, toxic: np.ndarray, texts: np.ndarray, iterations: int = 200) -> np.ndarray:

@@ -38,7 +38,8 @@ def test_every_shared_window_is_found_and_nothing_shorter(documents, frame, conf
     """With only two words to choose from, near misses and equal hashes in one window are everywhere."""
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     rng = random.Random(0)
-    items = [(n, " ".join(rng.choices("ab", k=size))) for n, size in enumerate([7, 8, 9, 10, 11, 14, 25])] + [(9, "a " * 30)]
+    items = [(n, " ".join(rng.choices("ab", k=size))) for n, size in enumerate([7, 8, 9, 10, 11, 14, 25])]
+    items.append((9, "a " * 30))
     rows = [(n, " ".join(rng.choices("ab", [1 + n % 3, 1], k=rng.randrange(70)))) for n in range(400)]
     expected = plainly_found(rows, items)
     assert rows_of(find_contamination(documents(rows), frame(ITEMS, *items))) == expected
@@ -49,7 +50,7 @@ def test_odd_documents_and_items(documents, frame):
     rng = random.Random(1)
     question = prose(rng, 30, "south")
     items = [(1, question), (1, question), (2, "Zebra"), (3, None), (4, "?!"), (None, "no id"), (5, "École 42")]
-    rows = [(1, None), (2, ""), (3, "ZEBRA_zebras"), (3, "ZEBRA_zebras"), (3, "same id"), (None, "NO, id!"), (4, "école 42")]
+    rows = [(1, None), (2, ""), *[(3, "ZEBRA_zebras")] * 2, (3, "same id"), (None, "NO, id!"), (4, "école 42")]
     rows += [(5, f"{prose(rng, 150_000)} {question.upper()}"), (6, " ".join(question.split()[:9])), (7, "École-42")]
     docs, benchmark = documents(rows), frame(ITEMS, *items)
     assert rows_of(find_contamination(docs, benchmark)) == plainly_found(rows, items)

@@ -65,7 +65,8 @@ def test_a_model_that_is_cut_to_size_still_sums_to_one(frame):
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(documents, models):
     rng, languages = random.Random(1), [*KNOWN, "west"] * 25
     docs = documents((n, prose(rng, 10 + n, language)) for n, language in enumerate(languages))
-    for doc_id, language, score, rejected in rows_of(identify_language(docs, models), "doc_id", "lang_pred", "score", "rejected"):
+    found = rows_of(identify_language(docs, models), "doc_id", "lang_pred", "score", "rejected")
+    for doc_id, language, score, rejected in found:
         assert language in KNOWN and rejected == (languages[doc_id] != language) == (score < 0.5)
         assert rejected == (languages[doc_id] == "west")
     kept = drop_rejected(docs, models)
@@ -75,7 +76,7 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(documents, mod
 def test_odd_texts(documents, models):
     rng = random.Random(2)
     mostly_south = prose(rng, 5000, "north") + " " + prose(rng, 200_000, "south")
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, "КАРО!!"), (4, "КАРО!!"), (None, "torvik"), (5, mostly_south)]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "КАРО!!"), (4, "КАРО!!"), (None, "torvik"), (5, mostly_south)]
     identified = identify_language(documents(rows), models)
     assert rows_of(identified, "doc_id", "lang_pred") == [
         *[(None, "north"), (1, "und"), (2, "und"), (3, "und")],
@@ -97,6 +98,7 @@ def test_one_text_for_each_language_is_enough(frame, documents):
 
 
 def test_held_out_accuracy(spark, small_tables):
-    held_out = document_languages(spark, small_tables).where("held_out").join(table(spark, small_tables, "documents"), "doc_id")
+    labelled = table(spark, small_tables, "documents")
+    held_out = document_languages(spark, small_tables).where("held_out").join(labelled, "doc_id")
     pairs = rows_of(held_out, "lang_pred", "lang")
     assert len(pairs) > 20 and np.mean([predicted == given for predicted, given in pairs]) > 0.95

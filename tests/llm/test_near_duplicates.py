@@ -112,7 +112,8 @@ def test_no_documents_give_no_classes(documents):
 def test_no_pair_with_similar_shingles_is_parted_and_no_unrelated_text_joins_a_class(spark, small_tables):
     texts = {row.doc_id: row.text.lower().split() for row in table(spark, small_tables, "documents").collect()}
     classes = dict(near_duplicates(spark, small_tables).select("doc_id", "class_id").collect())
-    close = [(a, b) for a, b in itertools.combinations(texts, 2) if abs(len(texts[a]) - len(texts[b])) < len(texts[a]) / 4]
+    pairs = itertools.combinations(texts, 2)
+    close = [(a, b) for a, b in pairs if abs(len(texts[a]) - len(texts[b])) < len(texts[a]) / 4]
     similar = [(a, b) for a, b in close if jaccard(texts[a], texts[b]) >= 0.8]
     assert similar and all(classes[a] == classes[b] for a, b in similar)
     assert all(texts[a] == texts[b] or jaccard(texts[a], texts[b]) > 0.5 for a, b in classes.items())

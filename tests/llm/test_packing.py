@@ -17,7 +17,7 @@ from lakeloom.llm.queries import default_tokenizer, packed_pieces, table
 from tests.helpers import in_order, rows_of
 from tests.llm.corpus import prose
 
-AWKWARD_PIECES = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "a", "The", "é", "ж", "語", "7", "!?", "<|endoftext|>"]
+AWKWARD_PIECES = [*" \n\t\u00a0\u2003'aéж語7", "  ", "'s", "The", "!?", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, documen
     rows = [*clean.items(), (0, clean[0]), (201, None), (202, ""), (203, prose(rng, 150, "west")), (204, clean[1])]
     rows += [(205, " ".join(edited(rng, clean[2].split(), 2))), (206, f"{prose(rng, 150)} {question}")]
     rows += [(207, f"{(letter := prose(rng, 150))} torvik@hal.example")]
-    docs = documents(rows).withColumns({"lang": F.when(F.col("doc_id") > 0, "north"), "n_chars": F.lit(None).cast("long")})
+    described = {"lang": F.when(F.col("doc_id") > 0, "north"), "n_chars": F.lit(None).cast("long")}
+    docs = documents(rows).withColumns(described)
     columns, dropped = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, str(tmp_path)))

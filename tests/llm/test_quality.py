@@ -23,13 +23,14 @@ def counted_plainly(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated
     return *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
 def test_counts_equal_those_of_a_plain_reading(documents):
     rng = random.Random(0)
-    texts = [None, "", " \n\n ", "a\r\na\na\r\n \n \na", "é 語 😀#<>", "x " * 9, prose(rng, 200_000)]
+    texts = [None, "", " \n\n ", "a\r\na\na\r\n \n \na", "é\u00a0語 😀#<>", "x " * 9, prose(rng, 200_000)]
     texts += ["".join(rng.choices(["a ", "b ", "\n", "|"], [9, 2, 2, 1], k=rng.randrange(120))) for _ in range(150)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     expected = [(doc_id, *counted_plainly(text or "")) for doc_id, text in rows]
@@ -61,7 +62,8 @@ def test_junk_goes_but_an_unreliable_rule_removes_nothing(documents):
 @pytest.mark.parametrize("count", [0, 1, 80])
 def test_a_corpus_without_junk_is_kept_whole(documents, count):
     rng = random.Random(2)
-    assert score_quality(documents((n, prose(rng, 20 + 10 * (n % 9))) for n in range(count))).where("kept").count() == count
+    docs = documents((n, prose(rng, 20 + 10 * (n % 9))) for n in range(count))
+    assert score_quality(docs).where("kept").count() == count
 
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_root):

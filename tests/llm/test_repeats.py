@@ -17,7 +17,8 @@ from lakeloom.llm.repeats.workspace import SpillingQueue, Workspace
 from tests.helpers import assert_same_rows, duckdb_over, in_order, rows_of
 from tests.llm.corpus import edited, prose, words
 
-repetitive_bytes = st.builds(lambda unit, times: bytes(unit) * times, st.lists(st.sampled_from(b"\0ab\xff")), st.integers(1, 9))
+few_bytes = st.lists(st.sampled_from(b"\0ab\xff"))
+repetitive_bytes = st.builds(lambda unit, times: bytes(unit) * times, few_bytes, st.integers(1, 9))
 workspaces = st.builds(Workspace, page=st.sampled_from([2, 7, 1000]), memory=st.sampled_from([32, 10**6]))
 
 
@@ -38,7 +39,7 @@ def plainly_removed(rows, length=50):
 
 
 def found_rows(result):
-    return in_order((doc_id, size, bytes(kept), list(map(tuple, runs))) for doc_id, size, kept, runs in result.collect())
+    return in_order((*row[:2], bytes(row.kept), list(map(tuple, row.removed))) for row in result.collect())
 
 
 @given(st.binary(max_size=80) | repetitive_bytes, st.sampled_from([1, 4, 50]), workspaces)
@@ -74,7 +75,8 @@ def test_the_queue_keeps_its_order_through_the_disk():
 def test_odd_documents(documents):
     rng = random.Random(1)
     shared, long = prose(rng, 60, "east"), prose(rng, 20_000)
-    rows = [(1, None), (2, ""), (None, shared), (9, shared), (9, shared), (9, f"é{shared}"), (-4, shared[:40]), (10, shared * 2)]
+    rows = [(1, None), (2, ""), (None, shared), (9, shared), (9, shared), (9, f"é{shared}")]
+    rows += [(-4, shared[:40]), (10, shared * 2)]
     rows += [(11, "a" * 49), (12, "a" * 50), (13, "a" * 49 + "b" + "a" * 9000), (14, long), (15, long[3000:99_000])]
     rows += [(16, "x" * 25), (17, "y" * 25), (18, "x" * 25 + "y" * 25), (19, "ab" * 100), (20, "ba" * 25)]
     assert found_rows(remove_repeats(documents(rows))) == plainly_removed(rows)
@@ -91,7 +93,7 @@ def test_many_shards_and_a_passage_in_most_documents_change_nothing(documents, l
     assert found_rows(result) == plainly_removed(rows, length)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "only this text is long enough to hold a window of fifty bytes")]])
+@pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "only this text is long enough for a window of fifty bytes")]])
 def test_nothing_to_remove(documents, rows):
     assert found_rows(remove_repeats(documents(rows))) == plainly_removed(rows)
 

@@ -65,7 +65,8 @@ def test_shards_that_fit_keep_their_files_and_a_second_step_builds_on_the_first(
 
 def test_odd_rows_and_all_columns_survive(spark, documents, tmp_path):
     rng = random.Random(0)
-    rows = [(1, None), (None, ""), (2, "é" * 300_000), *[(3, "copy")] * 400, *((n, "x" * rng.randrange(9000)) for n in range(800))]
+    rows = [(1, None), (None, ""), (2, "é" * 300_000), *[(3, "copy")] * 400]
+    rows += [(n, "x" * rng.randrange(9000)) for n in range(800)]
     docs = documents(rows).withColumnsRenamed({"key": "_metadata", "rank": "to_shard"})
     old = stored(spark, docs.repartition(2), tmp_path / "old")
     new = reshard(old, old.even_capacities(5), str(tmp_path / "new"))
@@ -89,6 +90,7 @@ def test_the_report_has_forty_shards_of_nearly_equal_size(spark, data_root):
     folder = str(data_root / "sf0.01")
     report = even_shards(spark, folder)
     texts = [(doc_id, text.encode()) for doc_id, text in rows_of(table(spark, folder, "documents"), "doc_id", "text")]
-    assert rows_of(report, "doc_id", "size", "text_crc32") == [(n, len(text) + 16, zlib.crc32(text)) for n, text in texts]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
+    assert rows_of(report, "doc_id", "size", "text_crc32") == expected
     sizes = dict(report.groupBy("shard").sum("size").collect())
     assert sorted(sizes) == list(range(40)) and max(sizes.values()) < 1.02 * min(sizes.values())

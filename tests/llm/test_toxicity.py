@@ -46,7 +46,8 @@ def test_the_grammar_reads_clauses(text, terms):
 @settings(deadline=None)
 def test_the_composed_machine_equals_its_transducers_run_in_turn(symbols):
     expected, tape = [0] * len(symbols), list(symbols)
-    stages = grammar.INSULTS, grammar.THREATS, grammar.TARGETS, grammar.NEGATIONS, grammar.REPORTED_SPEECH, grammar.CLAUSES
+    stages = [grammar.INSULTS, grammar.THREATS, grammar.TARGETS]
+    stages += [grammar.NEGATIONS, grammar.REPORTED_SPEECH, grammar.CLAUSES]
     for state, step in stages:
         for place, symbol in enumerate(tape):
             state, tape[place], weight = step(state, symbol)
@@ -74,7 +75,8 @@ def test_labels_teach_new_insults_and_refute_seeds(documents, frame):
     rng = random.Random(1)
 
     def text(toxic):
-        return f"{prose(rng, 50)} Take out the trash. " + " ".join(f"grumb{word}" for word in words(rng, 2 * toxic, "south"))
+        insults = " ".join(f"grumb{word}" for word in words(rng, 2 * toxic, "south"))
+        return f"{prose(rng, 50)} Take out the trash. {insults}"
 
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
     docs = documents((n, text(toxic)) for n, toxic in labels)
