@@ -43,8 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its place in a sequence of at most 2048 tokens."""
-    return pack_documents(in_parallel(docs), default_tokenizer())
+    """The token ids of each piece of each document, their checksum, and their place in a sequence of 2048 tokens."""
+    return pack_documents(in_parallel(docs), default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
