@@ -68,7 +68,8 @@ def onboard_feed_by_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = site.attach("metadata_files", "silver.control.metadata_files")
     texts = "_id string, craft string, severity string, issued_at string, outage struct<minutes: string>"
     settings = {"row_tag": "notice", "schema_hints": texts}
-    feed = NewFeed("raw/", "xml", "Notices to operators", replace(DECLARED.contract("notices"), contract_id=""), settings)
+    contract = replace(DECLARED.contract("notices"), contract_id="")
+    feed = NewFeed("raw/", "xml", "Notices to operators", contract, settings)
     for _ in range(2):
         files = dict(collect_bounded(stored.read().select("file_path", "content"), "metadata files"))
         marked = [row.contract_id for row in collect_bounded(site.lake.control.read(), "marks")]
@@ -77,7 +78,8 @@ def onboard_feed_by_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         metadata = Metadata.from_table(stored.read())
         site.ingest(metadata.spec(feed.spec_name), site.sources("notice_files"))
         declared = next(job for job in metadata.jobs() if job.name == feed.job_name)
-        job = SilverJob(site.lake, metadata.contract(declared.contract_id), declared.source_table, declared.destination_table)
+        tables = declared.source_table, declared.destination_table
+        job = SilverJob(site.lake, metadata.contract(declared.contract_id), *tables)
         job.run(run_time=RUN_TIME)
     shape = "notice_id bigint, craft string, severity string, issued_at timestamp_ntz, outage_minutes bigint"
     return job.table.read_as(shape).withColumn("contract_id", F.lit(declared.contract_id))
@@ -97,8 +99,9 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     mended = CheckedLoads(job, rules, site.read)
     for _ in range(2):
         mended.reprocess(RUN_TIME)
-    silver = job.table.read_as("reading_id bigint, craft_id bigint, value double, ingested_at timestamp_ntz, released boolean")
-    held = mended.quarantine.read_as("reading_id bigint, craft_id bigint, measure struct<value: double>, ingested_at timestamp_ntz")
+    ids, time = "reading_id bigint, craft_id bigint", "ingested_at timestamp_ntz"
+    silver = job.table.read_as(f"{ids}, value double, {time}, released boolean")
+    held = mended.quarantine.read_as(f"{ids}, measure struct<value: double>, {time}")
     return silver.selectExpr("'silver' AS place", "*").union(
         held.selectExpr("'quarantine'", "reading_id", "craft_id", "measure.value", "ingested_at", "false")
     )

@@ -134,7 +134,7 @@ class CatalogDestination:
             merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
             return
         if "# Partition Information" in details or "Num Buckets" in details:
-            raise DeclarationError(f"{self.table.name} is partitioned or bucketed, so it needs a format with MERGE INTO")
+            raise DeclarationError(f"{self.table.name} is partitioned or bucketed, so its format needs MERGE INTO")
         folder = self._new_folder(upsert(stored, batch, self.contract.keys), provider)
         if added.fields:
             self.table.alter(f"ADD COLUMNS ({added.toDDL()})")

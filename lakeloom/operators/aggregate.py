@@ -44,7 +44,8 @@ def aggregate(rows: DataFrame, report: Report) -> DataFrame:
     ]
     if report.subtotals != "none" and report.total_if_empty and select_groups(rows, report).isEmpty():
         level = F.lit(2 ** len(groups) - 1 if report.subtotals == "cube" else len(groups))
-        result = narrow.agg(level.alias(LEVEL), *(F.first(column(name)).alias(name) for name in report.groups), *measures)
+        no_groups = [F.first(column(name)).alias(name) for name in report.groups]
+        result = narrow.agg(level.alias(LEVEL), *no_groups, *measures)
     elif report.subtotals == "cube":
         result = narrow.cube(*groups).agg(F.grouping_id().cast("int").alias(LEVEL), *measures)
     elif report.subtotals == "rollup":

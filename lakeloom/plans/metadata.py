@@ -111,7 +111,8 @@ class Metadata:
 
     def jobs(self) -> list[JobSpec]:
         """The jobs of every file in ``silver/`` whose name starts with ``job``."""
-        return [job for entry in self.entries("silver/job") if entry.get("name") for job in JobSpec.all_from_json(entry)]
+        named = [entry for entry in self.entries("silver/job") if entry.get("name")]
+        return [job for entry in named for job in JobSpec.all_from_json(entry)]
 
     def rules(self, rule_set: str) -> list[Rule]:
         entries = _named(self._documents.get("silver/rules.json", {}), rule_set, "rule set")

@@ -86,8 +86,10 @@ def _spec_document(metadata: Metadata, feed: NewFeed) -> dict[str, Any]:
 def _contract_document(metadata: Metadata, feed: NewFeed, contract_id: str) -> dict[str, Any]:
     document = replace(feed.contract, contract_id=contract_id).to_json()
     own = document["parameters"]
-    own |= {side: dict(zip(("catalog", "schema", "table"), split_table_name(own[side]))) for side in ("source", "destination")}
-    model = next((entry for entry in metadata.contract_entries() if isinstance(entry.get("parameters"), Mapping)), document)
+    for side in ("source", "destination"):
+        own[side] = dict(zip(("catalog", "schema", "table"), split_table_name(own[side])))
+    models = (entry for entry in metadata.contract_entries() if isinstance(entry.get("parameters"), Mapping))
+    model = next(models, document)
     return {**model, **document, "parameters": {**model["parameters"], **own}}
 
 

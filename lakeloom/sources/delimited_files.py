@@ -130,7 +130,8 @@ class DelimitedFiles(FileFeed):
             headers = small_frame(self.spark, per_header, "header string, width int, positions array<int>")
             split = look_up(split, headers, ["header"])
         # Named twice, the fields are not worked out anew for each position.
-        return split.withColumn("named", F.expr("IF(size(fields) > 0, transform(positions, at -> get(fields, at)), NULL)"))
+        reordered = "IF(size(fields) > 0, transform(positions, at -> get(fields, at)), NULL)"
+        return split.withColumn("named", F.expr(reordered))
 
     def _surely_fits(self, layouts: Layouts, schema: StructType) -> Column:
         """One test of the whole line: it has the layout's width, and each value has a sure spelling of its type."""

@@ -31,7 +31,8 @@ class FolderColumns:
     def __init__(self, spec: IngestSpec, table: Table, root: str | None):
         self.spark = table.spark
         self.root = root
-        self.declared = StructType([StructField(name, StringType()) for name in name_list(spec.setting("folder_columns"))])
+        names = name_list(spec.setting("folder_columns"))
+        self.declared = StructType([StructField(name, StringType()) for name in names])
         self.journal = Journal(table.state / "folder-schema")
 
     def schema(self) -> StructType:

@@ -70,7 +70,7 @@ def listed(text: Column) -> Column:
 
 
 def _describe(records: DataFrame, selections: Sequence[Callable[[Column], Column]]) -> list[T.DataType]:
-    """The common type of the values that each function selects from a list that holds a record. Tasks merge their own."""
+    """The common type of the values that each function selects from a list that holds a record."""
     raw = F.col("raw")
     is_one_object = "is_variant_null(try_variant_get(list, '$[1]')) AND try_variant_get(list, '$[2]') IS NULL"
     # The setting is read while the query is planned, so the caller's session is as it was when the query runs.
@@ -79,7 +79,8 @@ def _describe(records: DataFrame, selections: Sequence[Callable[[Column], Column
         objects = F.expr(f"CASE WHEN {is_one_object} THEN array(variant_get(list, '$[0]')) END")
         described = parsed.agg(*(F.schema_of_variant_agg(select(objects).cast("variant")) for select in selections))
         described._jdf.queryExecution().executedPlan()
-    ddls = (_NAME_OR_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), own) for own in described.collect()[0])
+    texts = described.collect()[0]
+    ddls = (_NAME_OR_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), text) for text in texts)
     return [T.DataType.fromDDL(ddl).elementType if ddl.startswith("ARRAY") else T.NullType() for ddl in ddls]
 
 
@@ -88,7 +89,8 @@ def _with_nesting(records: DataFrame, schema: T.StructType) -> T.StructType:
     while mixed := list(_mixed_paths(schema, ())):
         names = {[name for name in path if name is not None][-1] for path in mixed}
         may_nest = any_of(F.col("raw").rlike(rf'(?:{_key(name)}|\\[^"\\]*+")\s*:\s*[\[{{]') for name in names)
-        found = _describe(records.where(may_nest), [_values(path, kind) for path in mixed for kind in ("OBJECT", "ARRAY")])
+        selections = [_values(path, kind) for path in mixed for kind in ("OBJECT", "ARRAY")]
+        found = _describe(records.where(may_nest), selections)
         nested = iter(map(_most_nested, found[::2], found[1::2]))
         schema = map_leaves(schema, lambda leaf: next(nested) if leaf == T.VariantType() else leaf)
     return schema
@@ -128,7 +130,7 @@ def _key(name: str) -> str:
 
 
 def _fitting(data_type: T.DataType) -> str:
-    """A pattern for JSON text that adds nothing to this type. It need not reject broken text, which adds nothing too."""
+    """A pattern for JSON text that adds nothing to this type. It may match broken text, which adds nothing either."""
     if isinstance(data_type, T.StructType):
         members = "|".join(rf"{_key(field.name)}: ?+(?:{_fitting(field.dataType)}|null)" for field in data_type)
         return rf"\{{\s*+(?:(?:{members})(?:,\s*+|\s*+(?=\}})))*+\}}"
@@ -139,5 +141,6 @@ def _fitting(data_type: T.DataType) -> str:
 
 def _by_name(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(name, _by_name(data_type[name].dataType)) for name in sorted(data_type.names)])
+        ordered = sorted(data_type, key=lambda field: field.name)
+        return T.StructType([T.StructField(field.name, _by_name(field.dataType)) for field in ordered])
     return T.ArrayType(_by_name(data_type.elementType)) if isinstance(data_type, T.ArrayType) else data_type

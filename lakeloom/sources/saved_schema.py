@@ -53,7 +53,8 @@ class SavedSchema:
             return decoded
         kept = conform(F.col("payload"), read_as, fixed)
         whole, left = (F.to_json(value, {"ignoreNullFields": "true"}) for value in (F.col("payload"), kept))
-        return decoded.withColumns({"payload": kept, "problem": F.coalesce("problem", F.when(whole != left, UNKNOWN_FIELD))})
+        problem = F.coalesce("problem", F.when(whole != left, UNKNOWN_FIELD))
+        return decoded.withColumns({"payload": kept, "problem": problem})
 
     def first(self) -> StructType:
         """The schema that the first records were read with."""

@@ -81,11 +81,14 @@ def split_elements(files: DataFrame, tag: str) -> DataFrame:
     def read(state: Column, text: Column) -> Column:
         """``open`` lists the tags around the piece, innermost first. It is null once the file is damaged or over."""
         is_record, around = text.rlike(rf"\A{starts_record}"), state.open
-        opened, closed = (F.regexp_extract(text, rf"\A<{kind}>\z", 1) for kind in (f"({_NAME}){_ATTRIBUTES}", rf"/({_NAME})\s*"))
+        opened = F.regexp_extract(text, rf"\A<({_NAME}){_ATTRIBUTES}>\z", 1)
+        closed = F.regexp_extract(text, rf"\A</({_NAME})\s*>\z", 1)
         closes = ~is_record & (closed == F.get(around, 0))
         is_sound = around.isNotNull() & F.when(is_record, ~_is_damaged(text)).otherwise((opened != "") | closes)
-        after_tag = F.when(opened != "", F.array_prepend(around, opened)).when(F.size(around) > 1, F.slice(around, 2, F.size(around)))
-        going_on = F.struct(F.when(is_record, around).otherwise(after_tag).alias("open"), (state.sound + 1).alias("sound"))
+        after_closing = F.when(F.size(around) > 1, F.slice(around, 2, F.size(around)))
+        after_tag = F.when(opened != "", F.array_prepend(around, opened)).otherwise(after_closing)
+        still_open = F.when(is_record, around).otherwise(after_tag)
+        going_on = F.struct(still_open.alias("open"), (state.sound + 1).alias("sound"))
         return F.when(is_sound, going_on).otherwise(state.withField("open", F.lit(None).cast("array<string>")))
 
     start = F.expr("CAST((array(), 0) AS struct<open: array<string>, sound: int>)")

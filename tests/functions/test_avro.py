@@ -91,12 +91,14 @@ def test_remaining_types_reach_spark(frame):
     plain = {"flag": True, "single": 1.5, "pair": b"ab", "counts": {"a": 1}}
     body = avro_codec.encode(schema, {**plain, "day": 1, "time": -1, "price": (-125).to_bytes(1, signed=True)})
     logical = {"day": date(1970, 1, 2), "time": datetime(1969, 12, 31, 23, 59, 59, 999_000), "price": Decimal("-1.25")}
-    (row,) = frame("body binary", [body]).select(decode_by_id(F.lit(7), F.col("body"), {7: json.dumps(schema)})["7"]).first()
+    decoded = decode_by_id(F.lit(7), F.col("body"), {7: json.dumps(schema)})
+    (row,) = frame("body binary", [body]).select(decoded["7"]).first()
     assert row.asDict() == plain | logical
 
 
 def test_one_call_of_python_decodes_each_body_by_its_own_schema(frame):
-    schemas = {n: {"type": "record", "name": "R", "fields": [{"name": "v", "type": kind}]} for n, kind in enumerate(["long", "string"])}
+    kinds = enumerate(["long", "string"])
+    schemas = {n: {"type": "record", "name": "R", "fields": [{"name": "v", "type": kind}]} for n, kind in kinds}
     bodies = [(n, avro_codec.encode(schemas[n], {"v": value})) for n, value in ((1, "a"), (0, 5), (1, "b"))]
     decoded = decode_by_id(F.col("id"), F.col("body"), {n: json.dumps(schema) for n, schema in schemas.items()})
     rows = frame("id long, body binary", *bodies, (9, b"\0"), (None, None)).select(decoded["0"]["v"], decoded["1"]["v"])

@@ -81,7 +81,7 @@ def onboard_feed_by_metadata(read):
     taken = {mark["contract_id"] for mark in read("load_marks")}
     taken |= {own for file in read("metadata_files") for own in re.findall(r'contract_id": "(\w+)"', file["content"])}
     free = next(str(n) for n in range(1, 99) if str(n) not in taken)
-    return [(key, craft, level and level.lower(), at, minutes, free) for key, (at, craft, level, minutes) in best.items()]
+    return [(key, craft, word and word.lower(), at, outage, free) for key, (at, craft, word, outage) in best.items()]
 
 
 def json_schema_inference(read):

@@ -287,9 +287,11 @@ def test_columns_may_come_from_the_names_of_folders(ingest, frame, landing, kind
 def test_a_partitioned_backlog_is_ingested_in_batches_with_typed_folder_columns(lake, land, landing):
     for n, folder in enumerate(["load=1/day=2025-01-02", "load=1/day=__HIVE_DEFAULT_PARTITION__", "late/load=2", "."]):
         land(f"zone=outside/{folder}/a.parquet", {"n": [n]})
-    table = BronzeIngest(lake, spec("parquet", source_path=str(landing / "zone=outside"), max_bytes_per_trigger=1)).run()
+    declared = spec("parquet", source_path=str(landing / "zone=outside"), max_bytes_per_trigger=1)
+    table = BronzeIngest(lake, declared).run()
     assert dict(table.read().dtypes) == {"n": "bigint", "load": "int", "day": "date", "_rescued": "string"}
-    assert rows_of(table.read(), "n", "load", "day") == [(0, 1, date(2025, 1, 2)), (1, 1, None), (2, 2, None), (3, None, None)]
+    expected = [(0, 1, date(2025, 1, 2)), (1, 1, None), (2, 2, None), (3, None, None)]
+    assert rows_of(table.read(), "n", "load", "day") == expected
     assert len(table.snapshot().parts) == 4
 
 
@@ -316,7 +318,8 @@ def test_damage_between_xml_records_ends_their_file_too(ingest, land):
     for n, between in enumerate(sound + damaged):
         land(f"{n}.xml", f'<?xml version="1.0"?>\n<all><item id="{n}"/>{between}<item id="{n}"/></all>\n')
     checked = ingest("xml", row_tag="item", on_malformed="quarantine")
-    assert rows_of(checked.run().read().groupBy("_id").count()) == list(enumerate([2] * len(sound) + [1] * len(damaged)))
+    records = rows_of(checked.run().read().groupBy("_id").count())
+    assert records == list(enumerate([2] * len(sound) + [1] * len(damaged)))
     assert checked.quarantine.read().count() == len(damaged)
 
 

@@ -60,7 +60,10 @@ def test_the_table_has_the_declared_format_and_may_gain_columns(spark, job, lake
 
 @pytest.mark.parametrize(
     ("stored_as", "error", "message"),
-    [("json", PySparkException, "does not support MERGE INTO"), ("orc PARTITIONED BY (at)", DeclarationError, "partitioned")],
+    [
+        ("json", PySparkException, "does not support MERGE INTO"),
+        ("orc PARTITIONED BY (at)", DeclarationError, "partitioned"),
+    ],
 )
 def test_a_merge_that_is_refused_leaves_table_and_mark(spark, job, lake, frame, name, stored_as, error, message):
     """Spark ships no format that has ``MERGE INTO``. It still resolves the whole statement before it refuses it."""

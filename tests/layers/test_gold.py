@@ -62,7 +62,8 @@ def test_refreshes_between_any_loads_and_compactions_equal_a_full_build(lake, lo
 
 def test_the_touched_days_reach_the_scan_as_ranges_of_the_timestamp(spark, lake):
     table = lake.table(TOTALS.source)
-    table.append(spark.range(200).selectExpr("id", "timestampadd(DAY, nullif(id, 9), TIMESTAMP_NTZ '1970-01-01 23:59') AS at"))
+    late_each_day = "timestampadd(DAY, nullif(id, 9), TIMESTAMP_NTZ '1970-01-01 23:59') AS at"
+    table.append(spark.range(200).selectExpr("id", late_each_day))
     few, many = (table.read().where(on_days("date(at)", days)) for days in ([1, 2, 7, None], range(0, 99, 2)))
     assert "And(GreaterThanOrEqual(at,1970-01-02T00:00),LessThan(at,1970-01-04T00:00))" in physical_plan(few)
     assert rows_of(few, "id") == [(1,), (2,), (7,), (9,)]

@@ -8,7 +8,8 @@ from tests.helpers import Stop, rows_of, stop
 
 SOURCE = "key int, at int, value string"
 BAD = (1, 9, "n/a")
-DECLARED = contract("key int", "at int", "value int", keys="key", ordering="at", watermark="at", on_cast_error="quarantine")
+KEYED = contract("key int", "at int", "value int", keys="key", ordering="at", watermark="at")
+DECLARED = KEYED.with_options(on_cast_error="quarantine")
 
 
 def test_equal_rejects_of_two_batches_are_both_stored_and_a_replay_adds_none(lake, frame):

@@ -43,7 +43,8 @@ def test_files_that_cannot_be_read_are_left_as_they_are():
 def test_one_unreadable_declaration_does_not_hide_the_others(lake):
     specs = [{"name": "odd", "continuous": "yes"}, {"name": "odder", "configuration": "none"}, {"name": "plain"}]
     contracts = [{"contract_id": "odd"}, contract("a int").to_json()]
-    metadata = Metadata({"bronze/a.json": json.dumps(specs), "silver/contracts.json": json.dumps({"contract_list": contracts})})
+    documents = {"bronze/a.json": specs, "silver/contracts.json": {"contract_list": contracts}}
+    metadata = Metadata({path: json.dumps(document) for path, document in documents.items()})
     assert [bool(own.fault) for own in (*metadata.specs(), *metadata.contracts())] == [True, True, False, True, False]
     (outcome,) = run_ingests(lake, metadata.specs()[:1])
     assert outcome.status == "invalid" and "continuous" in str(outcome.error)

@@ -14,7 +14,8 @@ NAME = "bronze.test.feed"
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lakehouse(spark, str(tmp_path / "a lake"), f"of_{uuid.uuid4().hex}_{{catalog}}_{{schema}}.{{table}}").set_up()
+    names = f"of_{uuid.uuid4().hex}_{{catalog}}_{{schema}}.{{table}}"
+    return Lakehouse(spark, str(tmp_path / "a lake"), names).set_up()
 
 
 @pytest.fixture

@@ -79,7 +79,8 @@ def test_a_drafted_contract_can_be_read_back(run):
 
 def test_compaction_keeps_the_rows_and_they_can_be_read_by_name(spark, run):
     run("bronze")
-    run("--catalog-names", "example_{catalog}_{schema}.{table}", "compact", "bronze.tracking.positions", "--sort-by", "received")
+    by_name = "--catalog-names", "example_{catalog}_{schema}.{table}"
+    run(*by_name, "compact", "bronze.tracking.positions", "--sort-by", "received")
     assert spark.read.table("example_bronze_tracking.positions").count() == 5
 
 
