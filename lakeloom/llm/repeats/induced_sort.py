@@ -21,6 +21,8 @@ from lakeloom.llm.repeats.workspace import SpillingQueue, Workspace, spill_file
 COMMON_BITS = 8
 MOST_COMMON = 2**COMMON_BITS - 1
 
+SYMBOLS_PER_PASS = 4
+
 UP, DOWN = 1, -1
 # What is known of a suffix: it is smaller than the next; the one before it is larger; the one before it is smaller.
 RISING, AFTER_LARGER, AFTER_SMALLER = 1, 2, 4
@@ -85,8 +87,8 @@ class _Level:
         last = 0
         for tuples in _Level(*self._names(valleys), self.space).sort((depth + 1) // 2):
             numbers = tuples >> COMMON_BITS
-            positions = valleys[numbers].astype(np.int64)
-            known = np.minimum(valleys[numbers + (tuples & MOST_COMMON)] - positions, depth)
+            positions = _at(valleys, numbers).astype(np.int64)
+            known = np.minimum(_at(valleys, numbers + (tuples & MOST_COMMON)) - positions, depth)
             before = np.append(last or len(self.text), positions[:-1])
             yield positions << COMMON_BITS | known + self._measure(positions + known, before + known, depth - known)
             last = positions[-1]
@@ -98,12 +100,12 @@ class _Level:
         for page in pages:
             number_at[valleys[page] >> 1] = np.arange(page.start, page.stop)
         names, count, last = self.space.array(len(valleys), self.index_type), 0, valleys[-1]
-        for tuples in self._induce((valleys[page].astype(np.int64) << COMMON_BITS for page in pages), depth=0):
+        for tuples in self._induce((self._by_page(valleys[page]) for page in pages), depth=0):
             positions = tuples >> COMMON_BITS
-            positions = np.append(last, positions[np.flatnonzero(self.shapes[positions] == VALLEY)])
-            numbers = number_at[positions >> 1].astype(np.int64)
+            positions = np.append(last, positions[np.flatnonzero(_at(self.shapes, positions) == VALLEY)])
+            numbers = _at(number_at, positions >> 1).astype(np.int64)
             # The last valley has no next one. It gets the length 1, which no other has, and is equal to none.
-            lengths = valleys[np.minimum(numbers + 1, len(valleys) - 1)] - positions + 1
+            lengths = valleys.take(numbers + 1, mode="clip") - positions + 1
             comparable = lengths[1:] * ((lengths[1:] == lengths[:-1]) & (lengths[1:] > 1))
             new = self._measure(positions[1:], positions[:-1], comparable) < lengths[1:]
             names[numbers[1:]] = count + np.cumsum(new)
@@ -112,10 +114,16 @@ class _Level:
             names[page] = count - names[page]
         return names, count
 
+    def _by_page(self, positions: np.ndarray) -> np.ndarray:
+        order = np.argsort(_at(self.page_of, _at(self.text, positions)), kind="stable")
+        return positions[order].astype(np.int64) << COMMON_BITS
+
     def _induce(self, valleys: Iterable[np.ndarray], depth: int) -> Iterator[np.ndarray]:
-        """All suffixes in descending order: upwards the falling ones from the valleys, downwards the rest from those."""
+        """All suffixes, descending. A sweep up from the valleys gives the falling ones, and one down the rest."""
         upward = self._sweep(valleys, UP, depth)
-        falling = (tuples[np.flatnonzero(self.shapes[tuples >> COMMON_BITS] & RISING == 0)] for tuples in upward)
+        # While valleys are only being named, a falling suffix is needed only if it induces a rising one.
+        looked_at, wanted = (RISING, 0) if depth else (RISING | AFTER_SMALLER, AFTER_SMALLER)
+        falling = (own[np.flatnonzero(_at(self.shapes, own >> COMMON_BITS) & looked_at == wanted)] for own in upward)
         return self._sweep(self._turned(self.space.gather(falling, len(self.text), np.int64)), DOWN, depth)
 
     def _sweep(self, seeds: Iterable[np.ndarray], direction: int, depth: int) -> Iterator[np.ndarray]:
@@ -123,14 +131,13 @@ class _Level:
 
         A tuple's priority is twice its page, counted in the sweep's direction, plus one for a seed.
         """
+        priorities = 2 * direction * np.arange(len(self.symbols_in_page), dtype=np.int32)
         with spill_file() as file:
             queue = SpillingQueue(file, self.space.memory)
             for tuples in seeds:
-                pages = self.page_of[self.text[tuples >> COMMON_BITS]]
-                order = np.argsort(pages, kind="stable")
-                queue.push(2 * direction * pages[order].astype(np.int64) + 1, tuples[order])
+                queue.push(_at(priorities, _at(self.page_of, _at(self.text, tuples >> COMMON_BITS))) + 1, tuples)
             if direction == UP:
-                queue.push(2 * self.page_of[self.text[-1:]].astype(np.int64), np.array([len(self.text) - 1]) << COMMON_BITS)
+                queue.push(priorities[self.page_of[self.text[-1:]]], np.array([len(self.text) - 1]) << COMMON_BITS)
             last = len(self.text)
             while (priority := queue.least()) is not None:
                 page = direction * (priority >> 1)
@@ -144,9 +151,9 @@ class _Level:
                     last = tuples[-1] >> COMMON_BITS
                 yield tuples
                 symbols, induced = self._suffixes_before(tuples, direction, depth)
-                pages = self.page_of[symbols].astype(np.int64)
-                waiting = pages != page if shared else slice(None)
-                queue.push(2 * direction * pages[waiting], induced[waiting])
+                later = _at(priorities, _at(self.page_of, symbols))
+                waiting = later > priority if shared else slice(None)
+                queue.push(later[waiting], induced[waiting])
 
     def _order_page(self, induced: np.ndarray, seeds: np.ndarray, page: int, direction: int) -> np.ndarray:
         """All suffixes of a page of several symbols, in order, including those induced inside the page.
@@ -157,15 +164,16 @@ class _Level:
         given = np.concatenate([induced, seeds])
         generations, parents, offset = [given >> COMMON_BITS], [np.arange(len(given))], 0
         while len(latest := generations[-1]):
-            chosen = np.flatnonzero(self.page_of[self.text[latest - 1]] == page)
+            chosen = np.flatnonzero(_at(self.page_of, _at(self.text, latest - 1)) == page)
             chosen = chosen[self.shapes[latest[chosen]] & _INDUCES[direction] != 0]
             generations.append(latest[chosen] - 1)
             parents.append(offset + chosen)
             offset += len(latest)
         positions, parent = np.concatenate(generations), np.concatenate(parents)
         size = len(positions)
-        arrival = np.concatenate([np.arange(len(induced)), np.arange(len(seeds)) + size + 1, np.full(size - len(given), size)])
-        keys = direction * self.text[positions].astype(np.int64) * (2 * size + 1) + arrival
+        arrival = np.full(size, size)
+        arrival[: len(given)] = np.append(np.arange(len(induced)), np.arange(len(seeds)) + size + 1)
+        keys = direction * _at(self.text, positions).astype(np.int64) * (2 * size + 1) + arrival
         ranks = _first_ranks(keys)
         inner = np.arange(len(given), size)
         for _ in range((len(generations) - 2).bit_length()):
@@ -182,10 +190,8 @@ class _Level:
         Two neighbours with the same symbol share one more than the least common prefix between their inducers.
         """
         positions = tuples >> COMMON_BITS
-        sources = np.flatnonzero(self.shapes[positions] & _INDUCES[direction] != 0)
-        shift = len(tuples).bit_length()
-        ordered = np.sort(self.text[positions[sources] - 1].astype(np.int64) << shift | sources)
-        symbols, sources = ordered >> shift, ordered & (1 << shift) - 1
+        sources = np.flatnonzero(_at(self.shapes, positions) & _INDUCES[direction] != 0)
+        symbols, sources = _sorted_pairs(_at(self.text, positions[sources] - 1), sources)
         induced = positions[sources] - 1 << COMMON_BITS
         if depth and len(same := np.flatnonzero(symbols[1:] == symbols[:-1])):
             least = _range_minima(tuples.astype(np.uint8), sources[same] + 1, sources[same + 1] + 1)
@@ -202,11 +208,17 @@ class _Level:
         """How many symbols agree from each two positions on, up to ``most``."""
         most = np.minimum(most, len(self.text) - np.maximum(first, second))
         common, agreeing, done = np.zeros(len(first), np.int64), np.flatnonzero(most > 0), 0
+        first, second, most = first[agreeing], second[agreeing], most[agreeing]
         while len(agreeing):
-            rest = self.text[done:]
-            agreeing = agreeing[rest[first[agreeing]] == rest[second[agreeing]]]
-            common[agreeing] = done = done + 1
-            agreeing = agreeing[most[agreeing] > done]
+            # Setting finished pairs aside costs more than a comparison, so it is done only every few symbols.
+            same, lengths = np.ones(len(agreeing), bool), np.zeros(len(agreeing), np.uint8)
+            for step in range(done, min(done + SYMBOLS_PER_PASS, most.max())):
+                same &= _at(self.text[step:], first) == _at(self.text[step:], second)
+                lengths += same
+            common[agreeing] = np.minimum(most, np.int64(done) + lengths)
+            done += SYMBOLS_PER_PASS
+            going_on = np.flatnonzero(same & (most > done))
+            agreeing, first, second, most = (values[going_on] for values in (agreeing, first, second, most))
         return common
 
     def _turned(self, tuples: np.ndarray) -> Iterator[np.ndarray]:
@@ -218,11 +230,26 @@ class _Level:
             yield turned[::-1]
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` at twice the speed, as no bounds are checked. A place beyond either end wraps around."""
+    return values.take(places, mode="wrap")
+
+
+def _sorted_pairs(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, beside their ascending places. Sorting both as one number is much faster than ``argsort``."""
+    shift = int(places[-1]).bit_length() if len(places) else 0
+    packed = keys.astype(np.int64)
+    packed <<= shift
+    packed |= places
+    packed.sort()
+    return packed >> shift, packed & (1 << shift) - 1
+
+
 def _first_ranks(keys: np.ndarray) -> np.ndarray:
     """For each key, how many keys are smaller."""
-    order = np.argsort(keys)
     places = np.arange(len(keys))
-    places[1:] *= np.diff(keys[order]) != 0
+    ordered, order = _sorted_pairs(keys - keys.min(), places)
+    places[1:] *= ordered[1:] != ordered[:-1]
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.maximum.accumulate(places)
     return ranks

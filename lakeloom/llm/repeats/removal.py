@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lakeloom.frames import worthwhile_tasks
-from lakeloom.llm.groups import with_totals
+from lakeloom.frames import Keep, worthwhile_tasks
 from lakeloom.llm.repeats.induced_sort import COMMON_BITS, MOST_COMMON, sort_suffixes
 from lakeloom.llm.repeats.routing import routed_segments
 from lakeloom.llm.repeats.workspace import Workspace
 from lakeloom.llm.runtime import Columns, map_groups, row_key, working_tables, written
 from lakeloom.llm.texts import bounds_of, owners, ranges, run_starts, slice_ranges
+from lakeloom.operators.lookup import look_up
 
 REPEAT_BYTES = 50
 SHARD_BYTES = 8 * 1024 * 1024
@@ -52,14 +52,19 @@ def remove_repeats(
         segments = keep(routed_segments(texts, length, _parts(texts, "text", shard_bytes)))
         search = functools.partial(_search_shard, length=length, space=space)
         fields = "key string, doc_id long, start long, end long, undecided binary"
-        found = keep(map_groups(_sharded(segments, shard_bytes), "shard", search, fields))
+        found = keep(map_groups(_sharded(segments, shard_bytes, keep), "shard", search, fields))
         first = F.min("doc_id").over(Window.partitionBy("undecided"))
-        decided_late = found.where("undecided IS NOT NULL").withColumn("first", first).where("doc_id > first").drop("first")
+        undecided = found.where("undecided IS NOT NULL").withColumn("first", first)
+        decided_late = undecided.where("doc_id > first").drop("first")
         repeats = found.where("undecided IS NULL").union(decided_late)
-        spans = written(repeats.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    cut = rows.join(spans, "key", "left").withColumn("cut", _cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+        spans = written(repeats.groupBy("key").agg(in_order.alias("spans")))
+    cut = rows.join(spans, "key", "left").withColumn("cut", _cut(F.expr("IF(spans IS NULL, NULL, text)"), "spans"))
     return cut.selectExpr(
-        "doc_id", "bigint(length(text)) AS n_bytes", "coalesce(cut.kept, text) AS kept", "coalesce(cut.removed, array()) AS removed"
+        "doc_id",
+        "bigint(length(text)) AS n_bytes",
+        "coalesce(cut.kept, text) AS kept",
+        "coalesce(cut.removed, array()) AS removed",
     )
 
 
@@ -69,11 +74,11 @@ def _parts(rows: DataFrame, column: str, size: int) -> int:
     return max(math.ceil(total / size), worthwhile_tasks(rows.sparkSession, total))
 
 
-def _sharded(segments: DataFrame, shard_bytes: int) -> DataFrame:
+def _sharded(segments: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
     """Deal homes into shards. The home of a passage that very many documents share is ``split`` over several."""
     shards = _parts(segments, "bytes", shard_bytes)
-    sized = with_totals(segments, "home", "key", home_bytes=(F.sum, F.length("bytes")))
-    parts = F.ceil(4 * F.col("home_bytes") / shard_bytes)
+    needed = segments.groupBy("home").agg(F.ceil(4 * F.sum(F.length("bytes")) / shard_bytes).alias("parts"))
+    sized, parts = look_up(segments, keep(needed.where("parts > 1")), ["home"]), F.coalesce("parts", F.lit(1))
     shard = F.pmod(F.hash("home") + F.pmod(F.xxhash64("key"), parts), F.lit(shards)).cast("int")
     dealt = sized.select("key", "doc_id", "start", "bytes", (parts > 1).alias("split"), shard.alias("shard"))
     return dealt.repartitionById(shards, "shard")
@@ -129,7 +134,8 @@ def spread_least(values: np.ndarray, suffixes: np.ndarray, length: int, space: W
         tuples = suffixes[page.start : page.stop + 1]
         positions = tuples >> COMMON_BITS
         groups = np.append(0, 1 + np.flatnonzero(tuples[1:] & MOST_COMMON < length))
-        values[positions] = np.repeat(np.minimum.reduceat(values[positions], groups), np.diff(groups, append=len(tuples)))
+        least = np.minimum.reduceat(values[positions], groups)
+        values[positions] = np.repeat(least, np.diff(groups, append=len(tuples)))
 
 
 def _cut(text: Column, spans: str) -> Column:
@@ -138,7 +144,8 @@ def _cut(text: Column, spans: str) -> Column:
     arrow_type = to_arrow_type(struct)
 
     def cut_out(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        return pa.array([_cut_one(own.as_py(), spans.values) if own.is_valid else None for own, spans in zip(texts, all_spans)], arrow_type)
+        pairs = zip(texts, all_spans)
+        return pa.array([_cut_one(own.as_py(), at.values) if own.is_valid else None for own, at in pairs], arrow_type)
 
     return F.arrow_udf(cut_out, struct).asNondeterministic()(text, spans)
 

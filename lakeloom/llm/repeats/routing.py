@@ -24,7 +24,6 @@ from lakeloom.llm.texts import (
     LOW_HALF,
     ODD_MULTIPLIER,
     Texts,
-    gram_hashes,
     mix,
     owners,
     ranges,
@@ -35,7 +34,7 @@ from lakeloom.llm.texts import (
 
 # Homes are named after stretches of this many windows, and no segment crosses the end of one.
 STRETCH = 4096
-HASHED_SLICE_BYTES = 64 * 1024
+HASHED_SLICE_BYTES = 48 * 1024
 
 # An anchor within its bucket, and a home whose lowest bit says that the sender has the anchor in several documents.
 _ENTRY = np.dtype([("anchor", "<u4"), ("home", "<u4")])
@@ -72,7 +71,7 @@ def anchor_runs(column: pa.Array, length: int, buckets: int) -> Runs:
     parts = []
     for rows in slice_ranges(column, HASHED_SLICE_BYTES):
         texts = Texts(column[rows])
-        least = sliding_minimum(gram_hashes(mix(texts.eights().copy()), loads, step=8), length - 8 * loads + 1)
+        least = sliding_minimum(_gram_ranks(texts, loads), length - 8 * loads + 1)
         windows = np.maximum(np.diff(texts.bounds) - length, 0)
         stretches = -(-windows // STRETCH)
         begins = np.append(True, least[1:] != least[:-1])
@@ -89,6 +88,17 @@ def anchor_runs(column: pa.Array, length: int, buckets: int) -> Runs:
     return Runs(*map(np.concatenate, zip(*parts)))
 
 
+def _gram_ranks(texts: Texts, loads: int) -> np.ndarray:
+    """A hash of the ``8 * loads`` bytes from each place on. It is taken twice for every byte, so it is kept cheap."""
+    eights = texts.eights() * ODD_MULTIPLIER
+    eights ^= eights >> np.uint64(29)
+    ranks = eights * ODD_MULTIPLIER
+    for distance in range(8, 8 * loads, 8):
+        ranks[:-distance] += eights[distance:]
+        ranks *= ODD_MULTIPLIER
+    return ranks
+
+
 def _list_anchors(block: pa.Table, length: int, buckets: int) -> Columns:
     runs = anchor_runs(block["text"].combine_chunks(), length, buckets)
     order = np.argsort(runs.anchors)
@@ -125,7 +135,8 @@ def _cut_segments(block: pa.Table, replies: pa.Table, length: int, buckets: int)
     sizes = np.add.reduceat(runs.counts[shared], firsts) + length - 1
     rows, starts = rows[firsts], starts[firsts]
     views = {row: memoryview(texts[row].as_buffer()) for row in np.unique(rows).tolist()}
-    pieces = [bytes(views[row][at : at + size]) for row, at, size in zip(rows.tolist(), starts.tolist(), sizes.tolist())]
+    extents = zip(rows.tolist(), starts.tolist(), sizes.tolist())
+    pieces = [bytes(views[row][start : start + size]) for row, start, size in extents]
     taken = {name: block[name].combine_chunks().take(rows) for name in ("key", "doc_id")}
     return taken | {"start": starts, "bytes": pieces, "home": homes[firsts]}
 

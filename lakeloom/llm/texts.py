@@ -118,10 +118,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def gram_hashes(hashes: np.ndarray, size: int, step: int = 1) -> np.ndarray:
-    """At each place, a hash of ``size`` hashes that lie ``step`` apart. Near the end, fewer go into it."""
+def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """At each place, a hash of the ``size`` hashes from there on. Near the end, fewer go into it."""
     grams = hashes.copy()
-    for distance in range(step, size * step, step):
+    for distance in range(1, size):
         grams *= ODD_MULTIPLIER
         grams[:-distance] += hashes[distance:]
     return mix(grams)
