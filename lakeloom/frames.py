@@ -37,11 +37,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, in_row_groups: bool = True) -> DataFrame:
     """Deal out rows that lie in too few partitions to use the cluster, ahead of costly work on each of them.
 
     One row group or one compressed file would otherwise be decoded by a single task. Rows that already fill the
-    cluster are not shuffled, and neither are rows too few to be worth it.
+    cluster are not shuffled, and neither are rows too few to be worth it. Unless rows are stored ``in_row_groups``,
+    the number of partitions tells enough, and none is read.
     """
     if rows.isStreaming:
         return rows
@@ -49,7 +50,8 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = worthwhile_tasks(rows.sparkSession, size)
     if tasks == 1 or size > LARGEST_KNOWN_BYTES:
         return rows
-    crowded = rows.rdd.getNumPartitions() < tasks or (size < tasks * ROW_GROUP_BYTES and _is_uneven(rows, tasks))
+    may_be_uneven = in_row_groups and size < tasks * ROW_GROUP_BYTES
+    crowded = rows.rdd.getNumPartitions() < tasks or (may_be_uneven and _is_uneven(rows, tasks))
     return rows.repartition(tasks) if crowded else rows
 
 

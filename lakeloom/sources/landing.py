@@ -85,7 +85,7 @@ class FolderLanding(Landing):
         return lines.select(file_origin(spec), F.col("value").alias("raw"), *place).where(~is_blank(F.col("raw")))
 
     def lines(self, batch: DataFrame) -> DataFrame:
-        return spread(batch)
+        return spread(batch, in_row_groups=False)
 
     def headed_lines(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Every pass over a batch reads the same splits in the same order, so a line gets the same place each time.
@@ -93,7 +93,7 @@ class FolderLanding(Landing):
         placed = batch.select("origin", "raw", "file_path", place.alias("place"))
         first_line = F.min("place").alias("top"), F.min_by("raw", "place").alias("header")
         headers = materialize(placed.groupBy("file_path").agg(*first_line))
-        below = look_up(spread(placed), headers, ["file_path"]).where("NOT place <=> top")
+        below = look_up(spread(placed, in_row_groups=False), headers, ["file_path"]).where("NOT place <=> top")
         return headers.drop("top"), below.select("origin", "raw", "header")
 
     def gathered(self, batch: DataFrame, keep: Keep) -> DataFrame:
