@@ -142,7 +142,8 @@ def conform(value: Column, old: T.DataType, new: T.DataType) -> Column:
         if isinstance(old, T.ArrayType):
             return F.transform(value, lambda item: conform(item, old.elementType, new.elementType))
         return F.when(value.isNotNull(), F.array(conform(value, old, new.elementType)))
-    if isinstance(old, T.ArrayType):
+    own_text = new[TEXT_FIELD].dataType if isinstance(new, T.StructType) and TEXT_FIELD in new.names else None
+    if isinstance(old, T.ArrayType) and not isinstance(own_text, T.ArrayType):
         return conform(F.get(value, 0), old.elementType, new)
     if isinstance(new, T.StructType):
         if isinstance(old, T.StructType):

@@ -54,9 +54,11 @@ def infer_json_schema(records: DataFrame, known: T.StructType, mixed_as_text: bo
 
 
 def keep_nesting(old: T.DataType, new: T.DataType) -> T.DataType:
-    """The type of a stored column that meets another kind. Plain values that are stored stay visible in an object."""
+    """The type of a stored column that meets another kind. Its stored values stay visible in the object or list."""
     if isinstance(new, T.StructType) and not isinstance(old, T.StructType):
         return widen(new, T.StructType().add(TEXT_FIELD, old))
+    if isinstance(new, T.ArrayType) and not isinstance(old, T.StructType):
+        return T.ArrayType(widen(old, new.elementType, keep_nesting))
     return _most_nested(old, new)
 
 

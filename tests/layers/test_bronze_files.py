@@ -138,11 +138,12 @@ def test_one_odd_value_does_not_flatten_the_objects_of_other_records(lake, inges
     assert rows_of(job.table.read(), "n", "north") == [(1, 5), (2, None), (3, None)]
 
 
-def test_a_plain_value_that_came_before_any_object_stays_visible(ingest, land):
-    for name, record in (("a", '{"place": "n/a"}'), ("b", '{"place": {"north": 5}}')):
-        land(name, record)
-        table = ingest("json").run()
-    assert rows_of(table.read(), "place.north", "place._VALUE") == [(None, "n/a"), (5, None)]
+def test_values_that_came_before_any_object_or_list_stay_visible(ingest, land):
+    land("a.json", '{"place": "n/a", "tags": "none", "pair": [1, 2]}')
+    ingest("json").run()
+    land("b.json", '{"place": {"north": 5}, "tags": [7], "pair": {"x": 3}}')
+    rows = rows_of(ingest("json").run().read(), "place.north", "place._VALUE", "tags", "pair.x", "pair._VALUE")
+    assert rows == [(None, "n/a", ["none"], None, [1, 2]), (5, None, ["7"], 3, None)]
 
 
 def test_what_only_the_last_of_many_records_has_is_inferred_too(ingest, land):
