@@ -19,6 +19,8 @@ from lakeloom.llm.texts import mix, slices
 
 # The larger a slice, the more of its grams repeat and are handled only once.
 GRAM_SLICE_BYTES = 2 * 1024 * 1024
+# A task hands on its counts when it holds more grams than this.
+GRAMS_PER_TASK = 1_000_000
 
 
 class HashArray(NamedTuple):
@@ -54,12 +56,20 @@ def count_grams(texts: DataFrame) -> DataFrame:
     """How often (``n``) each ``gram`` occurs in the rows (``part``, ``text``) of each ``part`` of a corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals: dict[int, pd.Series] = {}
         for batch in batches:
             for part in batch["part"].unique().to_pylist():
                 own = slices(batch["text"].filter(pc.equal(batch["part"], part)), GRAM_SLICE_BYTES)
                 tallies = [pd.Series(character_grams(some).grams.view(np.int64)).value_counts() for some in own]
-                total = pd.concat(tallies).groupby(level=0, sort=False).sum()
-                yield {"part": np.full(len(total), part), "gram": total.index.to_numpy(), "n": total.to_numpy()}
+                totals[part] = pd.concat([totals.get(part), *tallies]).groupby(level=0, sort=False).sum()
+            if sum(map(len, totals.values())) > GRAMS_PER_TASK:
+                yield from drained(totals)
+        yield from drained(totals)
+
+    def drained(totals: dict[int, pd.Series]) -> Iterator[Columns]:
+        while totals:
+            part, total = totals.popitem()
+            yield {"part": np.full(len(total), part), "gram": total.index.to_numpy(), "n": total.to_numpy()}
 
     counted = map_batches(texts.select("part", valid_text().alias("text")), count, "part int, gram long, n long")
     return counted.groupBy("part", "gram").agg(F.sum("n").alias("n"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.packing.tokens import encoder_for
-from lakeloom.llm.runtime import Columns, map_batches, ship_library, valid_text
+from lakeloom.llm.runtime import Columns, map_batches, prepare_workers, valid_text
 from lakeloom.llm.texts import bounds_of, owners, ranges, slice_ranges
 
 SEQUENCE_TOKENS = 2048
@@ -61,7 +61,7 @@ def place_pieces(
     of copies crowds a task. Spark sorts each pool, and a task holds only the room left in its open sequences.
     Pieces of equal length are placed in the order of their other columns.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     pools = max(1, math.ceil(documents / pool_documents))
     pool = F.pmod(F.xxhash64("*"), F.lit(pools))

@@ -26,14 +26,21 @@ from lakeloom.storage.scratch import scratch_tables
 
 # Once rows are written, nothing reads the shuffles that made them. Spark would keep them until a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch lies in memory several times, outside the heap. Spark's default of 64 MiB is too much for wide rows of text.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library although it is only installed where the job starts."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library although it is only installed where the job starts.
+
+    They also get smaller batches from now on, unless the session has chosen their size.
+    """
+    if not spark.conf.get(BATCH_SETTING, None):
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied or not package.is_dir():
         return
@@ -69,7 +76,7 @@ def per_text(compute: Callable[[pa.Array], Columns], fields: str, slice_bytes: i
 
     No other column leaves the JVM, and the memory of a task follows the slice, not the partition.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -85,7 +92,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
     return rows.mapInArrow(lambda batches: (_batch(columns, schema) for columns in compute(batches)), fields)
 
@@ -96,7 +103,7 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns]
 
 
 def table_function(compute: Callable[[pa.Table], Columns], fields: str) -> Callable[[pa.Table], pa.Table]:
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     schema = to_arrow_schema(StructType.fromDDL(fields))
     return lambda group: pa.Table.from_batches([_batch(compute(group), schema)])
 
@@ -123,4 +130,6 @@ def working_tables() -> Iterator[Keep]:
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    # A worker lives on between tasks, and would otherwise keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema=schema)
