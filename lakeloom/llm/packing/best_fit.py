@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.packing.tokens import encoder_for
-from lakeloom.llm.runtime import Columns, map_batches, prepare_workers, valid_text
+from lakeloom.llm.runtime import MOST_TASKS, Columns, map_batches, prepare_workers, valid_text
 from lakeloom.llm.texts import bounds_of, owners, ranges, slice_ranges
 
 SEQUENCE_TOKENS = 2048
@@ -63,7 +63,7 @@ def place_pieces(
     """
     prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    pools = max(1, math.ceil(documents / pool_documents))
+    pools = min(max(1, math.ceil(documents / pool_documents)), MOST_TASKS)
     pool = F.pmod(F.xxhash64("*"), F.lit(pools))
     dealt = pieces.withColumns({"sequence_id": pool, "offset": F.lit(0).cast("long")})
     ordered = dealt.repartitionById(pools, F.col("sequence_id").cast("int")).sortWithinPartitions(

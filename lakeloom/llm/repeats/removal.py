@@ -17,7 +17,7 @@ from lakeloom.frames import Keep, worthwhile_tasks
 from lakeloom.llm.repeats.induced_sort import COMMON_BITS, MOST_COMMON, sort_suffixes
 from lakeloom.llm.repeats.routing import routed_segments
 from lakeloom.llm.repeats.workspace import Workspace
-from lakeloom.llm.runtime import Columns, map_groups, row_key, working_tables, written
+from lakeloom.llm.runtime import Columns, dealt_out, map_groups, row_key, working_tables, written
 from lakeloom.llm.texts import bounds_of, owners, ranges, run_starts, slice_ranges
 from lakeloom.operators.lookup import look_up
 
@@ -81,7 +81,7 @@ def _sharded(segments: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
     sized, parts = look_up(segments, keep(needed.where("parts > 1")), ["home"]), F.coalesce("parts", F.lit(1))
     shard = F.pmod(F.hash("home") + F.pmod(F.xxhash64("key"), parts), F.lit(shards)).cast("int")
     dealt = sized.select("key", "doc_id", "start", "bytes", (parts > 1).alias("split"), shard.alias("shard"))
-    return dealt.repartitionById(shards, "shard")
+    return dealt_out(dealt, "shard", shards)
 
 
 def _search_shard(shard: pa.Table, length: int, space: Workspace) -> Columns:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.runtime import Columns, map_groups, table_function
+from lakeloom.llm.runtime import Columns, dealt_out, map_groups, table_function
 from lakeloom.llm.texts import (
     LOW_HALF,
     ODD_MULTIPLIER,
@@ -55,13 +55,13 @@ def routed_segments(texts: DataFrame, length: int, blocks: int) -> DataFrame:
     Returns ``key``, ``doc_id``, ``start``, ``bytes`` and ``home``. Equal windows lie in segments with equal homes.
     """
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
-    blocked = texts.withColumn("block", block).repartitionById(blocks, "block").dropDuplicates(["block", "key"])
+    blocked = dealt_out(texts.withColumn("block", block), "block", blocks).dropDuplicates(["block", "key"])
     mail = "block int, bucket int, entries binary"
     sent = map_groups(blocked, "block", functools.partial(_list_anchors, length=length, buckets=blocks), mail)
-    replies = map_groups(sent.repartitionById(blocks, "bucket"), "bucket", _choose_homes, mail)
+    replies = map_groups(dealt_out(sent, "bucket", blocks), "bucket", _choose_homes, mail)
     fields = "key string, doc_id long, start long, bytes binary, home long"
     cut = table_function(lambda both: _cut_segments(*both, length, blocks), fields)
-    together = blocked.groupBy("block").cogroup(replies.repartitionById(blocks, "block").groupBy("block"))
+    together = blocked.groupBy("block").cogroup(dealt_out(replies, "block", blocks).groupBy("block"))
     return together.applyInArrow(lambda own, answers: cut((own, answers)), fields)
 
 

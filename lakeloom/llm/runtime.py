@@ -28,6 +28,7 @@ from lakeloom.storage.scratch import scratch_tables
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A batch lies in memory several times, outside the heap. Spark's default of 64 MiB is too much for wide rows of text.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+MOST_TASKS = 100_000
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -108,6 +109,11 @@ def table_function(compute: Callable[[pa.Table], Columns], fields: str) -> Calla
     return lambda group: pa.Table.from_batches([_batch(compute(group), schema)])
 
 
+def dealt_out(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of ``count`` groups, numbered from 0, a task of its own or, if they are very many, an even share."""
+    return rows.repartitionById(min(count, MOST_TASKS), number)
+
+
 def in_parallel(docs: DataFrame) -> DataFrame:
     """Deal out a small table that lies in fewer files than there are cores. Any other table is left as it is."""
     size = estimated_bytes(docs)

@@ -82,8 +82,9 @@ def test_odd_documents(documents):
     assert found_rows(remove_repeats(documents(rows))) == plainly_removed(rows)
 
 
-@pytest.mark.parametrize("length", [13, 50])
-def test_many_shards_and_a_passage_in_most_documents_change_nothing(documents, length):
+@pytest.mark.parametrize(("length", "most_tasks"), [(13, 100), (50, 3)])
+def test_many_shards_and_a_passage_in_most_documents_change_nothing(documents, monkeypatch, length, most_tasks):
+    monkeypatch.setattr("lakeloom.llm.runtime.MOST_TASKS", most_tasks)
     rng = random.Random(2)
     passage, base = " ".join(words(rng, 30)), words(rng, 80)
     texts = [f"{prose(rng, 10)} {passage} {prose(rng, 10)}" for _ in range(150)]
