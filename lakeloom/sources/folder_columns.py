@@ -15,12 +15,9 @@ from lakeloom.plans.settings import name_list
 from lakeloom.plans.spec import IngestSpec
 from lakeloom.sources.text_types import as_text, infer_leaf_types
 from lakeloom.storage.journal import Journal
-from lakeloom.storage.location import Location
+from lakeloom.storage.location import NULL_FOLDER, Location
 from lakeloom.storage.table import Table
 
-# How Spark and Hive spell a null in a folder's name.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 class FolderColumns:
     """They are found below ``root``, at any depth, typed like the fields of delimited files, and saved for the table.

@@ -11,17 +11,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SchemaConflict, TableNotFound
-from lakeloom.frames import collect_bounded, small_frame, union_all
+from lakeloom.frames import small_frame, union_all
 from lakeloom.functions.columns import column
 from lakeloom.functions.evolution import conform_fields, merge_fields, same_type
 from lakeloom.storage.journal import Journal
-from lakeloom.storage.location import Location, OwnFolder, literal_path, path_of_uri
+from lakeloom.storage.location import NULL_FOLDER, Location, OwnFolder, literal_path
 
 _PARTITION = "_partition"
 _STATE = "state"
@@ -263,11 +264,9 @@ class Table:
 
     def _partitions(self, written: Location, schema: StructType, total: int) -> list[Part]:
         """A part for each folder of a partitioned write. If there are several, their footers tell their rows."""
-        folders = written.folders()
-        counts = dict.fromkeys(map(str, folders), total)
+        folders = {unquote(folder.name.partition("=")[2]): folder for folder in written.folders()}
+        counts = dict.fromkeys(folders, total)
         if len(folders) > 1:
-            rows = self.spark.read.schema(schema).parquet(literal_path(written), recursiveFileLookup=True)
-            files = rows.groupBy(rows.metadataColumn("_metadata").file_path.alias("file")).count()
-            by_folder = files.groupBy(F.regexp_replace("file", "/[^/]*$", "")).sum("count")
-            counts = {path_of_uri(uri): count for uri, count in collect_bounded(by_folder, "partitions")}
-        return [Part(str(own), schema, counts[str(own)], *own.usage(), partition=own.name) for own in folders]
+            rows = self.spark.read.schema(schema[:].add(_PARTITION, "string")).parquet(literal_path(written))
+            counts = dict(rows.groupBy(F.coalesce(_PARTITION, F.lit(NULL_FOLDER))).count().collect())
+        return [Part(str(own), schema, counts[name], *own.usage(), partition=name) for name, own in folders.items()]
