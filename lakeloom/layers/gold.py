Count partition rows and touched days while writing them

Symptom: gold_incremental_refresh read 29.3 million rows for an input of 1.6 million.
Evidence: 23 of its 69 scans only reopened files that had just been written, to count each partition's rows or to list the touched days.
Fix: The write now observes both. The counts are exact; a write with more than 10,000 partitions still counts them from its files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1867 -> 1357 s, shuffle 4.07 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5298 -> 3966 s, shuffle 30.30 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 17.47 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1872 -> 1370 s, shuffle 4.00 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.17 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -72,9 +72,12 @@ def refresh_report(lake: Lakehouse, report: Report, changes: Sequence[Upserted |
     if changed is None:
         return build_report(lake, report)
 
-    stale = gold.stage(select_groups(changed, report).distinct(), partition_by=report.partition_by)
+    groups = select_groups(changed, report).distinct()
+    dated = [field.name for field in groups.schema if field.dataType == DateType()]
+    stale = gold.stage(groups, [_distinct_days(name).alias(f"days_{name}") for name in dated], report.partition_by)
     try:
-        rows = _rows_of_groups(silver.scan(current.parts, current.schema), report, gold.read_staged(stale))
+        days = {name: stale.metrics[f"days_{name}"] for name in dated}
+        rows = _rows_of_groups(silver.scan(current.parts, current.schema), report, gold.read_staged(stale), days)
         fresh = gold.stage(aggregate(rows, report), partition_by=report.partition_by)
         properties = {BUILT_FROM: _provenance(report, current)}
         upsert_staged(gold, base, fresh, list(report.groups), null_safe=True, stale=stale, properties=properties)
@@ -137,13 +140,20 @@ def _touched_rows(
     return union_all([loads[version].touched_rows() for version in versions]) if loads.keys() >= set(versions) else None
 
 
-def _rows_of_groups(rows: DataFrame, report: Report, groups: DataFrame) -> DataFrame:
-    """The source rows in these groups. Groups that are days narrow the scan."""
+def _distinct_days(name: str) -> Column:
+    """The days in a date column, counted from 1970, with a null among them if the column has one."""
+    known = F.collect_set(F.unix_date(column(name)))
+    return F.when(F.bool_or(column(name).isNull()), F.array_append(known, F.lit(None).cast("int"))).otherwise(known)
+
+
+def _rows_of_groups(
+    rows: DataFrame, report: Report, groups: DataFrame, days: Mapping[str, Sequence[int | None]]
+) -> DataFrame:
+    """The source rows in these groups. The ``days`` of each date among the group columns narrow the scan."""
     keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
     rows, groups = rows.withColumns(keys), groups.toDF(*keys)
-    for key, sql in zip(keys, report.groups.values()):
-        if groups.schema[key].dataType == DateType():
-            rows = rows.where(on_days(sql, [day for (day,) in groups.select(F.unix_date(key)).distinct().collect()]))
+    for name, touched in days.items():
+        rows = rows.where(on_days(report.groups[name], touched))
     return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
 
 

@@ -24,6 +24,9 @@ from lakeloom.functions.evolution import conform_fields, merge_fields, same_type
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.location import NULL_FOLDER, Location, OwnFolder, literal_path
 
+# A write keeps a row counter for each of this many partitions. If it has more, they are counted from its files.
+COUNTED_PARTITIONS = 10_000
+
 _PARTITION = "_partition"
 _STATE = "state"
 # The version that lists a folder says that it is complete, so it needs no _SUCCESS file.
@@ -193,18 +196,19 @@ class Table:
         """Write rows to a new folder of this table, without publishing them.
 
         Each value of the SQL expression ``partition_by`` becomes a part, which can later be replaced by itself. The
-        columns ``subfolders`` instead name folders inside one part, for readers to skip. The row count and
+        columns ``subfolders`` instead name folders inside one part, for readers to skip. The row counts and
         ``metrics`` are observed in the writing stage, where Spark counts a retried task once.
         """
         folder, schema = (self.location / "data").new_folder(), rows.schema.toNullable()
+        if partition_by:
+            rows, subfolders = rows.withColumn(_PARTITION, F.expr(partition_by)), [_PARTITION]
+            metrics = [*metrics, _rows_per_partition().alias("partition_rows")]
         observation = Observation()
         observed = rows.observe(observation, F.expr("count(*) AS rows"), *metrics)
-        if partition_by:
-            observed, subfolders = observed.withColumn(_PARTITION, F.expr(partition_by)), [_PARTITION]
         observed.write.options(**_WRITE_OPTIONS).parquet(str(folder.location), partitionBy=list(subfolders))
         measured = observation.get
         if partition_by:
-            parts = self._partitions(folder.location, schema, measured["rows"])
+            parts = self._partitions(folder.location, schema, dict(measured["partition_rows"]))
         else:
             parts = [Part(str(folder.location), schema, measured["rows"], *folder.location.usage(), bool(subfolders))]
         return Staged([part for part in parts if part.rows], schema, partition_by, measured, folder)
@@ -262,11 +266,16 @@ class Table:
                 raise SchemaConflict(f"{self.name} stores {old.simpleString()} and cannot take {new.simpleString()}")
         return merge_fields(base.schema, incoming.toNullable(), lambda old, new: old)
 
-    def _partitions(self, written: Location, schema: StructType, total: int) -> list[Part]:
-        """A part for each folder of a partitioned write. If there are several, their footers tell their rows."""
+    def _partitions(self, written: Location, schema: StructType, counts: Mapping[str, int]) -> list[Part]:
+        """A part for each folder of a partitioned write. Unless ``counts`` has them all, footers tell their rows."""
         folders = {unquote(folder.name.partition("=")[2]): folder for folder in written.folders()}
-        counts = dict.fromkeys(folders, total)
-        if len(folders) > 1:
+        if counts.keys() != folders.keys():
             rows = self.spark.read.schema(schema[:].add(_PARTITION, "string")).parquet(literal_path(written))
             counts = dict(rows.groupBy(F.coalesce(_PARTITION, F.lit(NULL_FOLDER))).count().collect())
         return [Part(str(own), schema, counts[name], *own.usage(), partition=name) for name, own in folders.items()]
+
+
+def _rows_per_partition() -> Column:
+    """Pairs of folder name and row count. They are exact if all names fit, as no counter is then given up."""
+    name = F.coalesce(F.nullif(F.col(_PARTITION).cast("string"), F.lit("")), F.lit(NULL_FOLDER))
+    return F.call_function("approx_top_k", name, F.lit(COUNTED_PARTITIONS), F.lit(COUNTED_PARTITIONS))

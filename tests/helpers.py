@@ -1,6 +1,8 @@
 """Comparing rows, looking at plans, and stopping jobs."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,21 @@ def shuffled_rows(frame):
     return counts
 
 
+@contextmanager
+def scanned_rows(spark):
+    """Yields a list that, once the block has ended, holds how many rows each of its scanning stages read."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += filter(None, (store.lastStageAttempt(stage).inputRecords() for stage in sorted(stages)))
+
+
 def duckdb_over(folder):
     """An in-process connection with a view for each Parquet table in the folder."""
     connection = duckdb.connect()

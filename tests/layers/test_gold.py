@@ -1,5 +1,6 @@
 import random
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -10,7 +11,7 @@ from lakeloom.operators.aggregate import aggregate
 from lakeloom.plans.access import Grant
 from lakeloom.storage.layout import compact
 from tests.declarations import contract, report
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of, scanned_rows
 
 TOTALS = report(["team"], source="silver.test.destination", rows="count", total="sum value")
 
@@ -70,6 +71,28 @@ def test_the_touched_days_reach_the_scan_as_ranges_of_the_timestamp(spark, lake)
     assert set(zip(range(0, 99, 2))) <= set(rows_of(many, "id")) < set(zip(range(99)))
 
 
+@pytest.mark.parametrize("days", [[2], [None], [1, 1, None, 9]])
+def test_a_refresh_reads_nothing_back_to_learn_the_touched_days(spark, lake, frame, monkeypatch, days):
+    daily, source, narrowed_to = report(["day"], source=TOTALS.source, rows="count"), lake.table(TOTALS.source), []
+    monkeypatch.setattr("lakeloom.layers.gold.on_days", lambda *given: narrowed_to.extend(given[1]) or on_days(*given))
+    for numbers in ([1, 2, 2, 3, None], days):
+        source.append(frame("n int", *zip(numbers)).selectExpr("date_from_unix_date(n) AS day"))
+        with scanned_rows(spark) as scans:
+            gold = refresh_report(lake, daily)
+    assert rows_of(gold.read()) == rows_of(aggregate(source.read(), daily))
+    assert set(narrowed_to) == set(days)
+    # The new rows, then the source and the stored report, each joined with the touched groups.
+    assert len(scans) == 5
+
+
+def test_a_load_of_rows_that_a_report_leaves_out_changes_none_of_its_days(lake, frame):
+    daily = replace(report(["day"], source=TOTALS.source, rows="count"), where="value > 0", partition_by="day")
+    for rows in ([(date(2025, 1, 1), 1), (None, 1)], [(date(2025, 1, 1), 0), (None, None)]):
+        lake.table(TOTALS.source).append(frame("day date, value int", *rows))
+        gold = refresh_report(lake, daily)
+    assert rows_of(gold.read()) == [(None, 1), (date(2025, 1, 1), 1)]
+
+
 def test_a_report_on_an_appended_table_is_refreshed_too(lake, frame):
     for rows in ([("a", 1), ("quiet", 2)], [("a", 3)]):
         lake.table(TOTALS.source).append(frame("team string, value int", *rows))

@@ -6,7 +6,7 @@ from lakeloom import Lakehouse
 from lakeloom.errors import ConcurrentWrite, DeclarationError, SchemaConflict, TableNotFound
 from lakeloom.storage.journal import Journal
 from lakeloom.storage.layout import compact, lay_out
-from tests.helpers import rows_of
+from tests.helpers import rows_of, scanned_rows
 
 
 @pytest.fixture
@@ -99,3 +99,28 @@ def test_a_journal_finds_its_last_document_and_skips_unchanged_ones(lake):
     assert not journal.update({"number": 10})
     assert journal.latest() == {"number": 10, "version": 11}
     assert Journal.named(lake.system, "a/B").latest() is None
+
+
+@pytest.mark.parametrize("size", [0, 1, 90])
+@pytest.mark.parametrize(
+    "partition_by",
+    [
+        "nullif(id % 7, 3)",
+        "array('', NULL, 'a/b =%', 'A', 'a', ' ')[int(id % 6)]",
+        "timestamp_millis(id DIV 40 * 1500)",
+        "id % 4 / 3",
+    ],
+)
+def test_a_write_counts_the_rows_of_its_partitions_without_reading_them_back(spark, table, partition_by, size):
+    with scanned_rows(spark) as scans:
+        staged = table.stage(spark.range(0, size, 1, 3), partition_by=partition_by)
+    assert sum(scans) == sum(part.rows for part in staged.parts) == size
+    assert [part.rows for part in staged.parts] == [table.scan([part]).count() for part in staged.parts]
+
+
+@pytest.mark.parametrize("partitions", [6, 7, 20])
+def test_row_counts_stay_exact_when_partitions_outnumber_the_counters(spark, table, monkeypatch, partitions):
+    monkeypatch.setattr("lakeloom.storage.table.COUNTED_PARTITIONS", 6)
+    staged = table.stage(spark.range(0, 99, 1, 3), partition_by=f"id % {partitions}")
+    expected = {str(first): len(range(first, 99, partitions)) for first in range(partitions)}
+    assert {part.partition: part.rows for part in staged.parts} == expected
