Gather a load's winning rows by partition before writing them

Symptom: In gold_incremental_refresh, each scan of silver got dearer faster than the data grew.
Evidence: The winning rows left their join spread by key, so each task wrote a file into nearly every partition. Every later scan of the last load's 378,789 rows took 423 tasks.
Fix: Rebalance the winners by partition, as the upsert already does for the rows that it keeps. Adaptive execution splits a large partition.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1867 -> 1357 s, shuffle 4.07 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5298 -> 3966 s, shuffle 30.30 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 17.47 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1872 -> 1370 s, shuffle 4.00 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.17 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,7 +20,7 @@ from lakeloom.plans.contract import Contract
 from lakeloom.storage.catalog import CatalogTable, literal
 from lakeloom.storage.location import Location
 from lakeloom.storage.table import Snapshot, Staged, Table
-from lakeloom.storage.upsert import Upserted, touched_parts, upsert_staged
+from lakeloom.storage.upsert import Upserted, stage_gathered, touched_parts, upsert_staged
 
 FORMATS_WITHOUT_MERGE = ("parquet", "orc")
 
@@ -63,7 +63,7 @@ class LakehouseDestination:
         if self.contract.options.replace != "always" and rivals and staged.rows:
             stored = self.table.scan(rivals, self.table.schema_with(base, staged.schema))
             winners = _winners(self.table.read_staged(staged), stored, self.contract)
-            all_rows, staged = staged, self.table.stage(winners, partition_by=staged.partition_by)
+            all_rows, staged = staged, stage_gathered(self.table, winners, staged.partition_by)
             all_rows.discard()
         if not staged.rows:
             staged.discard()

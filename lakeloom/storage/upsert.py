@@ -55,14 +55,22 @@ def upsert_staged(
     touched, copies = touched_parts(base, stale), []
     if touched:
         survivors = not_matching(table.scan(touched, schema), table.read_staged(stale), keys, null_safe)
-        if partition_by:
-            survivors = survivors.withColumn("_in", F.expr(partition_by)).hint("rebalance", "_in").drop("_in")
-        copies = table.stage(survivors, partition_by=partition_by).as_copy_of(touched)
+        copies = stage_gathered(table, survivors, partition_by).as_copy_of(touched)
     parts = [*base.parts_except(touched), *copies, *batch.parts]
     after = table.publish(base, parts, schema, {**(properties or {}), PARTITIONED_BY: partition_by})
     return Upserted(table, keys, batch.parts, touched, after, base.rows + batch.rows - after.rows)
 
 
+def stage_gathered(table: Table, rows: DataFrame, partition_by: str | None) -> Staged:
+    """Stage rows that a join has dealt out by key, without every task leaving a file in every partition.
+
+    Adaptive execution shares a large partition among several tasks.
+    """
+    if partition_by:
+        rows = rows.withColumn("_in", F.expr(partition_by)).hint("rebalance", "_in").drop("_in")
+    return table.stage(rows, partition_by=partition_by)
+
+
 def touched_parts(base: Snapshot, batch: Staged) -> list[Part]:
     """The stored parts that may have a key of the batch."""
     if base.properties.get(PARTITIONED_BY) != batch.partition_by:

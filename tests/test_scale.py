@@ -144,6 +144,17 @@ def test_stored_rows_without_a_key_are_not_shuffled_by_an_upsert(spark, skewed,
     assert (max(shuffled_rows(survivors)), survivors.count()) == (ROWS * 2 // 3, ROWS - 4)
 
 
+def test_the_winners_of_a_load_leave_one_file_in_each_small_partition(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    options = {"replace": "if_ranked_higher", "partition_by": "key DIV 100"}
+    job = SilverJob(lake, contract("key bigint", "at bigint", keys="key", ordering="at", **options))
+    job.load(spark.range(200).selectExpr("nullif(id, 0) AS key", "1L AS at"))
+    twice = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "nullif(id % 3, 0) AS at")
+    assert [part.file_count for part in job.load(twice).change.batch] == [1] * 4
+    contested, new = [(key, max(key % 3, 1)) for key in range(1, 200)], [(n, n % 3 or None) for n in range(200, 300)]
+    assert rows_of(job.table.read(), "key", "at") == [(None, None), (None, 1), *contested, *new]
+
+
 def test_a_silver_run_reads_its_source_once(spark, lake, skewed):
     rows_read = spark.sparkContext.accumulator(0)
 
