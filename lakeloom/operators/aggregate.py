Count values in two groups without shuffling them per subtotal

Symptom: gold_status_cube shuffled 83 MB for 36 MB of input.
Evidence: Each reading id found in more than one group was copied into all eight levels to be counted distinctly. That took 1.6 million shuffled rows and 33.5 MB.
Fix: For a value in just two groups, note the columns in which they differ, and add up counts by that. Values in more groups are counted as before, and all counts stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 385 -> 317 s, shuffle 0.92 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 1370 -> 798 s, shuffle 4.53 -> 3.39 GB, spill 0.78 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 342 -> 300 s, shuffle 0.92 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import column, quoted
+from lakeloom.operators.dedup import is_orderable
 from lakeloom.plans.report import Measure, Report
 
 LEVEL = "level"
@@ -33,16 +34,18 @@ def aggregate(rows: DataFrame, report: Report) -> DataFrame:
     inputs = {measure: names[measure.input_sql] for measure in report.measures}
     groups = [quoted(name) for name in report.groups]
 
+    only_total = report.subtotals != "none" and report.total_if_empty and select_groups(rows, report).isEmpty()
     uncombinable = [measure.function for measure in report.measures if measure.function not in _COMBINE]
-    if report.subtotals != "none" and uncombinable in ([], ["count_distinct"]) and not rows.isStreaming:
-        narrow, totals = _finest_groups(narrow, groups, inputs)
+    adds_up = not uncombinable or (uncombinable == ["count_distinct"] and is_orderable(narrow.schema))
+    if report.subtotals != "none" and adds_up and not rows.isStreaming:
+        narrow, totals = _finest_groups(narrow, groups, inputs, F.lit(0) if only_total else F.grouping_id())
     else:
         totals = {measure: _total(measure, inputs) for measure in inputs}
     measures = [
         (F.hll_sketch_estimate(total) if measure.function == "approx_distinct" else total).alias(measure.name)
         for measure, total in totals.items()
     ]
-    if report.subtotals != "none" and report.total_if_empty and select_groups(rows, report).isEmpty():
+    if only_total:
         level = F.lit(2 ** len(groups) - 1 if report.subtotals == "cube" else len(groups))
         no_groups = [F.first(column(name)).alias(name) for name in report.groups]
         result = narrow.agg(level.alias(LEVEL), *no_groups, *measures)
@@ -79,13 +82,14 @@ def _total(measure: Measure, inputs: Mapping[Measure, str]) -> Column:
 
 
 def _finest_groups(
-    rows: DataFrame, groups: list[str], inputs: Mapping[Measure, str]
+    rows: DataFrame, groups: list[str], inputs: Mapping[Measure, str], summed_over: Column
 ) -> tuple[DataFrame, dict[Measure, Column]]:
     """Aggregate to the finest groups first, so that subtotals multiply those rather than the rows.
 
-    Returns them with the aggregates that finish each measure. A distinct count adds up too, for all values that
-    occur in one finest group only. Just the values that groups share are carried into the subtotals, to be counted
-    distinctly there. The window that finds them runs after the first aggregate, so it sees a value once per group.
+    Returns them with the aggregates that finish each measure. ``summed_over`` has a bit for each group column that a
+    subtotal leaves out. A distinct count adds up too: a value in two finest groups counts in both, unless a subtotal
+    leaves out every column in which they differ. Just the values that more groups share are carried into the
+    subtotals, to be counted distinctly there.
     """
     parts = {measure: f"_part_{index}" for index, measure in enumerate(inputs) if measure.function in _COMBINE}
     counted = [measure for measure in inputs if measure not in parts]
@@ -96,9 +100,27 @@ def _finest_groups(
 
     value = column(inputs[counted[0]])
     per_value = rows.groupBy(*groups, value).agg(F.count("*"), *partial)
-    per_value = per_value.withColumn("_is_shared", F.count("*").over(Window.partitionBy(value)) > 1)
-    finest = per_value.groupBy(*groups, F.when(F.col("_is_shared"), value).alias("_shared")).agg(
-        F.count(F.when(~F.col("_is_shared"), value)).alias("_unshared"),
+    finest = _mark_overlaps(per_value, groups, value).groupBy(*groups, "_shared", "_differs_in").agg(
+        F.count(F.when(F.isnull("_shared"), value)).alias("_unshared"),
         *(total.alias(parts[measure]) for measure, total in totals.items()),
     )
-    return finest, {**totals, counted[0]: F.sum("_unshared") + F.count_distinct("_shared")}
+    counted_before = F.col("_differs_in").bitwiseOR(summed_over) == summed_over
+    distinct = F.sum(F.when(counted_before, 0).otherwise(F.col("_unshared"))) + F.count_distinct("_shared")
+    return finest, {**totals, counted[0]: distinct}
+
+
+def _mark_overlaps(per_value: DataFrame, groups: list[str], value: Column) -> DataFrame:
+    """Tell where groups have a value in common, given one row per group and value.
+
+    ``_shared`` is the value if it is in more than two groups. If it is in just two, ``_differs_in`` of the second has
+    a bit for each column in which they differ, the first column being the highest. Elsewhere both are null.
+    """
+    in_order = Window.partitionBy(value).orderBy(*groups, value)
+    group_count = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_second_of_two = (group_count == 2) & (F.row_number().over(in_order) == 2)
+    differs_in = sum(
+        F.when(F.col(name).eqNullSafe(F.lag(name).over(in_order)), 0).otherwise(2**bit)
+        for bit, name in enumerate(reversed(groups))
+    )
+    marks = {"_shared": F.when(group_count > 2, value), "_differs_in": F.when(is_second_of_two, differs_in)}
+    return per_value.withColumns(marks)

@@ -1,7 +1,9 @@
 import itertools
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom import Report
 from lakeloom.operators.aggregate import aggregate
@@ -45,6 +47,32 @@ def test_subtotals_equal_grouping_each_level_on_its_own(frame, subtotals, functi
     assert_same_rows(rows_of(aggregate(frame("a int, b string, v int", *rows), declared)), expected)
 
 
+@pytest.mark.parametrize("subtotals", LEVELS)
+def test_a_value_counts_once_in_each_subtotal_however_many_groups_have_it(frame, subtotals):
+    rng = random.Random(5)
+    groups = list(itertools.product([None, 1], [None, "", "x"], [None, 2.5]))
+    places = [*itertools.combinations_with_replacement(groups, 2), *(rng.sample(groups, size) for size in range(1, 13))]
+    rows = [(*group, value) for value, own in enumerate(places) for group in own]
+    rows += [(7, "only null", None, None), (1, "x", 2.5, None)]
+    source = frame("a int, b string, c double, v int", *rows)
+    counted = aggregate(source, report(["a", "b", "c"], subtotals, rows="count", values="count_distinct v"))
+    plain = getattr(source, subtotals)("a", "b", "c").agg(F.count("*"), F.count_distinct("v"))
+    assert rows_of(counted.drop("level")) == rows_of(plain)
+
+
+@pytest.mark.parametrize("total_if_empty, expected", [(False, []), (True, [(3, None, None, None)])])
+def test_distinct_subtotals_of_no_rows(frame, total_if_empty, expected):
+    declared = replace(report(["a", "b"], "cube", values="count_distinct v"), total_if_empty=total_if_empty)
+    assert rows_of(aggregate(frame("a int, b string, v int"), declared)) == expected
+
+
+def test_distinct_subtotals_need_no_groups_that_can_be_ordered(frame):
+    rows = frame("tags map<string, int>, v int", ({"a": 1}, 1), ({"a": 2}, 1), ({"a": 2}, 2))
+    by_tags, overall = (aggregate(rows, report(groups, "cube", values="count_distinct v")) for groups in (["tags"], []))
+    assert rows_of(by_tags, "level", "values") == [(0, 1), (0, 2), (1, 2)]
+    assert rows_of(overall) == [(0, 2)]
+
+
 def test_filters_quantiles_and_derived_columns(frame):
     declared = Report.from_json(
         {

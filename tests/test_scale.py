@@ -83,6 +83,12 @@ def test_rows_of_a_hot_key_are_combined_before_they_are_shuffled(skewed, operato
     assert max(shuffled_rows(operator(skewed))) <= 4 * KEYS * TASKS
 
 
+def test_values_in_two_groups_are_not_shuffled_for_every_subtotal(spark):
+    corrected = spark.range(0, ROWS, 1, TASKS).selectExpr("id DIV 2 AS key", "id % 2 AS a", "id % 3 AS b", "0 AS c")
+    moved = shuffled_rows(aggregate(corrected, report(["a", "b", "c"], "cube", keys="count_distinct key")))
+    assert sum(moved) < 2.1 * ROWS
+
+
 def test_copies_in_a_stream_are_combined_before_they_are_shuffled(spark, lake, skewed, tmp_path, capsys):
     skewed.select("key").write.parquet(str(tmp_path / "copies"))
     rows = spark.readStream.schema("key bigint").parquet(str(tmp_path / "copies"))
