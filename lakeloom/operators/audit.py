Find the conflicts of rare keys in one shuffle

Symptom: audit_key_conflicts shuffled 110 MB for 36 MB of input.
Evidence: Three aggregates in a row each moved about 1.5 million rows (48, 21 and 40 MB). They guard against hot keys, but combine almost nothing for a key with a row or two.
Fix: A pass over the key column finds the hot keys, which keep the aggregates. The others are shuffled once by key and counted in one sorted window. Tables whose keys repeat a lot keep the aggregates throughout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 278 -> 192 s, shuffle 1.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.31 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 762 -> 482 s, shuffle 6.82 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 266 -> 192 s, shuffle 1.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import collect_bounded, materialize, small_frame
 from lakeloom.functions.columns import column, none_null, quoted
+from lakeloom.operators.dedup import is_orderable
 from lakeloom.operators.lookup import look_up
+from lakeloom.operators.skew import has_rare_key
 
 
 def key_conflicts(rows: DataFrame, keys: Sequence[str], ordering: str, compared: Sequence[str]) -> DataFrame:
     """The keys whose top rows, those with the greatest ``ordering`` value, differ in the ``compared`` columns.
 
-    ``variants`` counts the distinct top rows, ``top_rows`` all of them, and ``all_rows`` every row of the key. Each
-    step is an aggregate, so no task receives all the rows of a key.
+    ``variants`` counts the distinct top rows, ``top_rows`` all of them, and ``all_rows`` every row of the key. Rare
+    keys take one shuffle. The others are summed step by step, so no task receives all the rows of a hot key.
     """
-    key, order = [quoted(name) for name in keys], quoted(ordering)
-    variants = rows.groupBy(*key, order, *map(quoted, compared)).agg(F.count("*").alias("_rows"))
-    levels = variants.groupBy(*key, order).agg(F.count("*").alias("variants"), F.sum("_rows").alias("top_rows"))
-    # Null ranks lowest, so its level is the top one only where it is the only one.
-    tops = [F.coalesce(F.max_by(name, order), F.max(name)).alias(name) for name in ("variants", "top_rows")]
-    summary = levels.groupBy(*key).agg(F.max(order).alias(ordering), *tops, F.sum("top_rows").alias("all_rows"))
-    return summary.where("variants > 1")
+    key, order, values = [quoted(name) for name in keys], quoted(ordering), [quoted(name) for name in compared]
+    if not is_orderable(rows.select(*key, *values).schema):
+        return _top_rows_by_summing(rows, key, order, values).where("variants > 1")
+    is_rare = has_rare_key(rows, keys)
+    rare = _top_rows_by_sorting(rows.where(is_rare), key, order, values)
+    frequent = _top_rows_by_summing(rows.where(~is_rare), key, order, values)
+    return rare.unionByName(frequent).where("variants > 1")
 
 
 def keys_merged_by_cleaning(rows: DataFrame, other_keys: Sequence[str], text_key: str, cleaned: Column) -> DataFrame:
@@ -91,3 +93,30 @@ def reconcile(
     times = [F.col(f"_{layer}.at").alias(f"{layer}_{ordering}") for layer in ("bronze", "silver")]
     both = side(bronze, "_bronze").join(side(silver, "_silver"), list(keys), "full_outer")
     return both.select(*key, finding.alias("finding"), *times).where("finding IS NOT NULL")
+
+
+def _top_rows_by_sorting(rows: DataFrame, key: list[str], order: str, values: list[str]) -> DataFrame:
+    """Number each key's rows and variants from the top. The last of its top rows then holds their counts."""
+    top_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last(order), *values)
+    whole_key = top_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, all_rows = F.row_number().over(top_first), F.count("*").over(whole_key)
+    is_top = F.col(order).eqNullSafe(F.max(order).over(whole_key))
+    ends_level = (position == all_rows) | ~F.col(order).eqNullSafe(F.lead(order).over(top_first))
+    numbered = rows.select(
+        *key,
+        order,
+        F.dense_rank().over(top_first).cast("bigint").alias("variants"),
+        position.cast("bigint").alias("top_rows"),
+        all_rows.alias("all_rows"),
+        (is_top & ends_level).alias("_is_last_top_row"),
+    )
+    return numbered.where("_is_last_top_row").drop("_is_last_top_row")
+
+
+def _top_rows_by_summing(rows: DataFrame, key: list[str], order: str, values: list[str]) -> DataFrame:
+    """The same counts from three aggregates, each of which combines rows before it shuffles them."""
+    variants = rows.groupBy(*key, order, *values).agg(F.count("*").alias("_rows"))
+    levels = variants.groupBy(*key, order).agg(F.count("*").alias("variants"), F.sum("_rows").alias("top_rows"))
+    # Null ranks lowest, so its level is the top one only where it is the only one.
+    tops = [F.coalesce(F.max_by(name, order), F.max(name)).alias(name) for name in ("variants", "top_rows")]
+    return levels.groupBy(*key).agg(F.expr(f"max({order}) AS {order}"), *tops, F.sum("top_rows").alias("all_rows"))

@@ -1,5 +1,7 @@
 """Rules, learned ranges, profiles and audits."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from lakeloom.operators.profile import profile
 from lakeloom.operators.ranges import check_ranges, learn_ranges
 from lakeloom.operators.rules import accepted, count_failures, rejected, with_reasons
 from lakeloom.plans.rules import Check, Lookup
-from tests.helpers import rows_of
+from tests.helpers import in_order, rows_of
 
+NAN = float("nan")
 RULES = [Check("positive", "value > 0"), Lookup("known", "craft", "register", "id")]
 
 
@@ -63,6 +66,31 @@ def test_only_disagreeing_top_rows_are_a_conflict(frame):
     assert rows_of(key_conflicts(rows, ["key"], "at", ["value"])) == [(3, 5, 2, 3, 4), (4, None, 2, 2, 2)]
 
 
+@pytest.mark.parametrize("key_count, row_count", [(1, 0), (9_000, 12_000), (1_500, 12_000)])
+def test_conflicts_are_the_same_for_rare_frequent_and_null_keys(frame, key_count, row_count):
+    rng, by_key = random.Random(7), {}
+    for _ in range(row_count):
+        key = rng.choice([None, 0]) if rng.random() < 0.2 else rng.randrange(key_count)
+        row = rng.choice([None, 1, 2]), rng.choice([None, "", "a", "A"]), rng.choice([None, 0.0, -0.0, NAN])
+        by_key.setdefault((key, rng.choice([None, "x"]) if key == 0 else None), []).append(row)
+    expected = []
+    for key, own in by_key.items():
+        newest = max((at for at, *_ in own if at is not None), default=None)
+        top = [row for row in own if row[0] == newest]
+        expected += [(*key, newest, len(set(top)), len(top), len(own))] if len(set(top)) > 1 else []
+    schema = "key int, `sub.key` string, `seen at` int, text string, number double"
+    rows = frame(schema, *((*key, *row) for key, own in by_key.items() for row in own))
+    assert rows_of(key_conflicts(rows, ["key", "sub.key"], "seen at", ["text", "number"])) == in_order(expected)
+
+
+def test_conflicts_follow_a_collation_and_compare_maps(frame):
+    rows = frame("key string, at int, n int", *[("A", 1, 1)] * 3, ("a", 1, 2))
+    any_case = rows.selectExpr("key COLLATE UTF8_LCASE AS key", "at", "n")
+    assert rows_of(key_conflicts(any_case, ["key"], "at", ["n"]).drop("key")) == [(1, 2, 4, 4)]
+    tagged = rows.selectExpr("0 AS key", "at", "map(key, n) AS tags")
+    assert rows_of(key_conflicts(tagged, ["key"], "at", ["tags"])) == [(0, 1, 2, 4, 4)]
+
+
 def test_spellings_that_cleaning_would_merge(frame):
     rows = frame("craft int, name string", (1, "a"), (1, "A"), (1, "A"), (2, "a"), (None, "a"), (None, "A"))
     assert rows_of(keys_merged_by_cleaning(rows, ["craft"], "name", F.lower("name"))) == [(1, "a", 2, "A", "a", 3)]

@@ -83,6 +83,13 @@ def test_rows_of_a_hot_key_are_combined_before_they_are_shuffled(skewed, operato
     assert max(shuffled_rows(operator(skewed))) <= 4 * KEYS * TASKS
 
 
+def test_conflicts_shuffle_rare_keys_once_and_combine_a_hot_one(spark, skewed):
+    pairs = spark.range(0, ROWS, 1, TASKS).selectExpr("id * 2 DIV 3 AS key", "0 AS at", "id")
+    assert shuffled_rows(key_conflicts(pairs, ["key"], "at", ["id"])) == [ROWS]
+    mixed = skewed.selectExpr("IF(id % 3 = 0, NULL, id) AS key", "at", "id % 5 AS value")
+    assert sum(shuffled_rows(key_conflicts(mixed, ["key"], "at", ["value"]))) < 0.7 * ROWS
+
+
 def test_values_in_two_groups_are_not_shuffled_for_every_subtotal(spark):
     corrected = spark.range(0, ROWS, 1, TASKS).selectExpr("id DIV 2 AS key", "id % 2 AS a", "id % 3 AS b", "0 AS c")
     moved = shuffled_rows(aggregate(corrected, report(["a", "b", "c"], "cube", keys="count_distinct key")))
