Take a refresh's hot groups from the report's own counts

Symptom: gold_incremental_refresh scanned silver twice in each refresh, once the touched groups outgrew a broadcast.
Evidence: The first scan only looked for hot groups to salt. It read 3.2 million rows over three refreshes, and its false hits blew some 120,000 groups up to as many as 930,000 salted rows.
Fix: Take the group sizes from the stored report and the touched rows. Hot groups are still salted, and a report without a count of all its rows keeps the scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1867 -> 1357 s, shuffle 4.07 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5298 -> 3966 s, shuffle 30.30 -> 32.34 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 17.47 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1872 -> 1370 s, shuffle 4.00 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.17 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,9 +14,9 @@ from pyspark.sql.types import DateType
 
 from lakeloom.errors import DeclarationError, MissingSetting
 from lakeloom.frames import union_all
-from lakeloom.functions.columns import any_of, column
+from lakeloom.functions.columns import any_of, column, quoted
 from lakeloom.operators.aggregate import aggregate, key_columns, select_groups
-from lakeloom.operators.lookup import look_up
+from lakeloom.operators.lookup import ROW_COUNT, look_up
 from lakeloom.plans.access import Grant
 from lakeloom.plans.report import Report
 from lakeloom.storage.lakehouse import Lakehouse
@@ -72,12 +72,13 @@ def refresh_report(lake: Lakehouse, report: Report, changes: Sequence[Upserted |
     if changed is None:
         return build_report(lake, report)
 
-    groups = select_groups(changed, report).distinct()
+    groups = select_groups(changed, report).groupBy(*map(quoted, report.groups)).agg(F.count("*").alias(ROW_COUNT))
     dated = [field.name for field in groups.schema if field.dataType == DateType()]
     stale = gold.stage(groups, [_distinct_days(name).alias(f"days_{name}") for name in dated], report.partition_by)
     try:
         days = {name: stale.metrics[f"days_{name}"] for name in dated}
-        rows = _rows_of_groups(silver.scan(current.parts, current.schema), report, gold.read_staged(stale), days)
+        source, stored = silver.scan(current.parts, current.schema), gold.scan(base.parts, base.schema)
+        rows = _rows_of_groups(source, report, gold.read_staged(stale), days, stored)
         fresh = gold.stage(aggregate(rows, report), partition_by=report.partition_by)
         properties = {BUILT_FROM: _provenance(report, current)}
         upsert_staged(gold, base, fresh, list(report.groups), null_safe=True, stale=stale, properties=properties)
@@ -147,14 +148,26 @@ def _distinct_days(name: str) -> Column:
 
 
 def _rows_of_groups(
-    rows: DataFrame, report: Report, groups: DataFrame, days: Mapping[str, Sequence[int | None]]
+    rows: DataFrame, report: Report, groups: DataFrame, days: Mapping[str, Sequence[int | None]], stored: DataFrame
 ) -> DataFrame:
-    """The source rows in these groups. The ``days`` of each date among the group columns narrow the scan."""
+    """The source rows in these groups. The ``days`` of each date among the group columns narrow the scan.
+
+    A group has at most the rows that the ``stored`` report counted and those that touched it since. If the report
+    has such a count, the hot groups are therefore known without a second pass over the source.
+    """
     keys = {f"_group_{index}": F.expr(sql) for index, sql in enumerate(report.groups.values())}
-    rows, groups = rows.withColumns(keys), groups.toDF(*keys)
+    rows, groups = rows.withColumns(keys), groups.toDF(*keys, ROW_COUNT)
     for name, touched in days.items():
-        rows = rows.where(on_days(report.groups[name], touched))
-    return look_up(rows, groups, list(keys), "left_semi", null_safe=True)
+        rows, stored = rows.where(on_days(report.groups[name], touched)), stored.where(on_days(quoted(name), touched))
+    count = _count_of_all_rows(report)
+    sizes = groups.union(stored.select(*map(quoted, [*report.groups, count]))) if count else None
+    return look_up(rows, groups, list(keys), "left_semi", null_safe=True, row_counts=sizes)
+
+
+def _count_of_all_rows(report: Report) -> str | None:
+    """The column of the report that counts every source row of a group, if there is one."""
+    counts = (m.name for m in report.measures if (m.function, m.input_sql) == ("count", "1"))
+    return None if report.where else next((name for name in counts if name not in report.derived), None)
 
 
 def _consumer_schema(consumer: str) -> str:

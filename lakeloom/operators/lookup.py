@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import fits_broadcast
@@ -12,15 +12,22 @@ from lakeloom.functions.columns import all_of, column, quoted
 
 HOT_KEY_SHARE = 0.001
 SALTS = 1024
+ROW_COUNT = "_row_count"
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, as a left, inner, left semi or left anti join.
 
     A table that is small enough is broadcast. Otherwise one pass over the keys finds the hot ones, of which there
     are at most ``1 / HOT_KEY_SHARE``. Their rows are spread over salts, and only their table rows are repeated.
+    ``row_counts`` spares that pass. It has the keys and roughly their ``ROW_COUNT``, and has no say in the result.
     """
     table_keys = [f"_table_key_{index}" for index in range(len(keys))]
     table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
@@ -31,10 +38,19 @@ def look_up(
 
     row_hash = F.xxhash64(*map(quoted, keys))
     table_hash = F.xxhash64(*(column(name).try_cast(rows.schema[key].dataType) for key, name in zip(keys, table_keys)))
-    (hot,) = rows.select(row_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
+    hot = _hot_hashes(rows, row_counts, row_hash)
     salt = F.when(row_hash.isin(hot), F.spark_partition_id() % SALTS).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(table_hash.isin(hot), SALTS - 1).otherwise(0))
     salted_rows = rows.withColumn("_row_salt", salt)
     salted_table = table.withColumn("_table_salt", F.explode(all_salts))
     joined = salted_rows.join(salted_table, same_key & F.expr("_row_salt = _table_salt"), how)
     return joined.drop(*table_keys, "_row_salt", "_table_salt")
+
+
+def _hot_hashes(rows: DataFrame, row_counts: DataFrame | None, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, and perhaps of some others."""
+    if row_counts is None:
+        return rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    largest = row_counts.select(key_hash, ROW_COUNT).orderBy(F.desc(ROW_COUNT)).take(round(1 / HOT_KEY_SHARE))
+    least = HOT_KEY_SHARE * sum(count for _, count in largest)
+    return [hashed for hashed, count in largest if count > least]

@@ -85,6 +85,22 @@ def test_a_refresh_reads_nothing_back_to_learn_the_touched_days(spark, lake, fra
     assert len(scans) == 5
 
 
+@pytest.mark.parametrize(
+    "declared, passes",
+    [(TOTALS, 1), (replace(TOTALS, where="value > 0"), 2), (replace(TOTALS, measures=TOTALS.measures[1:]), 2)],
+    ids=["counted", "filtered", "uncounted"],
+)
+def test_a_report_that_counts_its_rows_is_refreshed_in_one_pass(spark, lake, configure, declared, passes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = lake.table(TOTALS.source)
+    for size in (900, 5):
+        source.append(spark.range(0, size, 1, 1).selectExpr("string(nullif(id % 9, 1)) AS team", "id % 4 AS value"))
+        with scanned_rows(spark) as scans:
+            gold = refresh_report(lake, declared)
+    assert scans.count(905) == passes
+    assert rows_of(gold.read()) == rows_of(aggregate(source.read(), declared))
+
+
 def test_a_load_of_rows_that_a_report_leaves_out_changes_none_of_its_days(lake, frame):
     daily = replace(report(["day"], source=TOTALS.source, rows="count"), where="value > 0", partition_by="day")
     for rows in ([(date(2025, 1, 1), 1), (None, 1)], [(date(2025, 1, 1), 0), (None, None)]):

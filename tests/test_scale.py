@@ -12,7 +12,7 @@ from lakeloom.frames import spread
 from lakeloom.operators.aggregate import aggregate
 from lakeloom.operators.audit import key_conflicts
 from lakeloom.operators.dedup import latest_per_key, surplus_rows
-from lakeloom.operators.lookup import look_up
+from lakeloom.operators.lookup import ROW_COUNT, look_up
 from lakeloom.operators.merge import not_matching
 from lakeloom.operators.profile import profile
 from lakeloom.operators.projection import Projection, project
@@ -115,6 +115,14 @@ def test_a_lookup_broadcasts_a_small_table_and_otherwise_salts_the_hot_key(spark
     assert largest < ROWS / 4
 
 
+def test_a_lookup_salts_the_key_that_known_row_counts_show_to_be_hot(spark, frame, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    counts = frame(f"key bigint, {ROW_COUNT} bigint", (0, ROWS // 3), (0, 1), (1, 1), (None, 1))
+    joined = look_up(skewed, spark.range(KEYS).toDF("key"), ["key"], row_counts=counts)
+    largest, total = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < ROWS / 4 and total == ROWS
+
+
 def test_one_long_sequence_is_ordered_block_by_block(spark):
     plan = physical_plan(gaps(spark.range(0, 10**6, 3), "id"))
     assert re.search(r"Window .*\[_block#\d+\]", plan)
